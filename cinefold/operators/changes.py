@@ -101,6 +101,20 @@ def refresh_reasons(catalog: Catalog, marks: Marks) -> DataFrame:
     return referring_to(reasons, "id", catalog.film_work)
 
 
+def last_dimension_edits(catalog: Catalog) -> DataFrame:
+    """Per film: ``genre_modified`` and ``person_modified``, the latest edit among its genres and among its people."""
+
+    def latest_of(source: str, links: DataFrame) -> DataFrame:
+        edits = links.join(catalog.table(source), F.col(f"{source}_id") == F.col("id"))
+        return edits.groupBy(F.col("film_work_id").alias("id")).agg(F.max("modified").alias(f"{source}_modified"))
+
+    return (
+        catalog.film_work.select("id")
+        .join(latest_of("genre", catalog.genre_film_work), "id", "left")
+        .join(latest_of("person", catalog.person_film_work), "id", "left")
+    )
+
+
 def backfill_chunks(films: DataFrame, start_date: datetime, chunk_size: int = 500) -> DataFrame:
     """Cut the films changed since ``start_date`` into chunks of about ``chunk_size``, oldest first.
 

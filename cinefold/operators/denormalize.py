@@ -73,6 +73,15 @@ def referring_to(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     return rows.join(targets.select(F.col("id").alias(column)), column, "left_semi").select(*rows.columns)
 
 
+def for_every_film(rows: DataFrame, films: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is a film's, and a row of nulls for each film that has none.
+
+    This is a left join from the films, written so that Spark can split the rows of a film that has very many.
+    """
+    unlinked = films.select("id").join(rows.select("id").distinct(), "id", "left_anti")
+    return referring_to(rows, "id", films).unionByName(unlinked, allowMissingColumns=True)
+
+
 def restrict_to_films(catalog: Catalog, film_ids: DataFrame) -> Catalog:
     """The catalog with only the given films and their links, so that nothing else is grouped or joined."""
     return catalog._replace(

@@ -50,18 +50,17 @@ def frequent_tokens(documents: DataFrame, analyzer: Analyzer, min_share: float =
     """
     tracked = ceil(20 / min_share)
     words = spread(documents, "id").select(F.explode(tokens("description")).alias("token"))
+    # The last merge is grouped by a constant, because merging no sketches at all is an error.
     sketch = (
         words.where(~analyzer.is_stop_word(F.col("token")))
         .groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"), F.count("*").alias("tokens"))
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("tokens").alias("total_tokens"))
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {ceil(2 / min_share)})")
-    return (
-        sketch.where(F.col("total_tokens") > 0)
-        .select(F.inline(leaders).alias("token", "occurrences"), "total_tokens")
-        .where(F.col("occurrences") >= min_share * F.col("total_tokens"))
-    )
+    counts = sketch.select(F.inline(leaders).alias("token", "occurrences"), "total_tokens")
+    return counts.where(F.col("occurrences") >= min_share * F.col("total_tokens"))
 
 
 def daily_refresh_sizes(notices: DataFrame, films: DataFrame, genre_links: DataFrame, credits: DataFrame) -> DataFrame:

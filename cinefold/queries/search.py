@@ -52,6 +52,12 @@ def _of_kind(kind: str) -> Column:
     return F.col("kind") == kind
 
 
+def match_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored document, as a hit of each ``match_all`` request."""
+    documents, requests = read_tables(spark, data_dir, "movies", "search_requests")
+    return search.unconditional_hits(documents, requests.where(_of_kind("match_all")))
+
+
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole documents that each ``term`` request names by exact id, genre or title."""
     documents, requests = read_tables(spark, data_dir, "movies", "search_requests")
@@ -117,6 +123,12 @@ def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.genre_breakdown(searches.hits(), searches.documents)
 
 
+def count_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of hits of every request."""
+    searches = _searches(spark, data_dir)
+    return pages.responses(searches.index(), searches.requests).select("request_id", "total")
+
+
 def top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of every search as whole documents, with its total."""
     searches = _searches(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.schemas import DOCUMENT, DOCUMENT_COLUMNS
+from cinefold.schemas import DOCUMENT, DOCUMENT_COLUMNS, SEARCH_FIELDS
 from cinefold.sources import files
 from cinefold.sources.collection import DOCUMENTS
 
@@ -11,6 +11,35 @@ DEFAULT_INDEX_NAME = "movies"
 ACTION_START = '{"index":'
 ACTION_TARGET = "_index STRING, _id STRING"
 
+# The token filters of the server index's analyzer, in the order in which they follow lower-casing.
+SERVER_FILTERS = {
+    "english_stop": {"type": "stop", "stopwords": "_english_"},
+    "english_stemmer": {"type": "stemmer", "language": "english"},
+    "english_possessive_stemmer": {"type": "stemmer", "language": "possessive_english"},
+    "russian_stop": {"type": "stop", "stopwords": "_russian_"},
+    "russian_stemmer": {"type": "stemmer", "language": "russian"},
+}
+SERVER_ANALYZER = "ru_en"
+
+
+def index_definition() -> dict:
+    """The request body that creates a server index for the bulk files: the same fields, strictness and analysis."""
+    properties = {"imdb_rating": {"type": "float"}}
+    for name, field in SEARCH_FIELDS.items():
+        mapping = {"type": "text", "analyzer": SERVER_ANALYZER} if field.analysed else {"type": "keyword"}
+        if field.member:
+            people = properties.setdefault(field.column, {"type": "nested", "dynamic": "strict", "properties": {}})
+            people["properties"][field.member] = mapping
+        elif name == field.column:
+            properties[name] = mapping
+        else:
+            properties[field.column]["fields"] = {name.removeprefix(f"{field.column}."): mapping}
+    analyzer = {"tokenizer": "standard", "filter": ["lowercase", *SERVER_FILTERS]}
+    return {
+        "settings": {"analysis": {"filter": SERVER_FILTERS, "analyzer": {SERVER_ANALYZER: analyzer}}},
+        "mappings": {"dynamic": "strict", "properties": properties},
+    }
+
 
 def bulk_actions(documents: DataFrame, index_name: str = DEFAULT_INDEX_NAME) -> DataFrame:
     """``(id, action_line, document_line)`` as JSON, with nulls written out."""
