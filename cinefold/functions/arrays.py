@@ -19,27 +19,3 @@ def distinct_values(values: Column | str) -> Column:
 def labels_where(conditions: Iterable[tuple[str, Column]]) -> Column:
     """The labels whose condition holds, in the order given."""
     return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions)))
-
-
-def frequencies(terms: Column) -> Column:
-    """Each distinct element of an array with its number of occurrences, as ``array<struct<term, tf>>``.
-
-    Counting runs in the sorted array keeps the work inside the row, where a ``groupBy`` would shuffle every word.
-    """
-
-    def count_runs(ordered: Column) -> Column:
-        run_ends = F.array_compact(
-            F.transform(ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at))
-        )
-
-        def describe(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    ordered[end].alias("term"), (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("tf")
-                ),
-            )
-
-        return let(run_ends, describe)
-
-    return let(F.sort_array(terms), count_runs)

@@ -11,9 +11,6 @@ from cinefold.functions.arrays import let
 
 MAX_EDITS = 2
 
-# Characters of a term that its blocking keys are made from. It bounds the keys per term at 37.
-KEY_LENGTH = 8
-
 
 def allowed_edits(term: Column) -> Column:
     """No edit for a term of up to two characters, one for three to five, and two beyond."""
@@ -21,23 +18,6 @@ def allowed_edits(term: Column) -> Column:
     return F.when(length <= 2, 0).when(length <= 5, 1).otherwise(MAX_EDITS)
 
 
-def blocking_keys(term: Column, edits: Column) -> Column:
-    """Keys such that two terms within ``edits`` of each other always share one, so an equi-join finds them.
-
-    Deleting at most one character from each term undoes any one edit, and that also holds for the terms' leading
-    characters. The keys only propose pairs: :func:`edit_count` then compares the whole terms.
-    """
-
-    def with_one_deleted(word: Column) -> Column:
-        positions = F.sequence(F.lit(1), F.length(word) + 1)
-        return F.transform(positions, lambda at: F.overlay(word, F.lit(""), at, 1))
-
-    key = F.substring(term, 1, KEY_LENGTH)
-    once = with_one_deleted(key)
-    twice = F.flatten(F.transform(once, with_one_deleted))
-    return F.array_distinct(F.when(edits == 0, F.array(key)).when(edits == 1, once).otherwise(twice))
-
-
 def _reversed_past_common_start(pair: Column) -> Column:
     """Both words of a pair without the start they share, and then reversed."""
     differs = F.zip_with(F.split(pair[0], ""), F.split(pair[1], ""), lambda left, right: ~left.eqNullSafe(right))

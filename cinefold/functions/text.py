@@ -1,15 +1,15 @@
 """Turning English and Russian text into search terms."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from cinefold.functions import stemming
 from cinefold.functions.stemming import english_stem, russian_stem
@@ -32,9 +32,26 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
+def _encoded_terms(token_lists: pa.ListArray, term: Callable[[str], str | None]) -> pa.DictionaryArray:
+    """The terms of all tokens of a batch, end to end. ``term`` is called once for each distinct token."""
+    words = token_lists.flatten().dictionary_encode()
+    terms = pa.array(map(term, words.dictionary.to_pylist()), pa.string())
+    return terms.dictionary_encode().take(words.indices)
+
+
+def _per_row(values: pa.Array, rows: np.ndarray, row_count: int) -> pa.ListArray:
+    """Cut values into one list per row, given the ascending row number of each value."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)), values)
+
+
 @dataclass(frozen=True)
 class Analyzer:
-    """The chain from word to search term. Documents and queries must pass through the same one."""
+    """The chain from word to search term. Documents and queries must pass through the same one.
+
+    Spark has no stemmer, so this step runs on Arrow batches. Each is reduced to its distinct tokens and a task
+    remembers those it has met, so Python sees a word about once per task. Joining to a stemmed vocabulary would
+    instead shuffle every occurrence of every word, by a heavily skewed key.
+    """
 
     english_stop_words: frozenset[str] = frozenset()
     russian_stop_words: frozenset[str] = frozenset()
@@ -61,19 +78,14 @@ class Analyzer:
         return None if stem in self.russian_stop_words else russian_stem(stem)
 
     def stems(self, token_list: Column) -> Column:
-        """The term of each token in an array, with null for a stop word. A null array gives an empty one.
-
-        Arrow reduces each batch to its distinct tokens and a task remembers those it has met, so Python sees a word
-        about once per task. Joining to a stemmed vocabulary would instead shuffle every occurrence by a skewed key.
-        """
+        """The term of each token in an array, with null for a stop word. A null array gives an empty one."""
 
-        @F.arrow_udf(ArrayType(StringType()))
+        @F.arrow_udf("array<string>")
         def stem_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             term = lru_cache(STEM_CACHE_SIZE)(self.term)
-            for lists in batches:
-                words = lists.values.dictionary_encode()
-                terms = pa.array([word and term(word) for word in words.dictionary.to_pylist()], pa.string())
-                yield pa.ListArray.from_arrays(lists.offsets, terms.take(words.indices))
+            for batch in batches:
+                terms = _encoded_terms(batch, term).dictionary_decode()
+                yield _per_row(terms, batch.value_parent_indices().to_numpy(), len(batch))
 
         return stem_tokens(token_list)
 
@@ -81,6 +93,30 @@ class Analyzer:
         """The search terms of a text, in order and with repeats."""
         return F.array_compact(self.stems(tokens(text)))
 
+    def term_counts(self, text: Column | str) -> Column:
+        """A struct of a text's distinct ``terms``, the ``counts`` of each, and their ``total``.
+
+        Counting within the row saves the shuffle of a ``groupBy`` over all words.
+        """
+
+        @F.arrow_udf("struct<terms: array<string>, counts: array<bigint>, total: bigint>")
+        def count_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            term = lru_cache(STEM_CACHE_SIZE)(self.term)
+            for batch in batches:
+                terms = _encoded_terms(batch, term)
+                rows = batch.value_parent_indices().filter(terms.is_valid()).to_numpy()
+                width = len(terms.dictionary) + 1
+                cells, counts = np.unique(rows * width + terms.indices.drop_null().to_numpy(), return_counts=True)
+                cell_rows, codes = np.divmod(cells, width)
+                members = {
+                    "terms": _per_row(terms.dictionary.take(codes), cell_rows, len(batch)),
+                    "counts": _per_row(pa.array(counts), cell_rows, len(batch)),
+                    "total": pa.array(np.bincount(rows, minlength=len(batch))),
+                }
+                yield pa.StructArray.from_arrays(members.values(), list(members))
+
+        return count_terms(tokens(text))
+
     def is_stop_word(self, token: Column) -> Column:
         """Whether a token, as written, is on either stop list."""
         return token.isin(sorted(self.english_stop_words | self.russian_stop_words))

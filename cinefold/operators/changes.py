@@ -11,6 +11,7 @@ from cinefold.operators.denormalize import referring_to
 from cinefold.operators.ranking import number_rows
 from cinefold.sources.catalog import Catalog
 from cinefold.sources.marks import Marks
+from cinefold.sources.scratch import materialize
 
 
 def changed_since(rows: DataFrame, mark: datetime) -> DataFrame:
@@ -56,7 +57,8 @@ def named_films(rows: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _traced_changes(catalog: Catalog, marks: Marks) -> DataFrame:
-    changed = changed_rows(catalog._asdict(), marks)
+    # Once Spark knows how few rows changed, it streams the link tables past them instead of shuffling those.
+    changed = materialize(changed_rows(catalog._asdict(), marks))
     traced = trace_to_films(changed, catalog.genre_film_work, catalog.person_film_work)
     return traced.select(F.col("film_work_id").alias("id"), "source", F.col("id").alias("changed_id"), "modified")
 

@@ -48,7 +48,7 @@ def frequent_collaborators(films: DataFrame, people: DataFrame, credits: DataFra
     film, so a lone film with a vast cast forms none. The one joint film this can hide is looked up afterwards.
     """
     role = F.col("role")
-    cast = materialize(referring_to(credits.where(role.isin("director", "actor")), PERSON, people).distinct())
+    cast = materialize(referring_to(credits.where(role.isin("director", "actor")).distinct(), PERSON, people))
     sized_films = materialize(
         cast.groupBy(FILM)
         .agg((F.count_if(role == "director").cast("double") * F.count_if(role == "actor")).alias("pairings"))

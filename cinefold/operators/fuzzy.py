@@ -1,15 +1,42 @@
 """Matching misspelt query terms to the vocabulary, without comparing every term to every other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.functions.edits import allowed_edits, blocking_keys, edit_count
+from cinefold.functions.edits import allowed_edits, edit_count
 from cinefold.operators.ranking import top_k
 from cinefold.sources.scratch import materialize
 
 MAX_EXPANSIONS = 50
 QUERY_TERM = ["field", "query_term"]
 
+# Blocking keys are made from this many characters, which bounds them at 37 per term.
+KEY_LENGTH = 8
+# Terms of this length or more form one length class.
+LAST_LENGTH_CLASS = 64
+
+
+def _with_blocking_keys(rows: DataFrame, term: str, edits: str) -> DataFrame:
+    """Repeat each row for every ``key`` of its term. Two terms within ``edits`` of each other always share one.
+
+    Deleting at most one character from each term undoes any one edit, and that also holds for the terms' leading
+    characters. The keys are those characters with up to ``edits`` of them deleted. They only propose pairs, whose
+    whole terms are then compared.
+    """
+
+    def delete_one(keyed: DataFrame, number: int) -> DataFrame:
+        # Position 0 deletes nothing. Each deletion lies left of the last, so that no set of positions comes twice.
+        rightmost = F.when(F.col(edits) >= number, F.greatest(F.col("at") - 1, F.lit(0))).otherwise(0)
+        shortened = F.when(F.col("at") > 0, F.overlay("key", F.lit(""), "at", 1)).otherwise(F.col("key"))
+        return keyed.withColumn("at", F.explode(F.sequence(F.lit(0), rightmost))).withColumn("key", shortened)
+
+    whole = rows.withColumn("key", F.substring(term, 1, KEY_LENGTH)).withColumn("at", F.length("key") + 1)
+    return delete_one(delete_one(whole, 1), 2).drop("at")
+
+
+def _length_class(length: Column) -> Column:
+    return F.least(length, F.lit(LAST_LENGTH_CLASS))
+
 
 def near_terms(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every ``(field, term, df)`` of the vocabulary within the allowed ``edits`` of each ``(field, query_term)``.
@@ -18,18 +45,14 @@ def near_terms(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     some query term can reach are given keys.
     """
     query_term, term, allowed = F.col("query_term"), F.col("term"), F.col("allowed")
-    lengths = F.sequence(F.length(query_term) - allowed, F.length(query_term) + allowed)
-    probes = materialize(
-        query_terms.select(*QUERY_TERM, allowed_edits(query_term).alias("allowed"))
-        .distinct()
-        .withColumn("key", F.explode(blocking_keys(query_term, allowed)))
-        .withColumn("length", F.explode(lengths))
-    )
-    reach = probes.groupBy("field", "length").agg(F.max(allowed).alias("reach"))
+    lengths = F.sequence(_length_class(F.length(query_term) - allowed), _length_class(F.length(query_term) + allowed))
+    sought = query_terms.select(*QUERY_TERM, allowed_edits(query_term).alias("allowed")).distinct()
+    probes = materialize(_with_blocking_keys(sought.withColumn("length", F.explode(lengths)), "query_term", "allowed"))
+    # At most one row per declared field and length class, so this is safe to broadcast.
+    reach = F.broadcast(probes.groupBy("field", "length").agg(F.max(allowed).alias("reach")))
+    reachable = vocabulary.withColumn("length", _length_class(F.length(term))).join(reach, ["field", "length"])
     candidates = (
-        vocabulary.withColumn("length", F.length(term))
-        .join(reach, ["field", "length"])
-        .withColumn("key", F.explode(blocking_keys(term, F.col("reach"))))
+        _with_blocking_keys(reachable, "term", "reach")
         .join(probes, ["field", "length", "key"])
         .select(*QUERY_TERM, "allowed", "term", "df")
         .distinct()

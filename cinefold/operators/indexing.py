@@ -7,11 +7,12 @@ document (``child`` is the position in the array). A *posting* says that a unit
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.functions.arrays import distinct_values, frequencies
+from cinefold.functions.arrays import distinct_values
 from cinefold.functions.documents import field_values
 from cinefold.functions.text import Analyzer
 from cinefold.schemas import NESTED_FIELDS, SEARCH_FIELDS, TEXT_FIELDS
@@ -22,40 +23,51 @@ WHOLE_DOCUMENT = -1
 POSTING_KEY = ("field", "term", "id", "child")
 
 
-def field_terms(field: Column, values: Column, analyzer: Analyzer) -> Column:
-    """The terms that an array of values gives in a field: analysed words, or each distinct value verbatim."""
-    analysed = field.isin(*TEXT_FIELDS)
-    words = analyzer.terms(F.when(analysed, F.array_join(values, " ")))
-    return F.when(analysed, words).otherwise(distinct_values(values))
+def _units(documents: DataFrame, fields: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """The ``field``, ``child`` and array of ``values`` of each unit, beside its document's ``key``."""
 
+    def units_in(name: str) -> Column:
+        def unit(child: Column, values: Column) -> Column:
+            return F.struct(F.lit(name).alias("field"), child.alias("child"), values.alias("values"))
 
-def _units_in(name: str) -> Column:
-    def unit(child: Column, values: Column) -> Column:
-        return F.struct(F.lit(name).alias("field"), child.alias("child"), values.alias("values"))
+        if name in NESTED_FIELDS:
+            return F.transform(F.coalesce(field_values(name), F.array()), lambda value, at: unit(at, F.array(value)))
+        return F.array(unit(F.lit(WHOLE_DOCUMENT), field_values(name)))
 
-    if name in NESTED_FIELDS:
-        return F.transform(F.coalesce(field_values(name), F.array()), lambda value, at: unit(at, F.array(value)))
-    return F.array(unit(F.lit(WHOLE_DOCUMENT), field_values(name)))
+    return documents.select(*key, F.inline(F.concat(*map(units_in, fields))))
 
 
-def analyse(
-    documents: DataFrame, analyzer: Analyzer, fields: Collection[str], key: Sequence[str] = ("id",)
-) -> DataFrame:
-    """The ``field``, ``child`` and ``terms`` of each unit in the given fields, beside its document's ``key``."""
-    units = spread(documents, key[0]).select(*key, F.inline(F.concat(*map(_units_in, fields))))
-    return units.withColumn("terms", field_terms(F.col("field"), F.col("values"), analyzer)).drop("values")
+def _text_postings(units: DataFrame, analyzer: Analyzer) -> DataFrame:
+    counted = units.withColumn("counted", analyzer.term_counts(F.array_join("values", " ")))
+    return counted.select("*", F.posexplode("counted.terms").alias("at", "term")).withColumns(
+        {"tf": F.col("counted.counts")[F.col("at")], "dl": F.col("counted.total")}
+    )
+
+
+def _keyword_postings(units: DataFrame) -> DataFrame:
+    keywords = units.withColumn("values", distinct_values("values"))
+    return keywords.withColumn("term", F.explode("values")).withColumns(
+        {"tf": F.lit(1).cast("long"), "dl": F.size("values").cast("long")}
+    )
 
 
 def build_postings(
-    documents: DataFrame, analyzer: Analyzer, fields: Collection[str] = tuple(SEARCH_FIELDS)
+    documents: DataFrame,
+    analyzer: Analyzer,
+    fields: Collection[str] = tuple(SEARCH_FIELDS),
+    key: Sequence[str] = ("id",),
 ) -> DataFrame:
-    """``(field, term, id, child, tf, dl)`` for every term of every unit."""
-    counted = analyse(documents, analyzer, fields).select(
-        "field", "id", "child", F.size("terms").alias("dl"), frequencies(F.col("terms")).alias("counts")
-    )
-    # With a plain ``inline``, Spark adds a filter for empty arrays that analyses every text a second time.
-    postings = counted.select("*", F.inline_outer("counts")).where(F.col("term").isNotNull())
-    return postings.select(*POSTING_KEY, F.col("tf").cast("long"), F.col("dl").cast("long"))
+    """``(field, term, id, child, tf, dl)`` for every term of every unit in the given fields.
+
+    Text is analysed, all values of a list together. Each distinct value of a keyword field is one verbatim term.
+    Where ``id`` alone does not tell the documents apart, ``key`` names the columns that stand in its place.
+    """
+    parts = []
+    if text_fields := [name for name in fields if name in TEXT_FIELDS]:
+        parts.append(_text_postings(_units(spread(documents, key[0]), text_fields, key), analyzer))
+    if keyword_fields := [name for name in fields if name not in TEXT_FIELDS]:
+        parts.append(_keyword_postings(_units(documents, keyword_fields, key)))
+    return reduce(DataFrame.union, (part.select("field", "term", *key, "child", "tf", "dl") for part in parts))
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
@@ -126,13 +138,17 @@ def posting_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Everything a search reads: postings, per-term and per-field statistics, and the analyzer that made them."""
+    """Everything a search reads: postings, per-term and per-field statistics, and the analyzer that made them.
+
+    ``sorted_by_term`` says that the postings' files are, so that a filter on terms can skip most of them.
+    """
 
     analyzer: Analyzer
     postings: DataFrame
     terms: DataFrame
     fields: DataFrame
     field_names: Collection[str] = tuple(SEARCH_FIELDS)
+    sorted_by_term: bool = False
 
     @classmethod
     def from_documents(

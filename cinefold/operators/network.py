@@ -22,7 +22,8 @@ ITERATIONS_PER_WRITE = 2
 
 def credit_pairs(films: DataFrame, people: DataFrame, credits: DataFrame) -> DataFrame:
     """The distinct pairs of an existing film and an existing person credited on it in any role, computed once."""
-    return materialize(referring_to(referring_to(credits.select(FILM, PERSON), FILM, films), PERSON, people).distinct())
+    pairs = credits.select(FILM, PERSON).distinct()
+    return materialize(referring_to(referring_to(pairs, FILM, films), PERSON, people))
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -38,7 +38,7 @@ def _is_facet() -> Column:
 
 def first_pages(hits: DataFrame, requests: DataFrame) -> DataFrame:
     """The best ``top_n`` hits of each request, numbered in ``hit_no``. Ties go to the smaller id."""
-    order = [F.round("score", SCORE_DECIMALS).desc(), "id"]
+    order = [F.floor(F.col("score") * 10**SCORE_DECIMALS + 0.5).desc(), "id"]
     ranked = top_k(hits.select("request_id", "id", "score"), ["request_id"], order, _largest_page(requests), "hit_no")
     on_page = ranked.join(requests.select("request_id", "top_n"), "request_id").where(F.col("hit_no") <= _page_size())
     return on_page.select("request_id", "hit_no", "id", "score")
@@ -61,17 +61,18 @@ def match_everything(document_ids: DataFrame, requests: DataFrame) -> Results:
     )
 
 
-def results(index: SearchIndex, requests: DataFrame) -> Results:
+def results(index: SearchIndex, queries: search.Queries) -> Results:
     """Pages and totals for any mix of requests. A request without hits appears in neither."""
-    hits = materialize(search.hits(search.field_scores(index, requests)).drop("matched_units"))
+    requests = queries.requests
+    hits = materialize(search.hits(search.clause_scores(index, queries)).drop("matched_units"))
     totals = hits.groupBy("request_id").agg(F.count("*").alias("total"), F.max("score").alias("max_score"))
     everything = match_everything(index.document_ids(), requests.where(search.is_unconditional()))
     return Results(first_pages(hits, requests).unionByName(everything.pages), totals.unionByName(everything.totals))
 
 
-def top_documents(index: SearchIndex, requests: DataFrame, documents: DataFrame) -> DataFrame:
+def top_documents(index: SearchIndex, queries: search.Queries, documents: DataFrame) -> DataFrame:
     """The first page of each request as whole documents, with the request's ``total``."""
-    pages, totals = results(index, requests)
+    pages, totals = results(index, queries)
     listed = materialize(pages.join(totals, "request_id"))
     return listed.join(documents, "id").select("request_id", "hit_no", "score", "total", *documents.columns)
 
@@ -93,15 +94,15 @@ def _listed(rows: DataFrame, place: str, item: Column, name: str) -> DataFrame:
     return rows.groupBy("request_id").agg(in_order.alias(name))
 
 
-def responses(index: SearchIndex, requests: DataFrame) -> DataFrame:
+def responses(index: SearchIndex, queries: search.Queries) -> DataFrame:
     """One row per request: ``kind``, ``total``, ``max_score``, the page's ``hit_ids`` and a facet's ``buckets``."""
-    pages, totals = results(index, requests)
+    pages, totals = results(index, queries)
     keyword_counts = index.terms.where(F.col("field").isin(*TOP_LEVEL_KEYWORDS)).select(
         "field", F.col("term").alias("value"), F.col("df").alias("doc_count")
     )
-    buckets = facet_buckets(keyword_counts, requests)
+    buckets = facet_buckets(keyword_counts, queries.requests)
     return (
-        requests.select("request_id", "kind")
+        queries.requests.select("request_id", "kind")
         .join(totals, "request_id", "left")
         .join(_listed(pages, "hit_no", F.col("id"), "hit_ids"), "request_id", "left")
         .join(_listed(buckets, "bucket_no", F.struct("value", "doc_count"), "buckets"), "request_id", "left")

@@ -18,20 +18,22 @@ So one join with the postings and one shuffle answer any mix of requests. Scores
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.functions.arrays import labels_where
 from cinefold.functions.text import Analyzer
 from cinefold.operators import fuzzy
-from cinefold.operators.indexing import SearchIndex, analyse, field_terms, idf, with_field_totals
+from cinefold.operators.indexing import SearchIndex, build_postings, idf, with_field_totals
 from cinefold.schemas import NESTED_FIELDS, TEXT_FIELDS, TOP_LEVEL_FIELDS, TOP_LEVEL_KEYWORDS
-from cinefold.sources.scratch import materialize
+from cinefold.sources.scratch import materialize, materialize_measured
 
 K1 = 1.2
 B = 0.75
 
-# Up to this many distinct terms are handed to the postings scan as a filter. Beyond it the join alone selects them.
+# Up to this many terms are handed to the postings scan as a filter. Beyond it the join alone selects them.
 MAX_PUSHED_TERMS = 500
 
 
@@ -59,43 +61,58 @@ def _clause_list() -> Column:
     )
 
 
-def request_clauses(requests: DataFrame) -> DataFrame:
-    """One row per request, clause and field to search, with the number of clauses ``required`` for a hit.
-
-    A clause on a field that its kind of request cannot search gives no row, but still counts as required.
-    """
-    required = F.when(F.col("kind") == "query_string", 1).otherwise(F.size("clause_list"))
+def _query_terms(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
+    kind, analysed = F.col("kind"), F.col("field").isin(*TEXT_FIELDS)
+    required = F.when(kind == "query_string", 1).otherwise(F.size("clause_list"))
+    terms = F.when(analysed, F.col("words")).otherwise(F.array_compact(F.array("clause.text")))
     return (
         requests.withColumn("clause_list", _clause_list())
+        .select("*", F.posexplode_outer("clause_list").alias("clause_no", "clause"))
+        .withColumn("words", analyzer.terms("clause.text"))
+        .withColumn("field", F.explode("clause.fields"))
         .select(
             "request_id",
-            (F.col("kind") == "multi_match").alias("fuzzy"),
+            (kind == "multi_match").alias("fuzzy"),
             required.alias("required"),
-            F.posexplode_outer("clause_list").alias("clause_no", "clause"),
+            "clause_no",
+            "field",
+            F.explode(terms).alias("query_term"),
         )
-        .select("request_id", "fuzzy", "required", "clause_no", "clause.text", F.explode("clause.fields").alias("field"))
     )
 
 
-def searched_fields(clauses: DataFrame) -> list[str]:
-    """The declared fields that an index needs for these clauses. ``id`` is always one, as it lists the documents."""
-    return sorted({"id", *(row.field for row in clauses.select("field").distinct().collect())})
+class Queries(NamedTuple):
+    """Requests with their texts analysed.
+
+    ``terms`` has a row per request, clause, field and ``query_term``, repeats included, with the number of clauses
+    ``required`` for a hit. A clause without terms, or on a field that its request cannot search, has no row but
+    still counts as required. ``fields`` are those that an index must cover; ``id`` is one, as it lists the documents.
+    """
+
+    requests: DataFrame
+    terms: DataFrame
+    fields: list[str]
+    any_fuzzy: bool
 
 
-def query_terms(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The clauses with a row for each ``query_term`` that their text gives in their field, repeats included."""
-    terms = field_terms(F.col("field"), F.array("text"), analyzer)
-    return request_clauses(requests).withColumn("query_term", F.explode(terms)).drop("text")
+def prepare(requests: DataFrame, analyzer: Analyzer) -> Queries:
+    """Analyse the requests once, for any number of indexes that share the analyzer."""
+    terms, measured = materialize_measured(
+        _query_terms(requests, analyzer),
+        fields=F.array_join(F.collect_set("field"), " "),
+        fuzzy_terms=F.count_if("fuzzy"),
+    )
+    return Queries(requests, terms, sorted({"id", *measured["fields"].split()}), measured["fuzzy_terms"] > 0)
 
 
-def _weighted_terms(index: SearchIndex, requests: DataFrame) -> DataFrame:
+def _weighted_terms(index: SearchIndex, queries: Queries) -> DataFrame:
     """The indexed terms that each clause looks for, with all of the score that does not depend on the document."""
-    wanted = materialize(query_terms(requests, index.analyzer))
-    vocabulary = index.terms.select("field", "term", "df")
-    exact = wanted.where(~F.col("fuzzy")).withColumns({"term": F.col("query_term"), "weight": F.lit(1.0)})
+    # Stating the filter that the joins imply gives both the same scan, which Spark then runs once.
+    vocabulary = index.terms.where("field IS NOT NULL AND term IS NOT NULL").select("field", "term", "df")
+    exact = queries.terms.where(~F.col("fuzzy")).withColumns({"term": F.col("query_term"), "weight": F.lit(1.0)})
     found = exact.join(vocabulary, ["field", "term"])
-    tolerant = wanted.where("fuzzy")
-    if not tolerant.isEmpty():
+    if queries.any_fuzzy:
+        tolerant = queries.terms.where("fuzzy")
         found = found.unionByName(tolerant.join(fuzzy.expansions(tolerant, vocabulary).drop("edits"), fuzzy.QUERY_TERM))
     return with_field_totals(found, index.fields).select(
         "request_id",
@@ -103,36 +120,41 @@ def _weighted_terms(index: SearchIndex, requests: DataFrame) -> DataFrame:
         "clause_no",
         "field",
         "term",
+        F.array_position(F.lit(list(TOP_LEVEL_FIELDS)), F.col("field")).alias("field_no"),
         (F.col("weight") * idf(F.col("units"), F.col("df"))).alias("weight"),
-        (F.col("total_terms") / F.col("units")).alias("avgdl"),
+        F.when(F.col("field").isin(*TEXT_FIELDS), F.col("total_terms") / F.col("units")).alias("avgdl"),
     )
 
 
-def _postings_of(index: SearchIndex, terms: DataFrame) -> DataFrame:
-    """Join terms to their postings. A short list also filters the scan, which skips most of a sorted index."""
-    postings = index.postings
-    listed = terms.select("term").distinct().take(MAX_PUSHED_TERMS + 1)
-    if len(listed) <= MAX_PUSHED_TERMS:
-        postings = postings.where(F.col("term").isin([row.term for row in listed]))
+def _matching_postings(index: SearchIndex, queries: Queries) -> DataFrame:
+    """Join the weighted terms to their postings. A short list of terms also filters the scan of a sorted index."""
+    terms, postings = materialize(_weighted_terms(index, queries)), index.postings
+    if index.sorted_by_term:
+        listed = terms.select("term").distinct().take(MAX_PUSHED_TERMS + 1)
+        if len(listed) <= MAX_PUSHED_TERMS:
+            postings = postings.where(F.col("term").isin([row.term for row in listed]))
     return postings.join(terms, ["field", "term"])
 
 
-def field_scores(index: SearchIndex, requests: DataFrame) -> DataFrame:
-    """The ``score`` of each clause in each field of each unit that holds any of its terms.
+def clause_scores(index: SearchIndex, queries: Queries) -> DataFrame:
+    """Per clause and unit that holds any of its terms: the ``score`` of the best field, and the ``matched_fields``.
 
     Rows are partitioned by request and document. That spreads even a request that matches everything, and every
     later grouping step reuses the partitioning.
     """
     tf = F.col("tf")
-    saturation = tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / F.col("avgdl")))
-    score = F.col("weight") * F.when(F.col("field").isin(*TEXT_FIELDS), saturation).otherwise(1.0)
-    key = ["request_id", "id", "required", "child", "clause_no", "field"]
+    # Keyword fields have no average length, and score their weight alone.
+    saturation = F.coalesce(tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))), F.lit(1.0))
+    # Number 0 stands for the one field of a nested clause.
+    totals = [F.sum(F.when(F.col("field_no") == at, F.col("score"))) for at in range(len(TOP_LEVEL_FIELDS) + 1)]
+    matched = labels_where((name, total.isNotNull()) for name, total in zip(TOP_LEVEL_FIELDS, totals[1:], strict=True))
+    key = ["request_id", "id", "required", "child", "clause_no"]
     return (
-        _postings_of(index, materialize(_weighted_terms(index, requests)))
-        .select(*key, score.alias("score"))
+        _matching_postings(index, queries)
+        .select(*key, "field_no", (F.col("weight") * saturation).alias("score"))
         .repartition("request_id", "id")
         .groupBy(*key)
-        .agg(F.sum("score").alias("score"))
+        .agg(F.greatest(*totals).alias("score"), F.sort_array(matched).alias("matched_fields"))
     )
 
 
@@ -141,12 +163,11 @@ def _rolled_up(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> Data
 
 
 def hits(scores: DataFrame) -> DataFrame:
-    """``(request_id, id, score, matched_units)`` per matching document, from :func:`field_scores`.
+    """``(request_id, id, score, matched_units)`` per matching document, from :func:`clause_scores`.
 
-    A clause scores its best field, a unit the sum of its clauses, and a document the mean of its matching units.
+    A unit scores the sum of its clauses, and a document the mean of its matching units.
     """
-    clauses = _rolled_up(scores, ["required", "child", "clause_no"], score=F.max("score"))
-    units = _rolled_up(clauses, ["required", "child"], score=F.sum("score"), met=F.count("*"))
+    units = _rolled_up(scores, ["required", "child"], score=F.sum("score"), met=F.count("*"))
     matching = units.where(F.col("met") >= F.col("required"))
     return _rolled_up(matching, [], score=F.avg("score"), matched_units=F.count("*"))
 
@@ -169,11 +190,6 @@ def unconditional_hits(documents: DataFrame, requests: DataFrame) -> DataFrame:
     return dealt.join(visits, "shard").select("request_id", "id", F.lit(1.0).alias("score"))
 
 
-def best_field_hits(scores: DataFrame) -> DataFrame:
-    """Hits of single-clause requests, with the sorted ``matched_fields``."""
-    return _rolled_up(scores, [], score=F.max("score"), matched_fields=F.sort_array(F.collect_set("field")))
-
-
 def cross_person_hits(scores: DataFrame) -> DataFrame:
     """Documents in which each clause of a nested request is met by somebody, and whether one person meets all."""
     people = _rolled_up(scores, ["required", "child"], met=F.collect_set("clause_no"))
@@ -187,12 +203,11 @@ def cross_person_hits(scores: DataFrame) -> DataFrame:
     return documents.where(F.col("clauses_met") == F.col("required")).drop("required", "clauses_met")
 
 
-def matching_submissions(documents: DataFrame, watched: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Search in reverse: per submitted document and request, the ``watched`` query terms that the document holds."""
+def matching_submissions(documents: DataFrame, queries: Queries, analyzer: Analyzer) -> DataFrame:
+    """Search in reverse: per submitted document and request, the query terms that the document holds."""
     return (
-        analyse(documents, analyzer, searched_fields(watched), key=("submission_id", "id"))
-        .select("submission_id", "id", "field", F.explode(F.array_distinct("terms")).alias("query_term"))
-        .join(watched, fuzzy.QUERY_TERM)
+        build_postings(documents, analyzer, queries.fields, key=("submission_id", "id"))
+        .join(queries.terms.withColumnRenamed("query_term", "term"), ["field", "term"])
         .groupBy("request_id", "submission_id", "id")
-        .agg(F.sort_array(F.collect_set("query_term")).alias("matched_terms"))
+        .agg(F.sort_array(F.collect_set("term")).alias("matched_terms"))
     )

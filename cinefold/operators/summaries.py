@@ -78,10 +78,9 @@ def change_fanout(catalog: Catalog) -> DataFrame:
     """Per genre and person: the ``films`` an edit would refresh, their ``share``, and those it is ``visible_in``."""
 
     def fanout(source: str, links: DataFrame, shown: Column) -> DataFrame:
+        pairs = links.groupBy(F.col(f"{source}_id").alias("id"), "film_work_id").agg(F.bool_or(shown).alias("shown"))
         counts = (
-            referring_to(links, "film_work_id", catalog.film_work)
-            .groupBy(F.col(f"{source}_id").alias("id"), "film_work_id")
-            .agg(F.bool_or(shown).alias("shown"))
+            referring_to(pairs, "film_work_id", catalog.film_work)
             .groupBy("id")
             .agg(F.count("*").alias("films"), F.count_if("shown").alias("visible_in"))
         )

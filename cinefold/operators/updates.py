@@ -98,13 +98,13 @@ def missed_updates(updates: DataFrame, marks: Marks) -> DataFrame:
         period_number("committed_at", timedelta(seconds=1)).alias("poll"),
         period_number("committed_at", timedelta(days=1)).alias("day"),
     )
-    judged = writes.join(_marks_at_polls(writes, marks), ["source", "poll"])
+    judged = writes.join(materialize(_marks_at_polls(writes, marks)), ["source", "poll"])
     noticed = F.coalesce(F.col("modified") > F.col("mark"), F.lit(False))
     last_noticed = judged.where(noticed).groupBy("source", "id").agg(F.max("poll").alias("last_noticed"))
     recovered = F.coalesce(F.col("last_noticed") >= F.col("poll"), F.lit(False))
     return (
         judged.where(~noticed)
         .distinct()
-        .join(last_noticed, ["source", "id"], "left")
+        .join(materialize(last_noticed), ["source", "id"], "left")
         .select("update_id", "source", "id", "modified", "mark", recovered.alias("recovered"))
     )

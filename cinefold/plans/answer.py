@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from cinefold.operators.indexing import SearchIndex
 from cinefold.operators.pages import responses
+from cinefold.operators.search import Queries, prepare
 from cinefold.schemas import DOUBLE, LONG, STRING, struct_of
 from cinefold.sources import requests
 from cinefold.sources.store import Store, Table
@@ -33,16 +34,16 @@ ACCEPTANCE_SEARCHES = {
 }
 
 
-def answer_requests(index: SearchIndex, search_requests: DataFrame, target: str) -> DataFrame:
+def answer_requests(index: SearchIndex, queries: Queries, target: str) -> DataFrame:
     """Store one response per request at ``target``, replacing earlier ones, and return them."""
-    store = Store(search_requests.sparkSession, target)
-    return store.commit(RESPONSES.replace(responses(index, search_requests))).read(RESPONSES)
+    store = Store(queries.requests.sparkSession, target)
+    return store.commit(RESPONSES.replace(responses(index, queries))).read(RESPONSES)
 
 
 def acceptance_report(index: SearchIndex, documents: DataFrame) -> DataFrame:
     """``(check_name, total, first_id)`` for the acceptance searches and for two checks of the name lists."""
-    answers = responses(index, requests.request_table(documents.sparkSession, ACCEPTANCE_SEARCHES.values()))
-    searches = answers.select(
+    asked = requests.request_table(documents.sparkSession, ACCEPTANCE_SEARCHES.values())
+    searches = responses(index, prepare(asked, index.analyzer)).select(
         F.element_at(F.lit(list(ACCEPTANCE_SEARCHES)), F.col("request_id").cast("int")).alias("check_name"),
         F.when(F.col("kind") == "terms", F.size("buckets")).otherwise(F.col("total")).alias("total"),
         F.get("hit_ids", 0).alias("first_id"),

@@ -39,8 +39,11 @@ class Reindexed(NamedTuple):
 
 def open_index(snapshot: Snapshot) -> SearchIndex:
     """The index in one version of a store, with the analyzer it was built with."""
+    if not snapshot.has(POSTINGS):
+        raise FileNotFoundError(f"There is no search index at {snapshot.store.path}")
     analyzer = Analyzer.from_stop_words(snapshot.read(STOP_WORDS))
-    return SearchIndex(analyzer, snapshot.read(POSTINGS), snapshot.read(TERMS), snapshot.read(FIELDS))
+    postings, terms, fields = map(snapshot.read, (POSTINGS, TERMS, FIELDS))
+    return SearchIndex(analyzer, postings, terms, fields, sorted_by_term=True)
 
 
 def write_index(transaction: Transaction, documents: DataFrame, stop_words: DataFrame) -> Reindexed:
@@ -84,11 +87,15 @@ def follow_collection(collection: Store, stop_words: DataFrame, target: str) ->
     """
     spark = collection.spark
     index, current = Store(spark, target), collection.snapshot()
+    if not current.has(DOCUMENTS):
+        raise FileNotFoundError(f"There is no document collection at {collection.path}")
     reached = Batch(files.qualified(spark, collection.path), current.version)
     indexed = index.snapshot()
     indexed_version = indexed.progress.get(reached.feed, 0)
-    start_over = current.rewritten_after(DOCUMENTS, indexed_version) or (
-        open_index(indexed).analyzer != Analyzer.from_stop_words(stop_words)
+    start_over = (
+        indexed_version == 0
+        or current.rewritten_after(DOCUMENTS, indexed_version)
+        or open_index(indexed).analyzer != Analyzer.from_stop_words(stop_words)
     )
     if not start_over and indexed.has_applied(reached):
         nothing = indexed.read(POSTINGS).limit(0)

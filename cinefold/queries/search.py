@@ -17,35 +17,33 @@ from cinefold.plans.index import build_index, open_index
 from cinefold.plans.sync import detect_changes
 from cinefold.queries.sync import build_documents
 from cinefold.queries.workspace import saved_marks
-from cinefold.schemas import TEXT_FIELDS
+from cinefold.schemas import TEXT_FIELDS, TOP_LEVEL_KEYWORDS
+from cinefold.session import concurrently
 from cinefold.sources.catalog import FileSource
 from cinefold.sources.scratch import materialize, scratch_path
 from cinefold.sources.tables import read_table, read_tables
 
+HIT = ("request_id", "id", "score")
+
 
 class _Searches(NamedTuple):
     documents: DataFrame
-    requests: DataFrame
-    analyzer: Analyzer
-
-    def index(self) -> SearchIndex:
-        fields = search.searched_fields(search.request_clauses(self.requests))
-        return SearchIndex.from_documents(self.documents, self.analyzer, fields)
+    queries: search.Queries
+    index: SearchIndex
 
-    def query_terms(self) -> DataFrame:
-        return materialize(search.query_terms(self.requests, self.analyzer))
-
-    def field_scores(self) -> DataFrame:
-        return search.field_scores(self.index(), self.requests)
+    def clause_scores(self) -> DataFrame:
+        return search.clause_scores(self.index, self.queries)
 
     def hits(self) -> DataFrame:
-        return search.hits(self.field_scores()).select("request_id", "id", "score")
+        return search.hits(self.clause_scores()).select(*HIT)
 
 
-def _searches(spark: SparkSession, data_dir: str, which: Column | None = None) -> _Searches:
+def _searches(spark: SparkSession, data_dir: str, which: Column | None = None, facets: bool = False) -> _Searches:
     documents, requests, stop_words = read_tables(spark, data_dir, "movies", "search_requests", "stop_words")
-    chosen = requests if which is None else requests.where(which)
-    return _Searches(documents, chosen, Analyzer.from_stop_words(stop_words))
+    analyzer = Analyzer.from_stop_words(stop_words)
+    queries = search.prepare(requests if which is None else requests.where(which), analyzer)
+    fields = sorted({*queries.fields, *TOP_LEVEL_KEYWORDS}) if facets else queries.fields
+    return _Searches(documents, queries, SearchIndex.from_documents(documents, analyzer, fields))
 
 
 def _of_kind(kind: str) -> Column:
@@ -72,7 +70,7 @@ def terms_facet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hits of each ``match`` request: any of its terms in one field."""
-    return _searches(spark, data_dir, _of_kind("match")).hits()
+    return _searches(spark, data_dir, _of_kind("match")).clause_scores().select(*HIT)
 
 
 def search_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,76 +81,75 @@ def search_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed terms that each term of a ``multi_match`` request stands for, with their weights."""
     searches = _searches(spark, data_dir, _of_kind("multi_match"))
-    wanted = searches.query_terms().select("request_id", *fuzzy.QUERY_TERM).distinct()
-    expanded = wanted.join(fuzzy.expansions(wanted, searches.index().terms), fuzzy.QUERY_TERM)
+    wanted = searches.queries.terms.select("request_id", *fuzzy.QUERY_TERM).distinct()
+    expanded = wanted.join(fuzzy.expansions(wanted, searches.index.terms), fuzzy.QUERY_TERM)
     return expanded.select(*wanted.columns, "term", "edits", "weight")
 
 
 def multi_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hits of each ``multi_match`` request, which tolerates typing errors and scores the best field."""
-    return search.best_field_hits(_searches(spark, data_dir, _of_kind("multi_match")).field_scores())
+    return _searches(spark, data_dir, _of_kind("multi_match")).clause_scores().select(*HIT, "matched_fields")
 
 
 def bool_must(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hits of each ``bool`` request: documents that match every clause, or all of them if it has none."""
     searches = _searches(spark, data_dir, _of_kind("bool"))
-    return searches.hits().unionByName(search.unconditional_hits(searches.documents, searches.requests))
+    return searches.hits().unionByName(search.unconditional_hits(searches.documents, searches.queries.requests))
 
 
 def nested_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hits of each ``nested`` request: documents in which one person matches every clause."""
-    scores = _searches(spark, data_dir, _of_kind("nested")).field_scores()
+    scores = _searches(spark, data_dir, _of_kind("nested")).clause_scores()
     return search.hits(scores).withColumnRenamed("matched_units", "matched_people")
 
 
 def cross_person_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the clauses of a ``nested`` request are all met, and whether by one person or only by several."""
     with_several_clauses = _of_kind("nested") & (F.size("clauses") >= 2)
-    return search.cross_person_hits(_searches(spark, data_dir, with_several_clauses).field_scores())
+    return search.cross_person_hits(_searches(spark, data_dir, with_several_clauses).clause_scores())
 
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest indexed term for each word of a ``match`` request that finds nothing."""
     searches = _searches(spark, data_dir, _of_kind("match") & F.col("search_field").isin(*TEXT_FIELDS))
-    return fuzzy.suggestions(searches.query_terms(), searches.index().terms)
+    return fuzzy.suggestions(searches.queries.terms, searches.index.terms)
 
 
 def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of each ``match`` request by genre, with their number and mean rating."""
     searches = _searches(spark, data_dir, _of_kind("match"))
-    return browse.genre_breakdown(searches.hits(), searches.documents)
+    return browse.genre_breakdown(searches.clause_scores(), searches.documents)
 
 
 def count_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of hits of every request."""
     searches = _searches(spark, data_dir)
-    return pages.responses(searches.index(), searches.requests).select("request_id", "total")
+    return pages.responses(searches.index, searches.queries).select("request_id", "total")
 
 
 def top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of every search as whole documents, with its total."""
     searches = _searches(spark, data_dir)
-    return pages.top_documents(searches.index(), searches.requests, searches.documents)
+    return pages.top_documents(searches.index, searches.queries, searches.documents)
 
 
 def run_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one response per request of any kind: its total, best ids and facet buckets."""
-    documents, requests, analyzer = _searches(spark, data_dir)
-    index = SearchIndex.from_documents(documents, analyzer)
-    return answer_requests(index, requests, scratch_path(spark, "responses")).drop("max_score")
+    searches = _searches(spark, data_dir, facets=True)
+    return answer_requests(searches.index, searches.queries, scratch_path(spark, "responses")).drop("max_score")
 
 
 def search_result_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the next sync cycle would change the first page of each ``match`` request."""
-    searches = _searches(spark, data_dir, _of_kind("match"))
+    _, queries, before = _searches(spark, data_dir, _of_kind("match"))
     catalog = FileSource(data_dir).read(spark)
     refreshed = documents_of(catalog, detect_changes(catalog, saved_marks(spark, data_dir)).refreshes)
-    before = searches.index()
+    after = before.with_documents(materialize(refreshed))
 
     def first_pages(index: SearchIndex) -> DataFrame:
-        return pages.first_pages(search.hits(search.field_scores(index, searches.requests)), searches.requests)
+        return pages.first_pages(search.clause_scores(index, queries), queries.requests)
 
-    return pages.page_movements(first_pages(before), first_pages(before.with_documents(materialize(refreshed))))
+    return pages.page_movements(*concurrently(spark, first_pages, [before, after]))
 
 
 def acceptance_searches(spark: SparkSession, data_dir: str) -> DataFrame:

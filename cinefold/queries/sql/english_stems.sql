@@ -21,7 +21,8 @@ WITH marked AS (
                 'alli': 'al', 'entli': 'ent', 'eli': 'e', 'ousli': 'ous', 'ization': 'ize', 'ation': 'ate',
                 'ator': 'ate', 'alism': 'al', 'iveness': 'ive', 'fulness': 'ful', 'ousness': 'ous', 'aliti': 'al',
                 'iviti': 'ive', 'biliti': 'ble', 'logi': 'log'} AS rules_2,
-           MAP {'icate': 'ic', 'ative': '', 'alize': 'al', 'iciti': 'ic', 'ical': 'ic', 'ful': '', 'ness': ''} AS rules_3
+           MAP {'icate': 'ic', 'ative': '', 'alize': 'al', 'iciti': 'ic', 'ical': 'ic', 'ful': '',
+                'ness': ''} AS rules_3
     FROM step_1b
 ), step_2 AS (
     SELECT * EXCLUDE (s) REPLACE (if(s <> w AND regexp_matches(s, m1), s || rules_2[w[len(s) + 1:]], w) AS w)

@@ -35,9 +35,9 @@ WITH kept AS (
     END, 'и$', '') AS rv
     FROM tried
 ), underived AS (
-    SELECT * REPLACE (
-        if(regexp_matches(head || rv, '([аеиоуыэюя][^аеиоуыэюя].*){2}ость?$'), regexp_replace(rv, 'ость?$', ''), rv) AS rv
-    )
+    SELECT * REPLACE (if(
+        regexp_matches(head || rv, '([аеиоуыэюя][^аеиоуыэюя].*){2}ость?$'), regexp_replace(rv, 'ость?$', ''), rv
+    ) AS rv)
     FROM uninflected
 )
 SELECT token, head || if(rv LIKE '%ь', rv[:-2], regexp_replace(regexp_replace(rv, 'ейше?$', ''), 'нн$', 'н')) AS term

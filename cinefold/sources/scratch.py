@@ -60,8 +60,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back, in ``session`` if one is given.
 
-    This cuts the lineage and pins the values. Unlike a checkpoint it also lets later steps prune columns,
-    and it gives Spark a measured size from which to choose between a broadcast and a shuffle.
+    This cuts the lineage and pins the values. It also helps the joins that follow: Spark gets a measured size from
+    which to choose between a broadcast and a shuffle, and can split a hot key, which it cannot while the other
+    side of the join comes straight from an aggregate.
     """
     spark = session or rows.sparkSession
     path = scratch_path(spark, "rows")

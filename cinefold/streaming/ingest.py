@@ -44,7 +44,8 @@ def _load_batch(transaction: Transaction, checked: DataFrame) -> None:
 def ingest_documents(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
     """Keep the latest valid version of each submitted document at ``target``, and quarantine the rejected.
 
-    An index or genre counts attached to the collection change in the same commit as the documents.
+    An index or genre counts attached to the collection change in the same commit as the documents. They see only
+    this job's writes; index a collection that has other writers with :func:`~cinefold.plans.index.follow_collection`.
     """
     checked = submissions.check_submissions(feed.read(spark, "raw_documents"))
     return feed.start(checked, open_collection(spark, target), _load_batch)

@@ -7,11 +7,10 @@ from pyspark.sql.types import ArrayType
 from cinefold.functions.text import Analyzer
 from cinefold.operators import submissions
 from cinefold.operators.pages import responses
-from cinefold.operators.search import matching_submissions, query_terms
+from cinefold.operators.search import matching_submissions, prepare
 from cinefold.plans.answer import RESPONSES
 from cinefold.plans.index import open_index
 from cinefold.schemas import LONG, STRING, struct_of
-from cinefold.sources.scratch import materialize
 from cinefold.sources.store import Store, Table, Transaction
 from cinefold.streaming.feed import Feed
 
@@ -26,17 +25,17 @@ def serve_requests(spark: SparkSession, feed: Feed, index: str, target: str) ->
     """Add one row to ``RESPONSES`` per arriving request, answered from the latest version of the stored index."""
 
     def answer(transaction: Transaction, requests: DataFrame) -> None:
-        transaction.write(RESPONSES.append(responses(open_index(Store(spark, index).snapshot()), requests)))
+        current = open_index(Store(spark, index).snapshot())
+        transaction.write(RESPONSES.append(responses(current, prepare(requests, current.analyzer))))
 
-    return feed.start(feed.read(spark, "search_requests"), Store(spark, target), answer)
+    return feed.start(feed.read_once(spark, "search_requests", "request_id"), Store(spark, target), answer)
 
 
 def raise_alerts(
     spark: SparkSession, feed: Feed, saved_searches: DataFrame, analyzer: Analyzer, target: str
 ) -> StreamingQuery:
     """Add one row to ``ALERTS`` for each accepted submission and each saved ``match`` request that it matches."""
-    saved_terms = query_terms(saved_searches.where("kind = 'match'"), analyzer)
-    watched = materialize(saved_terms.select("request_id", "field", "query_term").distinct())
+    watched = prepare(saved_searches.where("kind = 'match'"), analyzer)
 
     def alert(transaction: Transaction, checked: DataFrame) -> None:
         transaction.write(ALERTS.append(matching_submissions(submissions.accepted(checked), watched, analyzer)))

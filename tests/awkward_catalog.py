@@ -21,10 +21,11 @@ GENRE_NAMES = ["Drama", "Drama", "drama", "Sci-Fi", "Comedy ", "N/A", "", "～",
 ROLES = ["actor", "actor", "actor", "director", "director", "writer", "producer", "Actor", "writer ", None]
 SOURCES = ["film_work", "film_work", "person", "person", "genre", "Film_Work"]
 KINDS = ["match_all", "terms", "unknown", *2 * ["term", "match", "query_string", "multi_match", "bool", "nested"]]
-BROKEN_BODIES = [None, "", " ", "null", "7", '"f1"', '[{"id": "f1"}]', '{"id": "f1"', '{"id": "f1"} x', '{"id": "f1"}{}']
+BROKEN_BODIES = [None, "", "null", "7", '"f1"', '[{"id": "f1"}]', '{"id": "f1"', '{"id": "f1"} x', '{"id": "f1"}{}']
 ODD_MEMBERS = [
     *(("id", value) for value in ("", None, 7)),
-    *(("imdb_rating", value) for value in ("7.5", " -1e1 ", ".5", "5.", "", "7,5", "NaN", "1\n", "٣", 6, True, [1], {})),
+    *(("imdb_rating", value) for value in ("7.5", " -1e1 ", ".5", "5.", "", "7,5", "NaN", "1\n", "٣")),
+    *(("imdb_rating", value) for value in (6, 1e-7, True, [1], {})),
     *(("title", value) for value in (42, ["x"], False)),
     *(("genres", value) for value in ("Drama", '["Drama"]', [1], ["Drama", 1], [["Drama"]], {})),
     *(("actors", value) for value in (["Ada"], [{"id": 1}], [{}], [None], [[{"age": 1}]], {"id": "p1", "age": 3})),
@@ -90,7 +91,9 @@ class _Draw(random.Random):
             fields = ["id", "genres", "genres", "title.raw", "title", "actors.id"]
 
         def query():
-            return self.choice([self.text(3), self.choice(NAMES), self.choice(NAMES), self.choice(GENRE_NAMES), "f1"])
+            if kind == "nested":
+                return self.choice([*NAMES, "Camp", "Camp Berg", "Ada", "Dorvath", "p1"])
+            return self.choice([self.text(3), self.text(1), self.choice(NAMES), self.choice(GENRE_NAMES), "f12"])
 
         return {
             "request_id": request_id,
@@ -111,7 +114,8 @@ def tables(seed):
     draw = _Draw(seed)
     films = [f"f{number}" for number in range(SIZES["film_work"])]
     credits = [(draw.id("film_work"), draw.id("person"), draw.choice(ROLES)) for _ in range(90)]
-    sequels = [(sequel, person, role) for film, person, role in credits for sequel in [f"{film}0"] if sequel in films]
+    regulars = [("p1", "director"), ("p1", "actor"), ("p2", "director"), *((f"p{n}", "actor") for n in range(2, 8))]
+    sequels = [(film, *credit) for film in films[:8] for credit in draw.sample(regulars, 7)]
     bodies = [*BROKEN_BODIES, *map(draw.body, ODD_MEMBERS), *(draw.body() for _ in range(60))]
     updates = [
         (number, source, draw.id(source), draw.text(2), draw.text(), draw.rating(), draw.choice(NAMES))
