@@ -4,7 +4,7 @@ from math import isqrt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefold.functions.text import Analyzer
@@ -64,9 +64,30 @@ def associations(texts: DataFrame) -> DataFrame:
 
 
 def related_terms(texts: DataFrame, per_term: int = 10) -> DataFrame:
-    """A thesaurus for widening searches: each term's most strongly associated terms, numbered in ``place``."""
-    ranked = top_k(associations(texts), ["term"], [F.desc("score"), "related_term"], per_term, "place")
-    return ranked.select("term", "place", "related_term", "documents", "score")
+    """A thesaurus for widening searches: the ``per_term`` terms used most like each term, numbered in ``place``.
+
+    Two terms are used alike if they are associated, or if several associates of one lead on to the other. The
+    ``score`` is the chance of getting from one to the other in one or two steps along the strongest associations.
+    """
+
+    def best(rows: DataFrame) -> DataFrame:
+        return top_k(rows, ["term"], [F.desc("score"), "related_term"], per_term, "place")
+
+    chance = F.col("score") / F.sum("score").over(Window.partitionBy("term"))
+    steps = materialize(best(associations(texts)).select("term", "related_term", chance.alias("chance")))
+    detours = (
+        steps.withColumnRenamed("related_term", "via")
+        .join(steps.toDF("via", "related_term", "onward"), "via")
+        .select("term", "related_term", F.col("chance") * F.col("onward"), F.lit(False))
+    )
+    reached = (
+        steps.withColumn("direct", F.lit(True))
+        .union(detours)
+        .where(F.col("term") != F.col("related_term"))
+        .groupBy("term", "related_term")
+        .agg(F.round(F.sum("chance") / 2, 6).alias("score"), (F.bool_or("direct") | (F.count("*") > 1)).alias("alike"))
+    )
+    return best(reached.where("alike")).select("term", "place", "related_term", "score")
 
 
 def _clusters(thematic: DataFrame, count: int) -> DataFrame:
