@@ -19,3 +19,9 @@ def distinct_values(values: Column | str) -> Column:
 def labels_where(conditions: Iterable[tuple[str, Column]]) -> Column:
     """The labels whose condition holds, in the order given."""
     return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions)))
+
+
+def collect_in_order(place: str, item: Column | str) -> Column:
+    """Aggregate a top list, already cut to size, into an array in the order of its ``place`` column."""
+    item = F.col(item) if isinstance(item, str) else item
+    return F.sort_array(F.collect_list(F.struct(place, item.alias("item"))))["item"]

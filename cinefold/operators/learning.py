@@ -38,33 +38,37 @@ def film_text() -> Column:
     return F.concat_ws(" ", "title", "description")
 
 
-def term_evidence(examples: DataFrame) -> DataFrame:
-    """``(term, label, films, weight)`` for terms that go with a label, from rows of distinct ``terms`` and ``labels``.
+def label_frequencies(examples: DataFrame) -> DataFrame:
+    """``(label, share)``: the share of the examples that have each label among their ``labels``."""
+    by_label = examples.select(F.explode("labels").alias("label")).groupBy("label")
+    return materialize(by_label.agg((F.count("*") / examples.count()).alias("share")))
 
-    The weight is the logarithm of how many times more often than by chance they meet. It is given in whole
-    thousandths, so that a sum of weights does not depend on its order.
+
+def term_evidence(examples: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The terms that go with each label, from examples of distinct ``terms`` and ``labels``.
+
+    Each row has the number of ``films`` in which the two meet, the label's ``share``, and a ``weight``: the logarithm
+    of how many times more often than by chance they meet.
     """
-    total = examples.count()
-    labels = examples.select(F.explode("labels").alias("label")).groupBy("label")
-    label_shares = labels.agg((F.count("*") / total).alias("share"))
     occurrences = examples.select(F.explode("terms").alias("term"), "labels")
     term_counts = occurrences.groupBy("term").agg(F.count("*").alias("term_films"))
     films, expected = F.col("films"), F.col("term_films") * F.col("share")
-    weight = F.log((films + EVIDENCE_SMOOTHING) / (expected + EVIDENCE_SMOOTHING))
+    weight = _log_weight((films + EVIDENCE_SMOOTHING) / (expected + EVIDENCE_SMOOTHING))
     return (
         occurrences.select("term", F.explode("labels").alias("label"))
         .groupBy("term", "label")
         .agg(F.count("*").alias("films"))
         .where(films >= MIN_FILMS)
         .join(term_counts, "term")
-        .join(label_shares, "label")
+        .join(frequencies, "label")
         .where(films - expected > MIN_DEVIATIONS * F.sqrt(expected * (1 - F.col("share"))))
-        .select("term", "label", "films", _thousandths(weight).alias("weight"))
+        .select("term", "label", "films", "share", weight.alias("weight"))
     )
 
 
-def _thousandths(value: Column) -> Column:
-    return F.round(1000 * value).cast("long")
+def _log_weight(ratio: Column) -> Column:
+    """The logarithm in whole thousandths, so that a sum of weights does not depend on its order."""
+    return F.rint(1000 * F.log(ratio)).cast("long")
 
 
 def suggest_genres(films: DataFrame, genres: DataFrame, links: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -78,13 +82,13 @@ def suggest_genres(films: DataFrame, genres: DataFrame, links: DataFrame, analyz
     catalog = materialize(texts.join(labels, "id", "left"))
     labelled = F.col("labels").isNotNull()
     examples = catalog.where(labelled & ~is_held_out())
-    learned = examples.select(F.explode("labels").alias("label")).groupBy("label").count()
-    commonest, its_count = learned.orderBy(F.desc("count"), "label").first() or (None, 1)
+    frequencies = label_frequencies(examples)
+    commonest, its_share = frequencies.orderBy(F.desc("share"), "label").first() or (None, 1.0)
     scores = (
         catalog.select("id", F.explode("terms").alias("term"))
-        .join(materialize(term_evidence(examples).join(learned, "label")), "term")
+        .join(materialize(term_evidence(examples, frequencies)), "term")
         .groupBy("id", "label")
-        .agg((F.sum("weight") + _thousandths(F.log(F.max("count") / its_count))).alias("lead"))
+        .agg((F.sum("weight") + _log_weight(F.max("share") / its_share)).alias("lead"))
     )
     best = top_k(scores.where(F.col("lead") > 0), ["id"], [F.desc("lead"), "label"], 1, "place")
     return catalog.join(best, "id", "left").select(

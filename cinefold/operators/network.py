@@ -5,6 +5,7 @@ square the size of every large cast and long career. Steps are written to scratc
 only the work since the last one.
 """
 
+from contextlib import closing
 from functools import reduce
 from itertools import cycle
 
@@ -12,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.operators.denormalize import referring_to
-from cinefold.sources.scratch import materialize, materialize_if_any
+from cinefold.sources.scratch import materialize, materialize_if_any, materialize_measured
 
 FILM, PERSON = "film_work_id", "person_id"
 
-NEIGHBOURS_PER_SLICE = 2_000
-ITERATIONS_PER_WRITE = 2
+# A hub is a node with more than a task's worth of links and more than one in MAX_HUBS of all links.
+LINKS_PER_TASK = 200_000
+MAX_HUBS = 100_000
+
+ITERATIONS_PER_WRITE = 4
 
 
 def credit_pairs(films: DataFrame, people: DataFrame, credits: DataFrame) -> DataFrame:
@@ -91,55 +95,73 @@ def distances_from(starts: DataFrame, people: DataFrame, pairs: DataFrame) -> Da
     return people.select("id").join(reduce(DataFrame.union, reached), "id", "left")
 
 
-def _nodes(pairs: DataFrame, side: str) -> DataFrame:
-    """One side's ids, each with its degree and a number that is far cheaper to shuffle than the id."""
+def _nodes(pairs: DataFrame, side: str) -> tuple[DataFrame, dict]:
+    """One side's ids, each with its degree and a number that is cheaper to shuffle than the id; and their totals."""
     degrees = pairs.groupBy(side).agg(F.count("*").alias("degree")).sortWithinPartitions(side)
-    return materialize(degrees.withColumn("node", F.monotonically_increasing_id()))
-
-
-def _slices(degree: Column) -> Column:
-    return F.ceil(degree / NEIGHBOURS_PER_SLICE)
+    return materialize_measured(
+        degrees.withColumn("node", F.monotonically_increasing_id()),
+        nodes=F.count("*"),
+        links=F.zeroifnull(F.sum("degree")),
+        max_degree=F.zeroifnull(F.max("degree")),
+    )
 
 
-def _adjacency(edges: DataFrame, giver: str, taker: str) -> DataFrame:
-    """Each giver's neighbours in slices of bounded size, cached and partitioned so that iterations never move them."""
-    slice_no = F.pmod(F.xxhash64(f"{taker}.node"), _slices(F.col(f"{giver}.degree")))
-    sliced = edges.groupBy(F.col(f"{giver}.node").alias("giver"), slice_no.alias("slice"))
-    return sliced.agg(F.collect_list(taker).alias("neighbours")).persist()
+class _Links:
+    """The links from one side to the other, laid out so that iterations move only amounts, never links.
 
+    Ordinary nodes' links are cached, partitioned as the amounts arrive. The links of hubs would overload their
+    partitions, so they stay spread over the files and the hubs' amounts, at most ``MAX_HUBS``, are broadcast.
+    """
 
-def _pass_on(amounts: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """Divide each node's ``amount`` equally among its neighbours, and add up what each of those receives."""
-    shares = amounts.select(
-        F.col("node").alias("giver"),
-        F.explode(F.sequence(F.lit(0), _slices(F.col("degree")) - 1)).alias("slice"),
-        (F.col("amount") / F.col("degree")).alias("share"),
-    )
-    received = adjacency.join(shares.hint("shuffle_hash"), ["giver", "slice"]).select(F.inline("neighbours"), "share")
-    return received.groupBy("node", "degree").agg(F.sum("share").alias("amount"))
+    def __init__(self, edges: DataFrame, giver: str, taker: str, totals: dict):
+        spark = edges.sparkSession
+        hub_degree = max(LINKS_PER_TASK, totals["links"] / MAX_HUBS)
+        # Spark does not coalesce cached partitions, so a small graph is given fewer than the session's number.
+        tasks = min(
+            max(totals["links"] // LINKS_PER_TASK, spark.sparkContext.defaultParallelism),
+            int(spark.conf.get("spark.sql.shuffle.partitions")),
+        )
+        links = edges.select(f"{giver}.node", f"{giver}.degree", F.col(f"{taker}.node").alias("taker"))
+        self._ordinary = links.where(F.col("degree") <= hub_degree).repartition(tasks, "node").persist()
+        self._of_hubs = links.where(F.col("degree") > hub_degree)
+        self.has_hubs = totals["max_degree"] > hub_degree
+        self._hubs = materialize(self._of_hubs.select("node").distinct()) if self.has_hubs else None
+
+    def pass_on(self, amounts: DataFrame) -> DataFrame:
+        """Divide each node's ``amount`` equally among its neighbours, and add up what each of those receives."""
+        sent = self._ordinary.join(amounts.hint("shuffle_hash"), "node")
+        if self.has_hubs:
+            hub_amounts = amounts.join(F.broadcast(self._hubs), "node")
+            sent = sent.union(self._of_hubs.join(F.broadcast(hub_amounts), "node"))
+        return sent.groupBy("taker").agg(F.expr("sum(amount / degree)")).toDF("node", "amount")
+
+    def close(self) -> None:
+        """Release the cached links."""
+        self._ordinary.unpersist()
 
 
 def prominence(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of people, for a walk that goes from a person to one of their films and on to one of its people."""
-    people, films = _nodes(pairs, PERSON), _nodes(pairs, FILM)
-    even_share = 1 / max(people.count(), 1)
+    (people, person_totals), (films, film_totals) = _nodes(pairs, PERSON), _nodes(pairs, FILM)
     node = F.struct("node", "degree")
     edges = materialize(
         pairs.join(people.select(PERSON, node.alias("person")), PERSON)
         .join(films.select(FILM, node.alias("film")), FILM)
         .select("person", "film")
     )
-    to_films, to_people = _adjacency(edges, "person", "film"), _adjacency(edges, "film", "person")
-    scores = people.select("node", "degree", F.lit(even_share).alias("amount"))
-    try:
-        for iteration in range(1, iterations + 1):
-            received = _pass_on(_pass_on(scores, to_films), to_people)
-            scores = received.withColumn("amount", (1 - damping) * even_share + damping * F.col("amount"))
-            if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+    even_share = 1 / max(person_totals["nodes"], 1)
+    damped = (1 - damping) * even_share + damping * F.col("amount")
+    scores = people.select("node", F.lit(even_share).alias("amount"))
+    with (
+        closing(_Links(edges, "person", "film", person_totals)) as to_films,
+        closing(_Links(edges, "film", "person", film_totals)) as to_people,
+    ):
+        # With hubs each pass reads its amounts twice, which doubles the plan until it is cut.
+        per_write = 1 if to_films.has_hubs or to_people.has_hubs else ITERATIONS_PER_WRITE
+        for remaining in reversed(range(iterations)):
+            scores = to_people.pass_on(to_films.pass_on(scores)).withColumn("amount", damped)
+            if remaining % per_write == 0:
                 scores = materialize(scores)
-    finally:
-        to_films.unpersist()
-        to_people.unpersist()
-    return people.join(scores.drop("degree"), "node").select(
+    return people.join(scores, "node").select(
         F.col(PERSON).alias("id"), F.col("degree").alias("films"), F.col("amount").alias("score")
     )

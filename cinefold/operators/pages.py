@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.functions.arrays import collect_in_order
 from cinefold.operators import search
 from cinefold.operators.indexing import SearchIndex
 from cinefold.operators.ranking import top_k
@@ -88,12 +89,6 @@ def facet_buckets(counts: DataFrame, requests: DataFrame) -> DataFrame:
     return kept.select("request_id", "bucket_no", "value", "doc_count")
 
 
-def _listed(rows: DataFrame, place: str, item: Column, name: str) -> DataFrame:
-    """One row per request with its page of items as an array, in the order of ``place``."""
-    in_order = F.sort_array(F.collect_list(F.struct(place, item.alias("item"))))["item"]
-    return rows.groupBy("request_id").agg(in_order.alias(name))
-
-
 def responses(index: SearchIndex, queries: search.Queries) -> DataFrame:
     """One row per request: ``kind``, ``total``, ``max_score``, the page's ``hit_ids`` and a facet's ``buckets``."""
     pages, totals = results(index, queries)
@@ -101,11 +96,13 @@ def responses(index: SearchIndex, queries: search.Queries) -> DataFrame:
         "field", F.col("term").alias("value"), F.col("df").alias("doc_count")
     )
     buckets = facet_buckets(keyword_counts, queries.requests)
+    hit_ids = collect_in_order("hit_no", "id").alias("hit_ids")
+    bucket_list = collect_in_order("bucket_no", F.struct("value", "doc_count")).alias("buckets")
     return (
         queries.requests.select("request_id", "kind")
         .join(totals, "request_id", "left")
-        .join(_listed(pages, "hit_no", F.col("id"), "hit_ids"), "request_id", "left")
-        .join(_listed(buckets, "bucket_no", F.struct("value", "doc_count"), "buckets"), "request_id", "left")
+        .join(pages.groupBy("request_id").agg(hit_ids), "request_id", "left")
+        .join(buckets.groupBy("request_id").agg(bucket_list), "request_id", "left")
         .fillna({"total": 0})
         .withColumns({name: F.coalesce(name, F.array()) for name in ("hit_ids", "buckets")})
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.functions.arrays import labels_where
+from cinefold.functions.arrays import collect_in_order, labels_where
 from cinefold.functions.documents import is_shown_role
 from cinefold.operators.denormalize import referring_to
 from cinefold.operators.ranking import top_k
@@ -29,11 +29,10 @@ def person_documents(films: DataFrame, people: DataFrame, credits: DataFrame, be
         F.count("*").alias("films"),
         F.avg("rating").alias("avg_rating"),
     )
-    entry = F.struct("place", F.struct("id", "title", "rating").alias("film"))
     best_films = (
         top_k(filmography, ["person_id"], [F.desc_nulls_last("rating"), "id"], best, "place")
         .groupBy("person_id")
-        .agg(F.sort_array(F.collect_list(entry))["film"].alias("best_films"))
+        .agg(collect_in_order("place", F.struct("id", "title", "rating")).alias("best_films"))
     )
     return (
         people.select(F.col("id").alias("person_id"), "full_name")

@@ -7,8 +7,9 @@ from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinefold.functions.arrays import collect_in_order
 from cinefold.functions.text import Analyzer
-from cinefold.operators.learning import film_text, term_evidence
+from cinefold.operators.learning import film_text, label_frequencies, term_evidence
 from cinefold.operators.ranking import top_k
 from cinefold.sources.scratch import materialize, materialize_measured
 from cinefold.sources.tables import spread
@@ -22,6 +23,8 @@ MIN_DOCUMENTS = 3
 MIN_LIFT = 2.0
 MIN_LIKELIHOOD_RATIO = 10.83
 
+# A term carries a theme if at least this share of its meetings are with its associates.
+MIN_THEMATIC_SHARE = 0.02
 HASHED_DIMENSIONS = 2**14
 
 
@@ -36,10 +39,11 @@ def _is_russian(term: str) -> Column:
 
 
 def associations(texts: DataFrame) -> DataFrame:
-    """``(term, related_term, documents, score)`` for associated terms, in both directions.
+    """``(term, related_term, share, score)`` for associated terms, in both directions.
 
-    The score is the log-likelihood ratio (Dunning, "Accurate Methods for the Statistics of Surprise and
-    Coincidence", 1993). Chance is reckoned within each language, or all Russian words would seem related.
+    ``share`` is the pair's part in all of the term's meetings, and ``score`` its log-likelihood ratio (Dunning,
+    "Accurate Methods for the Statistics of Surprise and Coincidence", 1993). Chance is reckoned within each
+    language, or all Russian words would seem related.
     """
     meetings = materialize(
         texts.select("terms", F.posexplode("terms").alias("at", "first"))
@@ -53,12 +57,13 @@ def associations(texts: DataFrame) -> DataFrame:
     by_language = dict(totals.groupBy(_is_russian("term")).sum("total").collect())
     all_meetings = F.when(_is_russian("term"), by_language.get(True, 1.0)).otherwise(by_language.get(False, 1.0))
     seen, expected = F.col("documents"), F.col("total") * F.col("related_total") / all_meetings
+    likelihood_ratio = 2 * (seen * F.log(seen / expected) - seen + expected)
     return (
         both_ways.where(seen >= MIN_DOCUMENTS)
         .join(totals, "term")
         .join(totals.toDF("related_term", "related_total"), "related_term")
         .where(seen >= MIN_LIFT * expected)
-        .select("term", "related_term", seen, (2 * (seen * F.log(seen / expected) - seen + expected)).alias("score"))
+        .select("term", "related_term", (seen / F.col("total")).alias("share"), likelihood_ratio.alias("score"))
         .where(F.col("score") >= MIN_LIKELIHOOD_RATIO)
     )
 
@@ -104,13 +109,14 @@ def film_topics(texts: DataFrame, most_topics: int = 40, terms_per_topic: int =
     """Each document's ``topic``, and the ``topic_terms`` that best set that topic apart.
 
     Most words are as likely in one theme as in another and would only add noise, so documents are compared by the
-    terms that have :func:`associations`. A document without any such term has a null topic.
+    terms with marked :func:`associations`. A document without any such term has a null topic.
     """
+    shares = associations(texts).groupBy("term").agg(F.sum("share").alias("share"))
     thematic, measured = materialize_measured(
         texts.select("id", F.explode("terms").alias("term"))
-        .join(materialize(associations(texts).select("term").distinct()), "term", "left_semi")
+        .join(materialize(shares.where(F.col("share") >= MIN_THEMATIC_SHARE)), "term", "left_semi")
         .groupBy("id")
-        .agg(F.collect_list("term").alias("terms"))
+        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
         .sortWithinPartitions("id"),
         documents=F.count("*"),
     )
@@ -118,10 +124,10 @@ def film_topics(texts: DataFrame, most_topics: int = 40, terms_per_topic: int =
         assigned = materialize(_clusters(thematic, max(2, min(most_topics, isqrt(measured["documents"])))))
     else:
         assigned = thematic.withColumn("topic", F.lit(0))
-    evidence = term_evidence(assigned.withColumn("labels", F.array("topic")))
+    examples = assigned.withColumn("labels", F.array("topic"))
+    evidence = term_evidence(examples, label_frequencies(examples))
     telling = top_k(evidence, ["label"], [(F.col("films") * F.col("weight")).desc(), "term"], terms_per_topic, "place")
-    names = telling.groupBy(F.col("label").alias("topic")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("topic_terms")
-    )
+    # One row per topic, so this is safe to broadcast.
+    names = telling.groupBy(F.col("label").alias("topic")).agg(collect_in_order("place", "term").alias("topic_terms"))
     named = assigned.select("id", "topic").join(F.broadcast(names), "topic", "left")
     return texts.select("id").join(named, "id", "left").withColumn("topic_terms", F.coalesce("topic_terms", F.array()))

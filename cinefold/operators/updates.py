@@ -19,6 +19,8 @@ from cinefold.sources.scratch import materialize
 # Of two writes to one row, that with the higher of these wins.
 WRITE_ORDER = ("committed_at", "update_id")
 
+POLL_INTERVAL = timedelta(seconds=1)
+
 
 def last_writes(updates: DataFrame) -> DataFrame:
     """The winning write to each row. Writes to unknown tables are ignored."""
@@ -70,7 +72,8 @@ def _marks_at_polls(writes: DataFrame, marks: Marks) -> DataFrame:
 
     The running maximum is taken within each day and then across days, so no window holds more than a day's polls.
     """
-    polls = writes.groupBy("source", "day", "poll").agg(F.max("modified").alias("seen"))
+    day = F.floor(F.col("poll") / (timedelta(days=1) / POLL_INTERVAL))
+    polls = writes.groupBy("source", day.alias("day"), "poll").agg(F.max("modified").alias("seen"))
 
     def seen_before(step: str, *within: str) -> Column:
         return F.max("seen").over(Window.partitionBy(*within).orderBy(step).rowsBetween(Window.unboundedPreceding, -1))
@@ -90,13 +93,10 @@ def missed_updates(updates: DataFrame, marks: Marks) -> DataFrame:
 
     ``recovered`` says whether a write to the same row, seen by the same or a later poll, triggers a refresh anyway.
     """
-    writes = updates.where(F.col("source").isin(*marks)).select(
-        "update_id",
-        "source",
-        "id",
-        "modified",
-        period_number("committed_at", timedelta(seconds=1)).alias("poll"),
-        period_number("committed_at", timedelta(days=1)).alias("day"),
+    writes = (
+        updates.where(F.col("source").isin(*marks))
+        .select("update_id", "source", "id", "modified", period_number("committed_at", POLL_INTERVAL).alias("poll"))
+        .distinct()
     )
     judged = writes.join(materialize(_marks_at_polls(writes, marks)), ["source", "poll"])
     noticed = F.coalesce(F.col("modified") > F.col("mark"), F.lit(False))
@@ -104,7 +104,6 @@ def missed_updates(updates: DataFrame, marks: Marks) -> DataFrame:
     recovered = F.coalesce(F.col("last_noticed") >= F.col("poll"), F.lit(False))
     return (
         judged.where(~noticed)
-        .distinct()
         .join(materialize(last_noticed), ["source", "id"], "left")
         .select("update_id", "source", "id", "modified", "mark", recovered.alias("recovered"))
     )

@@ -122,7 +122,7 @@ class Snapshot:
         if not layout.changes:
             return base
         changed_keys = self._change_rows(table).select(*table.key).distinct()
-        current = self.changes(table).where(~F.col(DELETED)).drop(DELETED)
+        current = _without_deletions(self.changes(table))
         return current.unionByName(base.join(changed_keys, list(table.key), "left_anti"))
 
     def changes(self, table: Table, after: int = 0) -> DataFrame:
@@ -168,6 +168,10 @@ class Snapshot:
         return rows if paths else rows.limit(0)
 
 
+def _without_deletions(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(DELETED)).drop(DELETED)
+
+
 def _latest_per_key(changes: DataFrame, table: Table) -> DataFrame:
     recency = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(VERSION)))
     return changes.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
@@ -187,8 +191,10 @@ class Transaction:
 
     def upserted(self, table: Table) -> DataFrame:
         """The rows that this transaction has inserted or replaced, read back from storage."""
-        changes = self.draft.changes(table, after=self.draft.version - 1)
-        return changes.where(~F.col(DELETED)).drop(VERSION, DELETED)
+        previous = self.draft.version - 1
+        if self.draft.rewritten_after(table, previous):
+            return self.read(table)
+        return _without_deletions(self.draft.changes(table, after=previous)).drop(VERSION)
 
     def write(self, *writes: Write) -> None:
         """Carry out the writes side by side. A transaction writes to each table once."""
@@ -208,6 +214,10 @@ class Transaction:
             new = Layout(old.schema, version, base=[name])
         elif mode == "append":
             new = replace(old, base_version=version, base=[*old.base, name])
+        elif not (old.adopted or old.base or old.changes):
+            # A first load is the bulk of a table. As base rows, it is never rewritten by the upserts that follow.
+            rows = _without_deletions(rows)
+            new = Layout(old.schema, version, base=[name])
         else:
             rows = rows.withColumn(VERSION, F.lit(version).cast(LONG))
             new = replace(old, changes=[*old.changes, name])

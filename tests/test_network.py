@@ -53,8 +53,8 @@ def test_distances_along_a_chain(spark, tmp_path):
     assert {person: row["distance"] for person, row in distances.items()} == wanted
 
 
-def test_prominence_is_the_same_when_neighbours_are_sliced(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(network, "NEIGHBOURS_PER_SLICE", 3)
+def test_prominence_is_the_same_when_many_nodes_are_hubs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(network, "LINKS_PER_TASK", 3)
     folder = network_dir(tmp_path, dense_credits())
     scores = queries.person_prominence(spark, folder).toArrow()
     assert_same_rows(scores, expected(folder, "person_prominence"))

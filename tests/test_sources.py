@@ -47,6 +47,14 @@ def test_upserts_and_deletes_survive_folding_and_compaction(tables, counts, monk
     assert contents(tables.snapshot(first.version)) == dict.fromkeys("abcd", 1)
 
 
+def test_a_first_upsert_is_not_rewritten_by_later_ones(tables, counts, monkeypatch):
+    monkeypatch.setattr(store, "MAX_CHANGE_FOLDERS", 1)
+    (first_load,) = tables.commit(COUNTS.upsert(counts(a=1, b=1), deleting=counts(c=0))).folders()
+    tables.commit(COUNTS.upsert(counts(a=2)))
+    assert first_load in tables.commit(COUNTS.upsert(counts(a=3))).folders()
+    assert contents(tables) == {"a": 3, "b": 1}
+
+
 def test_a_failed_transaction_leaves_no_trace(spark, tables, counts, tmp_path):
     tables.commit(COUNTS.replace(counts(a=1)))
     before = sorted(tmp_path.rglob("*.*"))
