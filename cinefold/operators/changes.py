@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinefold.operators.denormalize import referring_to
 from cinefold.operators.ranking import number_rows
+from cinefold.schemas import WATCHED_TABLES
 from cinefold.sources.catalog import Catalog
 from cinefold.sources.marks import Marks
 from cinefold.sources.scratch import materialize
@@ -56,21 +57,28 @@ def named_films(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return traced.select(F.col("film_work_id").alias("id")).distinct()
 
 
-def _traced_changes(catalog: Catalog, marks: Marks) -> DataFrame:
-    # Once Spark knows how few rows changed, it streams the link tables past them instead of shuffling those.
-    changed = materialize(changed_rows(catalog._asdict(), marks))
+def pinned_changes(catalog: Catalog, marks: Marks) -> DataFrame:
+    """The changed rows, read once.
+
+    Films and new marks must both come from this read: a second one could see a later edit, and move a mark past
+    a change that was never loaded. It also tells Spark how few rows changed, so the links are not shuffled.
+    """
+    return materialize(changed_rows(catalog._asdict(), marks))
+
+
+def _traced_changes(catalog: Catalog, changed: DataFrame) -> DataFrame:
     traced = trace_to_films(changed, catalog.genre_film_work, catalog.person_film_work)
     return traced.select(F.col("film_work_id").alias("id"), "source", F.col("id").alias("changed_id"), "modified")
 
 
-def pending_refreshes(catalog: Catalog, marks: Marks) -> DataFrame:
+def pending_refreshes(catalog: Catalog, changed: DataFrame) -> DataFrame:
     """One row per film that needs a refresh, however many changes reach it.
 
-    Beside ``id`` there is a column for each table in ``marks``: the latest change that reaches the film from that
+    Beside ``id`` there is a column for each watched table: the latest change that reaches the film from that
     table, or null. Changed rows without a film appear nowhere, and so never move a mark.
     """
-    latest_changes = [F.max(F.when(F.col("source") == source, F.col("modified"))).alias(source) for source in marks]
-    return referring_to(_traced_changes(catalog, marks).groupBy("id").agg(*latest_changes), "id", catalog.film_work)
+    latest = [F.max(F.when(F.col("source") == source, F.col("modified"))).alias(source) for source in WATCHED_TABLES]
+    return referring_to(_traced_changes(catalog, changed).groupBy("id").agg(*latest), "id", catalog.film_work)
 
 
 def mark_moves(refreshes: DataFrame, marks: Marks) -> DataFrame:
@@ -87,11 +95,11 @@ def mark_moves(refreshes: DataFrame, marks: Marks) -> DataFrame:
     return refreshes.agg(F.array(*moves).alias("moves")).select(F.inline("moves"))
 
 
-def refresh_reasons(catalog: Catalog, marks: Marks) -> DataFrame:
+def refresh_reasons(catalog: Catalog, changed: DataFrame) -> DataFrame:
     """Per film that needs a refresh: whether it changed itself, and how many of its genres and people did."""
     source = F.col("source")
     reasons = (
-        _traced_changes(catalog, marks)
+        _traced_changes(catalog, changed)
         .distinct()
         .groupBy("id")
         .agg(

@@ -27,15 +27,13 @@ from cinefold.functions.arrays import labels_where
 from cinefold.functions.text import Analyzer
 from cinefold.operators import fuzzy
 from cinefold.operators.indexing import SearchIndex, build_postings, idf, with_field_totals
+from cinefold.operators.pushdown import among, few_values
 from cinefold.schemas import NESTED_FIELDS, TEXT_FIELDS, TOP_LEVEL_FIELDS, TOP_LEVEL_KEYWORDS
 from cinefold.sources.scratch import materialize, materialize_measured
 
 K1 = 1.2
 B = 0.75
 
-# Up to this many terms are handed to the postings scan as a filter. Beyond it the join alone selects them.
-MAX_PUSHED_TERMS = 500
-
 
 def _clause_list() -> Column:
     kind, field, text = F.col("kind"), F.col("search_field"), F.col("query_text")
@@ -130,9 +128,7 @@ def _matching_postings(index: SearchIndex, queries: Queries) -> DataFrame:
     """Join the weighted terms to their postings. A short list of terms also filters the scan of a sorted index."""
     terms, postings = materialize(_weighted_terms(index, queries)), index.postings
     if index.sorted_by_term:
-        listed = terms.select("term").distinct().take(MAX_PUSHED_TERMS + 1)
-        if len(listed) <= MAX_PUSHED_TERMS:
-            postings = postings.where(F.col("term").isin([row.term for row in listed]))
+        postings = postings.where(among("term", few_values(terms.select("term").distinct(), "term")))
     return postings.join(terms, ["field", "term"])
 
 

@@ -25,8 +25,8 @@ QUARANTINE = Table(
 
 def store_submissions(transaction: Transaction, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """Upsert each id's latest document unless a later one is stored, and return the documents that were written."""
-    stored = referring_to(transaction.read(LEDGER), "id", accepted.select("id").distinct())
-    last_stored = stored.groupBy("id").agg(F.max("submission_id").alias("last_stored"))
+    history = transaction.read(LEDGER).groupBy("id").agg(F.max("submission_id").alias("last_stored"))
+    last_stored = referring_to(history, "id", accepted.select("id").distinct())
     newer = (
         submissions.latest_versions(accepted)
         .join(last_stored, "id", "left")

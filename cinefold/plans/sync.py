@@ -15,8 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.operators.changes import pending_refreshes
+from cinefold.operators.changes import pending_refreshes, pinned_changes
 from cinefold.operators.denormalize import documents_of
+from cinefold.operators.pushdown import catalog_around
 from cinefold.schemas import WATCHED_TABLES
 from cinefold.sources.catalog import Catalog, CatalogSource
 from cinefold.sources.collection import DOCUMENTS, open_collection
@@ -31,27 +32,26 @@ class Cycle(NamedTuple):
     """What one look at the catalog found.
 
     ``refreshes`` is the result of :func:`~cinefold.operators.changes.pending_refreshes` and ``films`` its size.
-    ``marks`` is where the marks stand once those films are stored.
+    ``documents`` are those films' documents, and ``marks`` is where the marks stand once they are stored.
     """
 
     refreshes: DataFrame
     films: int
+    documents: DataFrame
     marks: Marks
 
 
 def detect_changes(catalog: Catalog, marks: Marks, sources: Sequence[str] = WATCHED_TABLES) -> Cycle:
-    """Find the films that changes to the ``sources`` affect.
-
-    The films and the new marks come from one pinned read. A second read of a live catalog could see a later edit,
-    and move a mark past a change that was never loaded.
-    """
+    """Find the films that changes to the ``sources`` affect."""
+    changed = pinned_changes(catalog, {source: marks[source] for source in sources})
+    catalog = catalog_around(catalog, changed)
     refreshes, measured = materialize_measured(
-        pending_refreshes(catalog, {source: marks[source] for source in sources}),
+        pending_refreshes(catalog, changed),
         films=F.count("*"),
         **{source: F.max(F.unix_micros(source)) for source in sources},
     )
     moved = {source: from_micros(measured[source]) for source in sources if measured[source] is not None}
-    return Cycle(refreshes, measured["films"], marks | moved)
+    return Cycle(refreshes, measured["films"], documents_of(catalog, refreshes), marks | moved)
 
 
 @dataclass(frozen=True)
@@ -76,11 +76,10 @@ class SyncJob:
 
     def store_documents(self, sources: Sequence[str] = WATCHED_TABLES) -> Cycle:
         """The first half of a cycle: rebuild, check and upsert the affected documents. Safe to repeat."""
-        catalog = self.source.read(self.spark)
-        cycle = detect_changes(catalog, self.marks.load(), sources)
+        cycle = detect_changes(self.source.read(self.spark), self.marks.load(), sources)
         collection = open_collection(self.spark, self.target)
         if cycle.films:
-            collection.commit(DOCUMENTS.upsert(documents_of(catalog, cycle.refreshes)))
+            collection.commit(DOCUMENTS.upsert(cycle.documents))
         return cycle
 
     def run_cycle(self, sources: Sequence[str] = WATCHED_TABLES) -> Cycle:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinefold.functions.timestamps import mark_text
 from cinefold.operators import changes, summaries, updates
-from cinefold.queries.workspace import empty_store, saved_marks, watched_tables
+from cinefold.queries.workspace import catalog_and_changes, empty_store, saved_marks, watched_tables
 from cinefold.sources.catalog import REPLICAS, FileSource
 from cinefold.sources.marks import MARKS, START_DATE
 from cinefold.sources.scratch import materialize
@@ -21,13 +21,14 @@ def ordered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affected_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that the next cycle will refresh, with the reasons."""
-    return changes.refresh_reasons(FileSource(data_dir).read(spark), saved_marks(spark, data_dir))
+    return changes.refresh_reasons(*catalog_and_changes(spark, data_dir))
 
 
 def advance_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save where each mark stands after the next cycle, and return it as read back beside the old one."""
-    marks = saved_marks(spark, data_dir)
-    moves = materialize(changes.mark_moves(changes.pending_refreshes(FileSource(data_dir).read(spark), marks), marks))
+    catalog, marks = FileSource(data_dir).read(spark), saved_marks(spark, data_dir)
+    refreshes = changes.pending_refreshes(catalog, changes.pinned_changes(catalog, marks))
+    moves = materialize(changes.mark_moves(refreshes, marks))
     saved = empty_store(spark, "marks").commit(MARKS.replace(moves.select("source", "mark"))).read(MARKS)
     return saved.join(moves.drop("mark"), "source").select(
         "source", "old_mark", F.col("mark").alias("new_mark"), mark_text("mark").alias("mark_text"), "films"

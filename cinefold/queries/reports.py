@@ -7,7 +7,7 @@ from cinefold.operators import audit, browse, summaries
 from cinefold.operators.changes import pending_refreshes
 from cinefold.operators.denormalize import film_documents
 from cinefold.plans import rebuild
-from cinefold.queries.workspace import saved_marks
+from cinefold.queries.workspace import catalog_and_changes
 from cinefold.sources.catalog import FileSource
 from cinefold.sources.scratch import scratch_path
 from cinefold.sources.tables import read_table, read_tables
@@ -15,9 +15,9 @@ from cinefold.sources.tables import read_table, read_tables
 
 def index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored documents differ from the catalog, and whether the next sync cycle would put that right."""
-    catalog = FileSource(data_dir).read(spark)
+    catalog, changed = catalog_and_changes(spark, data_dir)
     differences = audit.drift(read_table(spark, data_dir, "movies"), film_documents(catalog)).drop("wanted")
-    due = pending_refreshes(catalog, saved_marks(spark, data_dir)).select("id", F.lit(True).alias("next_sync_fixes"))
+    due = pending_refreshes(catalog, changed).select("id", F.lit(True).alias("next_sync_fixes"))
     return differences.join(due, "id", "left").fillna({"next_sync_fixes": False})
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cinefold.functions.text import Analyzer
 from cinefold.operators import browse, fuzzy, pages, search
-from cinefold.operators.denormalize import documents_of
 from cinefold.operators.indexing import SearchIndex
 from cinefold.plans.answer import acceptance_report, answer_requests
 from cinefold.plans.index import build_index, open_index
@@ -142,8 +141,7 @@ def run_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_result_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the next sync cycle would change the first page of each ``match`` request."""
     _, queries, before = _searches(spark, data_dir, _of_kind("match"))
-    catalog = FileSource(data_dir).read(spark)
-    refreshed = documents_of(catalog, detect_changes(catalog, saved_marks(spark, data_dir)).refreshes)
+    refreshed = detect_changes(FileSource(data_dir).read(spark), saved_marks(spark, data_dir)).documents
     after = before.with_documents(materialize(refreshed))
 
     def first_pages(index: SearchIndex) -> DataFrame:

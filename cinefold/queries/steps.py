@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinefold.functions.documents import names_of
 from cinefold.functions.timestamps import mark_text
 from cinefold.operators import changes, denormalize
-from cinefold.queries.workspace import collection_copy, saved_marks, watched_tables
+from cinefold.queries.workspace import catalog_and_changes, collection_copy, saved_marks, watched_tables
 from cinefold.schemas import NAME_LISTS
 from cinefold.sources import bulk
 from cinefold.sources.catalog import FileSource
@@ -27,7 +27,7 @@ def cast_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_change_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film that needs a refresh, once, with the latest change that reaches it from each of the three tables."""
-    return changes.pending_refreshes(FileSource(data_dir).read(spark), saved_marks(spark, data_dir))
+    return changes.pending_refreshes(*catalog_and_changes(spark, data_dir))
 
 
 def restrict_to_ids(spark: SparkSession, data_dir: str) -> DataFrame:

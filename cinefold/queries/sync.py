@@ -1,19 +1,18 @@
 """Building the documents and keeping them in step with the catalog."""
 
-from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.operators.updates import apply_writes, last_writes
 from cinefold.plans import rebuild
+from cinefold.plans.replay import ReplaySource
 from cinefold.plans.sync import SyncJob
 from cinefold.queries.workspace import collection_copy, empty_store, resumed_sync
 from cinefold.sources.bulk import read_bulk_files
-from cinefold.sources.catalog import Catalog, CatalogSource, FileSource
+from cinefold.sources.catalog import FileSource
 from cinefold.sources.collection import DOCUMENTS
-from cinefold.sources.scratch import materialize, scratch_path
+from cinefold.sources.scratch import scratch_path
 from cinefold.sources.store import VERSION
 from cinefold.sources.tables import read_table
 
@@ -21,21 +20,6 @@ from cinefold.sources.tables import read_table
 POLL_TIMES = (datetime(2025, 7, 2, tzinfo=UTC), datetime(2025, 7, 3, tzinfo=UTC), None)
 
 
-class ReplaySource(CatalogSource):
-    """A catalog and its write log, played back: each read sees the writes committed before the next of ``times``."""
-
-    def __init__(self, base: CatalogSource, updates: DataFrame, times: Iterable[datetime | None]):
-        self._base, self._updates, self._times = base, updates, iter(times)
-
-    def load(self, spark: SparkSession, name: str) -> DataFrame:
-        return self._base.load(spark, name)
-
-    def read(self, spark: SparkSession) -> Catalog:
-        now = next(self._times, None)
-        visible = self._updates if now is None else self._updates.where(F.col("committed_at") < F.lit(now))
-        return apply_writes(super().read(spark), materialize(last_writes(visible)))
-
-
 def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the five catalog tables, and count the rows, nulls and distinct values of each copied column."""
     return rebuild.snapshot_catalog(spark, FileSource(data_dir), scratch_path(spark, "snapshot"))
@@ -78,10 +62,14 @@ def sync_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_poll_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll three times while ``row_updates`` is played back. ``last_cycle`` says which poll last wrote a document."""
     collection = collection_copy(spark, data_dir)
-    source = ReplaySource(FileSource(data_dir), read_table(spark, data_dir, "row_updates"), POLL_TIMES)
+    source = ReplaySource(FileSource(data_dir), read_table(spark, data_dir, "row_updates"))
+    polls = resumed_sync(spark, data_dir, collection, source).poll(pause_seconds=0)
     versions = [collection.snapshot().version]
-    for _ in resumed_sync(spark, data_dir, collection, source).poll(len(POLL_TIMES), pause_seconds=0):
+    for now in POLL_TIMES:
+        source.advance_to(now)
+        next(polls)
         versions.append(collection.snapshot().version)
+    # An idle poll repeats the version before it, so a version's first place is the poll that wrote it.
     last_cycle = F.array_position(F.lit(versions), F.col(VERSION)).cast("int") - 1
     return collection.snapshot().read_with_versions(DOCUMENTS).withColumn("last_cycle", last_cycle).drop(VERSION)
 
@@ -99,7 +87,7 @@ def _single_pass(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Load what one table's changes affect, and return it with the latest such change as ``change_ts``."""
     job = resumed_sync(spark, data_dir, empty_store(spark, "collection"))
     refreshes = job.run_cycle([source]).refreshes
-    return job.collection.read(DOCUMENTS).join(refreshes.withColumnRenamed(source, "change_ts"), "id")
+    return job.collection.read(DOCUMENTS).join(refreshes.select("id", F.col(source).alias("change_ts")), "id")
 
 
 def refresh_changed_films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cinefold.functions.text import Analyzer
+from cinefold.operators.changes import pinned_changes
 from cinefold.plans.sync import SyncJob
 from cinefold.schemas import WATCHED_TABLES
-from cinefold.sources.catalog import CatalogSource, FileSource
+from cinefold.sources.catalog import Catalog, CatalogSource, FileSource
 from cinefold.sources.collection import open_collection
 from cinefold.sources.marks import MARKS, Marks, marks_from
 from cinefold.sources.scratch import scratch_path
@@ -24,6 +25,12 @@ def saved_marks(spark: SparkSession, data_dir: str) -> Marks:
     return marks_from(read_table(spark, data_dir, "sync_marks"))
 
 
+def catalog_and_changes(spark: SparkSession, data_dir: str) -> tuple[Catalog, DataFrame]:
+    """The catalog, and its rows that have changed since ``sync_marks``."""
+    catalog = FileSource(data_dir).read(spark)
+    return catalog, pinned_changes(catalog, saved_marks(spark, data_dir))
+
+
 def documents_and_analyzer(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Analyzer]:
     """The stored documents, and the analyzer that the folder's stop words configure."""
     documents, stop_words = read_tables(spark, data_dir, "movies", "stop_words")

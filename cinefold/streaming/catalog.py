@@ -5,9 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinefold.operators.changes import named_films
 from cinefold.operators.denormalize import documents_of, film_documents
+from cinefold.operators.pushdown import catalog_around
 from cinefold.operators.updates import WRITE_ORDER, newer_writes, table_rows
 from cinefold.schemas import LONG, STRING, TIMESTAMP, struct_of
-from cinefold.sources.catalog import REPLICAS, CatalogSource
+from cinefold.sources.catalog import REPLICAS, Catalog, CatalogSource
 from cinefold.sources.collection import DOCUMENTS, open_collection
 from cinefold.sources.scratch import materialize
 from cinefold.sources.store import Store, Table, Transaction
@@ -18,6 +19,12 @@ LAST_WRITES = Table(
 )
 
 
+def _refresh_documents(transaction: Transaction, catalog: Catalog, edited: DataFrame) -> None:
+    """Rebuild, check and upsert the documents of the films that the edited rows lead to."""
+    catalog = catalog_around(catalog, edited)
+    transaction.write(DOCUMENTS.upsert(documents_of(catalog, materialize(named_films(edited, catalog)))))
+
+
 def sync_from_notices(spark: SparkSession, feed: Feed, source: CatalogSource, target: str) -> StreamingQuery:
     """Rebuild every film that a change notice names, from the catalog as it stands when the notice arrives.
 
@@ -25,8 +32,7 @@ def sync_from_notices(spark: SparkSession, feed: Feed, source: CatalogSource, ta
     """
 
     def refresh(transaction: Transaction, notices: DataFrame) -> None:
-        catalog = source.read(spark)
-        transaction.write(DOCUMENTS.upsert(documents_of(catalog, materialize(named_films(notices, catalog)))))
+        _refresh_documents(transaction, source.read(spark), notices)
 
     notices = feed.read(spark, "change_notices").select("source", "id")
     return feed.start(notices, open_collection(spark, target), refresh)
@@ -51,6 +57,6 @@ def sync_from_row_updates(spark: SparkSession, feed: Feed, source: CatalogSource
             *(table.upsert(table_rows(writes, name)) for name, table in REPLICAS.items()),
         )
         catalog = source.read(spark)._replace(**{name: transaction.read(table) for name, table in REPLICAS.items()})
-        transaction.write(DOCUMENTS.upsert(documents_of(catalog, materialize(named_films(writes, catalog)))))
+        _refresh_documents(transaction, catalog, writes)
 
     return feed.start(feed.read(spark, "row_updates"), store, apply_writes)

@@ -58,7 +58,7 @@ class Feed:
         spark = store.spark
 
         def apply(batch_rows: DataFrame, number: int) -> None:
-            batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+            batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.checkpoint, number)
             with scratch_scope(spark):
                 # Even a replayed batch is computed, since that is what advances the stream's own state. Reading it
                 # back in the main session gives the step adaptive execution, which stateful streams switch off.

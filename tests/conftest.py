@@ -15,6 +15,10 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tiny jobs end long before the optimising compiler or call-site tracking could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "4",
             # A zone with a quarter-hour offset shows up any result that depends on the session's zone.

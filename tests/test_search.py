@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from cinefold.operators import search
+from cinefold.operators import pushdown, search
 from cinefold.operators.pages import responses
 from cinefold.plans.index import FIELDS, POSTINGS, TERMS, build_index, follow_collection, open_index
 from cinefold.plans.rebuild import rebuild_collection
@@ -69,7 +69,7 @@ def test_few_terms_filter_the_scan_and_many_give_the_same_hits(spark, index, mon
     filtered = search.hits(search.clause_scores(index, queries))
     filtered.explain("formatted")
     assert "In(term, [camp,lamp])" in capsys.readouterr().out
-    monkeypatch.setattr(search, "MAX_PUSHED_TERMS", 1)
+    monkeypatch.setattr(pushdown, "MAX_PUSHED_VALUES", 1)
     assert_same_rows(search.hits(search.clause_scores(index, queries)), filtered)
 
 

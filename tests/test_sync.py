@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from cinefold.operators import pushdown
 from cinefold.operators.denormalize import film_documents
 from cinefold.plans.rebuild import rebuild_collection, repair_collection
 from cinefold.plans.sync import SyncJob, detect_changes
@@ -58,6 +59,18 @@ def test_changes_select_films_and_move_marks(spark, four_films_dir, source, mark
     assert (set(by_id(cycle.refreshes)), cycle.films, cycle.marks) == (films, len(films), {source: new_mark})
 
 
+def test_few_changes_filter_the_scans_and_many_give_the_same_documents(spark, four_films_dir, monkeypatch, capsys):
+    catalog, marks = FileSource(four_films_dir).read(spark), {"person": hour(0)}
+    filtered = detect_changes(catalog, marks, ["person"]).documents
+    filtered.explain("formatted")
+    plan = capsys.readouterr().out
+    assert all(pushed in plan for pushed in ("In(id, [f1,f3])", "In(film_work_id, [f1,f3])", "In(id, [p1,p5])"))
+    # Two people changed, who are on two films with five credits.
+    for limit in (1, 2):
+        monkeypatch.setattr(pushdown, "MAX_PUSHED_VALUES", limit)
+        assert_same_rows(detect_changes(catalog, marks, ["person"]).documents, filtered)
+
+
 def test_polling_follows_edits_and_then_writes_nothing(spark, job, tmp_path):
     polls = job.poll(pause_seconds=0)
     assert next(polls) == 4
