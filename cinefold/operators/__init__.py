@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. Those that need an intermediate result more than once, or need its size, compute it into scratch space
+when they are called.
+"""

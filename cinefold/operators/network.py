@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.operators.denormalize import referring_to
-from cinefold.sources.scratch import materialize, materialize_if_any, materialize_measured
+from cinefold.sources.scratch import materialize, materialize_if_any
 
 FILM, PERSON = "film_work_id", "person_id"
 
@@ -95,15 +95,10 @@ def distances_from(starts: DataFrame, people: DataFrame, pairs: DataFrame) -> Da
     return people.select("id").join(reduce(DataFrame.union, reached), "id", "left")
 
 
-def _nodes(pairs: DataFrame, side: str) -> tuple[DataFrame, dict]:
-    """One side's ids, each with its degree and a number that is cheaper to shuffle than the id; and their totals."""
-    degrees = pairs.groupBy(side).agg(F.count("*").alias("degree")).sortWithinPartitions(side)
-    return materialize_measured(
-        degrees.withColumn("node", F.monotonically_increasing_id()),
-        nodes=F.count("*"),
-        links=F.zeroifnull(F.sum("degree")),
-        max_degree=F.zeroifnull(F.max("degree")),
-    )
+def _nodes(pairs: DataFrame, side: str) -> DataFrame:
+    """One side's ids, each with its ``degree`` and a ``node`` number that is cheaper to shuffle than the id."""
+    degrees = pairs.groupBy(side).agg(F.count("*").alias("degree"))
+    return materialize(degrees.withColumn("node", F.monotonically_increasing_id()))
 
 
 class _Links:
@@ -113,19 +108,18 @@ class _Links:
     partitions, so they stay spread over the files and the hubs' amounts, at most ``MAX_HUBS``, are broadcast.
     """
 
-    def __init__(self, edges: DataFrame, giver: str, taker: str, totals: dict):
+    def __init__(self, edges: DataFrame, giver: str, taker: str):
         spark = edges.sparkSession
-        hub_degree = max(LINKS_PER_TASK, totals["links"] / MAX_HUBS)
-        # Spark does not coalesce cached partitions, so a small graph is given fewer than the session's number.
-        tasks = min(
-            max(totals["links"] // LINKS_PER_TASK, spark.sparkContext.defaultParallelism),
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-        )
         links = edges.select(f"{giver}.node", f"{giver}.degree", F.col(f"{taker}.node").alias("taker"))
-        self._ordinary = links.where(F.col("degree") <= hub_degree).repartition(tasks, "node").persist()
+        count, max_degree = links.agg(F.count("*"), F.zeroifnull(F.max("degree"))).first()
+        hub_degree = max(LINKS_PER_TASK, count / MAX_HUBS)
+        # Spark does not coalesce cached partitions, so a small graph is given fewer than the session's number.
+        useful_tasks = max(count // LINKS_PER_TASK, spark.sparkContext.defaultParallelism)
+        tasks = min(useful_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self.has_hubs = max_degree > hub_degree
         self._of_hubs = links.where(F.col("degree") > hub_degree)
-        self.has_hubs = totals["max_degree"] > hub_degree
         self._hubs = materialize(self._of_hubs.select("node").distinct()) if self.has_hubs else None
+        self._ordinary = links.where(F.col("degree") <= hub_degree).repartition(tasks, "node").persist()
 
     def pass_on(self, amounts: DataFrame) -> DataFrame:
         """Divide each node's ``amount`` equally among its neighbours, and add up what each of those receives."""
@@ -142,20 +136,17 @@ class _Links:
 
 def prominence(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of people, for a walk that goes from a person to one of their films and on to one of its people."""
-    (people, person_totals), (films, film_totals) = _nodes(pairs, PERSON), _nodes(pairs, FILM)
+    people, films = _nodes(pairs, PERSON), _nodes(pairs, FILM)
     node = F.struct("node", "degree")
     edges = materialize(
         pairs.join(people.select(PERSON, node.alias("person")), PERSON)
         .join(films.select(FILM, node.alias("film")), FILM)
         .select("person", "film")
     )
-    even_share = 1 / max(person_totals["nodes"], 1)
+    even_share = 1 / max(people.count(), 1)
     damped = (1 - damping) * even_share + damping * F.col("amount")
     scores = people.select("node", F.lit(even_share).alias("amount"))
-    with (
-        closing(_Links(edges, "person", "film", person_totals)) as to_films,
-        closing(_Links(edges, "film", "person", film_totals)) as to_people,
-    ):
+    with closing(_Links(edges, "person", "film")) as to_films, closing(_Links(edges, "film", "person")) as to_people:
         # With hubs each pass reads its amounts twice, which doubles the plan until it is cut.
         per_write = 1 if to_films.has_hubs or to_people.has_hubs else ITERATIONS_PER_WRITE
         for remaining in reversed(range(iterations)):

@@ -29,8 +29,9 @@ from cinefold.operators import fuzzy
 from cinefold.operators.indexing import SearchIndex, build_postings, idf, with_field_totals
 from cinefold.operators.pushdown import among, few_values
 from cinefold.schemas import NESTED_FIELDS, TEXT_FIELDS, TOP_LEVEL_FIELDS, TOP_LEVEL_KEYWORDS
-from cinefold.sources.scratch import materialize, materialize_measured
+from cinefold.sources.scratch import materialize
 
+# How soon repeats of a term stop adding to its score, and how much a long field is marked down.
 K1 = 1.2
 B = 0.75
 
@@ -95,12 +96,9 @@ class Queries(NamedTuple):
 
 def prepare(requests: DataFrame, analyzer: Analyzer) -> Queries:
     """Analyse the requests once, for any number of indexes that share the analyzer."""
-    terms, measured = materialize_measured(
-        _query_terms(requests, analyzer),
-        fields=F.array_join(F.collect_set("field"), " "),
-        fuzzy_terms=F.count_if("fuzzy"),
-    )
-    return Queries(requests, terms, sorted({"id", *measured["fields"].split()}), measured["fuzzy_terms"] > 0)
+    terms = materialize(_query_terms(requests, analyzer))
+    fields, fuzzy_terms = terms.agg(F.collect_set("field"), F.count_if("fuzzy")).first()
+    return Queries(requests, terms, sorted({"id", *fields}), any_fuzzy=fuzzy_terms > 0)
 
 
 def _weighted_terms(index: SearchIndex, queries: Queries) -> DataFrame:
@@ -141,7 +139,7 @@ def clause_scores(index: SearchIndex, queries: Queries) -> DataFrame:
     tf = F.col("tf")
     # Keyword fields have no average length, and score their weight alone.
     saturation = F.coalesce(tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))), F.lit(1.0))
-    # Number 0 stands for the one field of a nested clause.
+    # One sum per field in a single grouping saves a second one. Number 0 is the one field of a nested clause.
     totals = [F.sum(F.when(F.col("field_no") == at, F.col("score"))) for at in range(len(TOP_LEVEL_FIELDS) + 1)]
     matched = labels_where((name, total.isNotNull()) for name, total in zip(TOP_LEVEL_FIELDS, totals[1:], strict=True))
     key = ["request_id", "id", "required", "child", "clause_no"]

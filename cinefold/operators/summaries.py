@@ -9,6 +9,7 @@ from cinefold.operators.denormalize import referring_to
 from cinefold.operators.ranking import top_k
 from cinefold.schemas import ROLE_LISTS
 from cinefold.sources.catalog import Catalog
+from cinefold.sources.scratch import materialize
 
 ROLES = sorted(ROLE_LISTS)
 
@@ -18,7 +19,7 @@ def person_documents(films: DataFrame, people: DataFrame, credits: DataFrame, be
 
     The list is cut before it is collected, so a person credited on most of the catalog costs no more than any other.
     """
-    filmography = (
+    filmography = materialize(
         credits.where(F.col("role").isin(ROLES))
         .groupBy("person_id", F.col("film_work_id").alias("id"))
         .agg(*(F.bool_or(F.col("role") == role).alias(role) for role in ROLES))

@@ -11,7 +11,7 @@ from cinefold.functions.arrays import collect_in_order
 from cinefold.functions.text import Analyzer
 from cinefold.operators.learning import film_text, label_frequencies, term_evidence
 from cinefold.operators.ranking import top_k
-from cinefold.sources.scratch import materialize, materialize_measured
+from cinefold.sources.scratch import materialize
 from cinefold.sources.tables import spread
 
 # Two terms meet if they are at most this many distinct terms apart, so the pairs grow only linearly with a text.
@@ -25,6 +25,8 @@ MIN_LIKELIHOOD_RATIO = 10.83
 
 # A term carries a theme if at least this share of its meetings are with its associates.
 MIN_THEMATIC_SHARE = 0.02
+# When documents are compared, such a term counts this many times.
+THEMATIC_WEIGHT = 6
 HASHED_DIMENSIONS = 2**14
 
 
@@ -95,35 +97,41 @@ def related_terms(texts: DataFrame, per_term: int = 10) -> DataFrame:
     return best(reached.where("alike")).select("term", "place", "related_term", "score")
 
 
-def _clusters(thematic: DataFrame, count: int) -> DataFrame:
-    """The rows with a ``topic``, by spherical k-means over their ``terms``, each weighted by its rarity."""
-    hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASHED_DIMENSIONS).transform(thematic)
+def _with_thematic_terms(texts: DataFrame) -> DataFrame:
+    """The texts that have any terms, with those that carry a theme listed again in ``thematic``."""
+    shares = associations(texts).groupBy("term").agg(F.sum("share").alias("share"))
+    thematic = (
+        texts.select("id", F.explode("terms").alias("term"))
+        .join(materialize(shares.where(F.col("share") >= MIN_THEMATIC_SHARE)), "term", "left_semi")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("term")).alias("thematic"))
+    )
+    worded = texts.where(F.size("terms") > 0).join(thematic, "id", "left")
+    return worded.withColumn("thematic", F.coalesce("thematic", F.array()))
+
+
+def _clusters(texts: DataFrame, most_topics: int) -> DataFrame:
+    """``(id, terms, topic)`` by spherical k-means, with rare and thematic terms weighing most."""
+    count = texts.count()
+    if count == 0:
+        return texts.select("id", "terms", F.lit(0).alias("topic"))
+    emphasised = F.concat("terms", F.flatten(F.array_repeat("thematic", THEMATIC_WEIGHT - 1)))
+    hashing = HashingTF(inputCol="emphasised", outputCol="hashed", numFeatures=HASHED_DIMENSIONS)
+    hashed = hashing.transform(texts.withColumn("emphasised", emphasised))
     # A term that every document has keeps a small weight, as a vector of zeros has no direction.
     rarity = IDF(inputCol="hashed").fit(hashed).idf + 0.01
     vectors = ElementwiseProduct(scalingVec=rarity, inputCol="hashed", outputCol="features").transform(hashed)
-    model = KMeans(k=count, distanceMeasure="cosine", maxIter=15, seed=1, predictionCol="topic").fit(vectors)
-    return model.transform(vectors).drop("hashed", "features")
+    k_means = KMeans(k=max(2, min(most_topics, isqrt(count))), distanceMeasure="cosine", maxIter=15, seed=1)
+    return k_means.fit(vectors).transform(vectors).select("id", "terms", F.col("prediction").alias("topic"))
 
 
 def film_topics(texts: DataFrame, most_topics: int = 40, terms_per_topic: int = 8) -> DataFrame:
-    """Each document's ``topic``, and the ``topic_terms`` that best set that topic apart.
+    """Each document's ``topic``, null if it has no terms, and the ``topic_terms`` that best set that topic apart.
 
-    Most words are as likely in one theme as in another and would only add noise, so documents are compared by the
-    terms with marked :func:`associations`. A document without any such term has a null topic.
+    Most words are as likely in one theme as in another, so documents are compared mainly by the terms that have
+    marked :func:`associations`.
     """
-    shares = associations(texts).groupBy("term").agg(F.sum("share").alias("share"))
-    thematic, measured = materialize_measured(
-        texts.select("id", F.explode("terms").alias("term"))
-        .join(materialize(shares.where(F.col("share") >= MIN_THEMATIC_SHARE)), "term", "left_semi")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
-        .sortWithinPartitions("id"),
-        documents=F.count("*"),
-    )
-    if measured["documents"]:
-        assigned = materialize(_clusters(thematic, max(2, min(most_topics, isqrt(measured["documents"])))))
-    else:
-        assigned = thematic.withColumn("topic", F.lit(0))
+    assigned = materialize(_clusters(materialize(_with_thematic_terms(texts)), most_topics))
     examples = assigned.withColumn("labels", F.array("topic"))
     evidence = term_evidence(examples, label_frequencies(examples))
     telling = top_k(evidence, ["label"], [(F.col("films") * F.col("weight")).desc(), "term"], terms_per_topic, "place")

@@ -13,7 +13,7 @@ from cinefold.session import concurrently
 from cinefold.sources.bulk import DEFAULT_INDEX_NAME, write_bulk_files
 from cinefold.sources.catalog import CatalogSource, FileSource
 from cinefold.sources.collection import DOCUMENTS, GENRE_DOCUMENTS, PERSON_DOCUMENTS, open_collection
-from cinefold.sources.scratch import materialize_measured
+from cinefold.sources.scratch import materialize
 from cinefold.sources.store import Store
 from cinefold.sources.tables import table_path
 
@@ -53,10 +53,8 @@ def repair_collection(spark: SparkSession, source: CatalogSource, target: str) -
     differences = drift(collection.read(DOCUMENTS), film_documents(source.read(spark)))
     status = F.col("status")
     action = F.when(status == "missing", "insert").when(status == "orphan", "delete").otherwise("replace")
-    writes, measured = materialize_measured(
-        differences.select("id", "wanted.*", action.alias("action")), count=F.count("*")
-    )
-    if measured["count"]:
+    writes = materialize(differences.select("id", "wanted.*", action.alias("action")))
+    if not writes.isEmpty():
         is_delete = F.col("action") == "delete"
         collection.commit(DOCUMENTS.upsert(writes.where(~is_delete).drop("action"), deleting=writes.where(is_delete)))
     return writes

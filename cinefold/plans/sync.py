@@ -22,7 +22,7 @@ from cinefold.schemas import WATCHED_TABLES
 from cinefold.sources.catalog import Catalog, CatalogSource
 from cinefold.sources.collection import DOCUMENTS, open_collection
 from cinefold.sources.marks import START_DATE, Marks, MarkStore, from_micros
-from cinefold.sources.scratch import materialize_measured, scratch_scope
+from cinefold.sources.scratch import materialize, scratch_scope
 from cinefold.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -45,13 +45,10 @@ def detect_changes(catalog: Catalog, marks: Marks, sources: Sequence[str] = WATC
     """Find the films that changes to the ``sources`` affect."""
     changed = pinned_changes(catalog, {source: marks[source] for source in sources})
     catalog = catalog_around(catalog, changed)
-    refreshes, measured = materialize_measured(
-        pending_refreshes(catalog, changed),
-        films=F.count("*"),
-        **{source: F.max(F.unix_micros(source)) for source in sources},
-    )
-    moved = {source: from_micros(measured[source]) for source in sources if measured[source] is not None}
-    return Cycle(refreshes, measured["films"], documents_of(catalog, refreshes), marks | moved)
+    refreshes = materialize(pending_refreshes(catalog, changed))
+    films, *latest = refreshes.agg(F.count("*"), *(F.max(F.unix_micros(source)) for source in sources)).first()
+    moved = {source: from_micros(micros) for source, micros in zip(sources, latest, strict=True) if micros is not None}
+    return Cycle(refreshes, films, documents_of(catalog, refreshes), marks | moved)
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cinefold.sources.files import NewFolder
 
@@ -70,14 +69,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize`, with the values of some aggregates taken during the write instead of by a further job."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
-
-
 def materialize_if_any(rows: DataFrame) -> DataFrame | None:
     """:func:`materialize`, but ``None`` if there are no rows."""
-    stored, measured = materialize_measured(rows, count=F.count("*"))
-    return stored if measured["count"] else None
+    stored = materialize(rows)
+    return None if stored.isEmpty() else stored
