@@ -11,6 +11,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a column that later filters read. Spark would otherwise copy the whole expression into them."""
+    return F.explode(F.array(value))
+
+
 def distinct_values(values: Column | str) -> Column:
     """The array without nulls and repeats."""
     return F.array_distinct(F.array_compact(values))

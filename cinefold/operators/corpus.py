@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.functions.arrays import computed_once
 from cinefold.functions.documents import field_values
 from cinefold.functions.text import Analyzer, tokens
 from cinefold.schemas import DOCUMENT, STRING, TEXT_FIELDS
@@ -31,7 +32,7 @@ def without_stop_words(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per value with any word: the words ``kept``, in order, and the number ``removed`` as stop words."""
     return (
         text_values(documents)
-        .select("id", "field", "item", F.explode(F.array(tokens("text"))).alias("tokens"))
+        .select("id", "field", "item", computed_once(tokens("text")).alias("tokens"))
         .where(F.size("tokens") > 0)
         .withColumn("kept", F.filter("tokens", lambda token: ~analyzer.is_stop_word(token)))
         .select("id", "field", "item", "kept", (F.size("tokens") - F.size("kept")).cast("long").alias("removed"))

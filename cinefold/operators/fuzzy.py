@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.functions.arrays import computed_once
 from cinefold.functions.edits import allowed_edits, edit_count
 from cinefold.operators.ranking import top_k
 from cinefold.sources.scratch import materialize
@@ -57,7 +58,8 @@ def near_terms(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .select(*QUERY_TERM, "allowed", "term", "df")
         .distinct()
     )
-    return candidates.withColumn("edits", edit_count(query_term, term)).where(F.col("edits") <= allowed).drop("allowed")
+    compared = candidates.withColumn("edits", computed_once(edit_count(query_term, term)))
+    return compared.where(F.col("edits") <= allowed).drop("allowed")
 
 
 def expansions(query_terms: DataFrame, vocabulary: DataFrame, limit: int = MAX_EXPANSIONS) -> DataFrame:

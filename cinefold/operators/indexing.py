@@ -38,9 +38,12 @@ def _units(documents: DataFrame, fields: Sequence[str], key: Sequence[str]) -> D
 
 
 def _text_postings(units: DataFrame, analyzer: Analyzer) -> DataFrame:
-    counted = units.withColumn("counted", analyzer.term_counts(F.array_join("values", " ")))
-    return counted.select("*", F.posexplode("counted.terms").alias("at", "term")).withColumns(
-        {"tf": F.col("counted.counts")[F.col("at")], "dl": F.col("counted.total")}
+    # With a plain ``posexplode``, Spark may add a filter for empty arrays that analyses every text a second time.
+    return (
+        units.withColumn("counted", analyzer.term_counts(F.array_join("values", " ")))
+        .select("*", F.posexplode_outer("counted.terms").alias("at", "term"))
+        .where(F.col("term").isNotNull())
+        .withColumns({"tf": F.col("counted.counts")[F.col("at")], "dl": F.col("counted.total")})
     )
 
 

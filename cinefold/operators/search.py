@@ -61,22 +61,17 @@ def _clause_list() -> Column:
 
 
 def _query_terms(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
+    request = ["request_id", "fuzzy", "required"]
     kind, analysed = F.col("kind"), F.col("field").isin(*TEXT_FIELDS)
     required = F.when(kind == "query_string", 1).otherwise(F.size("clause_list"))
     terms = F.when(analysed, F.col("words")).otherwise(F.array_compact(F.array("clause.text")))
     return (
         requests.withColumn("clause_list", _clause_list())
-        .select("*", F.posexplode_outer("clause_list").alias("clause_no", "clause"))
+        .withColumns({"fuzzy": kind == "multi_match", "required": required})
+        .select(*request, F.posexplode_outer("clause_list").alias("clause_no", "clause"))
         .withColumn("words", analyzer.terms("clause.text"))
         .withColumn("field", F.explode("clause.fields"))
-        .select(
-            "request_id",
-            (kind == "multi_match").alias("fuzzy"),
-            required.alias("required"),
-            "clause_no",
-            "field",
-            F.explode(terms).alias("query_term"),
-        )
+        .select(*request, "clause_no", "field", F.explode(terms).alias("query_term"))
     )
 
 

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One genre or person can hold a third of all links. Split such a partition even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A poll or a micro-batch repeats a few dozen stages, whose generated code the default cache is too small to keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression slows the building of every plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember the ids they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -55,9 +55,10 @@ def test_a_person_with_a_third_of_the_credits_is_split(spark, plan_of, configure
     assert "skew=true" in plan_of(cast_sizes)
 
 
-def test_large_input_is_indexed_in_one_pass_without_a_shuffle(spark, small_dir, plan_of, monkeypatch):
+@pytest.mark.parametrize("column", ["*", "term"])
+def test_large_input_is_indexed_in_one_pass_without_a_shuffle(spark, small_dir, plan_of, monkeypatch, column):
     monkeypatch.setattr(tables, "FULL_SPLIT_BYTES", 1)
-    plan = plan_of(build_postings(tables.read_table(spark, small_dir, "movies"), Analyzer()))
+    plan = plan_of(build_postings(tables.read_table(spark, small_dir, "movies"), Analyzer()).select(column))
     assert "Exchange" not in plan
     assert plan.count("ArrowEvalPython") == 1
 
