@@ -200,6 +200,24 @@ def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     search.raise_alerts(spark, _feed(args), saved, analyzer, args.target).awaitTermination()
 
 
+@_command("stream-queue", *SOURCE, *FEED)
+def _stream_queue(spark: SparkSession, args: Namespace) -> None:
+    """Keep one pending refresh per film that change notices name."""
+    notices.queue_refreshes(spark, _feed(args), _source(args), args.target).awaitTermination()
+
+
+@_command("stream-lag", *FEED)
+def _stream_lag(spark: SparkSession, args: Namespace) -> None:
+    """Keep hourly figures of the volume and delay of change notices."""
+    notices.monitor_lag(spark, _feed(args), args.target).awaitTermination()
+
+
+@_command("stream-bursts", *FEED)
+def _stream_bursts(spark: SparkSession, args: Namespace) -> None:
+    """Group change notices into bursts of edits to one row."""
+    notices.track_edit_bursts(spark, _feed(args), args.target).awaitTermination()
+
+
 @_command("query", "name", "--data-dir", "--output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
@@ -227,5 +245,8 @@ def main() -> None:
     args = parse_arguments()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cinefold").setLevel(logging.INFO)
-    with build_session() as spark:
-        args.run(spark, args)
+    try:
+        with build_session() as spark:
+            args.run(spark, args)
+    except KeyboardInterrupt:
+        raise SystemExit("Interrupted. Stored tables are as their last commit left them.") from None

@@ -9,6 +9,7 @@ from cinefold.operators.indexing import idf, with_field_totals
 from cinefold.operators.ranking import number_rows, top_k
 from cinefold.schemas import PERSON_LISTS, TOP_LEVEL_KEYWORDS
 from cinefold.sources.scratch import materialize
+from cinefold.sources.tables import spread
 
 
 def each_genre() -> Column:
@@ -63,7 +64,8 @@ def most_credited_by_genre(documents: DataFrame, size: int = 10) -> DataFrame:
     person_ids = [distinct_values(F.col(people)["id"]) for people in PERSON_LISTS]
     by_list = F.map_from_arrays(F.lit(list(PERSON_LISTS)), F.array(*person_ids))
     counts = (
-        documents.select("genres", F.explode(by_list).alias("list_name", "person_ids"))
+        spread(documents, "id")
+        .select("genres", F.explode(by_list).alias("list_name", "person_ids"))
         .select(each_genre(), "list_name", "person_ids")
         .select("genre", "list_name", F.explode("person_ids").alias("person_id"))
         .groupBy("genre", "list_name", "person_id")

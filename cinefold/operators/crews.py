@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cinefold.operators.denormalize import referring_to
 from cinefold.operators.network import FILM, PERSON
 from cinefold.operators.ranking import number_rows
-from cinefold.sources.scratch import materialize
+from cinefold.session import shuffle_partitions
+from cinefold.sources.scratch import materialize, materialize_if_any
 
 ROWS_PER_BLOCK = 500
 
@@ -21,13 +22,17 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str, rows_per_block:
     """An inner many-to-many join in which a key with many rows is cut into a grid of blocks for different tasks.
 
     Spark's own skew handling goes by the size of a join's input, and misses keys that are large only in its output.
+    For the same reason the number of tasks is fixed, or Spark would put the small blocks back together.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     grids = sides.groupBy(key).agg(
         F.ceil(F.count_if("is_left") / rows_per_block).alias("_across"),
         F.ceil(F.count_if(~F.col("is_left")) / rows_per_block).alias("_down"),
     )
-    large = materialize(grids.where(F.col("_across") * F.col("_down") > 1))
+    large = materialize_if_any(grids.where(F.col("_across") * F.col("_down") > 1))
+    if large is None:
+        return left.join(right, key)
+    block = [key, "_across", "_down"]
 
     def placed(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         return (
@@ -35,9 +40,10 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str, rows_per_block:
             .fillna(1, [own_axis, other_axis])
             .withColumn(own_axis, F.pmod(F.xxhash64(*rows.columns), F.col(own_axis)))
             .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
+            .repartition(shuffle_partitions(rows.sparkSession), *block)
         )
 
-    blocks = placed(left, "_across", "_down").join(placed(right, "_down", "_across"), [key, "_across", "_down"])
+    blocks = placed(left, "_across", "_down").join(placed(right, "_down", "_across"), block)
     return blocks.drop("_across", "_down")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinefold.functions.documents import names_of
 from cinefold.schemas import NAME_LISTS, PERSON_LISTS, ROLE_LISTS
 from cinefold.sources.catalog import Catalog
+from cinefold.sources.tables import spread
 
 
 def join_genres(links: DataFrame, genres: DataFrame) -> DataFrame:
@@ -35,8 +36,9 @@ def collect_genres(links: DataFrame, genres: DataFrame) -> DataFrame:
 
 def collect_people_by_role(credits: DataFrame, people: DataFrame) -> DataFrame:
     """``(id, directors, actors, writers)`` per credited film: distinct people by id, or null for an unfilled role."""
+    shown = credits.where(F.col("role").isin(*ROLE_LISTS))
     crews = (
-        join_people(credits.where(F.col("role").isin(*ROLE_LISTS)), people)
+        join_people(spread(shown, "film_work_id"), people)
         .groupBy(F.col("film_work_id").alias("id"))
         .agg(F.sort_array(F.collect_set(F.struct("role", "person"))).alias("crew"))
     )

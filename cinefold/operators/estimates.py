@@ -32,7 +32,8 @@ def genre_cardinalities(documents: DataFrame) -> DataFrame:
     lists = {"titles": F.array("title"), **{people: F.col(people)["id"] for people in PERSON_LISTS}}
     # The lists are read side by side, a line at a time. The title gives every document a line 0.
     return (
-        documents.select(each_genre(), *(F.coalesce(values, F.array()).alias(name) for name, values in lists.items()))
+        spread(documents, "id")
+        .select(each_genre(), *(F.coalesce(values, F.array()).alias(name) for name, values in lists.items()))
         .select("genre", F.posexplode(F.arrays_zip(*lists)).alias("line_no", "line"))
         .groupBy("genre")
         .agg(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.operators.denormalize import referring_to
+from cinefold.session import shuffle_partitions
 from cinefold.sources.scratch import materialize, materialize_if_any
 
 FILM, PERSON = "film_work_id", "person_id"
@@ -115,7 +116,7 @@ class _Links:
         hub_degree = max(LINKS_PER_TASK, count / MAX_HUBS)
         # Spark does not coalesce cached partitions, so a small graph is given fewer than the session's number.
         useful_tasks = max(count // LINKS_PER_TASK, spark.sparkContext.defaultParallelism)
-        tasks = min(useful_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(useful_tasks, shuffle_partitions(spark))
         self.has_hubs = max_degree > hub_degree
         self._of_hubs = links.where(F.col("degree") > hub_degree)
         self._hubs = materialize(self._of_hubs.select("node").distinct()) if self.has_hubs else None

@@ -29,6 +29,7 @@ from cinefold.operators import fuzzy
 from cinefold.operators.indexing import SearchIndex, build_postings, idf, with_field_totals
 from cinefold.operators.pushdown import among, few_values
 from cinefold.schemas import NESTED_FIELDS, TEXT_FIELDS, TOP_LEVEL_FIELDS, TOP_LEVEL_KEYWORDS
+from cinefold.session import shuffle_partitions
 from cinefold.sources.scratch import materialize
 
 # How soon repeats of a term stop adding to its score, and how much a long field is marked down.
@@ -172,7 +173,7 @@ def unconditional_hits(documents: DataFrame, requests: DataFrame) -> DataFrame:
 
     Documents are dealt into shards and each request visits every shard, so all tasks share in writing it out.
     """
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shuffle_partitions(documents.sparkSession)
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     visits = requests.where(is_unconditional()).select("request_id", every_shard.alias("shard"))
     dealt = documents.select("id", F.pmod(F.hash("id"), F.lit(shards)).alias("shard"))

@@ -10,6 +10,7 @@ from cinefold.operators.ranking import top_k
 from cinefold.schemas import ROLE_LISTS
 from cinefold.sources.catalog import Catalog
 from cinefold.sources.scratch import materialize
+from cinefold.sources.tables import spread
 
 ROLES = sorted(ROLE_LISTS)
 
@@ -65,7 +66,7 @@ def namesakes(films: DataFrame, people: DataFrame, credits: DataFrame) -> DataFr
     """Names that several people share within one role of one film, with the sorted ``person_ids``."""
     names = people.where(F.col("full_name").isNotNull()).select(F.col("id").alias("person_id"), "full_name")
     shared = (
-        credits.where(F.col("role").isin(ROLES))
+        spread(credits.where(F.col("role").isin(ROLES)), "film_work_id", "person_id")
         .join(names, "person_id")
         .groupBy("film_work_id", "role", "full_name")
         .agg(F.sort_array(F.collect_set("person_id")).alias("person_ids"))

@@ -3,8 +3,9 @@
 import json
 import uuid
 from bisect import bisect_left
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -24,10 +25,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """Length of a file in bytes."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def input_file_sizes(rows: DataFrame, at_most: int) -> list[int] | None:
+    """Bytes of each file that ``rows`` reads, or ``None`` if there are more, in which case no name leaves the JVM."""
+    uris = rows._jdf.inputFiles()
+    if len(uris) > at_most:
+        return None
+    located = (_resolve(rows.sparkSession, unquote(uri)) for uri in uris)
+    return [file_system.getFileStatus(location).getLen() for file_system, location in located]
 
 
 class Manifests:

@@ -1,7 +1,6 @@
 """Reading input tables under their declared schemas."""
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from cinefold.session import concurrently
 from cinefold.sources import files
 
 FULL_SPLIT_BYTES = 128 * 1024 * 1024
+FEW_FILES = 64
 
 
 class SchemaError(ValueError):
@@ -89,17 +89,15 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share a micro-batch, or a scan of a few small files, among all cores ahead of costly per-row work.
 
     Larger inputs already split into enough tasks and are returned as they are, without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
 
-    def is_small_scan() -> bool:
-        paths = rows.inputFiles()
-        sizes = (files.size_of(spark, unquote(path)) for path in paths)
-        return 0 < len(paths) < cores and sum(sizes) < cores * FULL_SPLIT_BYTES
+    def leaves_cores_idle() -> bool:
+        sizes = files.input_file_sizes(rows, at_most=FEW_FILES)
+        return bool(sizes) and sum(sizes) < cores * FULL_SPLIT_BYTES and max(sizes) >= 2 * sum(sizes) / cores
 
-    return rows.repartition(cores, key) if rows.isStreaming or is_small_scan() else rows
+    return rows.repartition(cores, *key) if rows.isStreaming or leaves_cores_idle() else rows

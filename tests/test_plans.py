@@ -13,6 +13,12 @@ from cinefold.sources import tables
 from cinefold.sources.catalog import FileSource
 
 
+@pytest.fixture(autouse=True)
+def every_input_counts_as_large(monkeypatch):
+    """Small files get one more shuffle to occupy all cores, which is no part of the plans at scale."""
+    monkeypatch.setattr(tables, "FULL_SPLIT_BYTES", 1)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows):
@@ -56,8 +62,7 @@ def test_a_person_with_a_third_of_the_credits_is_split(spark, plan_of, configure
 
 
 @pytest.mark.parametrize("column", ["*", "term"])
-def test_large_input_is_indexed_in_one_pass_without_a_shuffle(spark, small_dir, plan_of, monkeypatch, column):
-    monkeypatch.setattr(tables, "FULL_SPLIT_BYTES", 1)
+def test_large_input_is_indexed_in_one_pass_without_a_shuffle(spark, small_dir, plan_of, column):
     plan = plan_of(build_postings(tables.read_table(spark, small_dir, "movies"), Analyzer()).select(column))
     assert "Exchange" not in plan
     assert plan.count("ArrowEvalPython") == 1
