@@ -6,15 +6,14 @@ only the work since the last one.
 """
 
 from contextlib import closing
-from functools import reduce
-from itertools import cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.operators.components import component_labels, relabelled
 from cinefold.operators.denormalize import referring_to
 from cinefold.session import shuffle_partitions
-from cinefold.sources.scratch import materialize, materialize_if_any
+from cinefold.sources.scratch import ScratchTable, materialize
 
 FILM, PERSON = "film_work_id", "person_id"
 
@@ -31,48 +30,11 @@ def credit_pairs(films: DataFrame, people: DataFrame, credits: DataFrame) -> Dat
     return materialize(referring_to(referring_to(pairs, FILM, films), PERSON, people))
 
 
-def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, label)`` such that nodes with one label are connected, and a good share of neighbours have one label.
-
-    Each node points at its first neighbour in a random order. Its label is the earlier of that neighbour and the
-    one the neighbour points at, which folds a star at once and shortens a chain by a constant factor.
-    """
-
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("node"))
-
-    both_ways = edges.union(edges.select("neighbour", "node"))
-    pointers = materialize(both_ways.groupBy("node").agg(F.min(ranked("neighbour"))["node"].alias("first")))
-    label = F.least(ranked("first"), ranked("second"))["node"]
-    return pointers.join(pointers.toDF("first", "second"), "first").select("node", label.alias("label"))
-
-
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """``rows`` with each node in ``column`` replaced by its label, where it has one."""
-    renamed = rows.join(labels.toDF(column, "_label"), column, "left")
-    return renamed.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    left, right = edges.columns
-    ends = F.least(left, right).alias("node"), F.greatest(left, right).alias("neighbour")
-    return edges.where(F.col(left) != F.col(right)).select(*ends).distinct()
-
-
 def connected_films(films: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per film, the smallest id among the films that shared people connect it to, and how many those are.
-
-    The graph is contracted until no edge is left. The steps grow with the logarithm of its size, not with the
-    length of its chains.
-    """
+    """Per film, the smallest id among the films that shared people connect it to, and how many those are."""
     anchors = materialize(pairs.groupBy(PERSON).agg(F.min(FILM).alias("anchor")))
-    edges = pairs.join(anchors, PERSON).select(FILM, "anchor")
-    steps = [films.select("id", F.col("id").alias("label"))]
-    while (edges := materialize_if_any(_undirected(edges))) is not None:
-        labels = materialize(_merge_neighbours(edges, seed=len(steps)))
-        edges = _relabelled(_relabelled(edges, "node", labels), "neighbour", labels)
-        steps.append(labels)
-    labelled = materialize(reduce(lambda later, step: _relabelled(step, "label", later), reversed(steps)))
+    labels = component_labels(pairs.join(anchors, PERSON).select(FILM, "anchor"))
+    labelled = materialize(relabelled(films.select("id", F.col("id").alias("label")), "label", labels))
     components = labelled.groupBy("label").agg(F.min("id").alias("component_id"), F.count("*").alias("component_films"))
     return labelled.join(materialize(components), "label").drop("label")
 
@@ -83,17 +45,21 @@ def distances_from(starts: DataFrame, people: DataFrame, pairs: DataFrame) -> Da
     A breadth-first search alternates between people and films until it finds nothing new. A layer's neighbours can
     only lie in the layer before or after it, so no growing set of visited nodes is carried along.
     """
-    layer = materialize(starts.select(F.col("id").alias(PERSON)))
-    layer_before = pairs.select(FILM).limit(0)
-    reached = []
-    for step, (side, other_side) in enumerate(cycle([(PERSON, FILM), (FILM, PERSON)])):
-        if side == PERSON:
-            reached.append(layer.select(F.col(PERSON).alias("id"), F.lit(step // 2).alias("distance")))
+
+    def next_layer(layer: DataFrame, before: DataFrame, side: str, other_side: str) -> DataFrame:
         neighbours = pairs.join(layer, side, "left_semi").select(other_side).distinct()
-        layer_before, layer = layer, materialize_if_any(neighbours.join(layer_before, other_side, "left_anti"))
-        if layer is None:
-            break
-    return people.select("id").join(reduce(DataFrame.union, reached), "id", "left")
+        return neighbours.join(before, other_side, "left_anti")
+
+    reached = [ScratchTable(starts.select(F.col("id").alias(PERSON), F.lit(0).alias("distance")))]
+    films = ScratchTable(next_layer(reached[0].rows, pairs.select(FILM).limit(0), PERSON, FILM))
+    while not films.rows.isEmpty():
+        found = next_layer(films.rows, reached[-1].rows, FILM, PERSON)
+        reached.append(ScratchTable(found.withColumn("distance", F.lit(len(reached)))))
+        earlier, films = films, ScratchTable(next_layer(reached[-1].rows, films.rows, PERSON, FILM))
+        earlier.discard()
+    films.discard()
+    layers = pairs.sparkSession.read.schema(reached[0].rows.schema).parquet(*(layer.path for layer in reached))
+    return people.select("id").join(layers.withColumnRenamed(PERSON, "id"), "id", "left")
 
 
 def _nodes(pairs: DataFrame, side: str) -> DataFrame:
@@ -146,14 +112,17 @@ def prominence(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
     even_share = 1 / max(people.count(), 1)
     damped = (1 - damping) * even_share + damping * F.col("amount")
-    scores = people.select("node", F.lit(even_share).alias("amount"))
+    scores, stored = people.select("node", F.lit(even_share).alias("amount")), None
     with closing(_Links(edges, "person", "film")) as to_films, closing(_Links(edges, "film", "person")) as to_people:
         # With hubs each pass reads its amounts twice, which doubles the plan until it is cut.
         per_write = 1 if to_films.has_hubs or to_people.has_hubs else ITERATIONS_PER_WRITE
         for remaining in reversed(range(iterations)):
             scores = to_people.pass_on(to_films.pass_on(scores)).withColumn("amount", damped)
             if remaining % per_write == 0:
-                scores = materialize(scores)
+                earlier, stored = stored, ScratchTable(scores)
+                scores = stored.rows
+                if earlier:
+                    earlier.discard()
     return people.join(scores, "node").select(
         F.col(PERSON).alias("id"), F.col("degree").alias("films"), F.col("amount").alias("score")
     )

@@ -35,19 +35,20 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
     return folder.path
 
 
-def _new_folder(spark: SparkSession, label: str) -> NewFolder:
+def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
+    """A new folder in scratch space, for a caller that will free it early."""
     return NewFolder(spark, _scope.get() or _application_folder(spark, shared_folder(spark)), label)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, valid until the application or the enclosing :func:`scratch_scope` ends."""
-    return _new_folder(spark, label).path
+    return scratch_folder(spark, label).path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch data made within the block when it ends, so that a long-running job does not pile it up."""
-    folder = _new_folder(spark, "scope")
+    folder = scratch_folder(spark, "scope")
     token = _scope.set(folder.path)
     try:
         yield
@@ -56,6 +57,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+class ScratchTable:
+    """``rows`` computed once and read back, like :func:`materialize`, for a loop that frees what it has outgrown."""
+
+    def __init__(self, rows: DataFrame, session: SparkSession | None = None):
+        spark = session or rows.sparkSession
+        self._folder = scratch_folder(spark, "rows")
+        self.path = self._folder.path
+        rows.write.parquet(self.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
+
+    def discard(self) -> None:
+        """Remove the table. Nothing may read ``rows`` afterwards."""
+        self._folder.discard()
+
+
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back, in ``session`` if one is given.
 
@@ -63,10 +79,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     which to choose between a broadcast and a shuffle, and can split a hot key, which it cannot while the other
     side of the join comes straight from an aggregate.
     """
-    spark = session or rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows, session).rows
 
 
 def materialize_if_any(rows: DataFrame) -> DataFrame | None:
