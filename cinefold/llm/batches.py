@@ -3,6 +3,7 @@
 Ragged data is held as one flat array plus ``offsets``, where item ``i`` is ``flat[offsets[i]:offsets[i + 1]]``.
 """
 
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -11,6 +12,8 @@ import pyarrow as pa
 
 # Text that a task works on at once. Working arrays take some tens of times this.
 SLICE_BYTES = 4 << 20
+# What a row counts besides its text, so that a slice of empty texts is bounded too.
+ROW_BYTES = 64
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -71,20 +74,38 @@ def binary_array(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(flat)])
 
 
-def text_runs(texts: pa.Array, limit: int = SLICE_BYTES, row_bytes: int = 64) -> Iterator[slice]:
-    """Runs of whole texts of about ``limit`` bytes, where each row counts ``row_bytes`` besides its text."""
-    return bounded_runs(np.diff(flat_bytes(texts)[1]) + row_bytes, limit)
+def text_runs(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts of at most ``limit`` bytes, or of one longer text."""
+    return bounded_runs(np.diff(flat_bytes(texts)[1]) + ROW_BYTES, limit)
 
 
-def sliced(
-    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, row_bytes: int = 64
-) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are :func:`text_runs` of their ``text`` column."""
     for batch in batches:
-        for run in text_runs(batch["text"], limit, row_bytes):
+        for run in text_runs(batch["text"], limit):
             yield batch[run]
 
 
+def rows_of(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[dict]:
+    """The rows of the batches, of which only a few exist as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), at_once):
+            yield from batch[start : start + at_once].to_pylist()
+
+
+def batches_of(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Flat rows, gathered into batches of bounded size."""
+    gathered, size = [], 0
+    for row in rows:
+        gathered.append(row)
+        size += sum(map(sys.getsizeof, row.values()))
+        if size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(gathered, schema)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.RecordBatch.from_pylist(gathered, schema)
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return np.frombuffer(data.tobytes().lower(), np.uint8)

@@ -3,15 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.llm import personal_data, quality
+from cinefold.llm import personal_data, quality, warc
+from cinefold.llm.context_mixing import context_score, fit_context_model
 from cinefold.llm.decontamination import contamination
+from cinefold.llm.html_text import extract_text
+from cinefold.llm.near_duplicates import near_duplicate_groups
 from cinefold.llm.packing import Limits, pack_examples
 from cinefold.llm.phrase_index import build_index
 from cinefold.llm.token_files import read_token_files, write_token_files
 from cinefold.llm.tokenization import share_tokenizer
+from cinefold.llm.unigram import fit_unigrams, unigram_scores
+from cinefold.llm.url_filter import UrlRule, fit_templates, judge_urls
 from cinefold.sources.scratch import scratch_path
 from cinefold.sources.tables import spread, table_path
 
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table, with ``doc_id`` and ``text``."""
@@ -50,6 +63,22 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles and a similarity of at least 0.75."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on every page's URL: that of ``URL_RULES``, else that of its path template.
+
+    The pages label themselves: one is bad if its visible text breaks a quality rule. So the templates that are blocked
+    are the parts of a site that are not worth fetching again.
+    """
+    pages = read_pages(spark, data_dir)
+    assessed = quality.assess_quality(extract_text(pages, id_column="url"), id_column="url")
+    return judge_urls(pages, fit_templates(assessed.select("url", (~F.col("kept")).alias("bad"))), URL_RULES)
+
+
 def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and read them back: each one's place, length and checksum."""
     folder = scratch_path(spark, "tokens")
@@ -76,6 +105,36 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the laid-out visible text of every page."""
+    return extract_text(read_pages(spark, data_dir))
+
+
+def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by context mixing (``score``) and by word unigrams (``base_score``).
+
+    Both models learn from the four fifths of the documents that a checksum of the id does not mark ``held_out``.
+    A document without an id is learned from.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    documents = read_documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
+    training = documents.where(~F.col("held_out"))
+    unigrams = fit_unigrams(training)
+    mixed = context_score(F.col("text").cast("string"), fit_context_model(training)).alias("mixed")
+    return unigram_scores(documents, unigrams, "doc_id", "held_out", mixed).select(
+        *("doc_id", "held_out", "n_tokens", "n_known", F.lit(unigrams.tokens).cast("long").alias("train_tokens")),
+        *("base_score", F.col("mixed.log10_probability").alias("score"), "mixed.bits_per_byte"),
+    )
+
+
+def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, look up every URL in the archive's index, and describe the records that are read back."""
+    pages, folder = read_pages(spark, data_dir), scratch_path(spark, "archive")
+    warc.write_archive(pages, folder)
+    records = warc.read_records(warc.find_captures(pages, folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """Pack documents into sequences of 1,024 tokens, and list every piece with its ``ids`` as it lies there.
 
