@@ -2,7 +2,7 @@
 
 import pytest
 
-from cinefold.operators.submissions import check_submissions
+from cinefold.operators.submissions import check_submissions, type_errors, undeclared_keys
 from cinefold.plans.load import QUARANTINE, load_batches, load_submissions
 from cinefold.sources.collection import DOCUMENTS
 from cinefold.sources.store import Store
@@ -50,6 +50,31 @@ def test_errors_of_a_body(errors, body):
     assert {(error["field"], error["error"]) for error in errors[body]} == BODIES[body]
 
 
+def test_bodies_beyond_the_parsers_limits_are_judged_by_their_content(spark):
+    text, key = "é" + "x" * 21_000_000, "k" * 60_000
+
+    def nested(depth):
+        return "[" * depth + "]" * depth
+
+    members = [
+        f'"description": "{text}", "actors": [null, {{"name": "{key}"}}]',
+        f'"imdb_rating": 7.{"5" * 1200}',
+        f'"{key}": 1',
+        f'"title": {nested(1100)}',
+        f'"title": "{key}", "imdb_rating": NaN',
+        f'"genres": {nested(1_000_000)}',
+    ]
+    raw = frame(spark, "raw_documents", [(n, 0, f'{{"id": "f1", {member}}}') for n, member in enumerate(members)])
+    rows = sorted(records(check_submissions(raw)), key=lambda row: row["submission_id"])
+    assert [[tuple(error.values()) for error in row["errors"]] for row in rows] == [
+        *([], [], [(key, "undeclared_key")], [("title", "string_type")], [("$", "not_object")], [("$", "too_large")])
+    ]
+    assert rows[0]["description"] == text and rows[0]["actors"] == [None, {"id": None, "name": key}]
+    assert rows[1]["imdb_rating"] == pytest.approx(68 / 9)
+    assert [tuple(row) for row in undeclared_keys(raw).collect()] == [(2, "$", key, 1)]
+    assert {row.submission_id for row in type_errors(raw).collect()} == {3, 4}
+
+
 def test_replays_and_older_versions_displace_nothing(spark, tmp_path):
     newer, older, broken = (5, 1, '{"id": "f1", "imdb_rating": "8.6"}'), (4, 1, '{"id": "f1"}'), (6, 1, '{"id": 1}')
     load_submissions(frame(spark, "raw_documents", [newer, broken, broken]), str(tmp_path))
