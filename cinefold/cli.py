@@ -17,8 +17,9 @@ from cinefold.plans.sync import SyncJob
 from cinefold.queries.registry import QUERIES
 from cinefold.session import build_session
 from cinefold.sources import bulk
-from cinefold.sources.catalog import REPLICAS, CatalogSource, FileSource, JdbcSource
+from cinefold.sources.catalog import LINK_REPLICAS, REPLICAS, CatalogSource, FileSource, JdbcSource
 from cinefold.sources.collection import DOCUMENTS
+from cinefold.sources.files import Editions
 from cinefold.sources.marks import START_DATE
 from cinefold.sources.stop_words import default_stop_words
 from cinefold.sources.store import Store
@@ -33,10 +34,14 @@ INCREMENTAL_TABLES = (
     load.QUARANTINE,
     index.POSTINGS,
     index.TERMS,
+    index.FIELDS,
     answer.RESPONSES,
     search.ALERTS,
     catalog.LAST_WRITES,
+    catalog.LAST_LINK_EDITS,
     *REPLICAS.values(),
+    *LINK_REPLICAS.values(),
+    ingest.GENRE_COUNTS,
     notices.REFRESH_QUEUE,
     notices.HOURLY_LAG,
     notices.EDIT_BURSTS,
@@ -125,15 +130,16 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 @_command("snapshot", *SOURCE, "--target")
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
-    """Copy the five catalog tables into a new folder."""
+    """Copy the five catalog tables; the target then serves as a source."""
     rebuild.snapshot_catalog(spark, _source(args), args.target).show()
 
 
 @_command("export", *SOURCE, "--target", "--index-name")
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write bulk-load files for a search server, and print their folder and the index definition as JSON."""
+    """Write bulk-load files for a search server; print their folder, superseded ones and the index definition."""
     folder = rebuild.export_catalog(spark, _source(args), args.target, args.index_name)
-    print(json.dumps({"folder": folder, "index_definition": bulk.index_definition()}))
+    superseded = Editions(spark, args.target).superseded()
+    print(json.dumps({"folder": folder, "superseded": superseded, "index_definition": bulk.index_definition()}))
 
 
 @_command("load", "--submissions", "--target", "--whole-batches")
@@ -180,6 +186,12 @@ def _stream_writes(spark: SparkSession, args: Namespace) -> None:
     catalog.sync_from_row_updates(spark, _feed(args), _source(args), args.target).awaitTermination()
 
 
+@_command("stream-edits", *SOURCE, *FEED)
+def _stream_edits(spark: SparkSession, args: Namespace) -> None:
+    """Keep copies of the catalog and the collection current from deletes and link edits."""
+    catalog.sync_from_edits(spark, _feed(args), _source(args), args.target).awaitTermination()
+
+
 @_command("stream-documents", *FEED)
 def _stream_documents(spark: SparkSession, args: Namespace) -> None:
     """Load submitted JSON documents as they arrive."""

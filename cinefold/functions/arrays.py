@@ -27,6 +27,7 @@ def labels_where(conditions: Iterable[tuple[str, Column]]) -> Column:
 
 
 def collect_in_order(place: str, item: Column | str) -> Column:
-    """Aggregate a top list, already cut to size, into an array in the order of its ``place`` column."""
+    """Aggregate a top list, already cut to size, into an array ordered by ``place``. Rows without one are left out."""
     item = F.col(item) if isinstance(item, str) else item
-    return F.sort_array(F.collect_list(F.struct(place, item.alias("item"))))["item"]
+    entry = F.when(F.col(place).isNotNull(), F.struct(place, item.alias("item")))
+    return F.sort_array(F.collect_list(entry))["item"]

@@ -57,11 +57,11 @@ class Analyzer:
     russian_stop_words: frozenset[str] = frozenset()
 
     @classmethod
-    def from_stop_words(cls, stop_words: DataFrame) -> "Analyzer":
-        """Configure from a ``(word, lang)`` table. The list goes to every task, so its size is checked."""
-        rows = stop_words.select("word", "lang").take(MAX_STOP_WORDS + 1)
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"A stop list may hold at most {MAX_STOP_WORDS} words")
+    def from_stop_words(cls, stop_words: DataFrame, max_words: int = MAX_STOP_WORDS) -> "Analyzer":
+        """Configure from a ``(word, lang)`` table. The list goes to every task, so a longer one raises."""
+        rows = stop_words.select("word", "lang").take(max_words + 1)
+        if len(rows) > max_words:
+            raise ValueError(f"A stop list may hold at most {max_words} words")
         return cls(*(frozenset(row.word for row in rows if row.lang == lang) for lang in ("en", "ru")))
 
     def term(self, token: str) -> str | None:

@@ -1,13 +1,18 @@
 """Exact lookups, facets and listings, which read the documents themselves and need no index."""
 
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import distinct_values
-from cinefold.functions.documents import field_values
+from cinefold.functions.documents import field_values, is_list
 from cinefold.operators.indexing import idf, with_field_totals
+from cinefold.operators.pushdown import among, few_values
 from cinefold.operators.ranking import number_rows, top_k
-from cinefold.schemas import PERSON_LISTS, TOP_LEVEL_KEYWORDS
+from cinefold.schemas import PERSON_LISTS, SEARCH_FIELDS, TOP_LEVEL_KEYWORDS
 from cinefold.sources.scratch import materialize
 from cinefold.sources.tables import spread
 
@@ -35,18 +40,31 @@ def keyword_counts(documents: DataFrame) -> DataFrame:
     return keyword_values(documents).groupBy("field", "value").agg(F.count("*").alias("doc_count"))
 
 
+def _holders(documents: DataFrame, field: str, values: list[str] | None) -> DataFrame:
+    """Documents with the ``field`` and each ``value`` that they hold in it, of ``values`` if those are given."""
+    column = SEARCH_FIELDS[field].column
+    held = F.explode(distinct_values(column)) if is_list(column) else F.col(column)
+    return documents.select("*", F.lit(field).alias("field"), held.alias("value")).where(among("value", values))
+
+
 def look_up(documents: DataFrame, requests: DataFrame) -> DataFrame:
-    """The whole documents whose keyword ``search_field`` equals a request's ``query_text``, scored by its rarity."""
-    values = keyword_values(documents)
+    """The whole documents whose keyword ``search_field`` equals a request's ``query_text``, scored by its rarity.
+
+    A few wanted ids or titles become filters of the scan, and a field that nobody asks for is not read.
+    """
     wanted = requests.select("request_id", F.col("search_field").alias("field"), F.col("query_text").alias("value"))
-    hits = materialize(values.join(wanted, ["field", "value"]).select("request_id", "field", "id"))
-    units = values.where(F.col("value_no") == 0).groupBy("field").agg(F.count("*").alias("units"))
-    scores = with_field_totals(hits.groupBy("request_id", "field").agg(F.count("*").alias("df")), units)
-    return (
-        hits.join(scores, "request_id")
-        .join(documents, "id")
-        .select("request_id", *documents.columns, idf(F.col("units"), F.col("df")).alias("score"))
-    )
+    wanted = wanted.where(F.col("field").isin(*TOP_LEVEL_KEYWORDS) & F.col("value").isNotNull())
+    if (listed := few_values(wanted, F.struct("field", "value"))) is None:
+        asked = dict.fromkeys(TOP_LEVEL_KEYWORDS)
+    else:
+        asked = {field: [pair.value for pair in pairs] for field, pairs in groupby(listed, itemgetter(0))} or {"id": []}
+    holders = reduce(DataFrame.union, (_holders(documents, field, values) for field, values in asked.items()))
+    having_field = (F.count_if(F.exists(field_values(field), F.isnotnull)) for field in asked)
+    units = documents.agg(F.map_from_arrays(F.lit(list(asked)), F.array(*having_field)).alias("by_field"))
+    units = units.select(F.explode("by_field").alias("field", "units"))
+    frequencies = with_field_totals(holders.groupBy("field", "value").agg(F.count("*").alias("df")), units)
+    scored = wanted.join(frequencies, ["field", "value"]).withColumn("score", idf(F.col("units"), F.col("df")))
+    return holders.join(materialize(scored), ["field", "value"]).select("request_id", *documents.columns, "score")
 
 
 def genre_breakdown(hits: DataFrame, documents: DataFrame) -> DataFrame:

@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.operators.pushdown import having_keys
+from cinefold.sources.scratch import materialize
+
 
 def adjusted(stored: DataFrame, key: Sequence[str], added: DataFrame, removed: DataFrame) -> DataFrame:
     """The new counts of just those keys whose counts change. All three tables are the key plus the same counts."""
     counts = [column for column in stored.columns if column not in key]
-    differences = (
+    differences = materialize(
         added.unionByName(removed.withColumns({count: -F.col(count) for count in counts}))
         .groupBy(*key)
         .agg(*(F.sum(count).alias(count) for count in counts))
         .where(F.exists(F.array(*counts), lambda count: count != 0))
     )
-    before = stored.select(*key, F.struct(*counts).alias("before"))
+    before = having_keys(stored, differences.select(*key)).select(*key, F.struct(*counts).alias("before"))
     return differences.join(before, list(key), "left").select(
         *key, *((F.col(count) + F.zeroifnull(F.col("before")[count])).alias(count) for count in counts)
     )

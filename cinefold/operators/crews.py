@@ -126,14 +126,14 @@ def similar_films(pairs: DataFrame, threshold: Fraction = Fraction(3, 5), min_cr
         return possible.select(PERSON, F.struct("size", FILM).alias(side), F.col("rest").alias(f"{side}_rest"))
 
     small, large, shared = F.col("small"), F.col("large"), F.col("shared_people")
-    candidates = (
+    candidates = materialize(
         join_in_blocks(openers("small", "size"), openers("large", "rest"), PERSON)
         .where((small < large) & suffices(F.least("small_rest", "large_rest"), small["size"], large["size"]))
         .select("small", "large")
         .distinct()
     )
     return (
-        candidates.join(pairs, small[FILM] == F.col(FILM))
+        join_in_blocks(candidates.withColumn(FILM, small[FILM]), pairs, FILM)
         .withColumn(FILM, large[FILM])
         .join(pairs, [FILM, PERSON], "left_semi")
         .groupBy("small", "large")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cinefold.functions.arrays import computed_once
 from cinefold.functions.edits import allowed_edits, edit_count
 from cinefold.operators.ranking import top_k
+from cinefold.schemas import TEXT_FIELDS
 from cinefold.sources.scratch import materialize
 
 MAX_EXPANSIONS = 50
@@ -15,6 +16,8 @@ QUERY_TERM = ["field", "query_term"]
 KEY_LENGTH = 8
 # Terms of this length or more form one length class.
 LAST_LENGTH_CLASS = 64
+# Whole titles often begin alike, so the blocks of keywords longer than their keys are dealt into this many parts.
+KEYWORD_PARTS = 16
 
 
 def _with_blocking_keys(rows: DataFrame, term: str, edits: str) -> DataFrame:
@@ -48,13 +51,15 @@ def near_terms(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     query_term, term, allowed = F.col("query_term"), F.col("term"), F.col("allowed")
     lengths = F.sequence(_length_class(F.length(query_term) - allowed), _length_class(F.length(query_term) + allowed))
     sought = query_terms.select(*QUERY_TERM, allowed_edits(query_term).alias("allowed")).distinct()
-    probes = materialize(_with_blocking_keys(sought.withColumn("length", F.explode(lengths)), "query_term", "allowed"))
+    parts = F.when(F.col("field").isin(*TEXT_FIELDS) | (F.col("length") <= KEY_LENGTH), 1).otherwise(KEYWORD_PARTS)
+    sought = sought.withColumn("length", F.explode(lengths)).withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
+    probes = materialize(_with_blocking_keys(sought, "query_term", "allowed"))
     # At most one row per declared field and length class, so this is safe to broadcast.
     reach = F.broadcast(probes.groupBy("field", "length").agg(F.max(allowed).alias("reach")))
     reachable = vocabulary.withColumn("length", _length_class(F.length(term))).join(reach, ["field", "length"])
     candidates = (
-        _with_blocking_keys(reachable, "term", "reach")
-        .join(probes, ["field", "length", "key"])
+        _with_blocking_keys(reachable.withColumn("part", F.pmod(F.hash(term), parts) + 1), "term", "reach")
+        .join(probes, ["field", "length", "key", "part"])
         .select(*QUERY_TERM, "allowed", "term", "df")
         .distinct()
     )

@@ -6,7 +6,7 @@ document (``child`` is the position in the array). A *posting* says that a unit
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -141,32 +141,44 @@ def posting_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Everything a search reads: postings, per-term and per-field statistics, and the analyzer that made them.
+    """Everything a search reads: postings, per-term and per-field statistics, all ids, and the analyzer.
 
-    ``sorted_by_term`` says that the postings' files are, so that a filter on terms can skip most of them.
+    ``is_stored`` says that the index covers every field, and that its files are sorted by term.
     """
 
     analyzer: Analyzer
     postings: DataFrame
     terms: DataFrame
     fields: DataFrame
-    field_names: Collection[str] = tuple(SEARCH_FIELDS)
-    sorted_by_term: bool = False
+    document_ids: DataFrame
+    is_stored: bool = False
 
     @classmethod
-    def from_documents(
-        cls, documents: DataFrame, analyzer: Analyzer, field_names: Collection[str] = tuple(SEARCH_FIELDS)
+    def of_terms(
+        cls,
+        documents: DataFrame,
+        analyzer: Analyzer,
+        terms: DataFrame,
+        fields: Collection[str],
+        whole_fields: Collection[str] = (),
     ) -> "SearchIndex":
-        """A temporary index of some fields, for searching documents that have no stored one."""
-        postings = materialize(build_postings(documents, analyzer, field_names))
-        return cls(analyzer, postings, term_statistics(postings), field_totals(postings), field_names)
-
-    def with_documents(self, documents: DataFrame) -> "SearchIndex":
-        """The index as it would be after upserting the documents. Only they are analysed."""
-        added = self.from_documents(documents, self.analyzer, self.field_names).postings
-        postings = self.postings.join(documents.select("id"), "id", "left_anti").unionByName(added)
-        return replace(self, postings=postings, terms=term_statistics(postings), fields=field_totals(postings))
-
-    def document_ids(self) -> DataFrame:
-        """The ``id`` of every indexed document."""
-        return self.postings.where(F.col("field") == "id").select("id")
+        """A temporary index of the ``(field, term)`` rows within ``fields``, and of every term of ``whole_fields``.
+
+        The documents are analysed once. All other postings are summed by field and length on the way, which is what
+        :func:`field_totals` needs of them, so they are neither shuffled nor stored.
+        """
+        postings = build_postings(documents, analyzer, sorted({*fields, *whole_fields}) or ["id"])
+        if set(fields) - set(whole_fields):
+            marked = postings.join(terms.distinct().withColumn("wanted", F.lit(True)), ["field", "term"], "left")
+            is_kept = F.col("wanted") | F.col("field").isin(list(whole_fields))
+            blanked = (F.when(is_kept, F.col(column)).alias(column) for column in ("term", "id", "child"))
+            postings = marked.groupBy("field", *blanked, "dl").agg(F.sum("tf").alias("tf"))
+        stored = materialize(postings)
+        kept = stored.where(F.col("term").isNotNull())
+        return cls(analyzer, kept, term_statistics(kept), field_totals(stored), documents.select("id"))
+
+    def document_count(self) -> int:
+        """The number of indexed documents, which a stored index has among its statistics."""
+        if not self.is_stored:
+            return self.document_ids.count()
+        return sum(row.units for row in self.fields.where(F.col("field") == "id").collect())

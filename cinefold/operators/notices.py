@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinefold.functions.timestamps import MICROSECOND, micros_between, period_number
 from cinefold.operators.changes import trace_to_films
-from cinefold.operators.denormalize import referring_to
+from cinefold.operators.pushdown import among, few_values, having_keys
 
 LATE_AFTER = timedelta(seconds=60)
 BURST_GAP = timedelta(minutes=5)
@@ -45,15 +45,18 @@ def merge_queue_entries(entries: DataFrame, *key: Column | str) -> DataFrame:
     )
 
 
-def queue_entries(notices: DataFrame, films: DataFrame, genre_links: DataFrame, credits: DataFrame) -> DataFrame:
-    """Per named film: how many ``notices`` reach it, and when the first and last were received.
+def queue_entries(notices: DataFrame, genre_links: DataFrame, credits: DataFrame) -> DataFrame:
+    """Per named film, existing or not: how many ``notices`` reach it, and when the first and last were received.
 
-    Notices are summed per edited row first, so a much-edited person's links are followed once.
+    Notices are summed per edited row first, so a much-edited person's links are followed once. A few edited
+    rows become filters on the links.
     """
     received = F.col("received_at")
     single = notices.withColumns({"notices": F.lit(1), "first_received": received, "last_received": received})
-    traced = trace_to_films(merge_queue_entries(single, *EDITED_ROW), genre_links, credits).distinct()
-    return referring_to(merge_queue_entries(traced, F.col("film_work_id").alias("id")), "id", films)
+    ids = few_values(notices, "id")
+    links = genre_links.where(among("genre_id", ids)), credits.where(among("person_id", ids))
+    traced = trace_to_films(merge_queue_entries(single, *EDITED_ROW), *links).distinct()
+    return merge_queue_entries(traced, F.col("film_work_id").alias("id"))
 
 
 def _merge_spans(spans: DataFrame, group: Column) -> DataFrame:
@@ -69,6 +72,18 @@ def _merge_spans(spans: DataFrame, group: Column) -> DataFrame:
     )
 
 
+def bursts_near(notices: DataFrame, bursts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
+    """The bursts that the notices could extend: those of the same row that reach into an hour within ``gap`` of one."""
+
+    def hours(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(*(period_number(instant, timedelta(hours=1)) for instant in (start, end))))
+
+    modified = F.col("modified")
+    touched = notices.select(hours(modified - F.lit(gap), modified + F.lit(gap)).alias("hour"), *EDITED_ROW).distinct()
+    by_hour = bursts.withColumn("hour", hours(F.col("first_modified"), F.col("last_modified")))
+    return having_keys(by_hour, touched).drop("hour").distinct()
+
+
 def edit_bursts(notices: DataFrame, known_bursts: DataFrame | None = None, gap: timedelta = BURST_GAP) -> DataFrame:
     """Runs of edits to one row that lie at most ``gap`` apart, extending and joining any ``known_bursts``.
 

@@ -2,18 +2,16 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import collect_in_order
 from cinefold.operators import search
 from cinefold.operators.indexing import SearchIndex
-from cinefold.operators.ranking import top_k
-from cinefold.schemas import TOP_LEVEL_KEYWORDS
+from cinefold.operators.ranking import EARLY_LIMIT_THRESHOLD, top_k
+from cinefold.operators.search import ListSizes, is_facet, is_unconditional, list_sizes, page_size
 from cinefold.sources.scratch import materialize
 
-DEFAULT_PAGE_SIZE = 10
-
 # Hits are ranked by their score to this many decimals, so that the order of a floating-point sum cannot reorder them.
 SCORE_DECIMALS = 6
 
@@ -25,86 +23,87 @@ class Results(NamedTuple):
     totals: DataFrame
 
 
-def _page_size() -> Column:
-    return F.greatest(F.coalesce("top_n", F.lit(DEFAULT_PAGE_SIZE)), F.lit(0))
+def first_pages(hits: DataFrame, requests: DataFrame, sizes: ListSizes) -> DataFrame:
+    """The best ``top_n`` hits of each request, numbered in ``hit_no``. Ties go to the smaller id.
 
+    Requests with very large pages are ranked apart, so that the hits of all others are still cut in every task.
+    """
+    order = [F.floor(F.col("score") * 10**SCORE_DECIMALS + 0.5).desc(), "id"]
+    sized = hits.select("request_id", "id", "score").join(requests.select("request_id", "top_n"), "request_id")
+    ranked = top_k(sized.where(page_size() <= sizes.short), ["request_id"], order, sizes.short, "hit_no")
+    if sizes.scored > sizes.short:
+        of_long_pages = sized.where(page_size() > sizes.short)
+        ranked = ranked.union(top_k(of_long_pages, ["request_id"], order, sizes.scored, "hit_no"))
+    return ranked.where(F.col("hit_no") <= page_size()).select("request_id", "hit_no", "id", "score")
 
-def _largest_page(requests: DataFrame) -> int:
-    return requests.agg(F.max(_page_size())).first()[0] or 0
 
+def _totals(hits: DataFrame, requests: DataFrame, document_count: int) -> DataFrame:
+    scored = hits.groupBy("request_id").agg(F.count("*").alias("total"), F.max("score").alias("max_score"))
+    unconditional = requests.where(is_unconditional() & F.lit(document_count > 0))
+    return scored.union(unconditional.select("request_id", F.lit(document_count), F.lit(1.0)))
 
-def _is_facet() -> Column:
-    return F.col("kind") == "terms"
 
+def hit_counts(index: SearchIndex, queries: search.Queries) -> DataFrame:
+    """``(request_id, total)`` for every request. Hits are counted as they are found; none is scored or stored."""
+    totals = _totals(search.hits(search.clause_scores(index, queries)), queries.requests, index.document_count())
+    return queries.requests.join(totals, "request_id", "left").select("request_id", "total").fillna({"total": 0})
 
-def first_pages(hits: DataFrame, requests: DataFrame) -> DataFrame:
-    """The best ``top_n`` hits of each request, numbered in ``hit_no``. Ties go to the smaller id."""
-    order = [F.floor(F.col("score") * 10**SCORE_DECIMALS + 0.5).desc(), "id"]
-    ranked = top_k(hits.select("request_id", "id", "score"), ["request_id"], order, _largest_page(requests), "hit_no")
-    on_page = ranked.join(requests.select("request_id", "top_n"), "request_id").where(F.col("hit_no") <= _page_size())
-    return on_page.select("request_id", "hit_no", "id", "score")
 
+def _leading_pages(document_ids: DataFrame, requests: DataFrame, longest: int) -> DataFrame:
+    """The pages of unconditional requests. They share one list of leading ids, so none meets every document."""
+    paged = requests.where(is_unconditional() & ~is_facet() & (page_size() > 0))
+    places = F.explode(F.sequence(F.lit(1), F.least(page_size(), F.lit(longest)))).alias("hit_no")
+    pages = paged.select("request_id", places).join(top_k(document_ids, [], ["id"], longest, "hit_no"), "hit_no")
+    return pages.select("request_id", "hit_no", "id", F.lit(1.0).alias("score"))
 
-def match_everything(document_ids: DataFrame, requests: DataFrame) -> Results:
-    """Results of requests that every document meets with score 1.
 
-    They share one count and one list of leading ids, so no request is ever paired with every document.
-    """
-    total = document_ids.count()
-    requests = requests.where(F.lit(total > 0))
-    paged = requests.where(~_is_facet() & (_page_size() > 0))
-    leading = top_k(document_ids, [], ["id"], _largest_page(paged), "hit_no")
-    places = F.sequence(F.lit(1), F.least(_page_size(), F.lit(total)).cast("int"))
-    pages = paged.select("request_id", F.explode(places).alias("hit_no")).join(leading, "hit_no")
-    return Results(
-        pages.select("request_id", "hit_no", "id", F.lit(1.0).alias("score")),
-        requests.select("request_id", F.lit(total).cast("long").alias("total"), F.lit(1.0).alias("max_score")),
-    )
-
-
-def results(index: SearchIndex, queries: search.Queries) -> Results:
+def results(index: SearchIndex, queries: search.Queries, sizes: ListSizes) -> Results:
     """Pages and totals for any mix of requests. A request without hits appears in neither."""
     requests = queries.requests
     hits = materialize(search.hits(search.clause_scores(index, queries)).drop("matched_units"))
-    totals = hits.groupBy("request_id").agg(F.count("*").alias("total"), F.max("score").alias("max_score"))
-    everything = match_everything(index.document_ids(), requests.where(search.is_unconditional()))
-    return Results(first_pages(hits, requests).unionByName(everything.pages), totals.unionByName(everything.totals))
+    document_count = 0 if sizes.unconditional is None else index.document_count()
+    pages = first_pages(hits, requests, sizes)
+    if longest := min(sizes.unconditional or 0, document_count):
+        pages = pages.union(_leading_pages(index.document_ids, requests, longest))
+    return Results(pages, _totals(hits, requests, document_count))
 
 
 def top_documents(index: SearchIndex, queries: search.Queries, documents: DataFrame) -> DataFrame:
     """The first page of each request as whole documents, with the request's ``total``."""
-    pages, totals = results(index, queries)
+    pages, totals = results(index, queries, list_sizes(queries.requests))
     listed = materialize(pages.join(totals, "request_id"))
     return listed.join(documents, "id").select("request_id", "hit_no", "score", "total", *documents.columns)
 
 
-def facet_buckets(counts: DataFrame, requests: DataFrame) -> DataFrame:
+def facet_buckets(counts: DataFrame, requests: DataFrame, sizes: ListSizes) -> DataFrame:
     """The ``top_n`` largest buckets for each facet request, from ``(field, value, doc_count)`` rows.
 
-    A field is ranked once, however many requests ask for it.
+    A field is ranked once, however many requests ask for it. Fields with very long lists are ranked apart.
     """
-    facets = requests.where(_is_facet()).select("request_id", F.col("search_field").alias("field"), "top_n")
-    ranked = top_k(counts, ["field"], [F.desc("doc_count"), "value"], _largest_page(facets), "bucket_no")
-    kept = ranked.join(facets, "field").where(F.col("bucket_no") <= _page_size())
+
+    def ranked(is_short: bool) -> DataFrame:
+        own = {field: size for field, size in sizes.buckets.items() if (size < EARLY_LIMIT_THRESHOLD) == is_short}
+        wanted = counts.where(F.col("field").isin(list(own)))
+        return top_k(wanted, ["field"], [F.desc("doc_count"), "value"], max(own.values(), default=0), "bucket_no")
+
+    facets = requests.where(is_facet()).select("request_id", F.col("search_field").alias("field"), "top_n")
+    kept = ranked(True).union(ranked(False)).join(facets, "field").where(F.col("bucket_no") <= page_size())
     return kept.select("request_id", "bucket_no", "value", "doc_count")
 
 
-def responses(index: SearchIndex, queries: search.Queries) -> DataFrame:
+def responses(index: SearchIndex, queries: search.Queries, sizes: ListSizes | None = None) -> DataFrame:
     """One row per request: ``kind``, ``total``, ``max_score``, the page's ``hit_ids`` and a facet's ``buckets``."""
-    pages, totals = results(index, queries)
-    keyword_counts = index.terms.where(F.col("field").isin(*TOP_LEVEL_KEYWORDS)).select(
-        "field", F.col("term").alias("value"), F.col("df").alias("doc_count")
-    )
-    buckets = facet_buckets(keyword_counts, queries.requests)
-    hit_ids = collect_in_order("hit_no", "id").alias("hit_ids")
-    bucket_list = collect_in_order("bucket_no", F.struct("value", "doc_count")).alias("buckets")
-    return (
-        queries.requests.select("request_id", "kind")
-        .join(totals, "request_id", "left")
-        .join(pages.groupBy("request_id").agg(hit_ids), "request_id", "left")
-        .join(buckets.groupBy("request_id").agg(bucket_list), "request_id", "left")
-        .fillna({"total": 0})
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("hit_ids", "buckets")})
+    sizes = sizes or list_sizes(queries.requests)
+    keyword_counts = index.terms.select("field", F.col("term").alias("value"), F.col("df").alias("doc_count"))
+    parts = queries.requests.select("request_id", "kind")
+    for part in (*results(index, queries, sizes), facet_buckets(keyword_counts, queries.requests, sizes)):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    return parts.groupBy("request_id").agg(
+        F.max("kind").alias("kind"),
+        F.zeroifnull(F.max("total")).alias("total"),
+        F.max("max_score").alias("max_score"),
+        collect_in_order("hit_no", "id").alias("hit_ids"),
+        collect_in_order("bucket_no", F.struct("value", "doc_count")).alias("buckets"),
     )
 
 

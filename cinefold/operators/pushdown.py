@@ -14,10 +14,10 @@ from cinefold.sources.scratch import materialize
 MAX_PUSHED_VALUES = 500
 
 
-def few_values(rows: DataFrame, column: str) -> list[str] | None:
-    """The column's distinct values, or ``None`` if there are too many rows to list."""
-    listed = rows.select(column).take(MAX_PUSHED_VALUES + 1)
-    return sorted({row[0] for row in listed}) if len(listed) <= MAX_PUSHED_VALUES else None
+def few_values(rows: DataFrame, column: Column | str) -> list | None:
+    """The column's distinct values other than null, or ``None`` if there are too many to list."""
+    listed = rows.select(column).dropna().distinct().take(MAX_PUSHED_VALUES + 1)
+    return sorted(row[0] for row in listed) if len(listed) <= MAX_PUSHED_VALUES else None
 
 
 def among(column: str, values: list[str] | None) -> Column:
@@ -25,6 +25,12 @@ def among(column: str, values: list[str] | None) -> Column:
     return F.lit(True) if values is None else F.col(column).isin(values)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns. The last of those also filters the scan."""
+    narrowed = rows.where(among(keys.columns[-1], few_values(keys, keys.columns[-1])))
+    return narrowed.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+
 def catalog_around(catalog: Catalog, edited: DataFrame) -> Catalog:
     """A part of the catalog that holds the films which ``(source, id)`` rows lead to, and all that they show.
 

@@ -17,7 +17,7 @@ So one join with the postings and one shuffle answer any mix of requests. Scores
 "The Probabilistic Relevance Framework: BM25 and Beyond", 2009).
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,14 +28,17 @@ from cinefold.functions.text import Analyzer
 from cinefold.operators import fuzzy
 from cinefold.operators.indexing import SearchIndex, build_postings, idf, with_field_totals
 from cinefold.operators.pushdown import among, few_values
+from cinefold.operators.ranking import EARLY_LIMIT_THRESHOLD
 from cinefold.schemas import NESTED_FIELDS, TEXT_FIELDS, TOP_LEVEL_FIELDS, TOP_LEVEL_KEYWORDS
-from cinefold.session import shuffle_partitions
 from cinefold.sources.scratch import materialize
 
 # How soon repeats of a term stop adding to its score, and how much a long field is marked down.
 K1 = 1.2
 B = 0.75
 
+DEFAULT_PAGE_SIZE = 10
+MAX_BROADCAST_REQUESTS = 100_000
+
 
 def _clause_list() -> Column:
     kind, field, text = F.col("kind"), F.col("search_field"), F.col("query_text")
@@ -76,36 +79,87 @@ def _query_terms(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
     )
 
 
+def page_size() -> Column:
+    """The number of hits, or of a facet's buckets, that a request wants."""
+    return F.greatest(F.coalesce("top_n", F.lit(DEFAULT_PAGE_SIZE)), F.lit(0))
+
+
+def is_facet() -> Column:
+    """Whether a request wants buckets instead of hits."""
+    return F.col("kind") == "terms"
+
+
+def is_unconditional() -> Column:
+    """Whether a request matches every document, with score 1."""
+    kind, no_clauses = F.col("kind"), F.zeroifnull(F.array_size("clauses")) == 0
+    return kind.isin("match_all", "terms") | ((kind == "bool") & no_clauses)
+
+
+class ListSizes(NamedTuple):
+    """The longest lists that some requests want.
+
+    ``scored`` is the largest page of ranked hits, and ``short`` the largest of those that tasks can cut early.
+    ``unconditional`` is null if no request matches everything. ``buckets`` has the keyword fields that have a facet.
+    """
+
+    scored: int
+    short: int
+    unconditional: int | None
+    buckets: dict[str, int]
+
+
+def list_sizes(requests: DataFrame) -> ListSizes:
+    """Look through the requests once, so that what none of them needs is never planned."""
+    size, scored = page_size(), ~is_unconditional()
+    sizes = requests.agg(
+        F.zeroifnull(F.max(F.when(scored, size))),
+        F.zeroifnull(F.max(F.when(scored & (size < EARLY_LIMIT_THRESHOLD), size))),
+        F.max(F.when(is_facet(), 0).when(~scored, size)),
+        *(F.max(F.when(is_facet() & (F.col("search_field") == field), size)) for field in TOP_LEVEL_KEYWORDS),
+    ).first()
+    return ListSizes(*sizes[:3], {field: most for field, most in zip(TOP_LEVEL_KEYWORDS, sizes[3:]) if most})
+
+
 class Queries(NamedTuple):
     """Requests with their texts analysed.
 
     ``terms`` has a row per request, clause, field and ``query_term``, repeats included, with the number of clauses
     ``required`` for a hit. A clause without terms, or on a field that its request cannot search, has no row but
-    still counts as required. ``fields`` are those that an index must cover; ``id`` is one, as it lists the documents.
+    still counts as required. ``fields`` are those of the terms, and ``fuzzy_fields`` those that tolerate typos.
     """
 
     requests: DataFrame
     terms: DataFrame
     fields: list[str]
-    any_fuzzy: bool
+    fuzzy_fields: list[str]
+
+    def index_of(self, documents: DataFrame, analyzer: Analyzer, whole_fields: Collection[str] = ()) -> SearchIndex:
+        """A temporary index of just what these requests look up. Facets and suggestions need ``whole_fields``."""
+        terms = self.terms.select("field", F.col("query_term").alias("term"))
+        return SearchIndex.of_terms(documents, analyzer, terms, self.fields, {*self.fuzzy_fields, *whole_fields})
 
 
 def prepare(requests: DataFrame, analyzer: Analyzer) -> Queries:
     """Analyse the requests once, for any number of indexes that share the analyzer."""
     terms = materialize(_query_terms(requests, analyzer))
-    fields, fuzzy_terms = terms.agg(F.collect_set("field"), F.count_if("fuzzy")).first()
-    return Queries(requests, terms, sorted({"id", *fields}), any_fuzzy=fuzzy_terms > 0)
+    fields, fuzzy_fields = terms.selectExpr("collect_set(field)", "collect_set(field) FILTER (WHERE fuzzy)").first()
+    return Queries(requests, terms, sorted(fields), sorted(fuzzy_fields))
+
+
+def _narrowed(rows: DataFrame, index: SearchIndex, fields: list[str], terms: DataFrame) -> DataFrame:
+    """Rows of a stored index with filters that let the scan skip other fields and, if they are few, other terms."""
+    return rows.where(among("field", fields) & among("term", few_values(terms, "term"))) if index.is_stored else rows
 
 
 def _weighted_terms(index: SearchIndex, queries: Queries) -> DataFrame:
     """The indexed terms that each clause looks for, with all of the score that does not depend on the document."""
-    # Stating the filter that the joins imply gives both the same scan, which Spark then runs once.
-    vocabulary = index.terms.where("field IS NOT NULL AND term IS NOT NULL").select("field", "term", "df")
     exact = queries.terms.where(~F.col("fuzzy")).withColumns({"term": F.col("query_term"), "weight": F.lit(1.0)})
-    found = exact.join(vocabulary, ["field", "term"])
-    if queries.any_fuzzy:
+    vocabulary = index.terms.select("field", "term", "df")
+    found = exact.join(_narrowed(vocabulary, index, queries.fields, exact), ["field", "term"])
+    if queries.fuzzy_fields:
         tolerant = queries.terms.where("fuzzy")
-        found = found.unionByName(tolerant.join(fuzzy.expansions(tolerant, vocabulary).drop("edits"), fuzzy.QUERY_TERM))
+        expansions = fuzzy.expansions(tolerant, vocabulary.where(among("field", queries.fuzzy_fields)))
+        found = found.unionByName(tolerant.join(expansions.drop("edits"), fuzzy.QUERY_TERM))
     return with_field_totals(found, index.fields).select(
         "request_id",
         "required",
@@ -119,11 +173,8 @@ def _weighted_terms(index: SearchIndex, queries: Queries) -> DataFrame:
 
 
 def _matching_postings(index: SearchIndex, queries: Queries) -> DataFrame:
-    """Join the weighted terms to their postings. A short list of terms also filters the scan of a sorted index."""
-    terms, postings = materialize(_weighted_terms(index, queries)), index.postings
-    if index.sorted_by_term:
-        postings = postings.where(among("term", few_values(terms.select("term").distinct(), "term")))
-    return postings.join(terms, ["field", "term"])
+    terms = materialize(_weighted_terms(index, queries))
+    return _narrowed(index.postings, index, queries.fields, terms).join(terms, ["field", "term"])
 
 
 def clause_scores(index: SearchIndex, queries: Queries) -> DataFrame:
@@ -162,22 +213,20 @@ def hits(scores: DataFrame) -> DataFrame:
     return _rolled_up(matching, [], score=F.avg("score"), matched_units=F.count("*"))
 
 
-def is_unconditional() -> Column:
-    """Whether a request matches every document, with score 1."""
-    kind, no_clauses = F.col("kind"), F.zeroifnull(F.array_size("clauses")) == 0
-    return kind.isin("match_all", "terms") | ((kind == "bool") & no_clauses)
+def all_documents(documents: DataFrame) -> DataFrame:
+    """``(id, score)``: every document once, as the hits of a search without conditions."""
+    return documents.select("id", F.lit(1.0).alias("score"))
 
 
 def unconditional_hits(documents: DataFrame, requests: DataFrame) -> DataFrame:
     """Every document as a hit of each unconditional request. Pages and totals never need this listing.
 
-    Documents are dealt into shards and each request visits every shard, so all tasks share in writing it out.
+    The result is a cross product by definition. The requests are broadcast if they are counted to be few; otherwise
+    every block of them meets every block of documents in a task of its own.
     """
-    shards = shuffle_partitions(documents.sparkSession)
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    visits = requests.where(is_unconditional()).select("request_id", every_shard.alias("shard"))
-    dealt = documents.select("id", F.pmod(F.hash("id"), F.lit(shards)).alias("shard"))
-    return dealt.join(visits, "shard").select("request_id", "id", F.lit(1.0).alias("score"))
+    asking = requests.where(is_unconditional()).select("request_id")
+    strategy = "broadcast" if asking.count() <= MAX_BROADCAST_REQUESTS else "shuffle_replicate_nl"
+    return asking.hint(strategy).crossJoin(all_documents(documents))
 
 
 def cross_person_hits(scores: DataFrame) -> DataFrame:

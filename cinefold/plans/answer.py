@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from cinefold.operators.indexing import SearchIndex
 from cinefold.operators.pages import responses
-from cinefold.operators.search import Queries, prepare
+from cinefold.operators.search import ListSizes, Queries, prepare
 from cinefold.schemas import DOUBLE, LONG, STRING, struct_of
 from cinefold.sources import requests
 from cinefold.sources.store import Store, Table
@@ -34,10 +34,10 @@ ACCEPTANCE_SEARCHES = {
 }
 
 
-def answer_requests(index: SearchIndex, queries: Queries, target: str) -> DataFrame:
+def answer_requests(index: SearchIndex, queries: Queries, target: str, sizes: ListSizes | None = None) -> DataFrame:
     """Store one response per request at ``target``, replacing earlier ones, and return them."""
     store = Store(queries.requests.sparkSession, target)
-    return store.commit(RESPONSES.replace(responses(index, queries))).read(RESPONSES)
+    return store.commit(RESPONSES.replace(responses(index, queries, sizes))).read(RESPONSES)
 
 
 def acceptance_report(index: SearchIndex, documents: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The stored search index: building it, opening it, and keeping it current.
 
-Each postings file covers its own documents and is sorted by term. Building thus needs no shuffle, a common term
-is spread over all files, and a search skips most of each file by its Parquet statistics.
+Each postings file covers one field of its own documents and is sorted by term. Building thus needs no shuffle, a common
+term is spread over all files, and a search skips other fields whole and most of each file by its Parquet statistics.
 """
 
 from typing import NamedTuple
@@ -11,21 +11,26 @@ from pyspark.sql import functions as F
 
 from cinefold.functions.text import Analyzer
 from cinefold.operators.counters import adjusted
-from cinefold.operators.denormalize import referring_to
 from cinefold.operators.indexing import SearchIndex, build_postings, field_totals, term_statistics
+from cinefold.operators.pushdown import having_keys
 from cinefold.schemas import INT, LONG, STRING, TABLE_SCHEMAS, struct_of
+from cinefold.session import concurrently
 from cinefold.sources import files
 from cinefold.sources.collection import DOCUMENTS
 from cinefold.sources.scratch import materialize
-from cinefold.sources.store import DELETED, Batch, Snapshot, Store, Table, Transaction
+from cinefold.sources.store import DELETED, VERSION, Batch, Snapshot, Store, Table, Transaction
 
 POSTINGS = Table(
     "postings",
     struct_of(field=STRING, term=STRING, id=STRING, child=INT, tf=LONG, dl=LONG),
     key=("id",),
     sort_by=("term",),
+    partition_by=("field",),
+    key_rows="field = 'id' OR field IS NULL",
+)
+TERMS = Table(
+    "terms", struct_of(field=STRING, term=STRING, df=LONG, total_tf=LONG), ("field", "term"), sort_by=("field", "term")
 )
-TERMS = Table("terms", struct_of(field=STRING, term=STRING, df=LONG, total_tf=LONG), ("field", "term"))
 FIELDS = Table("fields", struct_of(field=STRING, units=LONG, total_terms=LONG), ("field",))
 STOP_WORDS = Table("stop_words", TABLE_SCHEMAS["stop_words"], ("word",))
 
@@ -43,7 +48,11 @@ def open_index(snapshot: Snapshot) -> SearchIndex:
         raise FileNotFoundError(f"There is no search index at {snapshot.store.path}")
     analyzer = Analyzer.from_stop_words(snapshot.read(STOP_WORDS))
     postings, terms, fields = map(snapshot.read, (POSTINGS, TERMS, FIELDS))
-    return SearchIndex(analyzer, postings, terms, fields, sorted_by_term=True)
+    return SearchIndex(analyzer, postings, terms, fields, _document_ids(postings), is_stored=True)
+
+
+def _document_ids(postings: DataFrame) -> DataFrame:
+    return postings.where(F.col("field") == "id").select("id")
 
 
 def write_index(transaction: Transaction, documents: DataFrame, stop_words: DataFrame) -> Reindexed:
@@ -56,19 +65,28 @@ def write_index(transaction: Transaction, documents: DataFrame, stop_words: Data
     return Reindexed(old, new)
 
 
-def reindex(transaction: Transaction, documents: DataFrame, deleted: DataFrame | None = None) -> Reindexed:
+def reindex(
+    transaction: Transaction, documents: DataFrame, indexed: DataFrame | None, deleted: DataFrame | None = None
+) -> Reindexed:
     """Replace the postings of some documents, drop those of ``deleted`` ids, and move the statistics to match.
 
-    Only those documents are analysed, and only the statistics of their terms are rewritten.
+    Only those documents are analysed, and only the statistics of their terms are rewritten. Their old postings are
+    derived from ``indexed``, the collection as the index has known it so far. Without that, all postings are searched.
     """
     ids = documents.select("id") if deleted is None else documents.select("id").union(deleted.select("id"))
-    old = materialize(referring_to(transaction.read(POSTINGS), "id", ids))
     analyzer = Analyzer.from_stop_words(transaction.read(STOP_WORDS))
+    if indexed is None:
+        old = materialize(having_keys(transaction.read(POSTINGS), ids))
+    else:
+        old = materialize(build_postings(materialize(having_keys(indexed, ids)), analyzer))
     transaction.write(POSTINGS.upsert(build_postings(documents, analyzer), deleting=deleted))
     new = transaction.upserted(POSTINGS)
-    terms = adjusted(transaction.read(TERMS), TERMS.key, term_statistics(new), term_statistics(old))
-    fields = adjusted(transaction.read(FIELDS), FIELDS.key, field_totals(new), field_totals(old))
-    transaction.write(TERMS.upsert_counts(terms), FIELDS.upsert_counts(fields))
+
+    def adjust(table: Table) -> None:
+        count = term_statistics if table is TERMS else field_totals
+        transaction.write(table.upsert_counts(adjusted(transaction.read(table), table.key, count(new), count(old))))
+
+    concurrently(transaction.spark, adjust, (TERMS, FIELDS))
     return Reindexed(old, new)
 
 
@@ -83,7 +101,8 @@ def follow_collection(collection: Store, stop_words: DataFrame, target: str) ->
     """Bring the index at ``target`` up to the collection's latest version.
 
     The index remembers the version it reflects, and takes in only the documents written or deleted since.
-    It is built anew the first time, after the collection was rewritten, and when the stop words have changed.
+    It is built anew the first time, after the collection was replaced, and when the stop words have changed.
+    Compacting the collection reindexes nothing.
     """
     spark = collection.spark
     index, current = Store(spark, target), collection.snapshot()
@@ -97,11 +116,20 @@ def follow_collection(collection: Store, stop_words: DataFrame, target: str) ->
         or current.rewritten_after(DOCUMENTS, indexed_version)
         or open_index(indexed).analyzer != Analyzer.from_stop_words(stop_words)
     )
+    unchanged = Reindexed(*[indexed.read(POSTINGS).limit(0)] * 2)
     if not start_over and indexed.has_applied(reached):
-        nothing = indexed.read(POSTINGS).limit(0)
-        return Reindexed(nothing, nothing)
+        return unchanged
     with index.transaction(reached) as transaction:
         if start_over:
             return write_index(transaction, current.read(DOCUMENTS), stop_words)
-        changes = current.changes(DOCUMENTS, after=indexed_version)
-        return reindex(transaction, changes.where(~F.col(DELETED)), deleted=changes.where(DELETED))
+        if current.compacted_after(DOCUMENTS, indexed_version):
+            stored = current.read_with_versions(DOCUMENTS)
+            written = stored.where(F.col(VERSION) > indexed_version)
+            deleted = materialize(_document_ids(indexed.read(POSTINGS)).join(stored, "id", "left_anti"))
+        elif (changes := current.changes(DOCUMENTS, after=indexed_version)).isEmpty():
+            return unchanged
+        else:
+            written, deleted = changes.where(~F.col(DELETED)), changes.where(DELETED)
+        earlier = collection.snapshot(indexed_version)
+        is_retained = all(files.exists(spark, folder) for folder in earlier.folders())
+        return reindex(transaction, written, earlier.read(DOCUMENTS) if is_retained else None, deleted)

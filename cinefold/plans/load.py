@@ -6,27 +6,28 @@ a newer one, and a quarantine of the rejected. Both are keyed by submission, so
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cinefold.operators import submissions
-from cinefold.operators.denormalize import referring_to
+from cinefold.operators.pushdown import having_keys
 from cinefold.schemas import DOCUMENT_COLUMNS, LONG, STRING, struct_of
 from cinefold.sources.collection import DOCUMENTS, open_collection
 from cinefold.sources.scratch import materialize
 from cinefold.sources.store import Snapshot, Table, Transaction
 
-LEDGER = Table("ledger", struct_of(id=STRING, submission_id=LONG), ("id", "submission_id"))
+LEDGER = Table("ledger", struct_of(id=STRING, submission_id=LONG), ("id", "submission_id"), sort_by=("id",))
 QUARANTINE = Table(
     "quarantine",
-    struct_of(submission_id=LONG, batch_id=LONG, errors=ArrayType(struct_of(field=STRING, error=STRING)), body=STRING),
+    struct_of(submission_id=LONG, batch_id=LONG, errors=submissions.ERRORS, body=STRING),
     ("submission_id",),
 )
 
 
 def store_submissions(transaction: Transaction, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """Upsert each id's latest document unless a later one is stored, and return the documents that were written."""
-    history = transaction.read(LEDGER).groupBy("id").agg(F.max("submission_id").alias("last_stored"))
-    last_stored = referring_to(history, "id", accepted.select("id").distinct())
+    history = transaction.read(LEDGER)
+    if transaction.draft.has(LEDGER):
+        history = having_keys(history, accepted.select("id"))
+    last_stored = history.groupBy("id").agg(F.max("submission_id").alias("last_stored"))
     newer = (
         submissions.latest_versions(accepted)
         .join(last_stored, "id", "left")

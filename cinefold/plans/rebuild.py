@@ -13,6 +13,7 @@ from cinefold.session import concurrently
 from cinefold.sources.bulk import DEFAULT_INDEX_NAME, write_bulk_files
 from cinefold.sources.catalog import CatalogSource, FileSource
 from cinefold.sources.collection import DOCUMENTS, GENRE_DOCUMENTS, PERSON_DOCUMENTS, open_collection
+from cinefold.sources.files import Editions
 from cinefold.sources.scratch import materialize
 from cinefold.sources.store import Store
 from cinefold.sources.tables import table_path
@@ -22,10 +23,12 @@ def snapshot_catalog(spark: SparkSession, source: CatalogSource, target: str) ->
     """Copy the five tables unchanged into one new folder each, and profile the columns of the copy.
 
     The copy is itself a :class:`FileSource`, which spares a live database the repeated reads of a large job.
+    It takes the place of an earlier snapshot only when all five tables are written.
     """
     catalog = source.read(spark)
-    concurrently(spark, lambda name: catalog.table(name).write.parquet(table_path(target, name)), CATALOG_TABLES)
-    written = FileSource(target).read(spark)
+    with Editions(spark, target).new() as folder:
+        concurrently(spark, lambda name: catalog.table(name).write.parquet(table_path(folder, name)), CATALOG_TABLES)
+    written = FileSource(folder).read(spark)
     return reduce(DataFrame.unionByName, (column_profile(written.table(name), name) for name in CATALOG_TABLES))
 
 

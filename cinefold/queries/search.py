@@ -1,8 +1,9 @@
 """The saved searches, answered against the stored documents.
 
-The folder holds no index, so each job first indexes just the fields that its requests read.
+The folder holds no index, so each job first indexes just the terms that its requests look up.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,38 +12,44 @@ from pyspark.sql import functions as F
 from cinefold.functions.text import Analyzer
 from cinefold.operators import browse, fuzzy, pages, search
 from cinefold.operators.indexing import SearchIndex
+from cinefold.operators.updates import upsert
 from cinefold.plans.answer import acceptance_report, answer_requests
-from cinefold.plans.index import build_index, open_index
+from cinefold.plans.index import FIELDS, POSTINGS, TERMS, build_index, follow_collection, open_index
+from cinefold.plans.load import load_submissions
 from cinefold.plans.sync import detect_changes
 from cinefold.queries.sync import build_documents
-from cinefold.queries.workspace import saved_marks
-from cinefold.schemas import TEXT_FIELDS, TOP_LEVEL_KEYWORDS
+from cinefold.queries.workspace import collection_copy, empty_store, resumed_sync, saved_marks, table_feed
+from cinefold.schemas import TEXT_FIELDS
 from cinefold.session import concurrently
 from cinefold.sources.catalog import FileSource
+from cinefold.sources.collection import DOCUMENTS
 from cinefold.sources.scratch import materialize, scratch_path
 from cinefold.sources.tables import read_table, read_tables
+from cinefold.streaming.catalog import sync_from_edits
 
 HIT = ("request_id", "id", "score")
 
 
 class _Searches(NamedTuple):
     documents: DataFrame
+    analyzer: Analyzer
     queries: search.Queries
-    index: SearchIndex
+
+    def build_index(self, whole_fields: Collection[str] = ()) -> SearchIndex:
+        return self.queries.index_of(self.documents, self.analyzer, whole_fields)
 
     def clause_scores(self) -> DataFrame:
-        return search.clause_scores(self.index, self.queries)
+        return search.clause_scores(self.build_index(), self.queries)
 
     def hits(self) -> DataFrame:
         return search.hits(self.clause_scores()).select(*HIT)
 
 
-def _searches(spark: SparkSession, data_dir: str, which: Column | None = None, facets: bool = False) -> _Searches:
+def _searches(spark: SparkSession, data_dir: str, which: Column | None = None) -> _Searches:
     documents, requests, stop_words = read_tables(spark, data_dir, "movies", "search_requests", "stop_words")
     analyzer = Analyzer.from_stop_words(stop_words)
-    queries = search.prepare(requests if which is None else requests.where(which), analyzer)
-    fields = sorted({*queries.fields, *TOP_LEVEL_KEYWORDS}) if facets else queries.fields
-    return _Searches(documents, queries, SearchIndex.from_documents(documents, analyzer, fields))
+    chosen = requests if which is None else requests.where(which)
+    return _Searches(documents, analyzer, search.prepare(chosen, analyzer))
 
 
 def _of_kind(kind: str) -> Column:
@@ -50,9 +57,8 @@ def _of_kind(kind: str) -> Column:
 
 
 def match_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored document, as a hit of each ``match_all`` request."""
-    documents, requests = read_tables(spark, data_dir, "movies", "search_requests")
-    return search.unconditional_hits(documents, requests.where(_of_kind("match_all")))
+    """The hits of a search without conditions: every stored document once, with score 1."""
+    return search.all_documents(read_table(spark, data_dir, "movies"))
 
 
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +70,7 @@ def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def terms_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest buckets of each ``terms`` request."""
     documents, requests = read_tables(spark, data_dir, "movies", "search_requests")
-    return pages.facet_buckets(browse.keyword_counts(documents), requests)
+    return pages.facet_buckets(browse.keyword_counts(documents), requests, search.list_sizes(requests))
 
 
 def match_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +87,7 @@ def fuzzy_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed terms that each term of a ``multi_match`` request stands for, with their weights."""
     searches = _searches(spark, data_dir, _of_kind("multi_match"))
     wanted = searches.queries.terms.select("request_id", *fuzzy.QUERY_TERM).distinct()
-    expanded = wanted.join(fuzzy.expansions(wanted, searches.index.terms), fuzzy.QUERY_TERM)
+    expanded = wanted.join(fuzzy.expansions(wanted, searches.build_index().terms), fuzzy.QUERY_TERM)
     return expanded.select(*wanted.columns, "term", "edits", "weight")
 
 
@@ -111,7 +117,7 @@ def cross_person_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest indexed term for each word of a ``match`` request that finds nothing."""
     searches = _searches(spark, data_dir, _of_kind("match") & F.col("search_field").isin(*TEXT_FIELDS))
-    return fuzzy.suggestions(searches.queries.terms, searches.index.terms)
+    return fuzzy.suggestions(searches.queries.terms, searches.build_index(searches.queries.fields).terms)
 
 
 def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,33 +129,70 @@ def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of hits of every request."""
     searches = _searches(spark, data_dir)
-    return pages.responses(searches.index, searches.queries).select("request_id", "total")
+    return pages.hit_counts(searches.build_index(), searches.queries)
 
 
 def top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of every search as whole documents, with its total."""
     searches = _searches(spark, data_dir)
-    return pages.top_documents(searches.index, searches.queries, searches.documents)
+    return pages.top_documents(searches.build_index(), searches.queries, searches.documents)
 
 
 def run_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one response per request of any kind: its total, best ids and facet buckets."""
-    searches = _searches(spark, data_dir, facets=True)
-    return answer_requests(searches.index, searches.queries, scratch_path(spark, "responses")).drop("max_score")
+    searches = _searches(spark, data_dir)
+    sizes = search.list_sizes(searches.queries.requests)
+    index = searches.build_index(whole_fields=sizes.buckets)
+    return answer_requests(index, searches.queries, scratch_path(spark, "responses"), sizes).drop("max_score")
 
 
 def search_result_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the next sync cycle would change the first page of each ``match`` request."""
-    _, queries, before = _searches(spark, data_dir, _of_kind("match"))
+    before = _searches(spark, data_dir, _of_kind("match"))
+    sizes = search.list_sizes(before.queries.requests)
     refreshed = detect_changes(FileSource(data_dir).read(spark), saved_marks(spark, data_dir)).documents
-    after = before.with_documents(materialize(refreshed))
+    after = before._replace(documents=upsert(before.documents, materialize(refreshed)))
 
-    def first_pages(index: SearchIndex) -> DataFrame:
-        return pages.first_pages(search.clause_scores(index, queries), queries.requests)
+    def first_pages(searches: _Searches) -> DataFrame:
+        return pages.first_pages(searches.clause_scores(), searches.queries.requests, sizes)
 
     return pages.page_movements(*concurrently(spark, first_pages, [before, after]))
 
 
+def search_live_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All responses from one stored index, at two moments of a collection's life.
+
+    ``stage`` 1 follows a sync cycle and a load. Stage 2 follows a compaction and then deletes and link edits.
+    After each of these the index takes in only the documents that were written or deleted.
+    """
+    stop_words, requests, submissions = read_tables(spark, data_dir, "stop_words", "search_requests", "raw_documents")
+    collection, index = collection_copy(spark, data_dir), empty_store(spark, "index")
+    queries, sizes = search.prepare(requests, Analyzer.from_stop_words(stop_words)), search.list_sizes(requests)
+
+    def catch_up() -> None:
+        follow_collection(collection, stop_words, index.path)
+
+    def answers(stage: int) -> DataFrame:
+        found = pages.responses(open_index(index.snapshot()), queries, sizes)
+        return materialize(found.select(F.lit(stage).alias("stage"), "*").drop("kind"))
+
+    catch_up()
+    resumed_sync(spark, data_dir, collection).run_cycle()
+    catch_up()
+    load_submissions(submissions, collection.path)
+    catch_up()
+    first_answers = answers(1)
+
+    collection.compact(DOCUMENTS)
+    for table in (POSTINGS, TERMS, FIELDS):
+        index.compact(table)
+    catch_up()
+    edits = table_feed(spark, data_dir, "catalog_edits")
+    sync_from_edits(spark, edits, FileSource(data_dir), collection.path).awaitTermination()
+    catch_up()
+    return first_answers.union(answers(2))
+
+
 def acceptance_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, store and index all documents from the catalog, then run the seven acceptance checks on them."""
     documents = build_documents(spark, data_dir)

@@ -1,3 +1 @@
-SELECT request_id, unnest((SELECT list(id) FROM movies)) AS id, 1::DOUBLE AS score
-FROM search_requests
-WHERE kind = 'match_all'
+SELECT id, 1::DOUBLE AS score FROM movies

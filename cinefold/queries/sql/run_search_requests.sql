@@ -1,8 +1,2 @@
-WITH corpus AS (FROM movies), requests AS (FROM search_requests),
-facets AS (
-    SELECT request_id, list(struct_pack(value, doc_count) ORDER BY bucket_no) AS buckets
-    FROM {{terms_facet}}
-    GROUP BY request_id
-)
-SELECT request_id, kind, total, hit_ids, coalesce(buckets, []) AS buckets
-FROM {{request_summaries}} LEFT JOIN facets USING (request_id)
+WITH corpus AS (FROM movies)
+SELECT * EXCLUDE (max_score) FROM {{responses}}

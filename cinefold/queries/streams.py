@@ -23,6 +23,14 @@ def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.snapshot().read_with_versions(DOCUMENTS).withColumn("refreshed", refreshed).drop(VERSION)
 
 
+def sync_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection after all deletes and link edits, with ``refreshed`` telling which documents were rebuilt."""
+    collection, feed = collection_copy(spark, data_dir), table_feed(spark, data_dir, "catalog_edits")
+    refreshed = F.col(VERSION) > collection.snapshot().version
+    catalog.sync_from_edits(spark, feed, FileSource(data_dir), collection.path).awaitTermination()
+    return collection.snapshot().read_with_versions(DOCUMENTS).withColumn("refreshed", refreshed).drop(VERSION)
+
+
 def stream_row_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's document after the whole write log has streamed in."""
     store, feed = empty_store(spark, "replica"), table_feed(spark, data_dir, "row_updates")

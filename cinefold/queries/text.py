@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cinefold.operators import corpus, indexing
-from cinefold.operators.indexing import SearchIndex
 from cinefold.plans.index import POSTINGS, build_index, follow_collection
 from cinefold.queries.workspace import collection_copy, documents_and_analyzer, resumed_sync
-from cinefold.sources.scratch import scratch_path
+from cinefold.sources.scratch import materialize, scratch_path
 from cinefold.sources.tables import read_table, read_tables
 
 
+def _all_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(indexing.build_postings(*documents_and_analyzer(spark, data_dir)))
+
+
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every text field, in lower case."""
     return corpus.tokenize(read_table(spark, data_dir, "movies"))
@@ -33,12 +36,12 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indexed term with its frequencies and ranking weight."""
-    return indexing.term_dictionary(SearchIndex.from_documents(*documents_and_analyzer(spark, data_dir)).postings)
+    return indexing.term_dictionary(_all_postings(spark, data_dir))
 
 
 def field_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, vocabulary size and lengths of each indexed field."""
-    return indexing.field_statistics(SearchIndex.from_documents(*documents_and_analyzer(spark, data_dir)).postings)
+    return indexing.field_statistics(_all_postings(spark, data_dir))
 
 
 def update_search_index(spark: SparkSession, data_dir: str) -> DataFrame:

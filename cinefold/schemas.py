@@ -46,7 +46,8 @@ CONTENT_COLUMNS = tuple(name for name in DOCUMENT_COLUMNS if name != "id")
 
 # Tables whose ``modified`` column the sync watches. Feeds and marks call them by these names.
 WATCHED_TABLES = ("film_work", "genre", "person")
-CATALOG_TABLES = (*WATCHED_TABLES, "genre_film_work", "person_film_work")
+LINK_TABLES = ("genre_film_work", "person_film_work")
+CATALOG_TABLES = (*WATCHED_TABLES, *LINK_TABLES)
 
 TABLE_SCHEMAS = {
     "film_work": struct_of(id=STRING, title=STRING, description=STRING, rating=DOUBLE, modified=TIMESTAMP),
@@ -68,6 +69,9 @@ TABLE_SCHEMAS = {
         modified=TIMESTAMP,
         committed_at=TIMESTAMP,
     ),
+    "catalog_edits": struct_of(
+        edit_id=LONG, action=STRING, source=STRING, id=STRING, target_id=STRING, role=STRING, committed_at=TIMESTAMP
+    ),
     "raw_documents": struct_of(submission_id=LONG, batch_id=LONG, body=STRING),
     "search_requests": struct_of(
         request_id=LONG,
@@ -81,6 +85,15 @@ TABLE_SCHEMAS = {
     "stop_words": struct_of(word=STRING, lang=STRING),
 }
 
+# The columns of each feed that are never null.
+REQUIRED_COLUMNS = {
+    "change_notices": ("notice_id", "source", "id", "received_at"),
+    "row_updates": ("update_id", "source", "id", "committed_at"),
+    "catalog_edits": ("edit_id", "action", "source", "id", "committed_at"),
+    "raw_documents": ("submission_id", "batch_id"),
+    "search_requests": ("request_id", "kind"),
+}
+
 
 @dataclass(frozen=True)
 class SearchField:

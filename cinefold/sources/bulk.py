@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.schemas import DOCUMENT, DOCUMENT_COLUMNS, SEARCH_FIELDS
-from cinefold.sources import files
 from cinefold.sources.collection import DOCUMENTS
+from cinefold.sources.files import Editions
 
 DEFAULT_INDEX_NAME = "movies"
 ACTION_START = '{"index":'
@@ -58,26 +58,17 @@ def write_bulk_files(
 
     A complete export takes the place of the earlier one as :func:`current_export`; a failed one leaves it be.
     """
-    spark = documents.sparkSession
     actions = bulk_actions(DOCUMENTS.checked(documents), index_name)
     # Both lines are one record, so no file ends between them.
     pairs = actions.select(F.concat_ws("\n", "action_line", "document_line"))
-    manifests = files.Manifests(spark, path)
-    version = manifests.latest_version() + 1
-    folder = files.NewFolder(spark, path, f"v{version}")
-    try:
-        pairs.write.option("maxRecordsPerFile", documents_per_file).text(folder.path)
-    except Exception:
-        folder.discard()
-        raise
-    manifests.publish(version, {"folder": folder.name})
-    return folder.path
-
-
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder of the last complete export to ``path``."""
-    manifests = files.Manifests(spark, path)
-    return f"{path}/{manifests.read(manifests.latest_version())['folder']}"
+    with Editions(documents.sparkSession, path).new() as folder:
+        pairs.write.option("maxRecordsPerFile", documents_per_file).text(folder)
+    return folder
+
+
+def current_export(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last complete export to ``path``, if there is one."""
+    return Editions(spark, path).current()
 
 
 def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,13 +9,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinefold.schemas import CATALOG_TABLES, TABLE_SCHEMAS, WATCHED_TABLES
+from cinefold.schemas import CATALOG_TABLES, LINK_TABLES, TABLE_SCHEMAS, WATCHED_TABLES
 from cinefold.session import concurrently
+from cinefold.sources.files import Editions
 from cinefold.sources.store import Table
 from cinefold.sources.tables import conform
 
 # Stored copies of the watched tables, for jobs that apply a write log to them.
 REPLICAS = {name: Table(name, TABLE_SCHEMAS[name], ("id",)) for name in WATCHED_TABLES}
+# Stored copies of the link tables. All rows of one film and one genre or person are replaced together.
+LINK_REPLICAS = {
+    name: Table(name, TABLE_SCHEMAS[name], tuple(TABLE_SCHEMAS[name].names[:2]), sort_by=("film_work_id",))
+    for name in LINK_TABLES
+}
 
 
 class Catalog(NamedTuple):
@@ -50,7 +56,10 @@ class CatalogSource(ABC):
 
 @dataclass(frozen=True)
 class FileSource(CatalogSource):
-    """Exported tables named ``<folder>/<table>.<format>``, in a format that carries types: Parquet or ORC."""
+    """Exported tables named ``<folder>/<table>.<format>``, in a format that carries types: Parquet or ORC.
+
+    If the folder is the target of catalog snapshots, the last complete one is read.
+    """
 
     folder: str
     format: str = "parquet"
@@ -58,6 +67,11 @@ class FileSource(CatalogSource):
     def load(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.load(f"{self.folder}/{name}.{self.format}", self.format)
 
+    def read_tables(self, spark: SparkSession, *names: str) -> list[DataFrame]:
+        if snapshot := Editions(spark, self.folder).current():
+            return FileSource(snapshot, self.format).read_tables(spark, *names)
+        return super().read_tables(spark, *names)
+
 
 @dataclass(frozen=True)
 class JdbcSource(CatalogSource):

@@ -3,6 +3,9 @@
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import ClassVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def input_file_sizes(rows: DataFrame, at_most: int) -> list[int] | None:
     """Bytes of each file that ``rows`` reads, or ``None`` if there are more, in which case no name leaves the JVM."""
     uris = rows._jdf.inputFiles()
@@ -82,6 +91,11 @@ class NewFolder:
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = f"{parent}/{self.name}"
 
+    def size(self) -> int:
+        """The bytes that have been written to the folder."""
+        file_system, location = _resolve(self._spark, self.path)
+        return file_system.getContentSummary(location).getLength()
+
     def discard(self) -> None:
         """Remove the folder now."""
         file_system, location = _resolve(self._spark, self.path)
@@ -92,3 +106,45 @@ class NewFolder:
         file_system, location = _resolve(self._spark, self.path)
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
+
+
+class Editions:
+    """Successive complete outputs of a job under one path, of which a manifest names the current one.
+
+    A new edition removes the one before it if this process wrote that. What another run wrote is never removed here,
+    only listed as :meth:`superseded`.
+    """
+
+    _written: ClassVar[dict[str, NewFolder]] = {}
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._manifests = spark, path, Manifests(spark, path)
+
+    def current(self) -> str | None:
+        """The folder of the last complete edition, if there is one."""
+        version = self._manifests.latest_version()
+        return self._folder_of(version) if version else None
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier editions that still exist."""
+        earlier = map(self._folder_of, range(1, self._manifests.latest_version()))
+        return [folder for folder in earlier if exists(self._spark, folder)]
+
+    @contextmanager
+    def new(self) -> Iterator[str]:
+        """A folder that becomes the current edition when the block ends, and vanishes if the block raises."""
+        version = self._manifests.latest_version() + 1
+        folder = NewFolder(self._spark, self._path, f"v{version}")
+        try:
+            yield folder.path
+        except Exception:
+            folder.discard()
+            raise
+        self._manifests.publish(version, {"folder": folder.name})
+        target = qualified(self._spark, self._path)
+        earlier, self._written[target] = self._written.get(target), folder
+        if earlier and earlier._spark is self._spark:
+            earlier.discard()
+
+    def _folder_of(self, version: int) -> str:
+        return f"{self._path}/{self._manifests.read(version)['folder']}"

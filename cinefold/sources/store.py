@@ -6,18 +6,21 @@ Every write goes to a new folder, and a numbered manifest then lists the folders
     <store>/documents/v1-<unique>/    base rows
     <store>/documents/v2-<unique>/    changed rows, which hide earlier rows with the same key
 
-An upsert thus writes only the rows it changes, however large the table is, and a read is an anti-join and a union.
+An upsert thus writes the rows it changes, however large the table is, and a read is an anti-join and a union. To keep
+the folders few, a commit now and then merges several of similar size, so a row is rewritten about once per size class.
 Until the manifest appears readers see the previous version, so a job that stops halfway leaves no trace in any
 table. A store has one writer at a time. Nothing committed is ever removed here; :meth:`Snapshot.folders` tells a
 retention job what is still in use.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -29,8 +32,8 @@ from cinefold.sources.tables import SchemaError, require_schema
 VERSION = "_version"
 DELETED = "_deleted"
 
-# An upsert folds the earlier change folders into its own once there are this many, to keep reads short.
-MAX_CHANGE_FOLDERS = 16
+# Folders are merged once this many are in one size class. Each class is this many times as large as the one before.
+FOLDERS_PER_MERGE = 8
 
 
 class Batch(NamedTuple):
@@ -44,7 +47,7 @@ class Write(NamedTuple):
     """One table's part in a commit."""
 
     table: "Table"
-    mode: Literal["replace", "append", "upsert"]
+    mode: Literal["replace", "append", "upsert", "compact"]
     rows: DataFrame
 
 
@@ -52,13 +55,17 @@ class Write(NamedTuple):
 class Table:
     """A stored table's name, fixed schema and key. Rows that share a key are replaced together.
 
-    Each file is sorted by ``sort_by``, so that filters on those columns skip most of it.
+    Each folder is divided by ``partition_by`` and each file sorted by ``sort_by``, so that filters on those columns
+    skip most of the data. Where a key has many rows, ``key_rows`` is a condition that at least one of them and every
+    deletion meets, which spares reading the others just to learn the keys.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+    key_rows: str = "true"
 
     def replace(self, rows: DataFrame) -> Write:
         """Make ``rows`` the whole table."""
@@ -92,13 +99,25 @@ class Table:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's entry in a manifest. ``adopted`` paths lie outside the store and count as base rows."""
+    """A table's entry in a manifest. ``adopted`` paths lie outside the store and count as base rows.
+
+    ``base_version`` last put new content into the base, and ``compacted_version`` last folded the changes into it.
+    """
 
     schema: str
     base_version: int = 0
     adopted: list[str] = field(default_factory=list)
     base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    sizes: dict[str, int] = field(default_factory=dict)
+    compacted_version: int = 0
+
+    def due_for_merging(self, folders: list[str]) -> list[str]:
+        """Those of the folders that fill a size class, if any do."""
+        by_class = defaultdict(list)
+        for folder in folders:
+            by_class[int(math.log(self.sizes.get(folder, 0) + 1, FOLDERS_PER_MERGE))].append(folder)
+        return next((similar for similar in by_class.values() if len(similar) >= FOLDERS_PER_MERGE), [])
 
 
 @dataclass(frozen=True)
@@ -117,22 +136,25 @@ class Snapshot:
     def read_with_versions(self, table: Table) -> DataFrame:
         """The table's rows, with the store version that last wrote each in the column ``VERSION``."""
         layout = self.layout(table)
-        base = self._scan(table.schema, layout.adopted + self._paths(layout.base))
-        base = base.withColumn(VERSION, F.lit(layout.base_version).cast(LONG))
+        base = self.base_rows(table, layout.adopted + self.paths(layout.base))
         if not layout.changes:
             return base
-        changed_keys = self._change_rows(table).select(*table.key).distinct()
+        changed_keys = self.change_rows(table, layout.changes).where(table.key_rows).select(*table.key).distinct()
         current = _without_deletions(self.changes(table))
         return current.unionByName(base.join(changed_keys, list(table.key), "left_anti"))
 
     def changes(self, table: Table, after: int = 0) -> DataFrame:
         """The latest rows of each key upserted or deleted after a version, with ``VERSION`` and ``DELETED``."""
-        rows = self._change_rows(table).where(F.col(VERSION) > after)
-        several_writes = len(self.layout(table).changes) > 1 and self.version > after + 1
-        return _latest_per_key(rows, table) if several_writes else rows
+        folders = self.layout(table).changes
+        rows = self.change_rows(table, folders).where(F.col(VERSION) > after)
+        return _latest_per_key(rows, table) if len(folders) > 1 and self.version > after + 1 else rows
+
+    def compacted_after(self, table: Table, version: int) -> bool:
+        """Whether a compaction has folded away writes made after a version, so that :meth:`changes` lacks them."""
+        return self.layout(table).compacted_version > version + 1
 
     def rewritten_after(self, table: Table, version: int) -> bool:
-        """Whether base rows were written after a version, so that :meth:`changes` does not tell the whole story."""
+        """Whether the base got new content after a version, so that :meth:`changes` does not tell the whole story."""
         return self.layout(table).base_version > version
 
     def has(self, table: Table) -> bool:
@@ -146,7 +168,7 @@ class Snapshot:
     def folders(self) -> list[str]:
         """Every data path that this version reads."""
         layouts = self.layouts.values()
-        return [path for layout in layouts for path in layout.adopted + self._paths(layout.base + layout.changes)]
+        return [path for layout in layouts for path in layout.adopted + self.paths(layout.base + layout.changes)]
 
     def layout(self, table: Table) -> Layout:
         """Where the table lies. Raises :class:`SchemaError` if it was stored under another schema."""
@@ -156,15 +178,23 @@ class Snapshot:
             raise SchemaError(f"{table.name} is stored as {layout.schema}, not {declared}")
         return layout
 
-    def _change_rows(self, table: Table) -> DataFrame:
-        schema = struct_of(table.schema, **{DELETED: BooleanType(), VERSION: LONG})
-        return self._scan(schema, self._paths(self.layout(table).changes))
+    def base_rows(self, table: Table, paths: list[str]) -> DataFrame:
+        """The rows at some base paths, with ``VERSION``. Only rewritten rows store a version of their own."""
+        rows = self._scan(struct_of(table.schema, **{VERSION: LONG}), paths)
+        return rows.withColumn(VERSION, F.coalesce(VERSION, F.lit(self.layout(table).base_version)))
+
+    def change_rows(self, table: Table, folders: list[str]) -> DataFrame:
+        """All rows of some change folders, with ``DELETED`` and ``VERSION``."""
+        return self._scan(struct_of(table.schema, **{DELETED: BooleanType(), VERSION: LONG}), self.paths(folders))
 
-    def _paths(self, folders: list[str]) -> list[str]:
+    def paths(self, folders: list[str]) -> list[str]:
+        """Where folders that a layout lists lie."""
         return [f"{self.store.path}/{folder}" for folder in folders]
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        rows = self.store.spark.read.schema(schema).parquet(*paths)
+        # The option lets several folders, each with partitions of its own, be read as one table.
+        reader = self.store.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", "true")
+        rows = reader.parquet(*paths).select(*schema.names)
         return rows if paths else rows.limit(0)
 
 
@@ -173,8 +203,9 @@ def _without_deletions(changes: DataFrame) -> DataFrame:
 
 
 def _latest_per_key(changes: DataFrame, table: Table) -> DataFrame:
-    recency = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(VERSION)))
-    return changes.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+    """A join rather than a window, so that a reader's filters on any column still reach the scan."""
+    latest = changes.where(table.key_rows).groupBy(*table.key).agg(F.max(VERSION).alias(VERSION))
+    return changes.join(latest, [*table.key, VERSION], "left_semi").select(*changes.columns)
 
 
 class Transaction:
@@ -208,27 +239,39 @@ class Transaction:
     def _write(self, write: Write) -> None:
         table, mode, rows = write
         old, version = self.draft.layout(table), self.draft.version
-        folder = files.NewFolder(self.spark, f"{self.draft.store.path}/{table.name}", f"v{version}")
-        name = f"{table.name}/{folder.name}"
-        if mode == "replace":
-            new = Layout(old.schema, version, base=[name])
-        elif mode == "append":
-            new = replace(old, base_version=version, base=[*old.base, name])
-        elif not (old.adopted or old.base or old.changes):
+        if mode == "upsert" and not (old.adopted or old.base or old.changes):
             # A first load is the bulk of a table. As base rows, it is never rewritten by the upserts that follow.
-            rows = _without_deletions(rows)
-            new = Layout(old.schema, version, base=[name])
+            mode, rows = "replace", _without_deletions(rows)
+        if mode == "upsert":
+            new, rows = old, rows.withColumn(VERSION, F.lit(version).cast(LONG))
+        elif mode == "append":
+            new = replace(old, base_version=version)
+        elif mode == "compact":
+            new = Layout(old.schema, old.base_version, compacted_version=version)
         else:
-            rows = rows.withColumn(VERSION, F.lit(version).cast(LONG))
-            new = replace(old, changes=[*old.changes, name])
-            if len(new.changes) > MAX_CHANGE_FOLDERS:
-                rows = _latest_per_key(rows.unionByName(self.draft.changes(table)), table)
-                new = replace(old, changes=[name])
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
-        self._folders.append(folder)
-        rows.write.parquet(folder.path)
+            new = Layout(old.schema, version)
         self.draft.layouts[table.name] = new
+        part = "changes" if mode == "upsert" else "base"
+        new = self._add_folder(table, part, rows, replacing=[])
+        while due := new.due_for_merging(getattr(new, part)):
+            if part == "changes":
+                merged = _latest_per_key(self.draft.change_rows(table, due), table)
+            else:
+                merged = self.draft.base_rows(table, self.draft.paths(due))
+            new = self._add_folder(table, part, merged.hint("rebalance"), replacing=due)
+
+    def _add_folder(self, table: Table, part: str, rows: DataFrame, replacing: list[str]) -> Layout:
+        """Write the rows and list them among the table's ``base`` or ``changes``, in place of some other folders."""
+        folder = files.NewFolder(self.spark, f"{self.draft.store.path}/{table.name}", f"v{self.draft.version}")
+        self._folders.append(folder)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        rows.write.parquet(folder.path, partitionBy=list(table.partition_by) or None)
+        old, name = self.draft.layout(table), f"{table.name}/{folder.name}"
+        listed = [other for other in getattr(old, part) if other not in replacing]
+        sizes = {other: size for other, size in old.sizes.items() if other not in replacing}
+        self.draft.layouts[table.name] = replace(old, **{part: [*listed, name]}, sizes=sizes | {name: folder.size()})
+        return self.draft.layouts[table.name]
 
 
 @dataclass(frozen=True)
@@ -290,5 +333,5 @@ class Store:
             draft.layouts[table.name] = Layout(table.schema.simpleString(), draft.version, adopted)
 
     def compact(self, table: Table) -> Snapshot:
-        """Rewrite a table as one folder, which reads faster once its changes have grown large."""
-        return self.commit(table.replace(self.read(table)))
+        """Rewrite a table as one folder, which reads faster once its changes are large. Rows keep their versions."""
+        return self.commit(Write(table, "compact", self.snapshot().read_with_versions(table)))

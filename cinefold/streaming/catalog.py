@@ -1,28 +1,40 @@
 """Keeping the documents current from feeds of catalog changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cinefold.operators.catalog_edits import EDIT_ORDER, LINK, deleted_rows, link_edits, newer_link_edits, relinked
 from cinefold.operators.changes import named_films
 from cinefold.operators.denormalize import documents_of, film_documents
-from cinefold.operators.pushdown import catalog_around
+from cinefold.operators.pushdown import catalog_around, having_keys
 from cinefold.operators.updates import WRITE_ORDER, newer_writes, table_rows
 from cinefold.schemas import LONG, STRING, TIMESTAMP, struct_of
-from cinefold.sources.catalog import REPLICAS, Catalog, CatalogSource
+from cinefold.session import concurrently
+from cinefold.sources.catalog import LINK_REPLICAS, REPLICAS, Catalog, CatalogSource
 from cinefold.sources.collection import DOCUMENTS, open_collection
 from cinefold.sources.scratch import materialize
 from cinefold.sources.store import Store, Table, Transaction
 from cinefold.streaming.feed import Feed
 
 LAST_WRITES = Table(
-    "last_writes", struct_of(source=STRING, id=STRING, committed_at=TIMESTAMP, update_id=LONG), ("source", "id")
+    "last_writes",
+    struct_of(source=STRING, id=STRING, committed_at=TIMESTAMP, update_id=LONG),
+    ("source", "id"),
+    sort_by=("id",),
+)
+LAST_LINK_EDITS = Table(
+    "last_link_edits",
+    struct_of(**dict.fromkeys(LINK, STRING), committed_at=TIMESTAMP, edit_id=LONG),
+    LINK,
+    sort_by=("id",),
 )
 
 
-def _refresh_documents(transaction: Transaction, catalog: Catalog, edited: DataFrame) -> None:
-    """Rebuild, check and upsert the documents of the films that the edited rows lead to."""
+def _rebuilt_documents(catalog: Catalog, edited: DataFrame) -> DataFrame:
+    """The documents of the films that the edited rows lead to."""
     catalog = catalog_around(catalog, edited)
-    transaction.write(DOCUMENTS.upsert(documents_of(catalog, materialize(named_films(edited, catalog)))))
+    return documents_of(catalog, materialize(named_films(edited, catalog)))
 
 
 def sync_from_notices(spark: SparkSession, feed: Feed, source: CatalogSource, target: str) -> StreamingQuery:
@@ -32,7 +44,7 @@ def sync_from_notices(spark: SparkSession, feed: Feed, source: CatalogSource, ta
     """
 
     def refresh(transaction: Transaction, notices: DataFrame) -> None:
-        _refresh_documents(transaction, source.read(spark), notices)
+        transaction.write(DOCUMENTS.upsert(_rebuilt_documents(source.read(spark), notices)))
 
     notices = feed.read(spark, "change_notices").select("source", "id")
     return feed.start(notices, open_collection(spark, target), refresh)
@@ -51,12 +63,50 @@ def sync_from_row_updates(spark: SparkSession, feed: Feed, source: CatalogSource
         store.commit(DOCUMENTS.replace(film_documents(initial)), *replicas)
 
     def apply_writes(transaction: Transaction, updates: DataFrame) -> None:
-        writes = materialize(newer_writes(updates, transaction.read(LAST_WRITES)))
+        applied = having_keys(transaction.read(LAST_WRITES), updates.select(*LAST_WRITES.key))
+        writes = materialize(newer_writes(updates, applied))
         transaction.write(
             LAST_WRITES.upsert(writes.select(*LAST_WRITES.key, *WRITE_ORDER)),
             *(table.upsert(table_rows(writes, name)) for name, table in REPLICAS.items()),
         )
         catalog = source.read(spark)._replace(**{name: transaction.read(table) for name, table in REPLICAS.items()})
-        _refresh_documents(transaction, catalog, writes)
+        transaction.write(DOCUMENTS.upsert(_rebuilt_documents(catalog, writes)))
 
     return feed.start(feed.read(spark, "row_updates"), store, apply_writes)
+
+
+def sync_from_edits(spark: SparkSession, feed: Feed, source: CatalogSource, target: str) -> StreamingQuery:
+    """Follow a feed of deleted rows and edited links, which polling cannot see.
+
+    The first start copies the five tables from ``source`` into the collection's store, and the edits are applied to
+    those copies. A deleted film loses its document. A film is rebuilt if an edit names one of its links, or deletes
+    one of its genres or people. An edit older than the last one applied to its link is ignored.
+    """
+    store, copies = open_collection(spark, target), REPLICAS | LINK_REPLICAS
+    if missing := [name for name, table in copies.items() if not store.snapshot().has(table)]:
+        tables = zip(missing, source.read_tables(spark, *missing), strict=True)
+        store.commit(*(copies[name].replace(rows) for name, rows in tables))
+
+    def apply_edits(transaction: Transaction, edits: DataFrame) -> None:
+        deleted = deleted_rows(edits)
+        winners = materialize(newer_link_edits(link_edits(edits), transaction.read(LAST_LINK_EDITS)))
+
+        def edit_copy(name: str) -> None:
+            stored = transaction.read(copies[name])
+            if name in LINK_REPLICAS:
+                pairs, rows = relinked(stored, winners, name)
+                rows = materialize(rows)
+                gone = pairs.join(rows, pairs.columns, "left_anti")
+            else:
+                rows, gone = stored.limit(0), deleted.where(F.col("source") == name)
+            transaction.write(copies[name].upsert(rows, deleting=gone))
+
+        concurrently(spark, edit_copy, copies)
+        catalog = Catalog(**{name: transaction.read(table) for name, table in copies.items()})
+        documents = _rebuilt_documents(catalog, deleted.union(winners.select(F.lit("film_work"), "id")))
+        transaction.write(
+            DOCUMENTS.upsert(documents, deleting=deleted.where(F.col("source") == "film_work")),
+            LAST_LINK_EDITS.upsert(winners.select(*LINK, *EDIT_ORDER)),
+        )
+
+    return feed.start(feed.read(spark, "catalog_edits"), store, apply_edits)

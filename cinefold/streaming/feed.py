@@ -3,17 +3,52 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from cinefold.schemas import TABLE_SCHEMAS
+from cinefold.schemas import DOUBLE, INT, LONG, REQUIRED_COLUMNS, STRING, TABLE_SCHEMAS, TIMESTAMP
 from cinefold.sources import files
 from cinefold.sources.scratch import materialize, scratch_scope
 from cinefold.sources.store import Batch, Store, Transaction
 
 BatchStep = Callable[[Transaction, DataFrame], None]
 
+# Arbitrary values, far from any real one, which the reader gives to a column that a file does not have.
+ABSENT = {
+    STRING: "'absent 9b1f6c1e-52d7-4c0b-8a43-7d0e2f6a5c31'",
+    INT: "-2018375641",
+    LONG: "-8127364509182736451L",
+    DOUBLE: "-7.318264509E301D",
+    TIMESTAMP: "TIMESTAMP '9731-02-17 03:41:59.265358Z'",
+}
+
+
+def _absent(data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return f"array({_absent(data_type.elementType)})"
+    if isinstance(data_type, StructType):
+        return "named_struct({})".format(", ".join(f"'{field.name}', {_absent(field.dataType)}" for field in data_type))
+    return ABSENT[data_type]
+
+
+def _with_defaults(schema: StructType) -> StructType:
+    """The schema with column defaults, so that a column that a file lacks can be told from one that is null."""
+    defaults = ({"EXISTS_DEFAULT": _absent(field.dataType)} for field in schema)
+    return StructType([StructField(field.name, field.dataType, True, own) for field, own in zip(schema, defaults)])
+
+
+def _is_well_formed(table: str) -> Column:
+    """True, or an error for a row from a file that lacks a column, or with a null where there must be a value."""
+    absent = (
+        F.when(F.col(field.name) == F.expr(_absent(field.dataType)), f"{field.name} is missing")
+        for field in TABLE_SCHEMAS[table]
+    )
+    problem = F.coalesce(*absent, *(F.when(F.isnull(name), f"{name} is null") for name in REQUIRED_COLUMNS[table]))
+    message = F.format_string(f"{table}: %s in %s", problem, F.col("_metadata.file_path"))
+    return F.when(problem.isNull(), True).otherwise(F.raise_error(message))
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -31,15 +66,17 @@ class Feed:
     redelivery_window: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The stream, under the declared schema of ``table``."""
+        """The stream, under the declared schema of ``table``. A malformed file stops it before its batch commits."""
         path = self.path
         if files.is_file(spark, path):
             # The file source wants a folder or a pattern, so a single file is named by a pattern of one choice.
             folder, _, name = files.qualified(spark, path).rpartition("/")
             path = f"{folder}/{{{name}}}"
-        reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", self.max_files_per_batch)
+        schema = TABLE_SCHEMAS[table]
+        reader = spark.readStream.schema(_with_defaults(schema)).option("maxFilesPerTrigger", self.max_files_per_batch)
         # By default the source passes over files that are a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(path)
+        rows = reader.option("maxFileAge", "36500d").parquet(path).where(_is_well_formed(table))
+        return rows.select(*(F.coalesce(name).alias(name) for name in schema.names))
 
     def read_once(self, spark: SparkSession, table: str, key: str) -> DataFrame:
         """The stream without repeated deliveries of a ``key``."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinefold.operators import submissions
 from cinefold.operators.browse import genre_counts
 from cinefold.operators.counters import adjusted
-from cinefold.operators.denormalize import referring_to
+from cinefold.operators.pushdown import having_keys
 from cinefold.plans.index import POSTINGS, reindex, write_index
 from cinefold.plans.load import store_submissions
 from cinefold.schemas import LONG, STRING, struct_of
@@ -34,9 +34,9 @@ def _load_batch(transaction: Transaction, checked: DataFrame) -> None:
     before = transaction.read(DOCUMENTS)
     written = store_submissions(transaction, submissions.accepted(checked), submissions.rejected(checked))
     if transaction.draft.has(POSTINGS):
-        reindex(transaction, written)
+        reindex(transaction, written, before)
     if transaction.draft.has(GENRE_COUNTS):
-        replaced = referring_to(before, "id", written)
+        replaced = having_keys(before, written.select("id"))
         counts = adjusted(transaction.read(GENRE_COUNTS), ["genre"], genre_counts(written), genre_counts(replaced))
         transaction.write(GENRE_COUNTS.upsert_counts(counts))
 

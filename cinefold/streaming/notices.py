@@ -6,8 +6,8 @@ Every notice counts however late it is, so none of these streams has an event-ti
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cinefold.operators.denormalize import referring_to
-from cinefold.operators.notices import EDITED_ROW, edit_bursts, hourly_lag, merge_queue_entries, queue_entries
+from cinefold.operators.notices import bursts_near, edit_bursts, hourly_lag, merge_queue_entries, queue_entries
+from cinefold.operators.pushdown import having_keys
 from cinefold.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from cinefold.sources.catalog import CatalogSource
 from cinefold.sources.scratch import materialize
@@ -32,7 +32,8 @@ HOURLY_LAG = Table(
 EDIT_BURSTS = Table(
     "edit_bursts",
     struct_of(source=STRING, id=STRING, first_modified=TIMESTAMP, last_modified=TIMESTAMP, notices=LONG),
-    ("source", "id"),
+    ("source", "id", "first_modified"),
+    sort_by=("id", "first_modified"),
 )
 
 
@@ -44,9 +45,10 @@ def queue_refreshes(spark: SparkSession, feed: Feed, source: CatalogSource, targ
     """Keep one pending refresh per film in ``REFRESH_QUEUE``, however many notices reach it."""
 
     def enqueue(transaction: Transaction, notices: DataFrame) -> None:
-        films_and_links = source.read_tables(spark, "film_work", "genre_film_work", "person_film_work")
-        arrived = materialize(queue_entries(notices, *films_and_links))
-        waiting = referring_to(transaction.read(REFRESH_QUEUE), "id", arrived)
+        films, *links = source.read_tables(spark, "film_work", "genre_film_work", "person_film_work")
+        named = materialize(queue_entries(notices, *links))
+        arrived = named.join(having_keys(films, named.select("id")), "id", "left_semi")
+        waiting = having_keys(transaction.read(REFRESH_QUEUE), named.select("id"))
         transaction.write(REFRESH_QUEUE.upsert(merge_queue_entries(arrived.unionByName(waiting), "id")))
 
     return feed.start(_notices(spark, feed), Store(spark, target), enqueue)
@@ -62,10 +64,11 @@ def monitor_lag(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
 
 
 def track_edit_bursts(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
-    """Keep ``EDIT_BURSTS`` current. A late notice may join two bursts, so a row's bursts are replaced together."""
+    """Keep ``EDIT_BURSTS`` current. Only bursts near a batch's notices are rewritten; a late one may join two."""
 
     def extend_bursts(transaction: Transaction, notices: DataFrame) -> None:
-        known = transaction.read(EDIT_BURSTS).join(notices.select(*EDITED_ROW).distinct(), EDITED_ROW, "left_semi")
-        transaction.write(EDIT_BURSTS.upsert(edit_bursts(notices, known)))
+        known = materialize(bursts_near(notices, transaction.read(EDIT_BURSTS)))
+        bursts = materialize(edit_bursts(notices, known))
+        transaction.write(EDIT_BURSTS.upsert(bursts, deleting=known.join(bursts, list(EDIT_BURSTS.key), "left_anti")))
 
     return feed.start(_notices(spark, feed), Store(spark, target), extend_bursts)

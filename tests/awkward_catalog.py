@@ -105,6 +105,14 @@ class _Draw(random.Random):
             "top_n": self.choice([None, None, -1, 0, 1, 3, 100]),
         }
 
+    def edit(self, edit_id):
+        source = self.choice([*SOURCES, *6 * ["genre_film_work", "person_film_work"], "person_film_work"])
+        own, _, linked = source.partition("_film_")
+        row_id = self.choice([self.id("film_work"), "f1", "f13"]) if linked else self.id(source)
+        target_id = self.choice([self.id(own), f"{own[0]}1", f"{own[0]}2"])
+        action = self.choice([*3 * ["insert", "delete"], "Delete"])
+        return edit_id, action, source, row_id, self.maybe(target_id), self.choice([*ROLES, ""]), self.feed_time()
+
     def with_repeats(self, rows):
         rows = rows + self.choices(rows, k=len(rows) // 5)
         return self.sample(rows, len(rows))
@@ -141,4 +149,5 @@ def tables(seed):
         ),
         "search_requests": [draw.request(number) for number in range(600)],
         "stop_words": [("a", "en"), ("it", "en"), ("the", "en"), ("и", "ru"), ("был", "ru")],
+        "catalog_edits": draw.with_repeats([draw.edit(number) for number in range(70)]),
     }

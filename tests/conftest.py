@@ -1,10 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from cinefold.session import build_session
+from cinefold.sources.scratch import scratch_path, scratch_scope
 from tests import awkward_catalog, four_films
 from tests.support import write_tables
 
@@ -31,14 +34,20 @@ def spark():
     session.stop()
 
 
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +65,25 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def plan_of(capsys, configured):
+    configured({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def explain(rows):
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def scratch_tables(spark):
+    """Lists the scratch tables that the test has made and that still exist."""
+    with scratch_scope(spark):
+        scope = Path(urlparse(scratch_path(spark, "probe")).path).parent
+        yield lambda: [spark.read.parquet(str(folder)) for folder in scope.glob("rows-*")]
+
+
 @pytest.fixture
 def configured(spark):
     """Set session options for the length of one test."""

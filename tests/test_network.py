@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from cinefold.operators import crews, network
+from cinefold.operators.components import component_labels
 from cinefold.queries import network as queries
 from tests.support import assert_same_rows, by_id, expected, frame, records, write_tables
 
@@ -47,6 +48,25 @@ def test_components_of_long_chains_and_a_hub(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("edges_per_task", [0, 100])
+def test_graphs_too_large_for_one_task_are_contracted_and_leave_one_table(spark, scratch_tables, edges_per_task):
+    edges = spark.range(1500).where("id != 999").selectExpr("if(id < 1000, id, 5000)", "id + 1")
+    groups = defaultdict(set)
+    for node, label in component_labels(edges.toDF("a", "b"), edges_per_task).collect():
+        groups[label].add(node)
+    assert sorted(groups.values(), key=min) == [set(range(1000)), {*range(1001, 1501), 5000}]
+    assert len(scratch_tables()) == 1
+
+
+def test_loops_keep_only_the_tables_they_still_need(spark, scratch_tables):
+    pairs = frame(spark, "person_film_work", chain(2)).drop("role")
+    network.prominence(pairs, iterations=9)
+    assert sum("amount" in rows.columns for rows in scratch_tables()) == 1
+    start = frame(spark, "person", [{"id": "p0"}])
+    network.distances_from(start, start, pairs)
+    assert not any(rows.columns == ["film_work_id"] for rows in scratch_tables())
+
+
 def test_distances_along_a_chain(spark, tmp_path):
     distances = by_id(queries.collaboration_distance(spark, network_dir(tmp_path, chain(14) + chain(1, "x"))))
     wanted = {f"p{n}": n for n in range(15)} | {"xp0": None, "xp1": None}
@@ -86,3 +106,10 @@ def test_a_join_in_blocks_equals_a_plain_join(spark):
     left = spark.range(60).selectExpr("least(id, 5) AS key", "id AS a")
     right = spark.range(2, 40).selectExpr("least(id, 5) AS key", "id AS b")
     assert_same_rows(crews.join_in_blocks(left, right, "key", rows_per_block=4), left.join(right, "key"))
+
+
+def test_a_vast_crew_is_counted_out_in_blocks(spark, plan_of):
+    pairs = spark.range(3600).selectExpr("string(id % 3) AS film_work_id", "string(id div 3) AS person_id")
+    similar = crews.similar_films(pairs)
+    assert "_down" in plan_of(similar)
+    assert [row.shared_people for row in similar.collect()] == [1200] * 3

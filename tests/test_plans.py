@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinefold.functions.text import Analyzer
+from cinefold.operators import browse, pages, search
 from cinefold.operators.denormalize import collect_people_by_role, film_documents
 from cinefold.operators.indexing import build_postings
+from cinefold.operators.pushdown import catalog_around
 from cinefold.queries import loading, reports, steps
-from cinefold.sources import tables
+from cinefold.queries.search import count_hits, match_bm25
+from cinefold.sources import requests, tables
 from cinefold.sources.catalog import FileSource
 
 
@@ -19,15 +22,6 @@ def every_input_counts_as_large(monkeypatch):
     monkeypatch.setattr(tables, "FULL_SPLIT_BYTES", 1)
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_marks_reach_the_scan_and_text_is_not_read(spark, small_dir, plan_of):
     plan = plan_of(steps.changed_since(spark, small_dir))
     assert plan.count("GreaterThan(modified") == 3
@@ -74,3 +68,35 @@ def test_bodies_are_parsed_once(spark, small_dir, plan_of):
 
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(reports.top_rated_by_genre(spark, small_dir)))
+
+
+def test_one_large_page_leaves_the_other_requests_cut_early(spark, plan_of):
+    asked = requests.request_table(spark, [requests.match("title", "a", top_n=size) for size in (3, 5000)])
+    hits = spark.range(4000).selectExpr("id % 2 + 1 AS request_id", "string(id) AS id", "double(id) AS score")
+    first_pages = pages.first_pages(hits, asked, search.list_sizes(asked))
+    assert re.search(r"WindowGroupLimit.*, 3, Partial", plan_of(first_pages))
+    assert dict(first_pages.groupBy("request_id").count().collect()) == {1: 3, 2: 2000}
+
+
+def test_a_burst_of_notices_for_one_row_stays_a_lookup(spark, four_films_dir, plan_of):
+    notices = spark.range(501).selectExpr("'film_work' AS source", "'f1' AS id")
+    assert "EqualTo(id,f1)" in plan_of(catalog_around(FileSource(four_films_dir).read(spark), notices).film_work)
+
+
+def test_a_lookup_by_id_reaches_the_scan_and_explodes_nothing(spark, awkward_dir, plan_of):
+    asked = requests.request_table(spark, [requests.term("id", "f12")])
+    found = browse.look_up(tables.read_table(spark, awkward_dir, "movies"), asked)
+    assert "EqualTo(id,f12)" in plan_of(found) and "Generate" not in plan_of(found)
+
+
+def test_exact_searches_store_only_the_postings_of_their_terms(spark, small_dir, scratch_tables):
+    match_bm25(spark, small_dir)
+    (postings,) = (rows for rows in scratch_tables() if "tf" in rows.columns)
+    (asked,) = (rows.select("field", "query_term") for rows in scratch_tables() if "query_term" in rows.columns)
+    stored = postings.where("id IS NOT NULL").select("field", "term")
+    assert not stored.isEmpty() and stored.subtract(asked).isEmpty()
+
+
+def test_counting_stores_no_hits(spark, small_dir, scratch_tables):
+    count_hits(spark, small_dir)
+    assert not any("score" in rows.columns for rows in scratch_tables())

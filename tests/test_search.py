@@ -1,14 +1,15 @@
 """Searching the four films, and keeping a stored index current."""
 
 import math
+import re
 
 import pytest
 
-from cinefold.operators import pushdown, search
+from cinefold.operators import fuzzy, pushdown, search
 from cinefold.operators.pages import responses
 from cinefold.plans.index import FIELDS, POSTINGS, TERMS, build_index, follow_collection, open_index
 from cinefold.plans.rebuild import rebuild_collection
-from cinefold.sources import requests
+from cinefold.sources import files, requests
 from cinefold.sources.catalog import FileSource
 from cinefold.sources.collection import DOCUMENTS, open_collection
 from cinefold.sources.store import Store
@@ -99,6 +100,56 @@ def test_a_followed_index_equals_one_built_anew(spark, awkward_dir, tmp_path):
     assert not followed.read(TERMS).where("field = 'description' AND term = 'the'").isEmpty()
 
 
+@pytest.fixture
+def followed(spark, awkward_dir, tmp_path):
+    """A collection, its index, and a function that brings the index up to date."""
+    stop_words = read_table(spark, awkward_dir, "stop_words")
+    collection = open_collection(spark, f"{tmp_path}/documents", starting_from=table_path(awkward_dir, "movies"))
+    follow_collection(collection, stop_words, f"{tmp_path}/index")
+    index = Store(spark, f"{tmp_path}/index")
+    return collection, index, lambda: follow_collection(collection, stop_words, index.path)
+
+
+def test_field_and_term_filters_reach_base_and_changes_after_two_updates(spark, followed, plan_of):
+    collection, stored, catch_up = followed
+    for title in ("Harbor", "Harbor Lamp"):
+        collection.commit(DOCUMENTS.upsert(frame(spark, "movies", [{"id": "new", "title": title}])))
+        catch_up()
+    index = open_index(stored.snapshot())
+    queries = search.prepare(requests.request_table(spark, [requests.match("title", "harbor")]), index.analyzer)
+    hits = search.clause_scores(index, queries)
+    scans = re.findall(r"FileScan parquet .*/postings/.*", plan_of(hits))
+    of_postings = [scan for scan in scans if "tf:bigint" in scan]
+    assert len(of_postings) == 2
+    filters = r"PartitionFilters: .*= title.*PushedFilters: .*EqualTo\(term,harbor"
+    assert all(re.search(filters, scan) for scan in of_postings)
+    assert all(re.search(r"PartitionFilters: [^]]*= id", scan) for scan in scans if scan not in of_postings)
+    assert [row.id for row in hits.collect()] == ["new"]
+
+
+@pytest.mark.parametrize("history_is_retained", [True, False])
+def test_compaction_reindexes_nothing_and_hides_no_change(spark, followed, monkeypatch, history_is_retained):
+    collection, stored, catch_up = followed
+    monkeypatch.setattr(files, "exists", lambda *_: history_is_retained)
+    collection.compact(DOCUMENTS)
+    assert all(postings.isEmpty() for postings in catch_up())
+
+    written, deleted = (frame(spark, "movies", [{"id": film}]) for film in ("f12", "f13"))
+    collection.commit(DOCUMENTS.upsert(written, deleting=deleted))
+    collection.compact(DOCUMENTS)
+    assert [{row["id"] for row in records(postings)} for postings in catch_up()] == [{"f12", "f13"}, {"f12"}]
+    assert open_index(stored.snapshot()).document_count() == collection.read(DOCUMENTS).count()
+
+
+def test_titles_that_begin_alike_are_dealt_over_several_blocks(spark, scratch_tables):
+    titles = spark.range(100, 900).selectExpr("'title.raw' AS field", "concat('The Return ', id) AS term", "1 AS df")
+    asked = spark.sql("SELECT 'title.raw' AS field, 'The Rteurn 123' AS query_term")
+    found = {int(row.term[-3:]) for row in fuzzy.near_terms(asked, titles).collect()}
+    assert found == {132, 213} | {n for n in range(100, 900) if sum(map(str.__ne__, str(n), "123")) <= 1}
+    (probes,) = scratch_tables()
+    assert probes.select("part").distinct().count() == fuzzy.KEYWORD_PARTS
+
+
 def test_a_missing_index_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_index(Store(spark, str(tmp_path)).snapshot())

@@ -9,11 +9,13 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
+from cinefold.plans.rebuild import snapshot_catalog
 from cinefold.schemas import CATALOG_TABLES, DOCUMENT_COLUMNS, LONG, STRING, struct_of
 from cinefold.sources import bulk, files, scratch, store
 from cinefold.sources.catalog import FileSource, JdbcSource, uuid_slices
-from cinefold.sources.store import DELETED, Batch, Store, Table
+from cinefold.sources.store import DELETED, VERSION, Batch, Store, Table
 from cinefold.sources.tables import SchemaError, conform, literal_rows, read_table
 from tests.support import assert_same_rows, by_id, records
 
@@ -35,7 +37,8 @@ def contents(version):
 
 
 def test_upserts_and_deletes_survive_folding_and_compaction(tables, counts, monkeypatch):
-    monkeypatch.setattr(store, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr(files.NewFolder, "size", lambda _: 1000)
     first = tables.commit(COUNTS.replace(counts(a=1, b=1, c=1, d=1)))
     tables.commit(COUNTS.upsert(counts(a=2, e=2), deleting=counts(b=0, c=0)))
     assert contents(tables.commit(COUNTS.upsert(counts(a=3, b=3)))) == {"a": 3, "b": 3, "d": 1, "e": 2}
@@ -48,13 +51,33 @@ def test_upserts_and_deletes_survive_folding_and_compaction(tables, counts, monk
 
 
 def test_a_first_upsert_is_not_rewritten_by_later_ones(tables, counts, monkeypatch):
-    monkeypatch.setattr(store, "MAX_CHANGE_FOLDERS", 1)
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
     (first_load,) = tables.commit(COUNTS.upsert(counts(a=1, b=1), deleting=counts(c=0))).folders()
     tables.commit(COUNTS.upsert(counts(a=2)))
     assert first_load in tables.commit(COUNTS.upsert(counts(a=3))).folders()
     assert contents(tables) == {"a": 3, "b": 1}
 
 
+def test_small_commits_never_rewrite_a_large_one_and_folders_stay_few(spark, tables, counts):
+    log = Table("log", COUNTS.schema, COUNTS.key)
+    many = spark.range(100_000).selectExpr("string(id) AS id", "id AS n")
+    tables.commit(COUNTS.replace(counts(a=1)))
+    large = set(tables.commit(COUNTS.upsert(many), log.append(many)).folders())
+    for number in range(40):
+        one = counts(**{f"new {number}": number})
+        latest = tables.commit(COUNTS.upsert(one), log.append(one))
+        assert large <= set(latest.folders()) and len(latest.folders()) <= 25
+    assert (latest.read(COUNTS).count(), latest.read(log).count()) == (100_041, 100_040)
+
+
+def test_compaction_keeps_row_versions(tables, counts):
+    tables.commit(COUNTS.replace(counts(a=1, b=1)))
+    tables.commit(COUNTS.upsert(counts(b=2)))
+    compacted = tables.compact(COUNTS)
+    assert {key: row[VERSION] for key, row in by_id(compacted.read_with_versions(COUNTS)).items()} == {"a": 1, "b": 2}
+    assert not compacted.rewritten_after(COUNTS, 1)
+
+
 def test_a_failed_transaction_leaves_no_trace(spark, tables, counts, tmp_path):
     tables.commit(COUNTS.replace(counts(a=1)))
     before = sorted(tmp_path.rglob("*.*"))
@@ -156,6 +179,38 @@ def test_bulk_files_keep_pairs_together_and_read_back_exactly(spark, awkward_dir
     assert_same_rows(bulk.read_bulk_files(spark, folder).select(*DOCUMENT_COLUMNS), documents)
 
 
+def test_a_rerun_replaces_the_export_and_a_failed_one_keeps_it(spark, awkward_dir, tmp_path):
+    documents = read_table(spark, awkward_dir, "movies")
+    for _ in range(2):
+        bulk.write_bulk_files(documents, str(tmp_path))
+    with pytest.raises(Exception, match="id is null"):
+        bulk.write_bulk_files(documents.withColumn("id", F.nullif("id", F.lit("f20"))), str(tmp_path))
+    assert sum(len(path.read_bytes().splitlines()) for path in tmp_path.rglob("*.txt")) == 2 * documents.count()
+
+
+def test_an_export_of_another_run_is_reported_and_not_removed(spark, awkward_dir, tmp_path, monkeypatch):
+    documents = read_table(spark, awkward_dir, "movies")
+    earlier = bulk.write_bulk_files(documents, str(tmp_path))
+    monkeypatch.setattr(files.Editions, "_written", {})
+    bulk.write_bulk_files(documents, str(tmp_path))
+    assert files.Editions(spark, str(tmp_path)).superseded() == [earlier]
+
+
+def test_a_snapshot_can_be_retried_and_rerun(spark, four_films_dir, awkward_dir, tmp_path):
+    class Failing(FileSource):
+        def load(self, spark, name):
+            rows = super().load(spark, name)
+            return rows.where(F.raise_error("failed for the test").isNull()) if name == "person" else rows
+
+    snapshot_catalog(spark, FileSource(four_films_dir), str(tmp_path))
+    with pytest.raises(Exception, match="failed for the test"):
+        snapshot_catalog(spark, Failing(awkward_dir), str(tmp_path))
+    assert FileSource(str(tmp_path)).read(spark).film_work.count() == 4
+    snapshot_catalog(spark, FileSource(awkward_dir), str(tmp_path))
+    assert FileSource(str(tmp_path)).read(spark).film_work.count() == 40
+    assert len(list(tmp_path.rglob("film_work.parquet"))) == 1
+
+
 def test_index_definition_covers_the_document_strictly():
     mappings = bulk.index_definition()["mappings"]
     text = {"type": "text", "analyzer": "ru_en"}

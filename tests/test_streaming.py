@@ -71,6 +71,44 @@ def test_sync_from_notices(spark, awkward_dir, feed, store, run_with_stop):
     assert_same_rows(store.read(DOCUMENTS), expected(awkward_dir, "sync_stream").drop_columns("refreshed"))
 
 
+def test_sync_from_edits(spark, awkward_dir, feed, store, run_with_stop):
+    open_collection(spark, store.path, starting_from=table_path(awkward_dir, "movies"))
+    run_with_stop("catalog_edits", lambda: catalog.sync_from_edits(spark, feed, FileSource(awkward_dir), store.path))
+    assert_same_rows(store.read(DOCUMENTS), expected(awkward_dir, "sync_deletes").drop_columns("refreshed"))
+
+
+@pytest.mark.parametrize(
+    ("table", "column", "problem", "good_files"),
+    [
+        ("change_notices", "id", "missing", 0),
+        ("change_notices", "id", "null", 1),
+        ("change_notices", "modified", "missing", 1),
+        ("raw_documents", "body", "missing", 0),
+        ("raw_documents", "body", "missing", 1),
+        ("catalog_edits", "role", "missing", 1),
+        ("row_updates", "rating", "missing", 0),
+        ("search_requests", "clauses", "missing", 1),
+        ("search_requests", "top_n", "missing", 0),
+    ],
+)
+def test_a_malformed_file_stops_the_stream_and_saves_nothing(
+    spark, awkward_dir, feed, store, table, column, problem, good_files
+):
+    def run():
+        feed.start(feed.read(spark, table).select(rows.column_names[0]), store, lambda *_: None).awaitTermination()
+
+    rows = pq.read_table(table_path(awkward_dir, table))
+    for _ in range(good_files):
+        deliver(feed, rows)
+        run()
+    damaged = rows.drop_columns(column)
+    deliver(feed, damaged if problem == "missing" else arrow_table(table, damaged.to_pylist()))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match=f"{table}: {column} is {problem} in file:"):
+            run()
+    assert store.snapshot().version == len(list(Path(feed.checkpoint).glob("commits/[0-9]"))) == good_files
+
+
 def test_sync_from_row_updates(spark, awkward_dir, feed, store, run_with_stop):
     source = FileSource(awkward_dir)
     run_with_stop("row_updates", lambda: catalog.sync_from_row_updates(spark, feed, source, store.path))
@@ -124,6 +162,9 @@ def test_a_late_notice_joins_two_bursts_in_a_running_stream(spark, feed, store):
     try:
         assert burst_sizes_after(0, 10) == [1, 1]
         assert burst_sizes_after(5) == [3]
+        assert sorted(burst_sizes_after(600)) == [1, 3]
+        latest = store.snapshot()
+        assert latest.changes(notices.EDIT_BURSTS, after=latest.version - 1).count() == 1
     finally:
         stream.stop()
 
