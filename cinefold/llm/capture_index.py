@@ -55,7 +55,8 @@ def write_capture_index(captures: DataFrame, folder: str, entries_per_block: int
         yield pa.RecordBatch.from_pylist([shard])
 
     ordered = captures.select(*POINTER.names).repartitionByRange(*POINTER.names).sortWithinPartitions(*POINTER.names)
-    ordered.mapInArrow(write, "first string, last string, file string, directory string").write.parquet(f"{folder}/shards")
+    shards = ordered.mapInArrow(write, "first string, last string, file string, directory string")
+    shards.write.parquet(f"{folder}/shards")
 
 
 def _matching(items: Sequence[dict], first: str, last: str, key: str, by_prefix: bool) -> Sequence[dict]:

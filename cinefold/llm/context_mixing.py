@@ -85,7 +85,7 @@ def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stretches(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every byte with the ``order`` before it in its text as one number, and the texts' offsets, in bounded stretches."""
+    """In bounded stretches: every byte with the ``order`` before it as one number, and the texts' offsets."""
     data, offsets = arrays.flat_bytes(texts)
     data = np.insert(arrays.lower_ascii(data), np.append(np.zeros(7, int), offsets[1:]), END_MARKER)
     offsets = offsets + np.arange(len(offsets))
@@ -254,7 +254,8 @@ def code_lengths(texts: pa.Array, model: ContextModel) -> np.ndarray:
                 inputs = opinions.take(block, axis=0).reshape(len(active), 8 * BLOCK_BYTES, -1)
                 odds_against = np.exp(np.clip((inputs @ weights[active, :, None])[..., 0], -30, 30))
                 inverse = 1 + odds_against
-                nats[active] += np.log(inverse).sum(axis=1, dtype=float) - 8 * padding.sum(axis=1) * np.log(np.float32(2))
+                padding_nats = 8 * padding.sum(axis=1) * np.log(np.float32(2))
+                nats[active] += np.log(inverse).sum(axis=1, dtype=float) - padding_nats
                 gradient = ((odds_against / inverse)[:, None, :] @ inputs)[:, 0]
                 weights[active] -= np.clip(LEARNING_RATE * gradient, -MAX_STEP, MAX_STEP)
     return nats

@@ -1,8 +1,8 @@
 """All visible text of HTML pages, laid out as a text browser would.
 
 Paragraphs and headings are set off by a blank line, other blocks by a line break. List items get a dash or a number
-and a hanging indent, preformatted text keeps its spacing, and table cells are aligned in columns. Pages are independent,
-so nothing is shuffled.
+and a hanging indent, preformatted text keeps its spacing, and table cells are aligned in columns. Pages are
+independent, so nothing is shuffled.
 
 Null and empty pages give empty text and no title. Broken markup is read as browsers read it and never raises. Pages
 of any length or depth are rendered whole. Repeated rows and rows without an id are treated like any other.
@@ -153,7 +153,8 @@ def rendered(html: Column | str) -> Column:
     """A struct of each page's ``title`` and ``text``."""
 
     def render_all(pages: pa.Array) -> pa.Array:
-        return pa.array([render(page.as_py()) for page in pages], pa.struct({"title": pa.string(), "text": pa.string()}))
+        fields = pa.struct({"title": pa.string(), "text": pa.string()})
+        return pa.array([render(page.as_py()) for page in pages], fields)
 
     return F.arrow_udf(render_all, "struct<title: string, text: string>")(html)
 

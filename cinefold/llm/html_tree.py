@@ -9,7 +9,10 @@ from typing import NamedTuple
 # Element classes of the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
-NOT_DISPLAYED = RAW_TEXT - {"textarea", "xmp"} | set("audio canvas datalist defs desc metadata rp template video".split())
+NOT_DISPLAYED = frozenset(
+    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title
+    video""".split()
+)
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 LISTS = ("ul", "ol", "menu", "dir")
 SECTIONS = ("thead", "tbody", "tfoot")
@@ -184,7 +187,7 @@ def _is_folded(element: Element) -> bool:
 
 def parse(html: str) -> tuple[str | None, Element]:
     """The page's title, if it has one, and its body without what a reader cannot see."""
-    tokens = list(_tokens(html.removeprefix("﻿").replace("\r\n", "\n").replace("\0", "")))
+    tokens = list(_tokens(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")))
     builder = _Builder(_style_rules(text for kind, name, text in tokens if name == "style" and kind == "text"))
     for kind, name, content in tokens:
         if kind == "text":

@@ -119,8 +119,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     likely = with_both(undirected(pairs), "registers").mapInArrow(keep_plausible, "node long, neighbour long")
     overlap = F.size(F.array_intersect("shingles", "other")).cast("long")
     part, whole = similarity.ratio.as_integer_ratio()
-    links = with_both(likely, "shingles").where(overlap * (whole + part) >= part * (F.col("size") + F.col("other_size")))
-    return links.select("node", "neighbour")
+    links = overlap * (whole + part) >= part * (F.col("size") + F.col("other_size"))
+    return with_both(likely, "shingles").where(links).select("node", "neighbour")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def _groups(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Per row: its id, ``n_shingles``, the smallest id that links lead to as ``component_id``, and ``kept`` if it is that."""
+    """Per row: its id, ``n_shingles``, its group's smallest id as ``component_id``, and ``kept`` if it has that id."""
     rows, grouped, firsts = _groups(id_and_text(documents, id_column, text_column), similarity)
     return rows.join(grouped.join(firsts, "label"), "fingerprint").select(
         F.col("id").alias(id_column),

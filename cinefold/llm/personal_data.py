@@ -93,7 +93,7 @@ def personal_spans(text: Column | str) -> Column:
 
     def find(texts: pa.Array) -> pa.Array:
         suspects = _may_hold_identifier(texts).to_pylist()
-        return pa.array([spans_in(texts[row].as_py()) if suspect else [] for row, suspect in enumerate(suspects)], SPANS)
+        return pa.array([spans_in(own.as_py()) if suspect else [] for own, suspect in zip(texts, suspects)], SPANS)
 
     return F.arrow_udf(find, from_arrow_type(SPANS))(text)
 

@@ -98,7 +98,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window))
-    covered = _with_later(let(windows, repeated_starts), 1, lambda own, later: F.least(later - own, F.lit(REPEAT_WINDOW)))
+    starts = let(windows, repeated_starts)
+    covered = _with_later(starts, 1, lambda own, later: F.least(later - own, F.lit(REPEAT_WINDOW)))
     total = F.aggregate(covered, F.lit(0), lambda so_far, more: so_far + more)
     return F.when((F.size(words) > REPEAT_WINDOW) & _may_repeat(words), total).otherwise(0)
 
@@ -146,7 +147,7 @@ def assess_quality(
     text_column: str = "text",
 ) -> DataFrame:
     """Per row: its id, every measure, ``broken_rules``, and ``kept`` if there are none."""
-    measured = documents.select(F.col(id_column).alias("id"), text_measures(F.col(text_column), stop_words).alias("all"))
+    measured = documents.select(id_column, text_measures(F.col(text_column), stop_words)).toDF("id", "all")
     broken = broken_rules(F.col("all"), rules)
     return measured.select(
         F.col("id").alias(id_column), "all.*", broken.alias("broken_rules"), (F.size(broken) == 0).alias("kept")

@@ -29,7 +29,7 @@ SLICE_BYTES = 2 * arrays.SLICE_BYTES
 
 
 class Unigrams(NamedTuple):
-    """The counts of the ``common`` words, of the ``rare`` ones, of the end token, of all tokens and of distinct ones."""
+    """The counts of the ``common`` words, the ``rare`` ones, the end token, all tokens and the distinct ones."""
 
     common: Broadcast
     rare: DataFrame
@@ -69,7 +69,8 @@ def _tally(text: Column, common: Broadcast) -> Column:
     def tally_run(texts: pa.Array) -> pa.Array:
         vocabulary, codes, offsets = arrays.split_words(texts)
         counts = np.zeros(len(vocabulary) + 1)
-        counts[pc.index_in(common.value["word"], vocabulary).fill_null(-1).to_numpy()] = common.value["count"].to_numpy()
+        places = pc.index_in(common.value["word"], vocabulary).fill_null(-1).to_numpy()
+        counts[places] = common.value["count"].to_numpy()
         logs = np.where(counts > 0, np.log10(counts + PSEUDO_COUNT), 0)
         others = np.flatnonzero((counts == 0)[codes])
         columns = [
@@ -85,7 +86,9 @@ def _tally(text: Column, common: Broadcast) -> Column:
     return F.arrow_udf(tally, "struct<n_words: long, log_counts: double, other_words: array<binary>>")(text)
 
 
-def unigram_scores(documents: DataFrame, model: Unigrams, *carried: Column | str, text_column: str = "text") -> DataFrame:
+def unigram_scores(
+    documents: DataFrame, model: Unigrams, *carried: Column | str, text_column: str = "text"
+) -> DataFrame:
     """Per row: the ``carried`` columns, ``n_tokens``, ``n_known`` and the ``base_score``, a log10 probability."""
     tally = _tally(F.col(text_column).cast("string"), model.common)
     rows = documents.select(F.struct(*carried).alias("carried"), tally.alias("tally"))

@@ -23,6 +23,9 @@ from cinefold.functions.arrays import let
 from cinefold.llm.urls import host_of, path_of
 from cinefold.sources.scratch import materialize
 
+# Eight or more hexadecimal digits with both letters and numerals, such as a hash or a UUID.
+HEXADECIMAL_ID = r"(?i)\b(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{8,}+(?:-[0-9a-f]{4,}+){0,4}\b"
+
 
 class UrlRule(NamedTuple):
     """Fits URLs on ``host`` or a subdomain of it whose path starts with ``path``."""
@@ -37,8 +40,8 @@ class TreeSettings:
     """How templates are learned.
 
     A branch stays apart from its siblings if both sides have ``support`` labels and the two-proportion test gives at
-    least ``z_score``. A template's share of bad URLs is smoothed by ``smoothing`` made-up labels at its host's rate, and
-    that rate likewise towards ``prior``. Segments beyond ``levels`` form one last segment together.
+    least ``z_score``. A template's share of bad URLs is smoothed by ``smoothing`` made-up labels at its host's rate,
+    and that rate likewise towards ``prior``. Segments beyond ``levels`` form one last segment together.
     """
 
     support: int = 3
@@ -57,7 +60,7 @@ class TemplateTree(NamedTuple):
 
 def _shapes(urls: DataFrame, levels: int) -> DataFrame:
     """Add each path's generalised segments as ``rest``, and the root as its ``template`` so far."""
-    path = F.regexp_replace("path", r"(?i)\b(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{8,}+(?:-[0-9a-f]{4,}+){0,4}\b", "{id}")
+    path = F.regexp_replace("path", HEXADECIMAL_ID, "{id}")
     path = F.btrim(F.regexp_replace(F.regexp_replace(path, "[0-9]+", "{n}"), "//+", "/"), F.lit("/"))
     return urls.withColumns({"template": F.lit(""), "rest": F.array_remove(F.split(path, "/", levels), "")})
 
@@ -130,7 +133,7 @@ def judge_urls(
     id_column: str = "page_id",
     url_column: str = "url",
 ) -> DataFrame:
-    """Per row: its id, ``host``, ``path``, the ``rule`` that fits, the ``verdict``, its ``template`` and that's ``purity``.
+    """Per row: its id, ``host``, ``path``, the fitting ``rule``, the ``verdict``, its ``template`` and ``purity``.
 
     Without a rule, a URL is blocked if its template's smoothed share of bad URLs exceeds ``max_purity``. A template
     that no label has reached has no purity and is allowed. Segments below the tree's last level count as part of it.

@@ -5,7 +5,8 @@ lists the committed records, and their :mod:`cinefold.llm.capture_index` in ``in
 
 Null HTML is an empty payload, and payloads of any length are stored whole. A page without a URL is archived as
 ``about:blank``, under the key that all malformed URLs share. Every row gives a record: rows that tie for the smallest
-id of a payload are all responses, and a null id ranks last. An empty table gives an empty archive. No other column is read.
+id of a payload are all responses, and a null id ranks last. An empty table gives an empty archive. No other column is
+read.
 """
 
 import gzip
@@ -78,7 +79,8 @@ def _record_id(page: dict, digest: str) -> str:
 def _record(page: dict, date: str) -> bytes:
     """A response with the page's payload, or a revisit with only the HTTP header if the page has an ``original``."""
     original, digest = page["original"], page["digest"]
-    block = _header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["size"]})
+    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["size"]}
+    block = _header_block("HTTP/1.1 200 OK", http)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page, digest),
@@ -115,13 +117,14 @@ def _parsed(record: bytes) -> dict:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add each page's ``size``, ``digest`` and, if it repeats the payload of a page with a smaller id, that ``original``."""
+    """Add each page's ``size`` and ``digest``, and the ``original`` if a page with a smaller id has its payload."""
     pages = pages.withColumns({"size": F.octet_length("payload"), "digest": F.sha2("payload", 256)})
     first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "url"))
     repeated = pages.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
     repeated = repeated.agg(first.alias("original"), F.count("*").alias("count")).where("count > 1").drop("count")
     is_later = ~F.col("id").eqNullSafe(F.col("original.id"))
-    return pages.join(materialize(repeated), "digest", "left").withColumn("original", F.when(is_later, F.col("original")))
+    matched = pages.join(materialize(repeated), "digest", "left")
+    return matched.withColumn("original", F.when(is_later, F.col("original")))
 
 
 def write_archive(
@@ -149,7 +152,8 @@ def write_archive(
 
         def append(page: dict) -> dict:
             member = gzip.compress(_record(page, date), compression_level, mtime=0)
-            return {"key": page["key"], "file": name, "offset": sink.tell(), "length": sink.write(member), "id": page["id"]}
+            place = {"file": name, "offset": sink.tell(), "length": sink.write(member)}
+            return {"key": page["key"], **place, "id": page["id"]}
 
         with sink:
             yield from batches_of(map(append, rows_of(chain([first], batches))), POINTER.append(first.field("id")))

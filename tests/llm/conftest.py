@@ -21,7 +21,15 @@ ODD_PAGES = [
     (10, "", ""),
     (11, "http://user@example.com:8080/de/" + "deep/" * 3000, "<div>word " * 20_000),
 ]
-ODD_ITEMS = [(10, PROSE[:120]), (9, "TWO, three!"), (9, "echo echo"), (2, None), (3, "?!"), (None, "w17 of w18"), (4, "ΟΔΟΣ")]
+ODD_ITEMS = [
+    (10, PROSE[:120]),
+    (9, "TWO, three!"),
+    (9, "echo echo"),
+    (2, None),
+    (3, "?!"),
+    (None, "w17 of w18"),
+    (4, "ΟΔΟΣ"),
+]
 
 
 def _write(folder, documents, pages, items):

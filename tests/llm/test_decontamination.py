@@ -40,7 +40,8 @@ def test_report_matches_brute_force(spark, corpus_dir):
         hits = [(item_id, hit_places(own, item, 10)) for item_id, item in items]
         n_hit = len(set().union(*(places for _, places in hits)))
         names = sorted({str(item_id) for item_id, places in hits if places and item_id is not None})
-        wanted[doc_id, len(own), n_hit, len(names), hashlib.sha256(",".join(names).encode()).hexdigest(), n_hit > 0] += 1
+        digest = hashlib.sha256(",".join(names).encode()).hexdigest()
+        wanted[doc_id, len(own), n_hit, len(names), digest, n_hit > 0] += 1
     assert bag(queries.contamination_report(spark, corpus_dir)) == wanted
 
 

@@ -13,16 +13,21 @@ from tests.llm.corpus import bag, stored
 
 LAYOUTS = {
     "<h1>A</h1>\n<p>b \n <i>c</i>d<p>e<br>f<div>g</div>h": "A\n\nb cd\n\ne\nf\n\ng\nh",
-    "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e<li value=2>f</ol></ul>g": "- a\n- b\n  9. c\n     d\n  10. e\n  2. f\n\ng",
+    "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e<li value=2>f</ol></ul>g": (
+        "- a\n- b\n  9. c\n     d\n  10. e\n  2. f\n\ng"
+    ),
     "<table><caption>T<tr><th>name<th>n<tr><td>x<td>100<td>!</table>": "T\nname  n\nx     100  !",
-    "<table><td rowspan=2>a<td>bbb<td>c<tr><td>d<br>e<td>f<tr><td colspan=2>g<td>h": "a  bbb  c\n   d    f\n   e\ng       h",
+    "<table><td rowspan=2>a<td>bbb<td>c<tr><td>d<br>e<td>f<tr><td colspan=2>g<td>h": (
+        "a  bbb  c\n   d    f\n   e\ng       h"
+    ),
     "<table><tr><td><table><td>a<td>b</table><td>c</tr>stray</table>": "stray\na  b  c",
     "a<pre>\n b  <b>c</b>\n\n d</pre><blockquote>e<br>f</blockquote>": "a\n\n b  c\n\n d\n\n  e\n  f",
     "<dl><dt>a<dd>b<dt>c</dl>": "a\n  b\nc",
     "<script>x='</p>'</script>a<!-- <p>b -->c<style>p{}</style><noscript>d</noscript><template><p>e</template>f": "acf",
     "<p hidden>a<p style='DISPLAY: none'><b>b</b><p>c": "c",
     "<div style='visibility:hidden'>a<span style='visibility:visible'>b</span></div>": "b",
-    "<p class='x ad'>a<p id=k class=ad>b<style>.ad{display:none}#k{display:block}@media print{p{display:none}}</style>": "b",
+    "<p class='x ad'>a<p id=k class=ad>b<style>.ad{display:none}#k{display:block}</style>": "b",
+    "<style>@media print{p{display:none}}</style><p>a": "a",
     "<details><summary>a</summary>b<p>c</details><details open>d</details><dialog>e</dialog>": "a\nd",
     "<a title='>'>a</a> &lt;&amp;&nbsp;&#233; 1 < 2 <b": "a <& é 1 < 2",
     "<b><p>a</b>b</p>c</p>d<svg><desc/><text>e</text></svg>": "ab\n\nc\n\nde",
@@ -67,7 +72,8 @@ class Letters(HTMLParser):
 
 def test_every_visible_letter_of_every_page_is_extracted(spark, corpus_dir):
     given_pages = stored(corpus_dir, "pages", "page_id", "html")
-    assert bag(queries.page_texts(spark, corpus_dir)) == Counter((page_id, *render(html)) for page_id, html in given_pages)
+    wanted = Counter((page_id, *render(html)) for page_id, html in given_pages)
+    assert bag(queries.page_texts(spark, corpus_dir)) == wanted
     for _, html in given_pages:
         letters = Letters()
         letters.feed(html or "")

@@ -76,7 +76,8 @@ def bit_by_bit(text, model):
             evidence = min(int(math.log2(1 + 3 * (zeros[-1] + ones[-1]))) // 2, mixing.EVIDENCE_LEVELS - 1)
             mixed = inputs @ model.weights[8 * evidence + number]
             corrections = model.corrections.reshape(256, -1)[(256 | byte) >> (8 - number)][:-1]
-            inputs = np.append(mixed + np.interp(mixed + mixing.MAP_RANGE, range(len(corrections)), corrections), inputs)
+            refined = mixed + np.interp(mixed + mixing.MAP_RANGE, range(len(corrections)), corrections)
+            inputs = np.append(refined, inputs)
             one, bit = 1 / (1 + math.exp(-inputs @ last_weights)), byte >> (7 - number) & 1
             nats -= math.log(one if bit else 1 - one)
             gradient += (bit - one) * inputs

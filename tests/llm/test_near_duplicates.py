@@ -38,7 +38,8 @@ def groups(rows):
 
 
 def test_groups_match_brute_force(spark, corpus_dir):
-    assert bag(queries.near_duplicate_report(spark, corpus_dir)) == groups(stored(corpus_dir, "documents", "doc_id", "text"))
+    wanted = groups(stored(corpus_dir, "documents", "doc_id", "text"))
+    assert bag(queries.near_duplicate_report(spark, corpus_dir)) == wanted
 
 
 def test_chains_ties_and_crowds_around_the_threshold(spark):
@@ -48,8 +49,8 @@ def test_chains_ties_and_crowds_around_the_threshold(spark):
         return [f"{name}{number}" for number in range(start, stop)]
 
     chain = [run("c", start, start + 60) for start in range(0, 240, 6)]
-    on_threshold = [run("t", 0, 7), run("t", 0, 8), run("u", 0, 79), run("u", 0, 104), run("v", 0, 78), run("v", 0, 104)]
-    crowd = [[f"x{draw.randrange(3)}" if draw.random() < 0.03 else word for word in run("w", 0, 150)] for _ in range(200)]
+    on_threshold = [run(name, 0, length) for name, length in zip("ttuuvv", (7, 8, 79, 104, 78, 104))]
+    crowd = [[f"x{draw.randrange(3)}" if draw.random() < 0.03 else f"w{n}" for n in range(150)] for _ in range(200)]
     sharing = [run("p", 0, 60) + run(f"own{number}_", 0, draw.randrange(8, 30)) for number in range(80)]
     texts = [" ".join(text) for text in (*chain, *on_threshold, *crowd, *sharing)]
     rows = list(enumerate(draw.sample(texts, len(texts))))
@@ -57,7 +58,8 @@ def test_chains_ties_and_crowds_around_the_threshold(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(2, PROSE), (2, PROSE), (3, f"{PROSE} more"), (None, PROSE), (2, "other"), (4, None), (5, ""), (None, "alone")]
+    copies = [(2, PROSE), (2, PROSE), (3, f"{PROSE} more"), (None, PROSE)]
+    rows = [*copies, (2, "other"), (4, None), (5, ""), (None, "alone")]
     given = documents(spark, rows)
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
@@ -78,7 +80,8 @@ def test_the_exact_search_loses_no_link_and_never_pairs_a_group_with_itself(spar
 
 def sketches(sets):
     hashes = [np.sort(own) for own in sets]
-    return hyperminhash.registers_of(hyperminhash.ShingleSets(np.concatenate(hashes), offsets_of(list(map(len, hashes)))))
+    offsets = offsets_of(list(map(len, hashes)))
+    return hyperminhash.registers_of(hyperminhash.ShingleSets(np.concatenate(hashes), offsets))
 
 
 @pytest.mark.parametrize("size", [7, 70, 7000])

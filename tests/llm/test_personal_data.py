@@ -22,7 +22,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a@._+- ()0７о\u200b🎬", "a@b.c", "1.2.", "256", "0000", "4111", "+1", " at ", " dot ", "[at]", "(.)", "six"]
+FRAGMENTS = [*"a@._+- ()0７о\u200b🎬", " at ", " dot ", *"a@b.c 1.2. 256 0000 4111 +1 [at] (.) six".split()]
 
 
 def is_valid(kind, found):
@@ -35,7 +35,8 @@ def is_valid(kind, found):
 
 def plain_spans(text):
     found = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def test_report_matches_the_plain_patterns(spark, corpus_dir):
@@ -71,10 +72,11 @@ def test_plain_spans_all_stay_and_the_quick_scan_misses_nothing(text):
 )
 def test_a_disguise_maps_back_to_its_source_characters(kind, disguise):
     text = f"🎬 ﬂ\u200b two (at) seven: {disguise}; three"
-    assert [(span.kind, text[span.start : span.end], span.disguised) for span in spans_in(text)] == [(kind, disguise, True)]
+    (span,) = spans_in(text)
+    assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguise, True)
 
 
-@pytest.mark.parametrize("text", ["Meet at noon. One or two of us", "Look at example.org", "1.2.3.256 4111111111111112"])
+@pytest.mark.parametrize("text", ["Meet at noon. One or two", "Look at example.org", "1.2.3.256 4111111111111112"])
 def test_ordinary_text_is_left_alone(text):
     assert spans_in(text) == []
 

@@ -49,7 +49,8 @@ def test_files_are_plain_warc_and_payloads_come_back(spark, archive):
     assert (len(by_id), len(revisits)) == (len(PAGES), 70)
     assert all(by_id[record["WARC-Refers-To"]]["Page-ID"] == str(int(record["Page-ID"]) % 50) for record in revisits)
 
-    read = {row.page_id: row for row in warc.read_records(warc.all_captures(spark, str(archive)), str(archive)).collect()}
+    everything = warc.all_captures(spark, str(archive))
+    read = {row.page_id: row for row in warc.read_records(everything, str(archive)).collect()}
     for page_id, url, html in PAGES:
         row = read[page_id]
         assert (row.url, read.get(row.refers_to, row).payload) == (url, (html or "").encode())
@@ -57,11 +58,13 @@ def test_files_are_plain_warc_and_payloads_come_back(spark, archive):
 
 def test_lookups_find_exactly_the_wanted_captures(spark, archive):
     def found(*urls, by_prefix=False):
-        places = warc.find_captures(spark.createDataFrame([[url] for url in urls], "url string"), str(archive), by_prefix)
+        asked = spark.createDataFrame([[url] for url in urls], "url string")
+        places = warc.find_captures(asked, str(archive), by_prefix)
         return sorted(row.page_id for row in warc.read_records(places, str(archive)).collect())
 
     assert spark.read.parquet(f"{archive}/index/shards").count() > 1
-    wanted = PAGES[1][1], PAGES[1][1], "http://hot.example.org", "http://example.com/?a=1&b=2", "http://a.a", "http://z.z"
+    absent = "http://a.a", "http://z.z"
+    wanted = PAGES[1][1], PAGES[1][1], "http://hot.example.org", "http://example.com/?a=1&b=2", *absent
     assert found(*wanted) == [1, *range(120, 181)]
     assert found("http://site3.example.org", "http://site3.example.org/é/1", by_prefix=True) == list(range(3, 120, 7))
 
