@@ -20,6 +20,7 @@ ODD_TEXTS = [
     "İSTANBUL ΟΔΟΣ Straße a\u00a0b \u2003 c\u0085 d\x1ce 🎬𝒜 e\u0301\0 it's  <|endoftext|>  x.\n\n\n y ",
     "line\r\nline\r\nline\n\n\nline\n \n \n#*$%&|<> " + "echo " * 40,
     "Write to ada@example.org or ada (at) example dot org. " + PROSE.upper(),
+    PROSE.replace("keeper", "baker"),
     " ".join(f"of w{number % 9973}{'.' * (number % 2)}" for number in range(30_000)),
 ]
 ODD_DOCUMENTS = [*enumerate(ODD_TEXTS), (6, PROSE), (7, "another text under the same id"), (None, PROSE), (None, None)]

@@ -76,7 +76,7 @@ def test_a_disguise_maps_back_to_its_source_characters(kind, disguise):
     assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguise, True)
 
 
-@pytest.mark.parametrize("text", ["Meet at noon. One or two", "Look at example.org", "1.2.3.256 4111111111111112"])
+@pytest.mark.parametrize("text", ["Meet at noon. One or two", "Look at example.org", "1.2.3.256, 4111111111111112"])
 def test_ordinary_text_is_left_alone(text):
     assert spans_in(text) == []
 

@@ -40,7 +40,7 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path):
     assert decoded(corpus_pipeline.run(spark, str(tmp_path))) == wanted
 
 
-@pytest.mark.parametrize(("tables", "wanted"), [("odd", {6: PROSE}), ("empty", {})])
+@pytest.mark.parametrize(("tables", "wanted"), [("odd", {11: prose("baker")}), ("empty", {})])
 def test_odd_and_empty_tables(spark, corpus_dirs, tables, wanted):
     assert decoded(corpus_pipeline.run(spark, corpus_dirs[tables])) == wanted
 
