@@ -1,141 +1,197 @@
 """Themes in the stored text, found without labels: terms that keep company, and groups of films that share them."""
 
-from math import isqrt
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import collect_in_order
+from cinefold.functions.documents import field_values
 from cinefold.functions.text import Analyzer
-from cinefold.operators.learning import film_text, label_frequencies, term_evidence
+from cinefold.operators.learning import film_text
 from cinefold.operators.ranking import top_k
-from cinefold.sources.scratch import materialize
+from cinefold.schemas import TEXT_FIELDS
+from cinefold.sources.scratch import ScratchTable, materialize
 from cinefold.sources.tables import spread
 
-# Two terms meet if they are at most this many distinct terms apart, so the pairs grow only linearly with a text.
+NAME_FIELDS = [field for field in TEXT_FIELDS if field not in ("title", "description")]
+
+# Two terms meet if they are at most this many terms apart, so the pairs grow only linearly with a text.
 WINDOW = 10
 
-# They are associated if they meet in enough documents, several times as often as by chance, and with a
+# An association is marked if the terms meet in enough documents, several times as often as by chance, and with a
 # likelihood ratio that chance reaches once in a thousand times.
 MIN_DOCUMENTS = 3
 MIN_LIFT = 2.0
 MIN_LIKELIHOOD_RATIO = 10.83
 
-# A term carries a theme if at least this share of its meetings are with its associates.
+# A term carries a theme if at least this share of its meetings are marked associations.
 MIN_THEMATIC_SHARE = 0.02
 # When documents are compared, such a term counts this many times.
 THEMATIC_WEIGHT = 6
-HASHED_DIMENSIONS = 2**14
+SEED_CANDIDATES_PER_TOPIC = 20
 
 
-def document_terms(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """``(id, terms)``: the distinct terms of each title and description in order of first use, computed once."""
-    terms = F.array_distinct(analyzer.terms(film_text()))
-    return materialize(spread(documents, "id").select("id", terms.alias("terms")))
+def document_terms(documents: DataFrame, analyzer: Analyzer, with_names: bool = False) -> DataFrame:
+    """``(id, passages)``: all terms in order, of title and description together and optionally of each name list."""
+    texts = [film_text(), *(F.array_join(field_values(field), " ") for field in NAME_FIELDS if with_names)]
+    return materialize(spread(documents, "id").select("id", F.array(*map(analyzer.terms, texts)).alias("passages")))
 
 
 def _is_russian(term: str) -> Column:
     return F.substring(term, 1, 1).between("а", "я")
 
 
+def _holdings(texts: DataFrame) -> DataFrame:
+    """``(id, term)`` for each distinct term of a document."""
+    return texts.select("id", F.explode(F.array_distinct(F.flatten("passages"))).alias("term"))
+
+
+def _film_counts(texts: DataFrame) -> DataFrame:
+    return _holdings(texts).groupBy("term").agg(F.count("*").alias("films"))
+
+
+def _meetings(texts: DataFrame) -> DataFrame:
+    """``(term, related_term, documents)`` once per pair. Every occurrence is looked at, and a document counts once."""
+
+    def pairs_in(terms: Column) -> Column:
+        def joined(first: Column, second: Column) -> Column:
+            return F.when(first != second, F.concat_ws(" ", F.least(first, second), F.greatest(first, second)))
+
+        shifted = (F.slice(terms, distance + 1, F.size(terms)) for distance in range(1, WINDOW + 1))
+        return F.concat(*(F.zip_with(terms, later, joined) for later in shifted))
+
+    pairs = texts.select(F.explode_outer(F.array_distinct(F.flatten(F.transform("passages", pairs_in)))).alias("pair"))
+    counted = pairs.dropna().groupBy("pair").count()
+    ends = (F.substring_index("pair", " ", side) for side in (1, -1))
+    named = counted.select(*ends, "count").toDF("term", "related_term", "documents")
+    return named.where(_is_russian("term") == _is_russian("related_term"))
+
+
 def associations(texts: DataFrame) -> DataFrame:
-    """``(term, related_term, share, score)`` for associated terms, in both directions.
+    """Terms that meet in several ``documents`` and more often than by chance, by the factor ``lift``; both ways round.
 
     ``share`` is the pair's part in all of the term's meetings, and ``score`` its log-likelihood ratio (Dunning,
     "Accurate Methods for the Statistics of Surprise and Coincidence", 1993). Chance is reckoned within each
     language, or all Russian words would seem related.
     """
-    meetings = materialize(
-        texts.select("terms", F.posexplode("terms").alias("at", "first"))
-        .select("first", F.explode(F.slice("terms", F.col("at") + 2, WINDOW)).alias("second"))
-        .where(_is_russian("first") == _is_russian("second"))
-        .groupBy(F.least("first", "second").alias("term"), F.greatest("first", "second").alias("related_term"))
-        .agg(F.count("*").alias("documents"))
-    )
+    meetings = materialize(_meetings(texts))
     both_ways = meetings.union(meetings.select("related_term", "term", "documents"))
     totals = materialize(both_ways.groupBy("term").agg(F.sum("documents").cast("double").alias("total")))
     by_language = dict(totals.groupBy(_is_russian("term")).sum("total").collect())
     all_meetings = F.when(_is_russian("term"), by_language.get(True, 1.0)).otherwise(by_language.get(False, 1.0))
     seen, expected = F.col("documents"), F.col("total") * F.col("related_total") / all_meetings
-    likelihood_ratio = 2 * (seen * F.log(seen / expected) - seen + expected)
+    measures = {
+        "lift": seen / expected,
+        "share": seen / F.col("total"),
+        "score": 2 * (seen * F.log(seen / expected) - seen + expected),
+    }
     return (
-        both_ways.where(seen >= MIN_DOCUMENTS)
+        both_ways.where(seen > 1)
         .join(totals, "term")
         .join(totals.toDF("related_term", "related_total"), "related_term")
-        .where(seen >= MIN_LIFT * expected)
-        .select("term", "related_term", (seen / F.col("total")).alias("share"), likelihood_ratio.alias("score"))
-        .where(F.col("score") >= MIN_LIKELIHOOD_RATIO)
+        .withColumns(measures)
+        .where((F.col("lift") > 1) & (F.col("score") > 0))
+        .select("term", "related_term", "documents", *measures)
     )
 
 
-def related_terms(texts: DataFrame, per_term: int = 10) -> DataFrame:
+def related_terms(texts: DataFrame, per_term: int = 10, path_bits: int = 11) -> DataFrame:
     """A thesaurus for widening searches: the ``per_term`` terms used most like each term, numbered in ``place``.
 
-    Two terms are used alike if they are associated, or if several associates of one lead on to the other. The
-    ``score`` is the chance of getting from one to the other in one or two steps along the strongest associations.
+    A walk steps from a term to any of its :func:`associations`, in proportion to the association's score and to the
+    share of the other term's documents that it would add to a search. The ``score`` is the chance of reaching a term
+    in one step, or by a detour of two whose surprise is at most ``path_bits`` bits. A term's detours have a total
+    chance of 1, so it has at most ``2 ** path_bits`` of those even through a hub, and joining on the second step's
+    surprise forms no others. ``per_term`` only shortens the final lists.
     """
-
-    def best(rows: DataFrame) -> DataFrame:
-        return top_k(rows, ["term"], [F.desc("score"), "related_term"], per_term, "place")
-
-    chance = F.col("score") / F.sum("score").over(Window.partitionBy("term"))
-    steps = materialize(best(associations(texts)).select("term", "related_term", chance.alias("chance")))
+    reach = materialize(_film_counts(texts)).toDF("related_term", "films")
+    gain = (F.col("score") * (1 - F.col("documents") / F.col("films"))).alias("score")
+    scored = associations(texts).join(reach, "related_term").select("term", "related_term", gain)
+    scored = materialize(scored.where(F.col("score") > 0))
+    chance = F.col("score") / F.col("all_scores")
+    steps = scored.join(materialize(scored.groupBy("term").agg(F.sum("score").alias("all_scores"))), "term")
+    surprise = F.ceil(F.round(-F.log2(chance), 9))
+    steps = materialize(steps.select("term", "related_term", chance.alias("chance"), surprise.alias("bits")))
+    likely = steps.where(F.col("bits") <= path_bits)
     detours = (
-        steps.withColumnRenamed("related_term", "via")
-        .join(steps.toDF("via", "related_term", "onward"), "via")
-        .select("term", "related_term", F.col("chance") * F.col("onward"), F.lit(False))
+        likely.toDF("term", "via", "chance", "bits")
+        .withColumn("bits", F.explode(F.sequence(F.lit(0), path_bits - F.col("bits"))))
+        .join(likely.toDF("via", "related_term", "onward", "bits"), ["via", "bits"])
+        .select("term", "related_term", F.col("chance") * F.col("onward"))
     )
     reached = (
-        steps.withColumn("direct", F.lit(True))
+        steps.drop("bits")
         .union(detours)
         .where(F.col("term") != F.col("related_term"))
         .groupBy("term", "related_term")
-        .agg(F.round(F.sum("chance") / 2, 6).alias("score"), (F.bool_or("direct") | (F.count("*") > 1)).alias("alike"))
+        .agg(F.round(F.sum("chance") / 2, 6).alias("score"))
     )
-    return best(reached.where("alike")).select("term", "place", "related_term", "score")
+    best = top_k(reached, ["term"], [F.desc("score"), "related_term"], per_term, "place")
+    return best.select("term", "place", "related_term", "score")
 
 
-def _with_thematic_terms(texts: DataFrame) -> DataFrame:
-    """The texts that have any terms, with those that carry a theme listed again in ``thematic``."""
-    shares = associations(texts).groupBy("term").agg(F.sum("share").alias("share"))
-    thematic = (
-        texts.select("id", F.explode("terms").alias("term"))
-        .join(materialize(shares.where(F.col("share") >= MIN_THEMATIC_SHARE)), "term", "left_semi")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("term")).alias("thematic"))
-    )
-    worded = texts.where(F.size("terms") > 0).join(thematic, "id", "left")
-    return worded.withColumn("thematic", F.coalesce("thematic", F.array()))
-
-
-def _clusters(texts: DataFrame, most_topics: int) -> DataFrame:
-    """``(id, terms, topic)`` by spherical k-means, with rare and thematic terms weighing most."""
-    count = texts.count()
-    if count == 0:
-        return texts.select("id", "terms", F.lit(0).alias("topic"))
-    emphasised = F.concat("terms", F.flatten(F.array_repeat("thematic", THEMATIC_WEIGHT - 1)))
-    hashing = HashingTF(inputCol="emphasised", outputCol="hashed", numFeatures=HASHED_DIMENSIONS)
-    hashed = hashing.transform(texts.withColumn("emphasised", emphasised))
-    # A term that every document has keeps a small weight, as a vector of zeros has no direction.
-    rarity = IDF(inputCol="hashed").fit(hashed).idf + 0.01
-    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="hashed", outputCol="features").transform(hashed)
-    k_means = KMeans(k=max(2, min(most_topics, isqrt(count))), distanceMeasure="cosine", maxIter=15, seed=1)
-    return k_means.fit(vectors).transform(vectors).select("id", "terms", F.col("prediction").alias("topic"))
-
-
-def film_topics(texts: DataFrame, most_topics: int = 40, terms_per_topic: int = 8) -> DataFrame:
-    """Each document's ``topic``, null if it has no terms, and the ``topic_terms`` that best set that topic apart.
-
-    Most words are as likely in one theme as in another, so documents are compared mainly by the terms that have
-    marked :func:`associations`.
+def _term_weights(texts: DataFrame, marked: DataFrame) -> DataFrame:
+    """Per term: its ``films``, the ``share`` of its marked associations, and a ``weight`` by rarity and theme."""
+    themes = marked.groupBy("term").agg(F.sum("share").alias("share"))
+    emphasis = F.when(F.col("share") >= MIN_THEMATIC_SHARE, THEMATIC_WEIGHT).otherwise(1)
+    terms = _film_counts(texts).join(themes, "term", "left")
+    return terms.withColumn("weight", emphasis * F.log1p(texts.count() / F.col("films")))
+
+
+def _seed_terms(vectors: DataFrame, marked: DataFrame, topics: int) -> list[str]:
+    """A term that dominates many documents to start each topic, preferring those least tied to earlier seeds."""
+    terms = vectors.groupBy("term").agg(F.round(F.sum(F.pow("weight", 2)), 6).alias("strength"))
+    strongest = terms.orderBy(F.desc("strength"), "term").take(SEED_CANDIDATES_PER_TOPIC * topics)
+    circles = {row.term: {row.term} for row in strongest}
+    for row in marked.where(F.col("term").isin(list(circles)) & F.col("related_term").isin(list(circles))).collect():
+        circles[row.term].add(row.related_term)
+    seeds, covered = [], set()
+    while circles and len(seeds) < topics:
+        seeds.append(min(circles, key=lambda term: round(2 * len(circles[term] & covered) / len(circles[term]))))
+        covered |= circles.pop(seeds[-1])
+    return seeds
+
+
+def _centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
+    """``(topic, term, mass)``: the sum of each topic's document vectors."""
+    return vectors.join(assigned, "id").groupBy("topic", "term").agg(F.sum("weight").alias("mass"))
+
+
+def _nearest_topics(vectors: DataFrame, centres: DataFrame, topics: int) -> DataFrame:
+    """``(id, topic)`` by cosine similarity, for the documents that share a term with any centre."""
+    squares = dict(centres.groupBy("topic").agg(F.sum(F.pow("mass", 2))).collect())
+    sums = (F.sum(F.when(F.col("topic") == topic, F.col("weight") * F.col("mass"))) for topic in range(topics))
+    cosines = F.array(*(F.round(total / squares.get(topic, 1) ** 0.5, 9) for topic, total in enumerate(sums)))
+    nearest = (F.array_position("cosines", F.array_max("cosines")) - 1).cast("int").alias("topic")
+    return vectors.join(centres, "term").groupBy("id").agg(cosines.alias("cosines")).select("id", nearest)
+
+
+def film_topics(texts: DataFrame, topics: int = 40, terms_per_topic: int = 8, iterations: int = 6) -> DataFrame:
+    """Each document's ``topic``, null if it has no terms, and the ``topic_terms`` that weigh most in that topic.
+
+    This is spherical k-means with one dimension per term, whose centres are a table. Most words are as likely in one
+    theme as in another, so the terms that have marked :func:`associations` weigh most, and seed the topics. A document
+    that shares no term with any centre falls to topic 0.
     """
-    assigned = materialize(_clusters(materialize(_with_thematic_terms(texts)), most_topics))
-    examples = assigned.withColumn("labels", F.array("topic"))
-    evidence = term_evidence(examples, label_frequencies(examples))
-    telling = top_k(evidence, ["label"], [(F.col("films") * F.col("weight")).desc(), "term"], terms_per_topic, "place")
+    is_marked = f"documents >= {MIN_DOCUMENTS} AND lift >= {MIN_LIFT} AND score >= {MIN_LIKELIHOOD_RATIO}"
+    marked = materialize(associations(texts).where(is_marked))
+    terms = materialize(_term_weights(texts, marked))
+    length = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy("id")))
+    weighted = _holdings(texts).join(terms, "term")
+    vectors = materialize(weighted.select("id", "term", (F.col("weight") / length).alias("weight")))
+
+    seeds = F.lit(_seed_terms(vectors, marked, topics)).cast("array<string>")
+    topic = (F.array_position(seeds, F.col("term")) - 1).cast("int").alias("topic")
+    centres = ScratchTable(terms.select(topic, "term", F.lit(1.0).alias("mass")).where("topic >= 0"))
+    for _ in range(iterations):
+        earlier, centres = centres, ScratchTable(_centres(vectors, _nearest_topics(vectors, centres.rows, topics)))
+        earlier.discard()
+    nearest = texts.join(_nearest_topics(vectors, centres.rows, topics), "id", "left")
+    has_terms = F.size(F.flatten("passages")) > 0
+    assigned = materialize(nearest.select("id", F.when(has_terms, F.zeroifnull("topic")).alias("topic")))
+
+    order = [F.round("mass", 9).desc(), "term"]
+    telling = top_k(_centres(vectors, assigned), ["topic"], order, terms_per_topic, "place")
     # One row per topic, so this is safe to broadcast.
-    names = telling.groupBy(F.col("label").alias("topic")).agg(collect_in_order("place", "term").alias("topic_terms"))
-    named = assigned.select("id", "topic").join(F.broadcast(names), "topic", "left")
-    return texts.select("id").join(named, "id", "left").withColumn("topic_terms", F.coalesce("topic_terms", F.array()))
+    names = F.broadcast(telling.groupBy("topic").agg(collect_in_order("place", "term").alias("topic_terms")))
+    named = assigned.join(names, "topic", "left")
+    return named.select("id", "topic", F.coalesce("topic_terms", F.array()).alias("topic_terms"))

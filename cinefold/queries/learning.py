@@ -26,4 +26,4 @@ def film_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten terms per indexed term that are used like it, for widening searches."""
-    return themes.related_terms(themes.document_terms(*documents_and_analyzer(spark, data_dir)))
+    return themes.related_terms(themes.document_terms(*documents_and_analyzer(spark, data_dir), with_names=True))

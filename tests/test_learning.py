@@ -2,16 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from cinefold.functions.text import Analyzer
 from cinefold.operators import learning, themes
 from cinefold.queries import learning as queries
+from cinefold.queries.workspace import documents_and_analyzer
 from cinefold.sources.tables import read_tables
-from tests.support import by_id, frame, records, run_sql
+from tests.support import assert_same_rows, by_id, frame, records, run_sql
 
 THEMES = {
     "sea": "ship harbor storm sail anchor".split(),
@@ -93,11 +96,72 @@ def test_related_terms_are_those_of_the_same_theme(themed_texts):
 
 
 def test_topics_follow_the_themes(themed_texts):
-    rows = by_id(themes.film_topics(themed_texts, most_topics=8))
+    rows = by_id(themes.film_topics(themed_texts, topics=8))
     assert rows.pop("no text") == {"id": "no text", "topic": None, "topic_terms": []}
     themed = [(THEME_TERMS[film.split()[0]], row["topic_terms"]) for film, row in rows.items() if "plain" not in film]
     assert fmean(found[0] in planted for planted, found in themed) > 0.95
 
 
+def test_later_occurrences_of_a_word_count_and_distant_words_do_not_meet(spark):
+    text = "lamp " + " ".join(f"w{n}" for n in range(30)) + " lamp keeper" + " w0" * 20 + " harbor"
+    texts = themes.document_terms(frame(spark, "movies", [{"id": film, "title": text} for film in "ab"]), Analyzer())
+    met = {row.related_term: row.documents for row in themes.associations(texts).where("term = 'keeper'").collect()}
+    assert met["lamp"] == 2 and "harbor" not in met
+
+
+@pytest.fixture(scope="module")
+def stored_texts(spark, medium_dir):
+    """The analysed sample documents, and the genres of each."""
+    documents, analyzer = documents_and_analyzer(spark, medium_dir)
+    genres = {film: set(names or ()) - {None} for film, names in column(documents, "genres").items()}
+    return themes.document_terms(documents, analyzer), genres
+
+
+def test_frequent_terms_get_lists_that_follow_the_genres_and_only_grow_longer(stored_texts):
+    texts, genres = stored_texts
+    longer = themes.related_terms(texts, per_term=10).toArrow()
+    assert_same_rows(themes.related_terms(texts, per_term=3), longer.filter(pc.field("place") <= 3))
+
+    films = defaultdict(set)
+    for film, (terms,) in column(texts, "passages").items():
+        for term in terms:
+            films[term].add(film)
+    frequent = [term for term, own in films.items() if len(own) >= 10]
+    first = {row["term"]: row["related_term"] for row in records(longer) if row["place"] == 1}
+    assert fmean(term in first for term in frequent) > 0.95
+
+    def agreement(term, other):
+        """How often two films share a genre, if one has only the first term and one only the second."""
+        pairs = list(product(films[term] - films[other], films[other] - films[term]))
+        return sum(bool(genres[left] & genres[right]) for left, right in pairs) / max(len(pairs), 1)
+
+    def gain_over_chance(terms):
+        shuffled = random.Random(1).sample(terms, len(terms))
+        by_chance = fmean(agreement(term, first[other]) for term, other in zip(terms, shuffled, strict=True))
+        return fmean(agreement(term, first[term]) for term in terms) / by_chance
+
+    def leans_to_a_genre(term):
+        return 2 * max(Counter(name for film in films[term] for name in genres[film]).values()) > len(films[term])
+
+    # Most frequent words belong to no genre, so genres can say little about their lists.
+    listed = sorted(first.keys() & frequent)
+    assert gain_over_chance(listed) > 1.1
+    assert gain_over_chance(list(filter(leans_to_a_genre, listed))) > 1.5
+
+
+def test_topics_of_the_sample_are_named_and_purer_than_chance(stored_texts):
+    texts, genres = stored_texts
+    members = defaultdict(list)
+    for film, row in by_id(themes.film_topics(texts, topics=30)).items():
+        assert bool(row["topic_terms"]) == (row["topic"] is not None)
+        members[row["topic"]] += [genres[film]] if genres[film] else []
+
+    def commonest(group):
+        return max(Counter(name for names in group for name in names).values(), default=0)
+
+    assert members.keys() - {None} == set(range(30))
+    assert sum(map(commonest, members.values())) > 1.5 * commonest(genres.values())
+
+
 def test_every_awkward_document_gets_one_topic_row(spark, awkward_dir):
     assert by_id(queries.film_topics(spark, awkward_dir)).keys() == by_id(run_sql(awkward_dir, "FROM movies")).keys()
