@@ -5,6 +5,8 @@ columns that they were given, whatever those are called. Null and empty texts le
 rows at the second. A row without an id is treated like any other, and an empty table gives empty results throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cinefold.llm.personal_data import masked_text
 from cinefold.llm.quality import drop_low_quality
 from cinefold.llm.queries import packed_pieces, read_benchmark, read_documents
 from cinefold.llm.rows import unused_name
+from cinefold.session import build_session
 from cinefold.sources.scratch import scratch_folder, scratch_scope
 from cinefold.sources.tables import spread
 
@@ -72,3 +75,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.discard()
         docs, earlier = spark.read.parquet(folder.path), folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    with build_session() as spark:
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
