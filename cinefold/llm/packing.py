@@ -17,13 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.llm import batches as arrays
 from cinefold.llm.rows import type_of
-from cinefold.llm.tokenization import Encoder
+from cinefold.llm.tokenization import Encoder, SharedTokenizer
 
 # A pool holds this much text, or this many examples if they are short. Only its last sequence can be left half empty.
 POOL_BYTES = 6 << 20
@@ -133,7 +133,7 @@ def _pack_pool(pool: pa.RecordBatch, encoder: Encoder, end_id: int, limits: Limi
 
 def pack_examples(
     examples: DataFrame,
-    tokenizer: Broadcast,
+    tokenizer: SharedTokenizer,
     end_id: int,
     limits: Limits = Limits(),
     id_column: str = "doc_id",
@@ -154,12 +154,11 @@ def pack_examples(
     )
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_id = None, TaskContext.get().partitionId() << 32
+        next_id = TaskContext.get().partitionId() << 32
         for batch in batches:
-            encoder = encoder or Encoder(tokenizer.value)
             sizes = sum(np.diff(arrays.flat_bytes(batch[column])[1]) for column in ("prompt", "text"))
             for pool in arrays.bounded_runs(np.maximum(sizes, POOL_BYTES // POOL_EXAMPLES), POOL_BYTES):
-                sequences = _pack_pool(batch[pool], encoder, end_id, limits, next_id)
+                sequences = _pack_pool(batch[pool], tokenizer.encoder(), end_id, limits, next_id)
                 next_id += len(sequences)
                 yield sequences
 

@@ -11,7 +11,7 @@ from cinefold.llm.near_duplicates import near_duplicate_groups
 from cinefold.llm.packing import Limits, pack_examples
 from cinefold.llm.phrase_index import build_index
 from cinefold.llm.token_files import read_token_files, write_token_files
-from cinefold.llm.tokenization import share_tokenizer
+from cinefold.llm.tokenization import SharedTokenizer
 from cinefold.llm.unigram import fit_unigrams, unigram_scores
 from cinefold.llm.url_filter import UrlRule, fit_templates, judge_urls
 from cinefold.sources.scratch import scratch_path
@@ -82,7 +82,7 @@ def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and read them back: each one's place, length and checksum."""
     folder = scratch_path(spark, "tokens")
-    write_token_files(read_documents(spark, data_dir), folder, share_tokenizer(spark, "word_bpe_49k.json"), end_id=1)
+    write_token_files(read_documents(spark, data_dir), folder, SharedTokenizer(spark, "word_bpe_49k.json"), end_id=1)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -140,7 +140,7 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 
     Every token of a document bears loss, and documents are cut wherever more than eight tokens would be padding.
     """
-    tokenizer = share_tokenizer(documents.sparkSession, "byte_bpe_50k.json")
+    tokenizer = SharedTokenizer(documents.sparkSession, "byte_bpe_50k.json")
     limits = Limits(tokens=1024, segments=256, loss_tokens=1024, padding=8)
     sequences = pack_examples(documents, tokenizer, end_id=0, limits=limits)
     ids = F.substring("input_ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))

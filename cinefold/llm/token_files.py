@@ -17,14 +17,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinefold.llm import batches as arrays
 from cinefold.llm import shard_files
 from cinefold.llm.rows import id_and_text, type_of
-from cinefold.llm.tokenization import Encoder
+from cinefold.llm.tokenization import Encoder, SharedTokenizer
 from cinefold.session import shuffle_partitions
 from cinefold.sources.files import qualified
 
@@ -77,7 +76,7 @@ def _write_shard(sequences: Iterator[pa.RecordBatch], folder: str) -> dict[str,
 def write_token_files(
     documents: DataFrame,
     folder: str,
-    tokenizer: Broadcast,
+    tokenizer: SharedTokenizer,
     end_id: int,
     sequence_length: int = 2048,
     id_column: str = "doc_id",
@@ -95,7 +94,7 @@ def write_token_files(
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = arrays.sliced(batches, 2 * arrays.SLICE_BYTES)
         if (first := next(slices, None)) is not None:
-            encoder = Encoder(tokenizer.value)
+            encoder = tokenizer.encoder()
             sequences = _sequence_batches(chain([first], slices), first["id"].type, encoder, end_id, sequence_length)
             yield pa.record_batch({"first_id": first["id"][:1], **_write_shard(sequences, folder)})
 

@@ -1,7 +1,7 @@
 """Token ids from a ``tokenizers`` file, at a fraction of the cost of encoding every text anew.
 
 Most tokenizers split a text before white space and punctuation, and encode the parts independently. A corpus repeats
-those parts endlessly, so each distinct one is encoded once per task and the ids are put together by array operations.
+those parts endlessly, so a worker encodes each distinct one about once and puts the ids together by array operations.
 """
 
 import os
@@ -11,25 +11,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from cinefold.llm import batches as arrays
 
-REMEMBERED_BYTES = 32 << 20
+# Beyond this, an encoder forgets the later half of its parts. The common ones are among those it met first.
+REMEMBERED_BYTES = 40 << 20
 PARTS_PER_CALL = 256
 
 # Texts with every kind of cut. A tokenizer that encodes them differently in parts is given whole texts.
 PROBES = ("It's a test,  of 12 345 cuts.\n\nNew line: \tend. ", " naïve\u00a0 café\u2003 x;y!? z.\r\n", "of the.. a")
 
 
-def share_tokenizer(spark: SparkSession, file: str, folder: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors. A relative name is sought in ``folder``, else in ``TOKENIZER_DIR``."""
-    path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
-    return spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-
-
 def _byte_class(members: bytes) -> bytes:
     return bytes(byte in members for byte in range(256))
 
@@ -58,7 +52,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.highest_id = max(self._tokenizer.get_vocab().values())
-        self._forget()
+        self._parts, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
         probes = pa.array(PROBES)
         self._separable = np.array_equal(self._encode_in_parts(probes)[0], self._encode_whole(probes)[0])
 
@@ -69,16 +63,13 @@ class Encoder:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _forget(self) -> None:
-        self._parts, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
-
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(ids), np.uint32), arrays.offsets_of(np.fromiter(map(len, ids), int))
 
     def _encode_in_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._parts.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
+        while self._parts.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._parts, self._ids = self._parts[: len(self._parts) // 2], self._ids[: len(self._ids) // 2]
         data, offsets = arrays.flat_bytes(texts)
         cuts = _cuts(data, offsets)
         # Known parts come first, so they keep their numbers and the new ones follow them.
@@ -95,4 +86,19 @@ class Encoder:
         words = parts.to_numpy(zero_copy_only=False).tolist()
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(np.array(encoded.word_ids, int), np.arange(len(parts) + 1))
-        return pa.LargeListArray.from_arrays(offsets, pa.array(encoded.ids, pa.uint32()))
+        return pa.ListArray.from_arrays(offsets, pa.array(encoded.ids, pa.uint32()))
+
+
+class SharedTokenizer:
+    """A tokenizer file, sent to the executors. A relative name is sought in ``folder``, else in ``TOKENIZER_DIR``."""
+
+    def __init__(self, spark: SparkSession, file: str, folder: str | None = None):
+        path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
+        self._broadcast = spark.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
+
+    def encoder(self) -> Encoder:
+        """This process's encoder. It is kept with the broadcast, so a worker's later tasks profit from earlier ones."""
+        local = self._broadcast.value
+        if "encoder" not in local:
+            local["encoder"] = Encoder(local["definition"])
+        return local["encoder"]

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from cinefold.llm import queries
 from cinefold.llm.packing import Limits, arrange, pack_examples
-from cinefold.llm.tokenization import share_tokenizer
+from cinefold.llm.tokenization import SharedTokenizer
 from tests.llm.corpus import checksum, ids_of, stored, tokenizer
 
 
@@ -66,7 +66,7 @@ def test_instruction_data_bears_loss_on_answers_only(spark):
     # The turns are made up for the test.
     turns = [(f"t{n}", "why so? " * draw.randrange(6) or None, "just so. " * draw.randrange(6) or None) for n in range(60)]
     examples = spark.createDataFrame(turns, "turn string, text string, prompt string")
-    shared, limits = share_tokenizer(spark, "byte_bpe_50k.json"), Limits(tokens=64, segments=4, loss_tokens=32)
+    shared, limits = SharedTokenizer(spark, "byte_bpe_50k.json"), Limits(tokens=64, segments=4, loss_tokens=32)
     found = {}
     for row in pack_examples(examples, shared, 9, limits, "turn", text_column="prompt", prompt_column="text").collect():
         pairs = list(zip(np.frombuffer(row.input_ids, "<u4").tolist(), row.loss_mask, strict=True))

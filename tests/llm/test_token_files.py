@@ -9,7 +9,7 @@ from tokenizers import Tokenizer, models
 
 from cinefold.llm import queries
 from cinefold.llm.token_files import Shard, read_token_files, write_token_files
-from cinefold.llm.tokenization import Encoder, share_tokenizer
+from cinefold.llm.tokenization import Encoder, SharedTokenizer
 from tests.llm.corpus import ODD_TEXTS, checksum, documents, ids_of, stored, tokenizer
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301\0.,;:!?'aZ7éΣ🎬", "'s", "the", "<|endoftext|>"]
@@ -50,7 +50,7 @@ def test_report_matches_whole_encoding(spark, corpus_dir):
 def test_sequences_are_read_at_random_without_a_copy(spark, tmp_path, configured, length):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts, folder, encoder = ODD_TEXTS[:-1], str(tmp_path), tokenizer("byte_bpe_50k.json")
-    write_token_files(documents(spark, enumerate(texts)), folder, share_tokenizer(spark, "byte_bpe_50k.json"), 7, length)
+    write_token_files(documents(spark, enumerate(texts)), folder, SharedTokenizer(spark, "byte_bpe_50k.json"), 7, length)
     # What a lost task attempt would leave behind, made up for the test.
     (tmp_path / "shard-00000000-lost.arrow").write_bytes(b"cut off")
 
