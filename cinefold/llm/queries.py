@@ -53,7 +53,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many words quote ten-word windows of the benchmark, of how many items, and a digest of those."""
+    """Per document, how many words quote ten-word windows of how many benchmark items, and a digest of those."""
     index = build_index(read_documents(spark, data_dir), scratch_path(spark, "phrases"))
     return contamination(index, read_benchmark(spark, data_dir)).select(
         *("doc_id", "n_words", "n_hit"),

@@ -88,8 +88,9 @@ def write_token_files(
     complete once its ``shards`` table exists, which gives each file's ``first_token`` and ``first_sequence``.
     """
     folder = qualified(documents.sparkSession, folder)
-    texts = id_and_text(documents, id_column, text_column)
-    order = [F.col("id"), F.xxhash64("text")]
+    # Equal rows are interchangeable, so their input partition may decide among them. That splits a mass of repeats.
+    texts = id_and_text(documents, id_column, text_column).withColumn("origin", F.spark_partition_id())
+    order = ["id", F.xxhash64("text"), "origin"]
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = arrays.sliced(batches, 2 * arrays.SLICE_BYTES)

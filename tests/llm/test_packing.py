@@ -64,7 +64,7 @@ def test_limits_must_be_positive():
 def test_instruction_data_bears_loss_on_answers_only(spark):
     draw, encoder = random.Random(1), tokenizer("byte_bpe_50k.json")
     # The turns are made up for the test.
-    turns = [(f"t{n}", "why so? " * draw.randrange(6) or None, "just so. " * draw.randrange(6) or None) for n in range(60)]
+    turns = [(f"t{n}", "why? " * draw.randrange(6) or None, "it is. " * draw.randrange(6) or None) for n in range(60)]
     examples = spark.createDataFrame(turns, "turn string, text string, prompt string")
     shared, limits = SharedTokenizer(spark, "byte_bpe_50k.json"), Limits(tokens=64, segments=4, loss_tokens=32)
     found = {}
@@ -74,6 +74,7 @@ def test_instruction_data_bears_loss_on_answers_only(spark):
         assert sum(row.loss_mask) == row.n_loss_tokens <= 32
         found |= {piece.id: pairs[piece.offset : piece.offset + piece.length] for piece in row.segments}
     assert found == {
-        turn: [(token, 0) for token in ids_of(encoder, question)] + [(token, 1) for token in (*ids_of(encoder, answer), 9)]
+        turn: [(token, 0) for token in ids_of(encoder, question)]
+        + [(token, 1) for token in (*ids_of(encoder, answer), 9)]
         for turn, question, answer in turns
     }

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
-from cinefold.llm import queries
+from cinefold.llm import queries, tokenization
 from cinefold.llm.token_files import Shard, read_token_files, write_token_files
 from cinefold.llm.tokenization import Encoder, SharedTokenizer
 from tests.llm.corpus import ODD_TEXTS, checksum, documents, ids_of, stored, tokenizer
@@ -37,8 +37,8 @@ def test_a_tokenizer_that_looks_across_words_is_given_whole_texts():
 
 def test_report_matches_whole_encoding(spark, corpus_dir):
     rows = queries.token_file_report(spark, corpus_dir).orderBy("start").collect()
-    encoder = tokenizer("word_bpe_49k.json")
-    encoded = [(doc_id, [*ids_of(encoder, text), 1]) for doc_id, text in stored(corpus_dir, "documents", "doc_id", "text")]
+    encoder, texts = tokenizer("word_bpe_49k.json"), stored(corpus_dir, "documents", "doc_id", "text")
+    encoded = [(doc_id, [*ids_of(encoder, text), 1]) for doc_id, text in texts]
     wanted = sorted(((doc_id, len(ids), checksum(ids)) for doc_id, ids in encoded), key=repr)
     assert sorted(((row.doc_id, row.n_tokens, row.ids_crc32) for row in rows), key=repr) == wanted
     order = [-1 if row.doc_id is None else row.doc_id for row in rows]
@@ -49,8 +49,10 @@ def test_report_matches_whole_encoding(spark, corpus_dir):
 @pytest.mark.parametrize("length", [1, 16])
 def test_sequences_are_read_at_random_without_a_copy(spark, tmp_path, configured, length):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     texts, folder, encoder = ODD_TEXTS[:-1], str(tmp_path), tokenizer("byte_bpe_50k.json")
-    write_token_files(documents(spark, enumerate(texts)), folder, SharedTokenizer(spark, "byte_bpe_50k.json"), 7, length)
+    shared = SharedTokenizer(spark, "byte_bpe_50k.json")
+    write_token_files(documents(spark, enumerate(texts)), folder, shared, 7, length)
     # What a lost task attempt would leave behind, made up for the test.
     (tmp_path / "shard-00000000-lost.arrow").write_bytes(b"cut off")
 
@@ -67,3 +69,19 @@ def test_sequences_are_read_at_random_without_a_copy(spark, tmp_path, configured
     assert stream == [token for text in texts for token in (*ids_of(encoder, text), 7)]
     read = read_token_files(spark, folder).orderBy("doc_id").collect()
     assert np.frombuffer(b"".join(row.ids for row in read), "<u4").tolist() == stream
+
+
+def test_one_row_repeated_throughout_is_split_over_shards(spark, tmp_path, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    repeats = spark.range(400, numPartitions=4).selectExpr("1 AS doc_id", "'same' AS text")
+    write_token_files(repeats, str(tmp_path), SharedTokenizer(spark, "byte_bpe_50k.json"), end_id=0)
+    assert spark.read.parquet(f"{tmp_path}/shards").count() > 2
+    assert sorted(row.start for row in read_token_files(spark, str(tmp_path)).collect()) == list(range(0, 800, 2))
+
+
+def test_an_encoder_that_forgets_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(tokenization, "REMEMBERED_BYTES", 300)
+    whole = tokenizer("byte_bpe_50k.json")
+    encoder = Encoder(whole.to_str())
+    for text in ODD_TEXTS[:-1] * 2:
+        assert encoder.encode(pa.array([text], pa.string()))[0].tolist() == ids_of(whole, text)
