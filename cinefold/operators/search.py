@@ -245,7 +245,7 @@ def cross_person_hits(scores: DataFrame) -> DataFrame:
 def matching_submissions(documents: DataFrame, queries: Queries, analyzer: Analyzer) -> DataFrame:
     """Search in reverse: per submitted document and request, the query terms that the document holds."""
     return (
-        build_postings(documents, analyzer, queries.fields, key=("submission_id", "id"))
+        build_postings(documents, analyzer, queries.fields or ["id"], key=("submission_id", "id"))
         .join(queries.terms.withColumnRenamed("query_term", "term"), ["field", "term"])
         .groupBy("request_id", "submission_id", "id")
         .agg(F.sort_array(F.collect_set("term")).alias("matched_terms"))
