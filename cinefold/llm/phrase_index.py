@@ -173,7 +173,8 @@ def find_phrases(
     documents = index.where(F.col("term").isNull() & (F.col("count") > 0))
 
     def search(ids: pa.Array, words: arrays.Words) -> DataFrame:
-        terms = spark.createDataFrame(pa.table({"term": words.vocabulary}), "term binary")
+        # A block's terms are no larger than the block, so they are safe to broadcast.
+        terms = F.broadcast(spark.createDataFrame(pa.table({"term": words.vocabulary}), "term binary"))
         segments = index.join(terms, "term", "left_semi").unionByName(documents).groupBy("segment")
         block = spark.sparkContext.broadcast((ids, *words))
         matches = segments.applyInArrow(lambda rows: _search_segment(rows, block.value, window, slop), schema)
