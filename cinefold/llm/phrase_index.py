@@ -112,21 +112,25 @@ def _united(query: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
     return np.stack([query[opens], start[opens], reach[np.roll(opens, -1)] & 0xFFFFFFFF])
 
 
-def _search_segment(rows: pa.Table, block: tuple, window: int, slop: int) -> pa.Table:
-    segment, ids, queries = _Segment(rows), block[0], arrays.Words(*block[1:])
-    firsts = segment.documents["first"].to_numpy()
-    numbers = pc.index_in(queries.vocabulary, segment.terms).fill_null(-1).to_numpy().astype(np.int64)[queries.codes]
-    absent_before = arrays.offsets_of(numbers < 0)
-    lengths = np.diff(queries.offsets)
+def _phrase_tables(queries: arrays.Words, window: int) -> Iterator[np.ndarray]:
+    """Per phrase length, a row for each distinct phrase of each query: the query's number, then the words' codes."""
+    lengths, query_at = np.diff(queries.offsets), arrays.owners(queries.offsets).astype(np.int32)
     widths = np.minimum(lengths, window)
-    query_at = arrays.owners(queries.offsets)
-    spans = np.empty((3, 0), np.int64)
     for width in np.unique(widths[widths > 0]):
         places = arrays.ranges(queries.offsets[:-1][widths == width], lengths[widths == width] - width + 1)
-        places = places[absent_before[places + width] == absent_before[places]]
-        for phrase, start, end in segment.occurrences(numbers[places[:, None] + np.arange(width)], slop):
+        yield np.unique(np.column_stack([query_at[places], queries.codes[places[:, None] + np.arange(width)]]), axis=0)
+
+
+def _search_segment(rows: pa.Table, slop: int, ids: pa.Array, words: pa.Array, tables: list[np.ndarray]) -> pa.Table:
+    segment = _Segment(rows)
+    firsts = segment.documents["first"].to_numpy()
+    numbers = pc.index_in(words, segment.terms).fill_null(-1).to_numpy().astype(np.int64)
+    spans = np.empty((3, 0), np.int64)
+    for table in tables:
+        possible = table[(numbers >= 0)[table[:, 1:]].all(axis=1)]
+        for phrase, start, end in segment.occurrences(numbers[possible[:, 1:]], slop):
             in_one_document = np.searchsorted(firsts, start, "right") == np.searchsorted(firsts, end - 1, "right")
-            found = np.stack([query_at[places[phrase]], start, end])[:, in_one_document]
+            found = np.stack([possible[phrase, 0], start, end])[:, in_one_document]
             spans = _united(*np.hstack([spans, found]))
     query, start, end = spans
     document = np.searchsorted(firsts, start, "right") - 1
@@ -176,8 +180,8 @@ def find_phrases(
         # A block's terms are no larger than the block, so they are safe to broadcast.
         terms = F.broadcast(spark.createDataFrame(pa.table({"term": words.vocabulary}), "term binary"))
         segments = index.join(terms, "term", "left_semi").unionByName(documents).groupBy("segment")
-        block = spark.sparkContext.broadcast((ids, *words))
-        matches = segments.applyInArrow(lambda rows: _search_segment(rows, block.value, window, slop), schema)
+        block = spark.sparkContext.broadcast((ids, words.vocabulary, list(_phrase_tables(words, window))))
+        matches = segments.applyInArrow(lambda rows: _search_segment(rows, slop, *block.value), schema)
         stored = materialize(matches)
         block.destroy()
         return stored

@@ -1,4 +1,4 @@
-"""Folders of corpus tables: ordinary, odd and empty."""
+"""Folders of corpus tables: ordinary, odd, without any text, and empty."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,10 +44,11 @@ def corpus_dirs(small_dir, tmp_path_factory):
     return {
         "ordinary": small_dir,
         "odd": _write(tmp_path_factory.mktemp("odd_corpus"), ODD_DOCUMENTS, ODD_PAGES, ODD_ITEMS),
+        "blank": _write(tmp_path_factory.mktemp("blank_corpus"), [(None, None), (1, "")], [(1, None, None)], []),
         "empty": _write(tmp_path_factory.mktemp("empty_corpus"), [], [], []),
     }
 
 
-@pytest.fixture(params=["ordinary", "odd", "empty"])
+@pytest.fixture(params=["ordinary", "odd", "blank", "empty"])
 def corpus_dir(request, corpus_dirs):
     return corpus_dirs[request.param]

@@ -27,7 +27,7 @@ def test_report_places_every_id_once(spark, corpus_dir):
         filled[row.sequence_id] += row.length
         placed.update((document, place) for place in range(row.start, row.start + row.length))
     assert placed == Counter((document, place) for document, ids in encoded for place in range(len(ids)))
-    assert filled.total() >= 0.98 * 1024 * len(filled)
+    assert filled.total() >= 0.98 * 1024 * len(filled) or filled.total() < 1024
 
 
 @settings(max_examples=300, deadline=None, database=None)
