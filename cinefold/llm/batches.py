@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Text that a task works on at once. Working arrays take some tens of times this.
 SLICE_BYTES = 4 << 20
@@ -74,9 +75,21 @@ def binary_array(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(flat)])
 
 
+def byte_lengths(texts: pa.Array) -> np.ndarray:
+    """The bytes of each text. Null is empty."""
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy have separate allocators, and a worker would keep the peak of both."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_runs(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of at most ``limit`` bytes, or of one longer text."""
-    return bounded_runs(np.diff(flat_bytes(texts)[1]) + ROW_BYTES, limit)
+    yield from bounded_runs(byte_lengths(texts) + ROW_BYTES, limit)
+    release_memory()
 
 
 def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from cinefold.llm.rows import type_of
 from cinefold.llm.tokenization import Encoder, SharedTokenizer
 
 # A pool holds this much text, or this many examples if they are short. Only its last sequence can be left half empty.
-POOL_BYTES = 6 << 20
+POOL_BYTES = 3 << 20
 POOL_EXAMPLES = 4096
 
 
@@ -156,7 +156,7 @@ def pack_examples(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 32
         for batch in batches:
-            sizes = sum(np.diff(arrays.flat_bytes(batch[column])[1]) for column in ("prompt", "text"))
+            sizes = arrays.byte_lengths(batch["prompt"]) + arrays.byte_lengths(batch["text"])
             for pool in arrays.bounded_runs(np.maximum(sizes, POOL_BYTES // POOL_EXAMPLES), POOL_BYTES):
                 sequences = _pack_pool(batch[pool], tokenizer.encoder(), end_id, limits, next_id)
                 next_id += len(sequences)

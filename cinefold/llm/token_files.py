@@ -93,7 +93,7 @@ def write_token_files(
     order = ["id", F.xxhash64("text"), "origin"]
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = arrays.sliced(batches, 2 * arrays.SLICE_BYTES)
+        slices = arrays.sliced(batches)
         if (first := next(slices, None)) is not None:
             encoder = tokenizer.encoder()
             sequences = _sequence_batches(chain([first], slices), first["id"].type, encoder, end_id, sequence_length)

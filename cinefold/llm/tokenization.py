@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from cinefold.llm import batches as arrays
 
 # Beyond this, an encoder forgets the later half of its parts. The common ones are among those it met first.
-REMEMBERED_BYTES = 40 << 20
+REMEMBERED_BYTES = 24 << 20
 PARTS_PER_CALL = 256
 
 # Texts with every kind of cut. A tokenizer that encodes them differently in parts is given whole texts.
@@ -70,20 +70,30 @@ class Encoder:
     def _encode_in_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         while self._parts.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._parts, self._ids = self._parts[: len(self._parts) // 2], self._ids[: len(self._ids) // 2]
+        arrays.release_memory()
         data, offsets = arrays.flat_bytes(texts)
+        if not len(data):
+            return np.empty(0, np.uint32), offsets
         cuts = _cuts(data, offsets)
-        # Known parts come first, so they keep their numbers and the new ones follow them.
-        known = len(self._parts)
-        parts = pa.concat_arrays([self._parts, arrays.binary_array(data, cuts)]).dictionary_encode()
-        self._parts = parts.dictionary
-        new = self._parts[known:].cast(pa.string())
-        learned = (self._ids_of(new[start : start + PARTS_PER_CALL]) for start in range(0, len(new), PARTS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *learned])
-        ids = pc.take(self._ids, parts.indices[known:])
+        parts = arrays.binary_array(data, cuts).dictionary_encode()
+        places = self._places_of(parts.dictionary)
+        ids = self._ids.take(places[parts.indices.to_numpy()])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
+    def _places_of(self, parts: pa.Array) -> np.ndarray:
+        """Where each of some distinct parts is remembered, after encoding those that are new."""
+        # The known parts are sought among the given ones, whose hash table is the smaller. Misses land in a spare slot.
+        places = np.full(len(parts) + 1, -1, np.int32)
+        places[pc.index_in(self._parts, parts).fill_null(-1).to_numpy()] = np.arange(len(self._parts), dtype=np.int32)
+        unknown = np.flatnonzero(places[:-1] < 0)
+        places[unknown] = len(self._parts) + np.arange(len(unknown))
+        new = parts.take(unknown)
+        learned = (self._ids_of(new[start : start + PARTS_PER_CALL]) for start in range(0, len(new), PARTS_PER_CALL))
+        self._parts, self._ids = pa.concat_arrays([self._parts, new]), pa.concat_arrays([self._ids, *learned])
+        return places
+
     def _ids_of(self, parts: pa.Array) -> pa.Array:
-        words = parts.to_numpy(zero_copy_only=False).tolist()
+        words = parts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(np.array(encoded.word_ids, int), np.arange(len(parts) + 1))
         return pa.ListArray.from_arrays(offsets, pa.array(encoded.ids, pa.uint32()))
