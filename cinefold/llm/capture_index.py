@@ -70,7 +70,7 @@ def look_up(keys: DataFrame, folder: str, by_prefix: bool = False) -> DataFrame:
     """The entries whose key is among ``keys``, each once. With ``by_prefix``, those whose key starts with one of them.
 
     Keys are sorted, so that a task needs few directories, and then regrouped by block, so that each block is read once.
-    Only the list of index files, one row per task that wrote the index, passes through the driver.
+    Only the list of index files, one row per task that wrote the index, is collected.
     """
     spark = keys.sparkSession
     shards = sorted(spark.read.parquet(f"{folder}/shards").toArrow().to_pylist(), key=itemgetter("file"))
