@@ -9,7 +9,7 @@ UTF-8 bytes, with A-Z in lower case, and an end marker. Every bit is predicted i
 4. A last mixer, which starts afresh in each text, learns online from that text's blocks so far.
 
 Spark counts all byte n-grams of the corpus and folds them into the counters. Learners then go online through shares
-of those n-grams, and their weights are averaged. Only the tables of fixed size reach the driver. Neither the model nor
+of those n-grams, and their weights are averaged. Only the tables of fixed size are collected. Neither the model nor
 a text's score depends on how the input is partitioned.
 
 Null and empty texts are the end marker alone. Long texts are scored whole, a stretch at a time. Repeated rows count
@@ -40,7 +40,9 @@ KNOTS = 2 * MAP_RANGE + 2
 
 GRAMS_PER_LEARNER = 100_000
 GRAMS_PER_STEP = 512
-GRAMS_AT_ONCE = 8192
+GRAMS_AT_ONCE = 4096
+# Text that is turned into n-grams at once. It is a whole number of blocks.
+STRETCH_BYTES = 2 << 20
 
 # The last mixer learns after every block. Texts of similar length are read side by side.
 BLOCK_BYTES = 256
@@ -90,8 +92,8 @@ def _stretches(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.nda
     data = np.insert(arrays.lower_ascii(data), np.append(np.zeros(7, int), offsets[1:]), END_MARKER)
     offsets = offsets + np.arange(len(offsets))
     windows = np.ndarray(offsets[-1], ">u8", data, strides=(1,))
-    for start in range(0, len(windows), arrays.SLICE_BYTES):
-        grams = windows[start : start + arrays.SLICE_BYTES] & np.uint64((1 << 8 * (order + 1)) - 1)
+    for start in range(0, len(windows), STRETCH_BYTES):
+        grams = windows[start : start + STRETCH_BYTES] & np.uint64((1 << 8 * (order + 1)) - 1)
         for known in range(order):
             early = offsets[:-1] + known - start
             grams[early[(early >= 0) & (early < len(grams))]] &= np.uint64((1 << 8 * (known + 1)) - 1)
@@ -175,7 +177,7 @@ class ContextModel(NamedTuple):
 
 def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.sliced(batches):
+        for batch in arrays.sliced(batches, STRETCH_BYTES):
             for grams, _ in _stretches(batch["text"], order):
                 distinct, counts = np.unique(grams, return_counts=True)
                 yield pa.record_batch({"gram": distinct.view(np.int64), "count": counts})
@@ -189,9 +191,11 @@ def _counters(shares: DataFrame, predictors: Predictors) -> np.ndarray:
     def fold(rows: pa.Table) -> pa.Table:
         grams = rows["gram"].to_numpy().view(np.uint64)
         counters = 2 * predictors.cells(grams) + _bits(grams)[1][:, :, None]
-        totals = np.bincount(counters.ravel(), np.repeat(rows["count"].to_numpy(), counters[0].size))
-        used = np.flatnonzero(totals)
-        return pa.table({"counter": used.astype(np.int32), "count": totals[used]})
+        times, sums = np.repeat(rows["count"].to_numpy(), 8), []
+        for of_one_predictor in counters.reshape(len(times), -1).T:
+            used, places = np.unique(of_one_predictor.astype(np.int32), return_inverse=True)
+            sums.append(pa.table({"counter": used, "count": np.bincount(places, times)}))
+        return pa.concat_tables(sums)
 
     folded = shares.groupBy("learner").applyInArrow(fold, "counter int, count double")
     totals = folded.groupBy("counter").agg(F.sum("count").cast("float").alias("count")).toArrow()
@@ -236,13 +240,14 @@ def _opinions(grams: np.ndarray, model: ContextModel) -> np.ndarray:
 
 
 def code_lengths(texts: pa.Array, model: ContextModel) -> np.ndarray:
-    """The nats that each text of one of :func:`cinefold.llm.batches.text_runs` costs."""
+    """The nats that each text costs, for texts that fit into one stretch together or for a single longer one."""
     nats = np.zeros(len(texts))
     weights = np.zeros((len(texts), 1 + len(model.predictors.orders)), np.float32)
     weights[:, 0] = 1
     for grams, offsets in _stretches(texts, model.predictors.orders[-1]):
         # Up to the last mixer, a prediction depends on the n-gram alone, and n-grams repeat.
         distinct = pa.array(grams).dictionary_encode()
+        arrays.release_memory()
         opinions, codes = _opinions(distinct.dictionary.to_numpy(), model), distinct.indices.to_numpy()
         lengths = np.diff(offsets)
         for abreast in np.array_split(np.argsort(lengths), -(-len(texts) // TEXTS_ABREAST)):
@@ -265,8 +270,8 @@ def context_score(text: Column | str, model: ContextModel) -> Column:
     """A struct of the text's ``log10_probability`` and its ``bits_per_byte``, both with the end marker."""
 
     def score(texts: pa.Array) -> pa.Array:
-        nats = np.concatenate([code_lengths(texts[run], model) for run in arrays.text_runs(texts)])
-        sizes = np.diff(arrays.flat_bytes(texts)[1]) + 1
+        nats = np.concatenate([code_lengths(texts[run], model) for run in arrays.text_runs(texts, STRETCH_BYTES)])
+        sizes = arrays.byte_lengths(texts) + 1
         return pa.StructArray.from_arrays(
             [-nats / np.log(10), nats / np.log(2) / sizes], ["log10_probability", "bits_per_byte"]
         )

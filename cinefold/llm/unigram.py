@@ -25,7 +25,6 @@ PSEUDO_COUNT = 0.5
 # The broadcast holds at most this many words of at most this many bytes.
 COMMON_WORDS = 500_000
 COMMON_WORD_BYTES = 40
-SLICE_BYTES = 2 * arrays.SLICE_BYTES
 
 
 class Unigrams(NamedTuple):
@@ -40,7 +39,7 @@ class Unigrams(NamedTuple):
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts per slice. The end token is the empty word."""
-    for batch in arrays.sliced(batches, SLICE_BYTES):
+    for batch in arrays.sliced(batches):
         words = arrays.split_words(batch["text"])
         yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
         yield pa.record_batch({"word": [b""], "count": [len(batch)]})
@@ -81,7 +80,7 @@ def _tally(text: Column, common: Broadcast) -> Column:
         return pa.StructArray.from_arrays(columns, ["n_words", "log_counts", "other_words"])
 
     def tally(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([tally_run(texts[run]) for run in arrays.text_runs(texts, SLICE_BYTES)])
+        return pa.concat_arrays([tally_run(texts[run]) for run in arrays.text_runs(texts)])
 
     return F.arrow_udf(tally, "struct<n_words: long, log_counts: double, other_words: array<binary>>")(text)
 

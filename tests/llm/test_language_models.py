@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cinefold.llm import batches, queries
+from cinefold.llm import queries
 from cinefold.llm import context_mixing as mixing
 from cinefold.llm.unigram import fit_unigrams, unigram_scores
 from tests.llm.corpus import ODD_DOCUMENTS, PROSE, documents, lowered, stored, words
@@ -91,7 +91,7 @@ def test_code_lengths_match_bit_by_bit_prediction(model, texts, monkeypatch):
     given = [None, "", "é", texts[0][:900], PROSE * 3]
     wanted = [bit_by_bit(text, model) for text in given]
     assert mixing.code_lengths(pa.array(given), model) == pytest.approx(wanted, rel=1e-3)
-    monkeypatch.setattr(batches, "SLICE_BYTES", 2 * mixing.BLOCK_BYTES)
+    monkeypatch.setattr(mixing, "STRETCH_BYTES", 2 * mixing.BLOCK_BYTES)
     assert mixing.code_lengths(pa.array(given[-1:]), model) == pytest.approx(wanted[-1:], rel=1e-3)
 
 
