@@ -7,17 +7,16 @@ straight through and has two kinds of row:
 - per document: ``term`` null, ``id``, the position of its ``first`` word and its ``count`` of words.
 
 So indexing needs no shuffle, and the list of even the commonest word is spread over all segments. A search moves only
-the lists of the terms that it asks for, and searches every segment in a task of bounded size.
+the lists of the terms that it asks for, once however many queries it has, and a task holds one segment at a time.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,8 @@ from cinefold.sources.scratch import materialize
 SEGMENT_BYTES = 12 << 20
 # Query text that is sent to the tasks at once. Larger query sets are searched block by block.
 QUERY_BLOCK_BYTES = 4 << 20
+# The queries' vocabulary is broadcast up to this size, and joined by a shuffle beyond it.
+BROADCAST_TERM_BYTES = 64 << 20
 CANDIDATES_AT_ONCE = 1 << 20
 
 
@@ -141,14 +142,31 @@ def _search_segment(rows: pa.Table, slop: int, ids: pa.Array, words: pa.Array, t
     )
 
 
+def _total_bytes(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.zeroifnull(F.sum(F.octet_length(column) + arrays.ROW_BYTES))).first()[0]
+
+
+def _query_terms(queries: DataFrame) -> DataFrame:
+    """The distinct terms of the queries, marked for broadcast if they are measured to be small."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.sliced(batches):
+            yield pa.record_batch({"term": arrays.split_words(batch["text"], arrays.NOT_ALPHANUMERIC).vocabulary})
+
+    terms = materialize(queries.select("text").mapInArrow(split, "term binary").distinct())
+    return F.broadcast(terms) if _total_bytes(terms, "term") <= BROADCAST_TERM_BYTES else terms
+
+
 def _query_blocks(queries: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array, arrays.Words]]:
     """The ids and words of the queries, one block of bounded size at a time. There is at least one block."""
 
     def finished() -> tuple[pa.Array, arrays.Words]:
         return pa.array(ids, pa.string()), arrays.split_words(pa.array(texts, pa.binary()), arrays.NOT_ALPHANUMERIC)
 
+    # A partition is fetched whole, so each is made about as small as a block.
+    portions = queries.repartition(_total_bytes(queries, "text") // block_bytes + 1, "id", "text")
     ids, texts, size = [], [], 0
-    for query_id, text in queries.select(F.col("id").cast("string"), F.col("text").cast("binary")).toLocalIterator():
+    for query_id, text in portions.toLocalIterator():
         if ids and size + len(text) > block_bytes:
             yield finished()
             ids, texts, size = [], [], 0
@@ -168,25 +186,30 @@ def find_phrases(
     intersected with the offset-adjusted lists of the others, rarest first.
 
     Returns ``id``, ``query_id`` as text, and the words matched from ``start`` to before ``end``, with a query's
-    overlapping matches united. ``segment`` and ``first`` name the document even where ids repeat.
+    overlapping matches united. ``segment`` and ``first`` name the document even where ids repeat. A repeated query
+    is sought once, and one without words matches nothing.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
     spark = index.sparkSession
     schema = f"segment long, first long, id {type_of(index, 'id')}, query_id string, start long, end long"
+    asked = queries.select(F.col("id").cast("string"), F.col("text").cast("binary")).dropna(subset="text")
+    asked = materialize(asked.distinct())
     documents = index.where(F.col("term").isNull() & (F.col("count") > 0))
-
-    def search(ids: pa.Array, words: arrays.Words) -> DataFrame:
-        # A block's terms are no larger than the block, so they are safe to broadcast.
-        terms = F.broadcast(spark.createDataFrame(pa.table({"term": words.vocabulary}), "term binary"))
-        segments = index.join(terms, "term", "left_semi").unionByName(documents).groupBy("segment")
-        block = spark.sparkContext.broadcast((ids, words.vocabulary, list(_phrase_tables(words, window))))
-        matches = segments.applyInArrow(lambda rows: _search_segment(rows, slop, *block.value), schema)
-        stored = materialize(matches)
+    segments = index.join(_query_terms(asked), "term", "left_semi").unionByName(documents).groupBy("segment")
+    blocks = [
+        spark.sparkContext.broadcast((ids, words.vocabulary, list(_phrase_tables(words, window))))
+        for ids, words in _query_blocks(asked, block_bytes)
+    ]
+
+    def search(block: Broadcast) -> DataFrame:
+        return segments.applyInArrow(lambda rows: _search_segment(rows, slop, *block.value), schema)
+
+    # The branches differ only above the shuffle, so Spark runs it once for all. A task loads only its own block.
+    matches = materialize(reduce(DataFrame.union, map(search, blocks)))
+    for block in blocks:
         block.destroy()
-        return stored
-
-    return reduce(DataFrame.union, starmap(search, _query_blocks(queries, block_bytes)))
+    return matches
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:

@@ -63,6 +63,32 @@ def test_matches_do_not_depend_on_segments_or_query_blocks(spark, tmp_path, slop
     ]
 
 
+def test_more_query_blocks_do_not_read_more_of_the_index(spark, tmp_path):
+    texts = [f"the item{number} of test{number}" for number in range(6)]
+    index = build_index(documents(spark, enumerate(texts)), f"{tmp_path}/index")
+    given = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+
+    def rows_read(block_bytes):
+        read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        assert find_phrases(index.mapInArrow(count, index.schema), given, 4, block_bytes=block_bytes).count() == 6
+        return read.value
+
+    assert rows_read(block_bytes=45) == rows_read(block_bytes=10_000)
+
+
+def test_a_repeated_query_is_sought_once_and_a_null_one_finds_nothing(spark, tmp_path):
+    index = build_index(documents(spark, [(1, "a red fox")]), f"{tmp_path}/index")
+    given = spark.createDataFrame([(7, "red fox")] * 3 + [(8, None)], "id int, text string")
+    matches = find_phrases(index, given, window=4, block_bytes=12)
+    assert bag(matches.select("id", "query_id", "start", "end")) == Counter([(1, "7", 1, 3)])
+
+
 def test_only_the_quoting_rows_are_dropped(spark):
     given = documents(spark, [(1, "a red fox"), (1, "a red"), (2, "fox"), (None, "RED-fox"), (None, None)])
     benchmark = spark.createDataFrame([(1, "red fox")], "item_id int, text string")
