@@ -5,7 +5,8 @@
 3. That settles a bucket if its other members end in one group. The members of the remaining buckets go through the
    exact search of :mod:`cinefold.llm.prefix_filter`, so no bucket is capped and none is expanded into all its pairs.
 
-Every candidate pair is first judged by its collision-corrected estimate, and only then by its sets.
+Every candidate pair is first judged by its collision-corrected estimate, and only then by its sets. The pairs of
+a large group's central member are dealt over many join keys.
 
 Null texts and texts without words link with nothing. Long texts are shingled whole. A pair exactly on the threshold
 links. Every row gets an answer, also one whose id is repeated or null; null ids rank last. No other column is read.
@@ -27,6 +28,9 @@ from cinefold.llm.rows import id_and_text, row_key, type_of, unused_name
 from cinefold.operators.components import component_labels, relabelled, undirected
 from cinefold.sources.scratch import materialize, materialize_if_any
 
+# A node's registers or shingles meet at most about this many pairs under one join key.
+PAIRS_PER_KEY = 256
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -100,12 +104,32 @@ def _with_shingles(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -
     return wanted.drop("key").dropDuplicates(["node"]).mapInArrow(shingle, schema)
 
 
+def split_busy_nodes(pairs: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each pair once, with a ``node_part`` and a ``neighbour_part``, and each set once per ``node_part`` of its node.
+
+    Adaptive execution cannot be left to do this. It goes by the bytes before a join, and a pair is tiny until then.
+    """
+    pairs = materialize(undirected(pairs))
+    ends = pairs.select(F.explode(F.array("node", "neighbour")).alias("node")).groupBy("node")
+    busy = materialize(ends.agg(F.ceil(F.count("*") / PAIRS_PER_KEY).alias("parts")).where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    part = F.pmod(F.xxhash64("node", "neighbour"), parts)
+    for end in ("node", "neighbour"):
+        pairs = pairs.join(busy.toDF(end, "parts"), end, "left").withColumn(f"{end}_part", part).drop("parts")
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    return pairs, sets.join(busy, "node", "left").withColumn("node_part", every_part).drop("parts")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that link. Full sets are fetched only for those that their estimate does not rule out."""
+    pairs, sets = split_busy_nodes(pairs, sets)
+    keys = pairs.columns
 
     def with_both(ends: DataFrame, column: str) -> DataFrame:
-        own = sets.select("node", "size", column)
-        return ends.join(own, "node").join(own.toDF("neighbour", "other_size", "other"), "neighbour")
+        # Were the pairs broadcast, all parts of a node would stay in the task that reads it.
+        own = sets.select("node", "node_part", "size", column).hint("merge")
+        other = own.toDF("neighbour", "neighbour_part", "other_size", "other")
+        return ends.join(own, ["node", "node_part"]).join(other, ["neighbour", "neighbour_part"])
 
     def keep_plausible(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,9 +138,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
             estimate, buckets = hyperminhash.estimate_jaccard(*sketches, *sizes)
             error = np.sqrt(similarity.threshold * (1 - similarity.threshold) / buckets) + 1 / buckets
             plausible = estimate >= similarity.threshold - similarity.deviations * error
-            yield batch.select(["node", "neighbour"]).filter(plausible)
+            yield batch.select(keys).filter(plausible)
 
-    likely = with_both(undirected(pairs), "registers").mapInArrow(keep_plausible, "node long, neighbour long")
+    likely = with_both(pairs, "registers").mapInArrow(keep_plausible, pairs.schema)
     overlap = F.size(F.array_intersect("shingles", "other")).cast("long")
     part, whole = similarity.ratio.as_integer_ratio()
     links = overlap * (whole + part) >= part * (F.col("size") + F.col("other_size"))

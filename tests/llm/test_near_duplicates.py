@@ -10,7 +10,7 @@ import pytest
 
 from cinefold.llm import hyperminhash, prefix_filter, queries
 from cinefold.llm.batches import offsets_of
-from cinefold.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from cinefold.llm.near_duplicates import PAIRS_PER_KEY, drop_near_duplicates, near_duplicate_groups, split_busy_nodes
 from tests.llm.corpus import PROSE, bag, documents, lowered, stored, words
 
 
@@ -98,3 +98,12 @@ def test_chance_agreement_of_registers_is_as_expected():
     registers = sketches(np.random.default_rng(0).integers(2**64, size=(400, 2000), dtype=np.uint64))
     observed = (registers[:200, None] == registers[None, 200:]).sum(axis=2).mean()
     assert hyperminhash.expected_collisions(np.array([2000]), np.array([2000])) == pytest.approx([observed], rel=0.1)
+
+
+def test_the_pairs_of_a_central_node_are_dealt_over_many_keys(spark):
+    nodes = spark.range(20 * PAIRS_PER_KEY).toDF("node")
+    pairs, sets = split_busy_nodes(nodes.selectExpr(f"{10 * PAIRS_PER_KEY}L AS pivot", "node"), nodes)
+    keys = bag(pairs.select("node", "node_part")) + bag(pairs.select("neighbour", "neighbour_part"))
+    assert keys.total() == 2 * (20 * PAIRS_PER_KEY - 1)
+    assert max(keys.values()) < 1.5 * PAIRS_PER_KEY
+    assert bag(sets) == dict.fromkeys(keys, 1)
