@@ -1,10 +1,12 @@
 """Transducers that undo common disguises of identifiers and remember where every character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, dashes and stops that look like the ASCII characters below them.
 LOOKALIKES = str.maketrans(
@@ -12,13 +14,16 @@ LOOKALIKES = str.maketrans(
     "aeijopcsyxABEKMHOPCTX" "aikvopuABEZHIKMNOPTYX" "------.",
 )
 DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+REPEATS = {"": 1, "double ": 2, "triple ": 3}
 
 _DIGIT_NAME = "|".join(DIGIT_NAMES)
+_SPELLED_DIGIT = rf"(double |triple |)({_DIGIT_NAME})(?u:\b)"
+_NAMED_REFERENCE = "&(?:commat|period|plus);"
 _BRACKETED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
-_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
+_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot |_dot_|-dot-)"
 
 # RE2 pattern that every text matches in which the transducers could produce a digit or an at sign, or which has one.
-CUE = rf"(?i)[0-9@]|[^\x00-\x7F\xC0-\xFF]|\b(?:{_DIGIT_NAME}|dot)\b|[\[({{<] ?(?:at|\.)"
+CUE = rf"(?i)[0-9@]|[^\x00-\x7F\xC0-\xFF]|\b(?:{_DIGIT_NAME}|dot)\b|_dot_|[\[({{<] ?(?:at|\.)|{_NAMED_REFERENCE}"
 
 
 class Transducer(NamedTuple):
@@ -40,13 +45,22 @@ def _plain_character(match: re.Match) -> str:
 
 _FLAGS = re.IGNORECASE | re.ASCII
 TRANSDUCERS = (
+    Transducer(
+        re.compile(rf"&#[0-9]{{1,7}};|&#[xX][0-9a-fA-F]{{1,6}};|{_NAMED_REFERENCE}|%(?:40|2[BbEe])"),
+        lambda match: html.unescape(unquote(match[0])),
+    ),
     Transducer(re.compile(r"[^\x00-\x7F\xC0-\xFF]"), _plain_character),
+    # Before figures, "plus" is an ordinary word.
+    Transducer(re.compile(rf"(?u:\b)plus (?={_SPELLED_DIGIT})", _FLAGS), lambda match: "+"),
+    Transducer(
+        re.compile(rf"(?u:\b){_SPELLED_DIGIT}(?:[ -](?={_SPELLED_DIGIT}))?", _FLAGS),
+        lambda match: str(DIGIT_NAMES.index(match[2].lower())) * REPEATS[match[1].lower()],
+    ),
+    # A bare "at" is an ordinary word unless a disguised dot follows the next one, which as a host name is short.
     Transducer(
-        re.compile(rf"(?u:\b)({_DIGIT_NAME})(?u:\b)(?:[ -](?=(?:{_DIGIT_NAME})(?u:\b)))?", _FLAGS),
-        lambda match: str(DIGIT_NAMES.index(match[1].lower())),
+        re.compile(rf"{_BRACKETED_AT}| @ |(?: at |_at_|-at-)(?=[a-z0-9-]{{1,63}}{_DOT}[a-z])", _FLAGS),
+        lambda match: "@",
     ),
-    # A bare "at" is an ordinary word unless a disguised dot follows the next one.
-    Transducer(re.compile(rf"{_BRACKETED_AT}| @ | at (?=[a-z0-9-]+{_DOT}[a-z])", _FLAGS), lambda match: "@"),
     Transducer(re.compile(_DOT, _FLAGS), lambda match: "."),
 )
 

@@ -23,6 +23,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"a@._+- ()0７о\u200b🎬", " at ", " dot ", *"a@b.c 1.2. 256 0000 4111 +1 [at] (.) six".split()]
+FRAGMENTS += ["plus ", "double ", *"_at_ _dot_ -at- -dot- %40 &#64; &#1; &#x200b; &commat; &period;".split()]
 
 
 def is_valid(kind, found):
@@ -64,10 +65,15 @@ def test_plain_spans_all_stay_and_the_quick_scan_misses_nothing(text):
         ("email", "ada DOT camp [at] mail (dot) example (.) org"),
         ("email", "аdа＠exаmple．οrg"),
         ("email", "ﬁona\u200b@\u200bexample.org"),
+        ("email", "ada_at_example_dot_org"),
+        ("email", "ada-at-mail-host-dot-org"),
+        ("email", "&#97;da&#x40;example&period;org"),
+        ("email", "ada%40example.org"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]1"),
         ("card", "four one-one one 1111 １１１１ ١١١١"),
         ("phone", "+one five five five zero one zero zero nine nine"),
+        ("phone", "Plus one triple five zero one double zero double nine"),
     ],
 )
 def test_a_disguise_maps_back_to_its_source_characters(kind, disguise):
@@ -76,12 +82,18 @@ def test_a_disguise_maps_back_to_its_source_characters(kind, disguise):
     assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguise, True)
 
 
-@pytest.mark.parametrize("text", ["Meet at noon. One or two", "Look at example.org", "1.2.3.256, 4111111111111112"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        *("Meet at noon. One or two", "Look at example.org", "1.2.3.256, 4111111111111112"),
+        *("A stay-at-home.Then a polka-dot-tie", "100 plus 123 456 789, 40% &#38; double one"),
+    ],
+)
 def test_ordinary_text_is_left_alone(text):
     assert spans_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "+1 ", "( ", " at a"])
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "+1 ", "( ", " at a", "-at-", "&#1", "double "])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     spans_in(unit * 50_000 + " @")
