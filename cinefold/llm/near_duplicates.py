@@ -105,19 +105,19 @@ def _with_shingles(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -
 
 
 def split_busy_nodes(pairs: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each pair once, with a ``node_part`` and a ``neighbour_part``, and each set once per ``node_part`` of its node.
+    """Each pair once, with a ``node_part`` and a ``neighbour_part``, and each paired set once per ``node_part``.
 
     Adaptive execution cannot be left to do this. It goes by the bytes before a join, and a pair is tiny until then.
     """
     pairs = materialize(undirected(pairs))
     ends = pairs.select(F.explode(F.array("node", "neighbour")).alias("node")).groupBy("node")
-    busy = materialize(ends.agg(F.ceil(F.count("*") / PAIRS_PER_KEY).alias("parts")).where("parts > 1"))
-    parts = F.coalesce("parts", F.lit(1))
-    part = F.pmod(F.xxhash64("node", "neighbour"), parts)
+    parts = materialize(ends.agg(F.ceil(F.count("*") / PAIRS_PER_KEY).alias("parts")))
+    busy = parts.where("parts > 1")
+    part = F.zeroifnull(F.pmod(F.xxhash64("node", "neighbour"), "parts"))
     for end in ("node", "neighbour"):
         pairs = pairs.join(busy.toDF(end, "parts"), end, "left").withColumn(f"{end}_part", part).drop("parts")
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    return pairs, sets.join(busy, "node", "left").withColumn("node_part", every_part).drop("parts")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return pairs, sets.join(parts, "node").withColumn("node_part", every_part).drop("parts")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,8 +126,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     keys = pairs.columns
 
     def with_both(ends: DataFrame, column: str) -> DataFrame:
-        # Were the pairs broadcast, all parts of a node would stay in the task that reads it.
-        own = sets.select("node", "node_part", "size", column).hint("merge")
+        # One shuffle serves both ends, and spreads a node's parts even where the pairs are broadcast.
+        own = sets.select("node", "node_part", "size", column).repartition("node", "node_part")
         other = own.toDF("neighbour", "neighbour_part", "other_size", "other")
         return ends.join(own, ["node", "node_part"]).join(other, ["neighbour", "neighbour_part"])
 
