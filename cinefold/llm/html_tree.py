@@ -152,6 +152,10 @@ class _Builder:
         if displayed and visible and not _is_folded(element):
             element.children.append(text)
 
+    def is_within(self, *names: str) -> bool:
+        """Whether an element with one of these names is open."""
+        return self._innermost(names) > 0
+
     def _style(self, element: Element, parent: Element) -> dict[str, str]:
         """Browser defaults, then rules with a simple selector by rising specificity, then the ``style`` attribute."""
         name, attributes, _ = element
@@ -189,14 +193,16 @@ def parse(html: str) -> tuple[str | None, Element]:
     """The page's title, if it has one, and its body without what a reader cannot see."""
     tokens = list(_tokens(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")))
     builder = _Builder(_style_rules(text for kind, name, text in tokens if name == "style" and kind == "text"))
+    title = None
     for kind, name, content in tokens:
         if kind == "text":
             builder.text(content)
+            if name == "title" and title is None and not builder.is_within("svg", "template"):
+                title = content
         elif name in ("html", "head", "body"):
             continue
         elif kind == "start":
             builder.start(name, content)
         else:
             builder.end(name)
-    title = next((text for kind, name, text in tokens if name == "title" and kind == "text"), None)
     return title and " ".join(title.split()), builder.stack[0].element

@@ -79,3 +79,8 @@ def test_every_visible_letter_of_every_page_is_extracted(spark, corpus_dir):
         letters.feed(html or "")
         letters.close()
         assert Counter(filter(str.isalpha, render(html)[1])) == letters.seen
+
+
+def test_the_tooltip_of_a_drawing_is_not_the_title_of_the_page():
+    assert render("<svg><title>Icon</title></svg><p>Text") == (None, "Text")
+    assert render("<svg><title>Icon</title></svg><title>Page</title>") == ("Page", "")
