@@ -1,6 +1,6 @@
 """The stages together, on planted cases. All texts and identifiers are made up for the tests."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import PROSE, table, tokenizer
+from tests.llm.corpus import PROSE, bag, stored, table, tokenizer
 
 
 def prose(topic):
@@ -45,6 +45,20 @@ def test_odd_and_empty_tables(spark, corpus_dirs, tables, wanted):
     assert decoded(corpus_pipeline.run(spark, corpus_dirs[tables])) == wanted
 
 
+@pytest.mark.parametrize("tables", ["odd", "blank", "empty"])
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_a_stage_alone_keeps_the_columns_and_adds_no_rows(spark, corpus_dirs, name, tables):
+    docs = spark.read.parquet(f"{corpus_dirs[tables]}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dirs[tables])
+    ids = bag(result.select("doc_id"))
+    assert result.dtypes == docs.dtypes
+    assert ids <= Counter(stored(corpus_dirs[tables], "documents", "doc_id"))
+    if tables == "odd":
+        assert ids[11,] == 1
+    if tables == "blank":
+        assert ids.total() == (0 if name == "quality_rules" else 2)
+
+
 def test_masking_keeps_the_schema_and_the_length_true(spark):
     docs = spark.createDataFrame(pa.table({"doc_id": [1, 2], "text": ["é 192.0.2.1", None], "n_chars": [11, None]}))
     masked = corpus_pipeline.mask_identifiers(spark, docs, "")
