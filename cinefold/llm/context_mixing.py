@@ -3,27 +3,30 @@
 The method is that of Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). A text is its
 UTF-8 bytes, with A-Z in lower case, and an end marker. Every bit is predicted in four steps:
 
-1. Each *predictor* hashes the last few bytes and the bits of the current byte to a pair of counters.
+1. Each *predictor* counts the zeros and ones that followed the last few bytes and the bits of the current byte.
 2. A *mixer* adds up their log-odds, with weights gated by the bit's place and the longest context's evidence.
 3. An *adaptive probability map* refines the result, given the bits of the current byte.
 4. A last mixer, which starts afresh in each text, learns online from that text's blocks so far.
 
-Spark counts all byte n-grams of the corpus and folds them into the counters. Learners then go online through shares
-of those n-grams, and their weights are averaged. Only the tables of fixed size are collected. Neither the model nor
-a text's score depends on how the input is partitioned.
+Spark counts all byte n-grams of the corpus, and every context keeps its own exact counts. They grow with the corpus
+and stay a table. A bounded number of the commonest is broadcast, which takes the hot keys out of the join that looks
+up the rest. Learners go online through shares of the n-grams, and their weights are averaged. Neither the model nor a
+text's score depends on the size of the broadcast or on how the input is partitioned.
 
 Null and empty texts are the end marker alone. Long texts are scored whole, a stretch at a time. Repeated rows count
 each time. A model fitted on no rows starts at eight bits per byte.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.llm import batches as arrays
@@ -38,6 +41,8 @@ GATES = 8 * EVIDENCE_LEVELS
 MAP_RANGE = 12
 KNOTS = 2 * MAP_RANGE + 2
 
+# The broadcast holds at most this many n-grams, of 16 bytes each.
+COMMON_GRAMS = 2_500_000
 GRAMS_PER_LEARNER = 100_000
 GRAMS_PER_STEP = 512
 GRAMS_AT_ONCE = 4096
@@ -53,31 +58,91 @@ TEXTS_ABREAST = 24
 
 @dataclass(frozen=True)
 class Predictors:
-    """One predictor per context length in ``orders``, rising and at most 7.
-
-    The longest has ``2 ** table_bits`` counter pairs of eight bytes, and each shorter one a quarter of the next.
-    """
+    """One predictor per context length in ``orders``, rising and at most 7."""
 
     orders: tuple[int, ...] = (1, 2, 3, 4)
-    table_bits: int = 22
 
     def __post_init__(self):
         if list(self.orders) != sorted(set(self.orders) & set(range(8))) or not self.orders:
             raise ValueError("orders must rise and lie between 0 and 7")
-        if not 8 <= self.table_bits <= 27:
-            raise ValueError("table_bits must lie between 8 and 27")
 
-    @property
-    def sizes(self) -> np.ndarray:
-        """The counter pairs of each predictor."""
-        return 1 << np.maximum(self.table_bits - 2 * np.arange(len(self.orders))[::-1], 8)
 
-    def cells(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram, bit of its last byte and predictor, the counter pair in charge."""
-        masks = np.array([(1 << 8 * order) - 1 for order in self.orders], np.uint64)
-        hashes = arrays.scramble((grams[:, None] >> np.uint64(8) & masks) + np.uint64(1)).view(np.int64)
-        slots = (hashes & (self.sizes - 1)) + arrays.offsets_of(self.sizes)[:-1]
-        return slots[:, None, :] ^ _bits(grams)[0][:, :, None]
+def _context_keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """The ``order`` bytes before each last byte, nearest first, so that contexts with the same ending sort together.
+
+    The lowest byte is left free for the byte that follows.
+    """
+    return (grams >> np.uint64(8) & np.uint64((1 << 8 * order) - 1)).byteswap()
+
+
+class _Followers(NamedTuple):
+    """Contexts of one length with all the bytes that followed them, as sorted ``keys``, and their running counts."""
+
+    keys: np.ndarray
+    sums: np.ndarray
+
+    def holds(self, contexts: np.ndarray) -> np.ndarray:
+        """Which of the context keys are here."""
+        if not len(self.keys):
+            return np.zeros(len(contexts), bool)
+        return (self.keys.take(np.searchsorted(self.keys, contexts), mode="clip") ^ contexts) < 256
+
+    def counts(self, asked: np.ndarray) -> np.ndarray:
+        """For sorted keys, at least one: how often a zero and a one came in place of each bit of the last byte."""
+        contexts = asked & ~np.uint64(255)
+        first, last = np.searchsorted(self.keys, contexts[0]), np.searchsorted(self.keys, asked[-1] | 255, "right")
+        keys, sums = self.keys[first:last], self.sums[first : last + 1]
+        low, high = sums[np.searchsorted(keys, contexts)], sums[np.searchsorted(keys, asked | 255, "right")]
+        counts = np.empty((len(asked), 8, 2), np.float32)
+        for place, shift in enumerate(range(7, -1, -1)):
+            so_far = asked >> shift
+            middle = sums[np.searchsorted(keys, (so_far | 1) << shift)]
+            counts[:, place, 0], counts[:, place, 1] = middle - low, high - middle
+            is_one = (so_far & 1).astype(bool)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts
+
+
+# Some of a model's contexts, by their length.
+Counters = dict[int, _Followers]
+
+
+def _counters(contexts: pa.Table, predictors: Predictors) -> Counters:
+    """Rows of :func:`_contexts`, arranged for lookups."""
+    counters = {}
+    for order in predictors.orders:
+        own = contexts.filter(pa.array(contexts["context"].to_numpy() >> 56 == order))
+        followers = pc.list_flatten(own["followers"]).to_numpy().view(np.uint64)
+        keys = _context_keys(own["context"].to_numpy().view(np.uint64) << 8, order)
+        keys = np.repeat(keys, pc.list_value_length(own["followers"]).to_numpy()) | followers & 255
+        ranks = np.argsort(keys)
+        counters[order] = _Followers(keys[ranks], arrays.offsets_of(followers[ranks] >> 8))
+    return counters
+
+
+def _bit_counts(grams: np.ndarray, parts: Sequence[Counters]) -> np.ndarray:
+    """Per n-gram, bit of its last byte and predictor, the zeros and ones counted. No context is in two parts."""
+    counts = []
+    for order in parts[0]:
+        keys, places = np.unique(_context_keys(grams, order) | grams & 255, return_inverse=True)
+        found = np.zeros((len(keys), 8, 2), np.float32)
+        for part in parts:
+            held = part[order].holds(keys & ~np.uint64(255))
+            if held.any():
+                found[held] = part[order].counts(keys[held])
+        # A pair is moved as one value, which is several times faster.
+        counts.append(found.view(np.uint64).take(places, axis=0))
+    return np.stack(counts, axis=2).view(np.float32)
+
+
+def _other_contexts(grams: np.ndarray, common: Counters) -> np.ndarray:
+    """The distinct contexts of the n-grams that are not among the common ones, numbered as in :func:`_contexts`."""
+    grams, others = pc.unique(grams >> 8).to_numpy() << 8, []
+    for order, followers in common.items():
+        keys = np.sort(_context_keys(grams, order))
+        keys = keys[arrays.run_starts(keys)]
+        others.append(keys[~followers.holds(keys)].byteswap().view(np.int64) | order << 56)
+    return np.concatenate(others)
 
 
 def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +192,7 @@ def _untrained(predictors: Predictors) -> tuple[np.ndarray, np.ndarray]:
     return np.full((GATES, width), 1 / width, np.float32), np.zeros(256 * KNOTS, np.float32)
 
 
-def _learn(rows: pa.Table, counters: np.ndarray, predictors: Predictors) -> np.ndarray:
+def _learn(rows: pa.Table, parts: Sequence[Counters], predictors: Predictors) -> np.ndarray:
     """One online pass over n-grams in hash order, by damped Newton steps. Returns the weights, then the map.
 
     Each bit is predicted with its own occurrence taken out of the counters, or rare contexts would look infallible.
@@ -136,11 +201,11 @@ def _learn(rows: pa.Table, counters: np.ndarray, predictors: Predictors) -> np.n
     width = weights.shape[1]
     curvature, map_curvature = np.zeros((GATES, width, width)), np.full(len(corrections), 20.0)
     all_grams, all_times = rows["gram"].to_numpy().view(np.uint64), rows["count"].to_numpy()
-    order = np.argsort(arrays.scramble(all_grams))
+    order, counts = np.argsort(arrays.scramble(all_grams)), _bit_counts(all_grams, parts)
     for step in np.array_split(order, -(-len(order) // GRAMS_PER_STEP)):
         grams, times = all_grams[step], all_times[step, None]
         partial_bytes, bits = _bits(grams)
-        others = counters.take(predictors.cells(grams), axis=0) - np.eye(2, dtype=np.float32)[bits][:, :, None]
+        others = counts[step] - np.eye(2, dtype=np.float32)[bits][:, :, None]
         mixed = _mix(others, partial_bytes, weights, corrections)
 
         error, spread = _error_and_spread(mixed.log_odds, bits, times)
@@ -167,10 +232,11 @@ def _error_and_spread(log_odds: np.ndarray, bits: np.ndarray, times: np.ndarray)
 
 
 class ContextModel(NamedTuple):
-    """A fitted model. The size of its broadcast ``counters`` is fixed by ``predictors``."""
+    """A fitted model. Common contexts are in the broadcast ``counters``, and all others, if any, in ``rare``."""
 
     predictors: Predictors
     counters: Broadcast
+    rare: DataFrame | None
     weights: np.ndarray
     corrections: np.ndarray
 
@@ -185,62 +251,102 @@ def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
     return texts.mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _counters(shares: DataFrame, predictors: Predictors) -> np.ndarray:
-    """How often a zero and a one followed, per cell."""
-
-    def fold(rows: pa.Table) -> pa.Table:
-        grams = rows["gram"].to_numpy().view(np.uint64)
-        counters = 2 * predictors.cells(grams) + _bits(grams)[1][:, :, None]
-        times, sums = np.repeat(rows["count"].to_numpy(), 8), []
-        for of_one_predictor in counters.reshape(len(times), -1).T:
-            used, places = np.unique(of_one_predictor.astype(np.int32), return_inverse=True)
-            sums.append(pa.table({"counter": used, "count": np.bincount(places, times)}))
-        return pa.concat_tables(sums)
-
-    folded = shares.groupBy("learner").applyInArrow(fold, "counter int, count double")
-    totals = folded.groupBy("counter").agg(F.sum("count").cast("float").alias("count")).toArrow()
-    counters = np.zeros((predictors.sizes.sum(), 2), np.float32)
-    counters.ravel()[totals["counter"].to_numpy()] = totals["count"].to_numpy()
-    return counters
+def _contexts(grams: DataFrame, predictors: Predictors) -> DataFrame:
+    """A row per ``context`` (``length << 56 | bytes``): its ``followers`` (``count << 8 | byte``) and their ``total``."""
+
+    def of_length(order: int) -> DataFrame:
+        own = grams
+        if order < predictors.orders[-1]:
+            ending = F.col("gram").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("gram")
+            own = grams.groupBy(ending).agg(F.sum("count").alias("count"))
+        context = F.shiftrightunsigned("gram", 8).bitwiseOR(order << 56)
+        follower = F.shiftleft("count", 8).bitwiseOR(F.col("gram").bitwiseAND(255))
+        return own.select(context.alias("context"), follower.alias("follower"), "count")
+
+    by_context = reduce(DataFrame.union, map(of_length, predictors.orders)).groupBy("context")
+    return by_context.agg(F.collect_list("follower").alias("followers"), F.sum("count").alias("total"))
+
+
+def _common_and_rare(contexts: DataFrame, common_grams: int) -> tuple[pa.Table, DataFrame | None]:
+    """The commonest contexts, with at most ``common_grams`` followers together, and the others if there are any."""
+    magnitude = F.length(F.bin("total"))
+    levels = sorted(contexts.groupBy(magnitude).agg(F.sum(F.size("followers"))).collect(), reverse=True)
+    grams_down_to = np.cumsum([grams for _, grams in levels])
+    rare_bits = next((bits for (bits, _), grams in zip(levels, grams_down_to) if grams > common_grams), 0)
+    common = contexts.where(magnitude > rare_bits).drop("total").toArrow()
+    return common, contexts.where(magnitude <= rare_bits).drop("total") if rare_bits else None
+
+
+def _per_bundle(
+    rows: DataFrame,
+    asked: DataFrame,
+    model: ContextModel,
+    action: Callable[[pa.Table, Sequence[Counters]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``action`` to the rows of each ``bundle``, the common counters and those ``(bundle, context)`` asked for."""
+    predictors, common, bundles = model.predictors, model.counters, rows.groupBy("bundle")
+    if model.rare is None:
+        return bundles.applyInArrow(lambda own: action(own, [common.value]), schema)
+    answers = asked.toDF("asker", "context").join(model.rare, "context").groupBy("asker")
+    return bundles.cogroup(answers).applyInArrow(
+        lambda own, rare: action(own, [common.value, _counters(rare, predictors)]), schema
+    )
 
 
 def fit_context_model(
-    documents: DataFrame, predictors: Predictors = Predictors(), text_column: str = "text"
+    documents: DataFrame,
+    predictors: Predictors = Predictors(),
+    text_column: str = "text",
+    common_grams: int = COMMON_GRAMS,
 ) -> ContextModel:
-    """Learn from every byte of every row. No other column is read."""
+    """Learn from every byte of every row's text. ``common_grams`` bounds the broadcast and changes no score."""
     texts = documents.select(F.col(text_column).cast("string").alias("text"))
     grams = materialize(_gram_counts(texts, predictors.orders[-1]))
+    common, rare = _common_and_rare(materialize(_contexts(grams, predictors)), common_grams)
+    counters = documents.sparkSession.sparkContext.broadcast(_counters(common, predictors))
+    model = ContextModel(predictors, counters, rare, *_untrained(predictors))
     learners = grams.count() // GRAMS_PER_LEARNER + 1
-    shares = grams.withColumn("learner", F.pmod(F.xxhash64("gram"), learners)).repartition(learners, "learner")
-    counters = documents.sparkSession.sparkContext.broadcast(_counters(shares, predictors))
+    shares = grams.withColumn("bundle", F.pmod(F.xxhash64("gram"), learners)).repartition(learners, "bundle")
 
-    def learn(rows: pa.Table) -> pa.Table:
-        values = _learn(rows, counters.value, predictors)
+    def ask(rows: pa.Table) -> pa.Table:
+        others = _other_contexts(rows["gram"].to_numpy().view(np.uint64), counters.value)
+        return pa.table({"bundle": pa.repeat(rows["bundle"][0], len(others)), "context": others})
+
+    def learn(rows: pa.Table, parts: Sequence[Counters]) -> pa.Table:
+        values = _learn(rows, parts, predictors)
+        arrays.release_memory()
         return pa.table({"place": np.arange(len(values)), "value": values})
 
-    learned = shares.groupBy("learner").applyInArrow(learn, "place long, value float")
+    asked = shares.groupBy("bundle").applyInArrow(ask, "bundle long, context long")
+    learned = _per_bundle(shares, asked, model, learn, "place long, value float")
     averages = learned.groupBy("place").agg(F.avg("value").cast("float").alias("value")).toArrow().sort_by("place")
-    weights, corrections = _untrained(predictors)
     if len(averages):
-        weights.ravel()[:], corrections = np.split(averages["value"].to_numpy(), [weights.size])
-    return ContextModel(predictors, counters, weights, corrections)
+        model.weights.ravel()[:], model.corrections[:] = np.split(averages["value"].to_numpy(), [model.weights.size])
+    return model
 
 
-def _opinions(grams: np.ndarray, model: ContextModel) -> np.ndarray:
+def _opinions(grams: np.ndarray, model: ContextModel, parts: Sequence[Counters]) -> np.ndarray:
     """Per n-gram and bit, the refined and the single log-odds against the true bit. A last row of zeros is padding."""
     opinions = np.zeros((len(grams) + 1, 8, 1 + len(model.predictors.orders)), np.float32)
+    by_context = np.argsort(_context_keys(grams, model.predictors.orders[-1]))
     for start in range(0, len(grams), GRAMS_AT_ONCE):
-        some = grams[start : start + GRAMS_AT_ONCE]
-        partial_bytes, bits = _bits(some)
-        counts = model.counters.value.take(model.predictors.cells(some), axis=0)
-        mixed = _mix(counts, partial_bytes, model.weights, model.corrections)
+        some = by_context[start : start + GRAMS_AT_ONCE]
+        partial_bytes, bits = _bits(grams[some])
+        mixed = _mix(_bit_counts(grams[some], parts), partial_bytes, model.weights, model.corrections)
         signs = (1 - 2 * bits).astype(np.float32)[:, :, None]
-        opinions[start : start + len(some)] = np.dstack([mixed.refined, mixed.inputs]) * signs
+        opinions[some] = np.dstack([mixed.refined, mixed.inputs]) * signs
     return opinions
 
 
 def code_lengths(texts: pa.Array, model: ContextModel) -> np.ndarray:
     """The nats that each text costs, for texts that fit into one stretch together or for a single longer one."""
+    if model.rare is not None:
+        raise ValueError("Part of this model is a table, so texts must be scored by context_scores")
+    return _code_lengths(texts, model, [model.counters.value])
+
+
+def _code_lengths(texts: pa.Array, model: ContextModel, parts: Sequence[Counters]) -> np.ndarray:
     nats = np.zeros(len(texts))
     weights = np.zeros((len(texts), 1 + len(model.predictors.orders)), np.float32)
     weights[:, 0] = 1
@@ -248,7 +354,7 @@ def code_lengths(texts: pa.Array, model: ContextModel) -> np.ndarray:
         # Up to the last mixer, a prediction depends on the n-gram alone, and n-grams repeat.
         distinct = pa.array(grams).dictionary_encode()
         arrays.release_memory()
-        opinions, codes = _opinions(distinct.dictionary.to_numpy(), model), distinct.indices.to_numpy()
+        opinions, codes = _opinions(distinct.dictionary.to_numpy(), model, parts), distinct.indices.to_numpy()
         lengths = np.diff(offsets)
         for abreast in np.array_split(np.argsort(lengths), -(-len(texts) // TEXTS_ABREAST)):
             for start in range(0, lengths[abreast[-1]], BLOCK_BYTES):
@@ -266,14 +372,39 @@ def code_lengths(texts: pa.Array, model: ContextModel) -> np.ndarray:
     return nats
 
 
-def context_score(text: Column | str, model: ContextModel) -> Column:
-    """A struct of the text's ``log10_probability`` and its ``bits_per_byte``, both with the end marker."""
+def bundle_texts(documents: DataFrame, model: ContextModel, *carried: str, text_column: str = "text") -> DataFrame:
+    """Store the ``carried`` columns and ``text`` with a unique ``row`` number, in a ``bundle`` of bounded size.
+
+    The first row of a bundle lists the ``other_contexts`` of all its texts: those that the broadcast does not hold.
+    """
+    common, order, has_rare = model.counters, model.predictors.orders[-1], model.rare is not None
+
+    def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(arrays.sliced(batches, STRETCH_BYTES)):
+            stretches = _stretches(batch["text"], order) if has_rare else ()
+            others = pa.chunked_array([_other_contexts(grams, common.value) for grams, _ in stretches], pa.int64())
+            others = others.unique()
+            lists = pa.ListArray.from_arrays(np.append(0, np.full(len(batch), len(others))), others)
+            numbers = pa.repeat(TaskContext.get().partitionId() << 32 | number, len(batch))
+            yield batch.append_column("bundle", numbers).append_column("other_contexts", lists)
+
+    rows = documents.select(*carried, F.col(text_column).cast("string").alias("text"))
+    bundled = rows.mapInArrow(bundle, f"{rows.schema.toDDL()}, bundle long, other_contexts array<long>")
+    return materialize(bundled.withColumn("row", F.monotonically_increasing_id()))
 
-    def score(texts: pa.Array) -> pa.Array:
-        nats = np.concatenate([code_lengths(texts[run], model) for run in arrays.text_runs(texts, STRETCH_BYTES)])
-        sizes = arrays.byte_lengths(texts) + 1
-        return pa.StructArray.from_arrays(
-            [-nats / np.log(10), nats / np.log(2) / sizes], ["log10_probability", "bits_per_byte"]
+
+def context_scores(bundled: DataFrame, model: ContextModel) -> DataFrame:
+    """Per ``row`` of :func:`bundle_texts`, its ``log10_probability`` and ``bits_per_byte``, both with the end marker."""
+    mixers = model._replace(rare=None)
+
+    def score(rows: pa.Table, parts: Sequence[Counters]) -> pa.Table:
+        texts = rows["text"].combine_chunks()
+        nats, sizes = _code_lengths(texts, mixers, parts), arrays.byte_lengths(texts) + 1
+        arrays.release_memory()
+        return pa.table(
+            {"row": rows["row"], "log10_probability": -nats / np.log(10), "bits_per_byte": nats / np.log(2) / sizes}
         )
 
-    return F.arrow_udf(score, "struct<log10_probability: double, bits_per_byte: double>")(text)
+    asked = bundled.select("bundle", F.explode("other_contexts"))
+    schema = "row long, log10_probability double, bits_per_byte double"
+    return _per_bundle(bundled.select("bundle", "row", "text"), asked, model, score, schema)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.llm import personal_data, quality, warc
-from cinefold.llm.context_mixing import context_score, fit_context_model
+from cinefold.llm.context_mixing import bundle_texts, context_scores, fit_context_model
 from cinefold.llm.decontamination import contamination
 from cinefold.llm.html_text import extract_text
 from cinefold.llm.near_duplicates import near_duplicate_groups
@@ -120,10 +120,12 @@ def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     training = documents.where(~F.col("held_out"))
     unigrams = fit_unigrams(training)
-    mixed = context_score(F.col("text").cast("string"), fit_context_model(training)).alias("mixed")
-    return unigram_scores(documents, unigrams, "doc_id", "held_out", mixed).select(
+    model = fit_context_model(training)
+    bundled = bundle_texts(documents, model, "doc_id", "held_out")
+    base = unigram_scores(bundled, unigrams, "row", "doc_id", "held_out")
+    return base.join(context_scores(bundled, model), "row").select(
         *("doc_id", "held_out", "n_tokens", "n_known", F.lit(unigrams.tokens).cast("long").alias("train_tokens")),
-        *("base_score", F.col("mixed.log10_probability").alias("score"), "mixed.bits_per_byte"),
+        *("base_score", F.col("log10_probability").alias("score"), "bits_per_byte"),
     )
 
 

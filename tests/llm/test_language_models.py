@@ -64,14 +64,29 @@ def bits_per_byte(texts, model):
     return mixing.code_lengths(pa.array(texts), model).sum() / math.log(2) / sum(len(text.encode()) for text in texts)
 
 
-def bit_by_bit(text, model):
-    nats, history = 0, 0
-    last_weights = np.eye(1 + len(model.predictors.orders))[0]
+def grams_of(text, order):
+    data = bytes(order) + lowered(text).encode() + bytes([mixing.END_MARKER])
+    return [data[start : start + order + 1] for start in range(len(data) - order)]
+
+
+def plain_bit_counts(texts, orders):
+    """How often each context was followed by each beginning of a byte, which is written behind a leading one."""
+    counts = Counter()
+    for gram, times in Counter(gram for text in texts for order in orders for gram in grams_of(text, order)).items():
+        for shift in range(8):
+            counts[gram[:-1], (256 | gram[-1]) >> shift] += times
+    return counts
+
+
+def bit_by_bit(text, model, counts):
+    nats, orders = 0, model.predictors.orders
+    last_weights = np.eye(1 + len(orders))[0]
     gradient = 0 * last_weights
-    for place, byte in enumerate([*lowered(text).encode(), mixing.END_MARKER], 1):
-        history = (history << 8 | byte) % 256 ** (model.predictors.orders[-1] + 1)
-        for number, cells in enumerate(model.predictors.cells(np.array([history], np.uint64))[0]):
-            zeros, ones = model.counters.value[cells].astype(float).T
+    for place, gram in enumerate(grams_of(text, orders[-1]), 1):
+        byte, contexts = gram[-1], [gram[-1 - order : -1] for order in orders]
+        for number in range(8):
+            so_far = (256 | byte) >> (8 - number)
+            zeros, ones = np.array([[counts[context, 2 * so_far + bit] for context in contexts] for bit in (0, 1)])
             inputs = np.log((ones + mixing.PSEUDO_COUNT) / (zeros + mixing.PSEUDO_COUNT))
             evidence = min(int(math.log2(1 + 3 * (zeros[-1] + ones[-1]))) // 2, mixing.EVIDENCE_LEVELS - 1)
             mixed = inputs @ model.weights[8 * evidence + number]
@@ -89,12 +104,30 @@ def bit_by_bit(text, model):
 
 def test_code_lengths_match_bit_by_bit_prediction(model, texts, monkeypatch):
     given = [None, "", "é", texts[0][:900], PROSE * 3]
-    wanted = [bit_by_bit(text, model) for text in given]
+    counts = plain_bit_counts(texts[40:], model.predictors.orders)
+    wanted = [bit_by_bit(text, model, counts) for text in given]
     assert mixing.code_lengths(pa.array(given), model) == pytest.approx(wanted, rel=1e-3)
     monkeypatch.setattr(mixing, "STRETCH_BYTES", 2 * mixing.BLOCK_BYTES)
     assert mixing.code_lengths(pa.array(given[-1:]), model) == pytest.approx(wanted[-1:], rel=1e-3)
 
 
+@pytest.mark.parametrize(("orders", "common_grams"), [((1, 2, 3, 4), 2000), ((0, 7), 0)])
+def test_contexts_beyond_the_broadcast_keep_their_own_counts(spark, texts, orders, common_grams):
+    training = [*texts[40:60], "é ü ß", None]
+    rows, predictors = documents(spark, enumerate(training)), mixing.Predictors(orders)
+    model = mixing.fit_context_model(rows, predictors, common_grams=common_grams)
+    assert sum(len(followers.keys) for followers in model.counters.value.values()) <= common_grams
+    assert model.weights == pytest.approx(mixing.fit_context_model(rows, predictors).weights)
+
+    given, counts = [None, "", "é ü ß", texts[0][:600], texts[40][:600]], plain_bit_counts(training, orders)
+    bundled = mixing.bundle_texts(documents(spark, enumerate(given)), model, "doc_id")
+    scores = bundled.join(mixing.context_scores(bundled, model), "row").orderBy("doc_id").collect()
+    wanted = [-bit_by_bit(text, model, counts) / math.log(10) for text in given]
+    assert [row.log10_probability for row in scores] == pytest.approx(wanted, rel=1e-3)
+    with pytest.raises(ValueError, match="is a table"):
+        mixing.code_lengths(pa.array(given), model)
+
+
 def test_every_part_of_the_model_helps_on_held_out_text(model, texts, monkeypatch):
     held_out = texts[:40]
     shuffled = ["".join(random.Random(1).sample(text, len(text))) for text in held_out]
@@ -107,5 +140,5 @@ def test_every_part_of_the_model_helps_on_held_out_text(model, texts, monkeypatc
 
 def test_the_model_does_not_depend_on_partitioning(spark, model, texts):
     other = mixing.fit_context_model(documents(spark, enumerate(texts[:39:-1])).repartition(5))
-    assert np.array_equal(other.counters.value, model.counters.value)
+    np.testing.assert_equal(other.counters.value, model.counters.value)
     assert other.weights == pytest.approx(model.weights)
