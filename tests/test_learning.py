@@ -117,6 +117,30 @@ def stored_texts(spark, medium_dir):
     return themes.document_terms(documents, analyzer), genres
 
 
+@pytest.mark.parametrize("options", [{}, {"block_steps": 5000}])
+def test_related_terms_count_every_detour_however_weak(stored_texts, options):
+    texts, _ = stored_texts
+    films = Counter(term for (terms,) in column(texts, "passages").values() for term in set(terms))
+    gains = defaultdict(Counter)
+    for row in records(themes.associations(texts)):
+        if row["documents"] < films[row["related_term"]]:
+            gains[row["term"]][row["related_term"]] = row["score"] * (1 - row["documents"] / films[row["related_term"]])
+    totals = {term: own.total() for term, own in gains.items()}
+    steps = {term: {other: gain / totals[term] for other, gain in own.items()} for term, own in gains.items()}
+
+    wanted = {}
+    for term, own in steps.items():
+        chances = defaultdict(float, own)
+        for via, chance in own.items():
+            for other, onward in steps.get(via, {}).items():
+                chances[other] += chance * onward
+        best = sorted((-round(chance / 2, 6), other) for other, chance in chances.items() if other != term)[:10]
+        wanted |= {(term, place, other): -score for place, (score, other) in enumerate(best, 1)}
+    rows = themes.related_terms(texts, **options).collect()
+    assert len(rows) == len(wanted)
+    assert {tuple(row[:3]): row.score for row in rows} == pytest.approx(wanted)
+
+
 def test_frequent_terms_get_lists_that_follow_the_genres_and_only_grow_longer(stored_texts):
     texts, genres = stored_texts
     longer = themes.related_terms(texts, per_term=10).toArrow()
