@@ -3,6 +3,7 @@
 Each host has its own tree, with one level per path segment. Numbers and hexadecimal ids in a segment are generalised
 first. Then, level by level, a branch keeps its name only if its share of bad URLs differs significantly from that of
 its siblings. All others merge into the wildcard ``*``, subtrees included. A leaf is a template such as ``/tag/*``.
+A tree is as deep as its paths. Levels at which no branch keeps its name are passed in one step.
 
 The trees are tables. They are fitted on counts per distinct path shape, by aggregates and joins that Spark can split,
 so a host with a third of all URLs is no bottleneck and no tree is gathered anywhere.
@@ -41,30 +42,40 @@ class TreeSettings:
 
     A branch stays apart from its siblings if both sides have ``support`` labels and the two-proportion test gives at
     least ``z_score``. A template's share of bad URLs is smoothed by ``smoothing`` made-up labels at its host's rate,
-    and that rate likewise towards ``prior``. Segments beyond ``levels`` form one last segment together.
+    and that rate likewise towards ``prior``.
     """
 
     support: int = 3
     z_score: float = 2.58
     smoothing: float = 4.0
     prior: float = 0.2
-    levels: int = 6
 
 
 class TemplateTree(NamedTuple):
-    """Per level the ``named`` branches ``(host, template, segment)``, and the ``templates`` with their ``purity``."""
+    """The ``named`` branches ``(host, template, segment)`` by level, and the ``templates`` with their ``purity``.
 
-    named: list[DataFrame]
+    Levels count from 0, and those without a named branch are left out. ``depth`` is that of the deepest labelled path.
+    """
+
+    named: dict[int, DataFrame]
     templates: DataFrame
+    depth: int
 
 
-def _shapes(urls: DataFrame, levels: int) -> DataFrame:
+def _shapes(urls: DataFrame, levels: int = -1) -> DataFrame:
     """Add each path's generalised segments as ``rest``, and the root as its ``template`` so far."""
     path = F.regexp_replace("path", HEXADECIMAL_ID, "{id}")
     path = F.btrim(F.regexp_replace(F.regexp_replace(path, "[0-9]+", "{n}"), "//+", "/"), F.lit("/"))
     return urls.withColumns({"template": F.lit(""), "rest": F.array_remove(F.split(path, "/", levels), "")})
 
 
+def _skip(shapes: DataFrame, levels: int) -> DataFrame:
+    """Move each shape's next segments, up to ``levels`` of them, into its template as wildcards."""
+    wildcards = F.repeat(F.lit("/*"), F.least(F.size("rest"), F.lit(levels)))
+    rest = F.slice("rest", levels + 1, F.size("rest"))
+    return shapes.withColumns({"template": F.concat("template", wildcards), "rest": rest})
+
+
 def _descend(shapes: DataFrame, named: DataFrame) -> DataFrame:
     """Move each shape's next segment into its template: by name if the tree has that branch, else as the wildcard."""
     stepping = shapes.withColumn("segment", F.get("rest", 0))
@@ -79,15 +90,17 @@ def _totals(counts: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def _distinctive_branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The next level's branches whose share of bad URLs differs from that of all their siblings together."""
-    branches = _totals(shapes.where(F.size("rest") > 0), "host", "template", F.col("rest")[0].alias("segment"))
-    parents = _totals(branches, "host", "template").toDF("host", "template", "all_labelled", "all_bad")
+    """The branches ``ahead`` whose share of bad URLs differs from their siblings', if all levels before are merged."""
+    segments = shapes.select("host", "template", "labelled", "bad", F.posexplode("rest").alias("ahead", "segment"))
+    parent = ["host", "template", "ahead"]
+    branches = _totals(segments, *parent, "segment")
+    parents = _totals(branches, *parent).toDF(*parent, "all_labelled", "all_bad")
     own, others = F.col("labelled").cast("double"), (F.col("all_labelled") - F.col("labelled")).cast("double")
     rate = F.col("all_bad") / F.col("all_labelled")
     variance = rate * (1 - rate) * own * others / F.col("all_labelled")
     differs = F.pow(F.col("bad") - own * rate, 2) > settings.z_score**2 * variance
-    compared = branches.where(own >= settings.support).join(parents, ["host", "template"])
-    return materialize(compared.where((others >= settings.support) & differs).select("host", "template", "segment"))
+    compared = branches.where(own >= settings.support).join(parents, parent)
+    return materialize(compared.where((others >= settings.support) & differs).select(*parent, "segment"))
 
 
 def fit_templates(labelled: DataFrame, settings: TreeSettings = TreeSettings()) -> TemplateTree:
@@ -98,11 +111,19 @@ def fit_templates(labelled: DataFrame, settings: TreeSettings = TreeSettings())
         F.col("bad").isNotNull().cast("long").alias("labelled"),
         F.col("bad").cast("long").alias("bad"),
     )
-    shapes = _totals(_shapes(counts, settings.levels), "host", "template", "rest").where("labelled > 0")
-    named = []
-    for _ in range(shapes.agg(F.max(F.size("rest"))).first()[0] or 1):
-        named.append(_distinctive_branches(shapes, settings))
-        shapes = _totals(_descend(shapes, named[-1]), "host", "template", "rest")
+    shapes = _totals(_shapes(counts), "host", "template", "rest").where("labelled > 0")
+    named, level, depth = {}, 0, shapes.agg(F.max(F.size("rest"))).first()[0] or 1
+    while level < depth:
+        branches = _distinctive_branches(shapes, settings)
+        # Only the nearest are certain, because they change which of the deeper branches are siblings.
+        ahead = branches.agg(F.min("ahead")).first()[0]
+        if ahead is None:
+            shapes, level = _skip(shapes, depth - level), depth
+        else:
+            merged = F.concat("template", F.lit("/*" * ahead)).alias("template")
+            named[level + ahead] = nearest = branches.where(F.col("ahead") == ahead).select("host", merged, "segment")
+            shapes, level = _descend(_skip(shapes, ahead), nearest), level + ahead + 1
+        shapes = _totals(shapes, "host", "template", "rest")
 
     def smoothed(towards: Column) -> Column:
         return (F.col("bad") + settings.smoothing * towards) / (F.col("labelled") + settings.smoothing)
@@ -110,7 +131,7 @@ def fit_templates(labelled: DataFrame, settings: TreeSettings = TreeSettings())
     hosts = _totals(shapes, "host").select("host", smoothed(F.lit(settings.prior)).alias("host_rate"))
     purity = smoothed(F.col("host_rate")).alias("purity")
     templates = shapes.join(hosts, "host").select("host", "template", "labelled", "bad", purity)
-    return TemplateTree(named, materialize(templates))
+    return TemplateTree(named, materialize(templates), depth)
 
 
 def _winning_rule(rules: Sequence[UrlRule]) -> Column:
@@ -140,9 +161,10 @@ def judge_urls(
     """
     url = F.col(url_column)
     urls = pages.select(F.col(id_column).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"))
-    urls = _shapes(urls, len(tree.named))
-    for named in tree.named:
-        urls = _descend(urls, named)
+    urls, passed = _shapes(urls, tree.depth), 0
+    for level, named in tree.named.items():
+        urls, passed = _descend(_skip(urls, level - passed), named), level + 1
+    urls = _skip(urls, tree.depth - passed)
     learned = F.when(F.col("purity") > max_purity, "block").otherwise("allow")
     return (
         urls.join(tree.templates, ["host", "template"], "left")

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from cinefold.llm import queries
 from cinefold.llm.url_filter import UrlRule, fit_templates, judge_urls
 from tests.llm.corpus import lowered, pages, stored
@@ -56,3 +58,20 @@ def test_bad_templates_are_blocked_for_urls_never_seen(spark):
     rules = [UrlRule("allow", "spam.example"), UrlRule("allow", "new.example"), UrlRule("block", "new.example")]
     overruled = judge_urls(given, tree, rules).where("rule IS NOT NULL").collect()
     assert {(row.host, row.verdict) for row in overruled} == {("spam.example", "allow"), ("new.example", "block")}
+
+
+@pytest.mark.parametrize("depth", [5, 300])
+def test_branches_are_told_apart_at_any_depth(spark, depth):
+    draw = random.Random(3)
+
+    def url(kind):
+        # The site is made up for the test.
+        return f"http://deep.example{'/a' * depth}/{kind}/{''.join(draw.choices('ghijklmnop', k=9))}"
+
+    labels = [(url(kind), kind == "spam") for kind in ("spam", "news") for _ in range(20)]
+    tree = fit_templates(spark.createDataFrame(labels, "url string, bad boolean"))
+    rows = judge_urls(pages(spark, [(1, url("spam"), None), (2, url("news"), None)]), tree).orderBy("page_id").collect()
+    assert [(row.verdict, row.template) for row in rows] == [
+        ("block", "/*" * depth + "/spam/*"),
+        ("allow", "/*" * depth + "/news/*"),
+    ]
