@@ -11,21 +11,21 @@ the lists of the terms that it asks for, once however many queries it has, and a
 """
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.llm import batches as arrays
+from cinefold.llm import shard_files
 from cinefold.llm.rows import id_and_text, type_of
-from cinefold.sources.scratch import materialize
+from cinefold.sources.scratch import materialize, scratch_folder
 
 SEGMENT_BYTES = 12 << 20
-# Query text that is sent to the tasks at once. Larger query sets are searched block by block.
+# About this much query text is held by a task at once. Larger query sets are searched block by block.
 QUERY_BLOCK_BYTES = 4 << 20
 # The queries' vocabulary is broadcast up to this size, and joined by a shuffle beyond it.
 BROADCAST_TERM_BYTES = 64 << 20
@@ -122,8 +122,7 @@ def _phrase_tables(queries: arrays.Words, window: int) -> Iterator[np.ndarray]:
         yield np.unique(np.column_stack([query_at[places], queries.codes[places[:, None] + np.arange(width)]]), axis=0)
 
 
-def _search_segment(rows: pa.Table, slop: int, ids: pa.Array, words: pa.Array, tables: list[np.ndarray]) -> pa.Table:
-    segment = _Segment(rows)
+def _search_segment(segment: _Segment, slop: int, ids: pa.Array, words: pa.Array, tables: list[np.ndarray]) -> pa.Table:
     firsts = segment.documents["first"].to_numpy()
     numbers = pc.index_in(words, segment.terms).fill_null(-1).to_numpy().astype(np.int64)
     spans = np.empty((3, 0), np.int64)
@@ -157,23 +156,28 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     return F.broadcast(terms) if _total_bytes(terms, "term") <= BROADCAST_TERM_BYTES else terms
 
 
-def _query_blocks(queries: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array, arrays.Words]]:
-    """The ids and words of the queries, one block of bounded size at a time. There is at least one block."""
+def _write_blocks(queries: DataFrame, window: int, block_bytes: int, folder: str) -> list[str]:
+    """Have tasks store the ids, vocabulary and phrase tables of each block of queries. Returns the files' names."""
 
-    def finished() -> tuple[pa.Array, arrays.Words]:
-        return pa.array(ids, pa.string()), arrays.split_words(pa.array(texts, pa.binary()), arrays.NOT_ALPHANUMERIC)
+    def write(rows: pa.Table) -> pa.Table:
+        words = arrays.split_words(rows["text"].combine_chunks(), arrays.NOT_ALPHANUMERIC)
+        parts = [rows["id"].combine_chunks(), words.vocabulary]
+        parts += [pa.FixedSizeListArray.from_arrays(own.ravel(), own.shape[1]) for own in _phrase_tables(words, window)]
+        block = pa.table({str(n): pa.ListArray.from_arrays([0, len(part)], part) for n, part in enumerate(parts)})
+        name, stream = shard_files.create(folder, ".arrow")
+        with stream, pa.ipc.new_file(stream, block.schema) as writer:
+            writer.write(block)
+        return pa.table({"name": [name]})
 
-    # A partition is fetched whole, so each is made about as small as a block.
-    portions = queries.repartition(_total_bytes(queries, "text") // block_bytes + 1, "id", "text")
-    ids, texts, size = [], [], 0
-    for query_id, text in portions.toLocalIterator():
-        if ids and size + len(text) > block_bytes:
-            yield finished()
-            ids, texts, size = [], [], 0
-        ids.append(query_id)
-        texts.append(bytes(text))
-        size += len(text) + len(query_id or "") + 1
-    yield finished()
+    blocks = _total_bytes(queries, "text") // block_bytes + 1
+    numbered = queries.withColumn("block", F.pmod(F.xxhash64("id", "text"), blocks)).repartition(blocks, "block")
+    return [row.name for row in numbered.groupBy("block").applyInArrow(write, "name string").collect()]
+
+
+def _read_block(folder: str, name: str) -> tuple[pa.Array, pa.Array, list[np.ndarray]]:
+    with shard_files.open_file(folder, name) as file:
+        ids, words, *tables = (column.flatten() for column in pa.ipc.open_file(file).get_batch(0).columns)
+    return ids, words, [table.flatten().to_numpy().reshape(len(table), -1) for table in tables]
 
 
 def find_phrases(
@@ -197,18 +201,16 @@ def find_phrases(
     asked = materialize(asked.distinct())
     documents = index.where(F.col("term").isNull() & (F.col("count") > 0))
     segments = index.join(_query_terms(asked), "term", "left_semi").unionByName(documents).groupBy("segment")
-    blocks = [
-        spark.sparkContext.broadcast((ids, words.vocabulary, list(_phrase_tables(words, window))))
-        for ids, words in _query_blocks(asked, block_bytes)
-    ]
-
-    def search(block: Broadcast) -> DataFrame:
-        return segments.applyInArrow(lambda rows: _search_segment(rows, slop, *block.value), schema)
-
-    # The branches differ only above the shuffle, so Spark runs it once for all. A task loads only its own block.
-    matches = materialize(reduce(DataFrame.union, map(search, blocks)))
-    for block in blocks:
-        block.destroy()
+    folder = scratch_folder(spark, "queries")
+    path, names = folder.path, _write_blocks(asked, window, block_bytes, folder.path)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment = _Segment(pa.Table.from_batches(batches))
+        for name in names:
+            yield from _search_segment(segment, slop, *_read_block(path, name)).to_batches()
+
+    matches = materialize(segments.applyInArrow(search, schema))
+    folder.discard()
     return matches
 
 

@@ -82,6 +82,26 @@ def test_more_query_blocks_do_not_read_more_of_the_index(spark, tmp_path):
     assert rows_read(block_bytes=45) == rows_read(block_bytes=10_000)
 
 
+def test_the_texts_of_queries_stay_in_the_tasks(spark, tmp_path, monkeypatch):
+    index = build_index(documents(spark, [(1, "a red fox 7")]), f"{tmp_path}/index")
+    given = spark.range(200).selectExpr("id", "concat('red fox ', id) AS text")
+    fetched = []
+
+    def recorded(fetch):
+        def record(*args, **options):
+            rows = list(fetch(*args, **options))
+            fetched.extend(rows)
+            return rows
+
+        return record
+
+    for name in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(type(given), name, recorded(getattr(type(given), name)))
+    matches = find_phrases(index, given, window=4, block_bytes=4000)
+    assert len(fetched) < 10 and "fox" not in str(fetched)
+    assert bag(matches.select("id", "query_id", "start", "end")) == Counter([(1, "7", 1, 4)])
+
+
 def test_a_repeated_query_is_sought_once_and_a_null_one_finds_nothing(spark, tmp_path):
     index = build_index(documents(spark, [(1, "a red fox")]), f"{tmp_path}/index")
     given = spark.createDataFrame([(7, "red fox")] * 3 + [(8, None)], "id int, text string")
