@@ -252,7 +252,7 @@ def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
 
 
 def _contexts(grams: DataFrame, predictors: Predictors) -> DataFrame:
-    """A row per ``context`` (``length << 56 | bytes``): its ``followers`` (``count << 8 | byte``) and their ``total``."""
+    """Per ``context`` (``length << 56 | bytes``): its ``followers`` (``count << 8 | byte``) and their ``total``."""
 
     def of_length(order: int) -> DataFrame:
         own = grams
@@ -284,7 +284,7 @@ def _per_bundle(
     action: Callable[[pa.Table, Sequence[Counters]], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Apply ``action`` to the rows of each ``bundle``, the common counters and those ``(bundle, context)`` asked for."""
+    """Apply ``action`` to each ``bundle`` of rows, the common counters and those ``(bundle, context)`` asked for."""
     predictors, common, bundles = model.predictors, model.counters, rows.groupBy("bundle")
     if model.rare is None:
         return bundles.applyInArrow(lambda own: action(own, [common.value]), schema)
@@ -363,11 +363,13 @@ def _code_lengths(texts: pa.Array, model: ContextModel, parts: Sequence[Counters
                 padding = places >= lengths[active, None]
                 block = np.where(padding, -1, codes.take(offsets[active, None] + places, mode="clip"))
                 inputs = opinions.take(block, axis=0).reshape(len(active), 8 * BLOCK_BYTES, -1)
-                odds_against = np.exp(np.clip((inputs @ weights[active, :, None])[..., 0], -30, 30))
+                inputs = np.ascontiguousarray(inputs.transpose(0, 2, 1))
+                odds_against = np.exp(np.clip((weights[active, None, :] @ inputs)[:, 0], -30, 30))
                 inverse = 1 + odds_against
-                padding_nats = 8 * padding.sum(axis=1) * np.log(np.float32(2))
-                nats[active] += np.log(inverse).sum(axis=1, dtype=float) - padding_nats
-                gradient = ((odds_against / inverse)[:, None, :] @ inputs)[:, 0]
+                # Sixteen factors of up to e^30 fit into a double, and share one logarithm.
+                products = inverse.reshape(len(active), 16, -1).prod(axis=1, dtype=float)
+                nats[active] += np.log(products).sum(axis=1) - 8 * padding.sum(axis=1) * np.log(2)
+                gradient = (inputs @ (odds_against / inverse)[:, :, None])[..., 0]
                 weights[active] -= np.clip(LEARNING_RATE * gradient, -MAX_STEP, MAX_STEP)
     return nats
 
@@ -394,7 +396,7 @@ def bundle_texts(documents: DataFrame, model: ContextModel, *carried: str, text_
 
 
 def context_scores(bundled: DataFrame, model: ContextModel) -> DataFrame:
-    """Per ``row`` of :func:`bundle_texts`, its ``log10_probability`` and ``bits_per_byte``, both with the end marker."""
+    """Per ``row`` of :func:`bundle_texts`, its ``log10_probability`` and ``bits_per_byte``, with the end marker."""
     mixers = model._replace(rare=None)
 
     def score(rows: pa.Table, parts: Sequence[Counters]) -> pa.Table:
