@@ -54,22 +54,21 @@ class TreeSettings:
 class TemplateTree(NamedTuple):
     """The ``named`` branches ``(host, template, segment)`` by level, and the ``templates`` with their ``purity``.
 
-    Levels count from 0, and those without a named branch are left out. ``depth`` is that of the deepest labelled path.
+    Levels count from 0, and those without a named branch are left out.
     """
 
     named: dict[int, DataFrame]
     templates: DataFrame
-    depth: int
 
 
-def _shapes(urls: DataFrame, levels: int = -1) -> DataFrame:
+def _shapes(urls: DataFrame) -> DataFrame:
     """Add each path's generalised segments as ``rest``, and the root as its ``template`` so far."""
     path = F.regexp_replace("path", HEXADECIMAL_ID, "{id}")
     path = F.btrim(F.regexp_replace(F.regexp_replace(path, "[0-9]+", "{n}"), "//+", "/"), F.lit("/"))
-    return urls.withColumns({"template": F.lit(""), "rest": F.array_remove(F.split(path, "/", levels), "")})
+    return urls.withColumns({"template": F.lit(""), "rest": F.array_remove(F.split(path, "/"), "")})
 
 
-def _skip(shapes: DataFrame, levels: int) -> DataFrame:
+def _skip(shapes: DataFrame, levels: Column | int) -> DataFrame:
     """Move each shape's next segments, up to ``levels`` of them, into its template as wildcards."""
     wildcards = F.repeat(F.lit("/*"), F.least(F.size("rest"), F.lit(levels)))
     rest = F.slice("rest", levels + 1, F.size("rest"))
@@ -131,7 +130,7 @@ def fit_templates(labelled: DataFrame, settings: TreeSettings = TreeSettings())
     hosts = _totals(shapes, "host").select("host", smoothed(F.lit(settings.prior)).alias("host_rate"))
     purity = smoothed(F.col("host_rate")).alias("purity")
     templates = shapes.join(hosts, "host").select("host", "template", "labelled", "bad", purity)
-    return TemplateTree(named, materialize(templates), depth)
+    return TemplateTree(named, materialize(templates))
 
 
 def _winning_rule(rules: Sequence[UrlRule]) -> Column:
@@ -157,14 +156,14 @@ def judge_urls(
     """Per row: its id, ``host``, ``path``, the fitting ``rule``, the ``verdict``, its ``template`` and ``purity``.
 
     Without a rule, a URL is blocked if its template's smoothed share of bad URLs exceeds ``max_purity``. A template
-    that no label has reached has no purity and is allowed. Segments below the tree's last level count as part of it.
+    that no label has reached has no purity and is allowed.
     """
     url = F.col(url_column)
     urls = pages.select(F.col(id_column).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"))
-    urls, passed = _shapes(urls, tree.depth), 0
+    urls, passed = _shapes(urls), 0
     for level, named in tree.named.items():
         urls, passed = _descend(_skip(urls, level - passed), named), level + 1
-    urls = _skip(urls, tree.depth - passed)
+    urls = _skip(urls, F.size("rest"))
     learned = F.when(F.col("purity") > max_purity, "block").otherwise("allow")
     return (
         urls.join(tree.templates, ["host", "template"], "left")

@@ -75,3 +75,11 @@ def test_branches_are_told_apart_at_any_depth(spark, depth):
         ("block", "/*" * depth + "/spam/*"),
         ("allow", "/*" * depth + "/news/*"),
     ]
+
+
+def test_paths_deeper_than_any_label_keep_all_their_segments(spark):
+    # The site is made up for the test.
+    labels = [(f"http://deep.example/{kind}", kind == "spam") for kind in ("spam", "news") for _ in range(20)]
+    tree = fit_templates(spark.createDataFrame(labels, "url string, bad boolean"))
+    row = judge_urls(pages(spark, [(1, "http://deep.example/news/x/y", None)]), tree).first()
+    assert (row.verdict, row.template, row.purity) == ("allow", "/news/*/*", None)
