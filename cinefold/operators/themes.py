@@ -1,25 +1,24 @@
 """Themes in the stored text, found without labels: terms that keep company, and groups of films that share them."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import collect_in_order
 from cinefold.functions.documents import field_values
 from cinefold.functions.text import Analyzer
-from cinefold.llm.batches import offsets_of, ranges
 from cinefold.operators.learning import film_text
 from cinefold.operators.ranking import top_k
+from cinefold.operators.walks import BLOCK_STEPS, likeliest_ends
 from cinefold.schemas import TEXT_FIELDS
 from cinefold.sources.scratch import ScratchTable, materialize
-from cinefold.sources.tables import spread
+from cinefold.sources.tables import in_portions, spread
 
 NAME_FIELDS = [field for field in TEXT_FIELDS if field not in ("title", "description")]
 
 # Two terms meet if they are at most this many terms apart, so the pairs grow only linearly with a text.
 WINDOW = 10
+# A task counts the meetings of about this many occurrences of terms.
+OCCURRENCES_PER_TASK = 400_000
 
 # An association is marked if the terms meet in enough documents, several times as often as by chance, and with a
 # likelihood ratio that chance reaches once in a thousand times.
@@ -27,9 +26,9 @@ MIN_DOCUMENTS = 3
 MIN_LIFT = 2.0
 MIN_LIKELIHOOD_RATIO = 10.83
 
-# A task holds two blocks of about this many steps of the walk between terms.
-BLOCK_STEPS = 250_000
 SCORE_DIGITS = 6
+# Chances that are further apart than this cannot tie once they are halved and rounded.
+TIE_MARGIN = 3 * 10.0**-SCORE_DIGITS
 
 # A term carries a theme if at least this share of its meetings are marked associations.
 MIN_THEMATIC_SHARE = 0.02
@@ -67,6 +66,8 @@ def _meetings(texts: DataFrame) -> DataFrame:
         shifted = (F.slice(terms, distance + 1, F.size(terms)) for distance in range(1, WINDOW + 1))
         return F.concat(*(F.zip_with(terms, later, joined) for later in shifted))
 
+    occurrences = texts.agg(F.zeroifnull(F.sum(F.size(F.flatten("passages"))))).first()[0]
+    texts = in_portions(texts, occurrences, OCCURRENCES_PER_TASK, "id")
     pairs = texts.select(F.explode_outer(F.array_distinct(F.flatten(F.transform("passages", pairs_in)))).alias("pair"))
     counted = pairs.dropna().groupBy("pair").count()
     ends = (F.substring_index("pair", " ", side) for side in (1, -1))
@@ -102,60 +103,6 @@ def associations(texts: DataFrame) -> DataFrame:
     )
 
 
-def _strongest_targets(first: pa.Table, second: pa.Table, per_term: int) -> pa.Table:
-    """Sum all paths of a ``first`` step ``(term, via, chance)`` and a ``second`` ``(via, related_term, chance)``.
-
-    Returns the ``per_term`` largest sums of each term, and any that could tie with them once halved and rounded.
-    """
-    terms, vias, targets = pc.unique(first["term"]), pc.unique(second["via"]), pc.unique(second["related_term"])
-    first = first.filter(pc.is_in(first["via"], vias))
-
-    def lists(steps: pa.Table, start: str, starts: pa.Array, end: str, ends: pa.Array) -> tuple[np.ndarray, ...]:
-        owner = pc.index_in(steps[start], starts).to_numpy()
-        order, offsets = np.argsort(owner), offsets_of(np.bincount(owner, minlength=len(starts)))
-        return offsets, pc.index_in(steps[end], ends).to_numpy()[order].astype(int), steps["chance"].to_numpy()[order]
-
-    of_term, via, chance = lists(first, "term", terms, "via", vias)
-    of_via, target, onward = lists(second, "via", vias, "related_term", targets)
-    degrees, sums = np.diff(of_via), np.zeros(len(targets))
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for term, itself in enumerate(pc.index_in(terms, targets).fill_null(-1).to_pylist()):
-        own = slice(of_term[term], of_term[term + 1])
-        paths = ranges(of_via[via[own]], degrees[via[own]])
-        np.add.at(sums, target[paths], np.repeat(chance[own], degrees[via[own]]) * onward[paths])
-        reached = np.unique(target[paths]) if 16 * len(paths) < len(sums) else np.flatnonzero(sums)
-        best = reached[reached != itself]
-        if len(best) > per_term:
-            best = best[sums[best] >= np.partition(sums[best], -per_term)[-per_term] - 3 * 10.0**-SCORE_DIGITS]
-        found.append((np.full(len(best), term), best, sums[best]))
-        sums[reached] = 0
-    term, best, total = map(np.concatenate, zip(*found))
-    return pa.table({"term": terms.take(term), "related_term": targets.take(best), "chance": total})
-
-
-def _likeliest_ends(steps: DataFrame, per_term: int, block_steps: int) -> DataFrame:
-    """The candidates for each term's list, with the whole ``chance`` of reaching them in one step or in two.
-
-    First steps are divided into blocks by where they start, and second steps by where they end. So all paths between
-    two terms lie in one pair of blocks, those through a hub are shared among all pairs, and no path is shuffled.
-    """
-    blocks = steps.count() // block_steps + 1
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def block_of(term: str) -> Column:
-        return F.pmod(F.xxhash64(term), blocks).cast("int")
-
-    # A single step is a path whose second step stays in place.
-    stays = steps.select("related_term").distinct().select("related_term", "related_term", F.lit(1.0))
-    first = steps.select("*", block_of("term"), every_block).toDF("term", "via", "chance", "start", "end")
-    second = steps.union(stays).select("*", every_block, block_of("related_term"))
-    second = second.toDF("via", "related_term", "chance", "start", "end")
-    pairs = first.groupBy("start", "end").cogroup(second.groupBy("start", "end"))
-    return pairs.applyInArrow(
-        lambda left, right: _strongest_targets(left, right, per_term), "term string, related_term string, chance double"
-    )
-
-
 def related_terms(texts: DataFrame, per_term: int = 10, *, block_steps: int = BLOCK_STEPS) -> DataFrame:
     """A thesaurus for widening searches: the ``per_term`` terms used most like each term, numbered in ``place``.
 
@@ -170,9 +117,9 @@ def related_terms(texts: DataFrame, per_term: int = 10, *, block_steps: int = BL
     scored = materialize(scored.where(F.col("score") > 0))
     chance = F.col("score") / F.col("all_scores")
     steps = scored.join(materialize(scored.groupBy("term").agg(F.sum("score").alias("all_scores"))), "term")
-    steps = materialize(steps.select("term", "related_term", chance.alias("chance")))
+    steps = steps.select("term", "related_term", chance.alias("chance"))
     score = F.round(F.col("chance") / 2, SCORE_DIGITS)
-    reached = _likeliest_ends(steps, per_term, block_steps).withColumn("score", score)
+    reached = likeliest_ends(steps, per_term, TIE_MARGIN, scored.count() // block_steps + 1).withColumn("score", score)
     best = top_k(reached, ["term"], [F.desc("score"), "related_term"], per_term, "place")
     return best.select("term", "place", "related_term", "score")
 
