@@ -1,13 +1,15 @@
 """Themes in the stored text, found without labels: terms that keep company, and groups of films that share them."""
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import collect_in_order
 from cinefold.functions.documents import field_values
 from cinefold.functions.text import Analyzer
 from cinefold.operators.learning import film_text
-from cinefold.operators.ranking import top_k
+from cinefold.operators.ranking import number_rows, top_k
 from cinefold.operators.walks import BLOCK_STEPS, likeliest_ends
 from cinefold.schemas import TEXT_FIELDS
 from cinefold.sources.scratch import ScratchTable, materialize
@@ -35,6 +37,8 @@ MIN_THEMATIC_SHARE = 0.02
 # When documents are compared, such a term counts this many times.
 THEMATIC_WEIGHT = 6
 SEED_CANDIDATES_PER_TOPIC = 20
+# The centres of the commonest terms go to every task, up to this many pairs of a term and a topic.
+SHARED_CELLS = 4_000_000
 
 
 def document_terms(documents: DataFrame, analyzer: Analyzer, with_names: bool = False) -> DataFrame:
@@ -132,9 +136,18 @@ def _term_weights(texts: DataFrame, marked: DataFrame) -> DataFrame:
     return terms.withColumn("weight", emphasis * F.log1p(texts.count() / F.col("films")))
 
 
-def _seed_terms(vectors: DataFrame, marked: DataFrame, topics: int) -> list[str]:
+def _vectors(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row per ``document`` that has terms: their ``numbers``, and the ``length`` of the vector of their weights."""
+    held = documents.select("document", "copies", F.explode("terms").alias("term")).join(terms, "term")
+    length = F.sqrt(F.sum(F.pow("weight", 2))).alias("length")
+    return held.groupBy("document", "copies").agg(F.collect_list("number").alias("numbers"), length)
+
+
+def _seed_terms(vectors: DataFrame, terms: DataFrame, marked: DataFrame, topics: int) -> list[str]:
     """A term that dominates many documents to start each topic, preferring those least tied to earlier seeds."""
-    terms = vectors.groupBy("term").agg(F.round(F.sum(F.pow("weight", 2)), 6).alias("strength"))
+    held = vectors.select(F.explode("numbers").alias("number"), "length")
+    presence = held.groupBy("number").agg(F.sum(F.pow("length", -2)).alias("presence"))
+    terms = terms.join(presence, "number").withColumn("strength", F.round(F.pow("weight", 2) * F.col("presence"), 6))
     strongest = terms.orderBy(F.desc("strength"), "term").take(SEED_CANDIDATES_PER_TOPIC * topics)
     circles = {row.term: {row.term} for row in strongest}
     for row in marked.where(F.col("term").isin(list(circles)) & F.col("related_term").isin(list(circles))).collect():
@@ -146,18 +159,44 @@ def _seed_terms(vectors: DataFrame, marked: DataFrame, topics: int) -> list[str]
     return seeds
 
 
-def _centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
-    """``(topic, term, mass)``: the sum of each topic's document vectors."""
-    return vectors.join(assigned, "id").groupBy("topic", "term").agg(F.sum("weight").alias("mass"))
+def _centres(assigned: DataFrame, terms: DataFrame, times: Column | int = 1) -> DataFrame:
+    """Per ``topic`` and term: the ``mass`` in the sum of its documents' vectors, each taken so many ``times``."""
+    held = assigned.select("topic", (times / F.col("length")).alias("presence"), F.explode("numbers").alias("number"))
+    summed = held.groupBy("topic", "number").agg(F.sum("presence").alias("presence")).join(terms, "number")
+    return summed.select("topic", "number", "weight", (F.col("weight") * F.col("presence")).alias("mass"))
+
 
+def _nearest_topics(vectors: DataFrame, centres: DataFrame, topics: int, vocabulary: int) -> DataFrame:
+    """The vectors with their ``topic`` by cosine similarity, which is null if they share no term with any centre.
 
-def _nearest_topics(vectors: DataFrame, centres: DataFrame, topics: int) -> DataFrame:
-    """``(id, topic)`` by cosine similarity, for the documents that share a term with any centre."""
+    The commonest terms are looked up within the task. Only the occurrences of the others are joined to the centres.
+    """
+    common = min(vocabulary, SHARED_CELLS // topics)
+    centres = centres.where(F.col("topic").isNotNull())
     squares = dict(centres.groupBy("topic").agg(F.sum(F.pow("mass", 2))).collect())
-    sums = (F.sum(F.when(F.col("topic") == topic, F.col("weight") * F.col("mass"))) for topic in range(topics))
-    cosines = F.array(*(F.round(total / squares.get(topic, 1) ** 0.5, 9) for topic, total in enumerate(sums)))
-    nearest = (F.array_position("cosines", F.array_max("cosines")) - 1).cast("int").alias("topic")
-    return vectors.join(centres, "term").groupBy("id").agg(cosines.alias("cosines")).select("id", nearest)
+    norms = np.sqrt([squares.get(topic, 1) for topic in range(topics)])
+    pulls = centres.select("topic", "number", (F.col("weight") * F.col("mass")).alias("pull"))
+    cells = pulls.where(F.col("number") <= common).toArrow()
+    # Terms are numbered from one, which leaves column zero empty for those that are not common.
+    shared = np.zeros((topics, common + 1))
+    shared[cells["topic"].to_numpy(), cells["number"].to_numpy()] = cells["pull"].to_numpy()
+
+    @F.arrow_udf("int")
+    def nearest(numbers: pa.Array, lengths: pa.Array, of_rare: pa.Array) -> pa.Array:
+        rows, held = numbers.value_parent_indices().to_numpy(), numbers.flatten().to_numpy()
+        held = np.where(held <= common, held, 0)
+        of_common = np.column_stack([np.bincount(rows, pull[held], len(numbers)) for pull in shared])
+        totals = of_common + of_rare.flatten().to_numpy().reshape(-1, topics)
+        cosines = np.where(totals > 0, np.round(totals / np.outer(lengths.to_numpy(), norms), 9), -1)
+        return pa.array(cosines.argmax(axis=1), pa.int32(), mask=~totals.any(axis=1))
+
+    rare_sums = F.array_repeat(F.lit(0.0), topics)
+    if common < vocabulary:
+        rare = vectors.select("document", F.explode("numbers").alias("number")).where(F.col("number") > common)
+        sums = (F.zeroifnull(F.sum(F.when(F.col("topic") == topic, F.col("pull")))) for topic in range(topics))
+        summed = rare.join(pulls, "number").groupBy("document").agg(F.array(*sums).alias("rare_sums"))
+        vectors, rare_sums = vectors.join(summed, "document", "left"), F.coalesce("rare_sums", rare_sums)
+    return vectors.withColumn("topic", nearest("numbers", "length", rare_sums)).drop("rare_sums")
 
 
 def film_topics(texts: DataFrame, topics: int = 40, terms_per_topic: int = 8, iterations: int = 6) -> DataFrame:
@@ -169,23 +208,28 @@ def film_topics(texts: DataFrame, topics: int = 40, terms_per_topic: int = 8, it
     """
     is_marked = f"documents >= {MIN_DOCUMENTS} AND lift >= {MIN_LIFT} AND score >= {MIN_LIKELIHOOD_RATIO}"
     marked = materialize(associations(texts).where(is_marked))
-    terms = materialize(_term_weights(texts, marked))
-    length = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy("id")))
-    weighted = _holdings(texts).join(terms, "term")
-    vectors = materialize(weighted.select("id", "term", (F.col("weight") / length).alias("weight")))
-
-    seeds = F.lit(_seed_terms(vectors, marked, topics)).cast("array<string>")
+    weights = materialize(_term_weights(texts, marked))
+    terms = materialize(number_rows(weights, [], [F.desc("films"), "term"], "number").drop("films", "share"))
+    own_terms = F.flatten(F.collect_list(F.array_distinct(F.flatten("passages")))).alias("terms")
+    documents = texts.groupBy("id").agg(own_terms, F.count("*").alias("copies"))
+    documents = materialize(documents.withColumn("document", F.monotonically_increasing_id()))
+    vectors, vocabulary = materialize(_vectors(documents, terms)), terms.count()
+
+    seeds = F.lit(_seed_terms(vectors, terms, marked, topics)).cast("array<string>")
     topic = (F.array_position(seeds, F.col("term")) - 1).cast("int").alias("topic")
-    centres = ScratchTable(terms.select(topic, "term", F.lit(1.0).alias("mass")).where("topic >= 0"))
+    centres = ScratchTable(terms.select(topic, "number", "weight", F.lit(1.0).alias("mass")).where("topic >= 0"))
     for _ in range(iterations):
-        earlier, centres = centres, ScratchTable(_centres(vectors, _nearest_topics(vectors, centres.rows, topics)))
+        nearest = _nearest_topics(vectors, centres.rows, topics, vocabulary)
+        earlier, centres = centres, ScratchTable(_centres(nearest, terms))
         earlier.discard()
-    nearest = texts.join(_nearest_topics(vectors, centres.rows, topics), "id", "left")
+    nearest = materialize(_nearest_topics(vectors, centres.rows, topics, vocabulary).fillna({"topic": 0}))
+    of_ids = nearest.join(documents, "document").select("id", "topic")
     has_terms = F.size(F.flatten("passages")) > 0
-    assigned = materialize(nearest.select("id", F.when(has_terms, F.zeroifnull("topic")).alias("topic")))
+    assigned = texts.join(of_ids, "id", "left").select("id", F.when(has_terms, F.zeroifnull("topic")).alias("topic"))
 
     order = [F.round("mass", 9).desc(), "term"]
-    telling = top_k(_centres(vectors, assigned), ["topic"], order, terms_per_topic, "place")
+    masses = _centres(nearest, terms, F.col("copies")).join(terms.select("number", "term"), "number")
+    telling = top_k(masses, ["topic"], order, terms_per_topic, "place")
     # One row per topic, so this is safe to broadcast.
     names = F.broadcast(telling.groupBy("topic").agg(collect_in_order("place", "term").alias("topic_terms")))
     named = assigned.join(names, "topic", "left")

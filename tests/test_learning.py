@@ -102,6 +102,12 @@ def test_topics_follow_the_themes(themed_texts):
     assert fmean(found[0] in planted for planted, found in themed) > 0.95
 
 
+def test_topics_are_the_same_when_most_terms_are_too_rare_to_be_shared(themed_texts, monkeypatch):
+    all_shared = themes.film_topics(themed_texts, topics=8, iterations=2).toArrow()
+    monkeypatch.setattr(themes, "SHARED_CELLS", 8 * 30)
+    assert_same_rows(themes.film_topics(themed_texts, topics=8, iterations=2), all_shared)
+
+
 def test_later_occurrences_of_a_word_count_and_distant_words_do_not_meet(spark):
     text = "lamp " + " ".join(f"w{n}" for n in range(30)) + " lamp keeper" + " w0" * 20 + " harbor"
     texts = themes.document_terms(frame(spark, "movies", [{"id": film, "title": text} for film in "ab"]), Analyzer())
