@@ -59,15 +59,18 @@ def build_postings(
     analyzer: Analyzer,
     fields: Collection[str] = tuple(SEARCH_FIELDS),
     key: Sequence[str] = ("id",),
+    is_spread: bool = False,
 ) -> DataFrame:
     """``(field, term, id, child, tf, dl)`` for every term of every unit in the given fields.
 
     Text is analysed, all values of a list together. Each distinct value of a keyword field is one verbatim term.
     Where ``id`` alone does not tell the documents apart, ``key`` names the columns that stand in its place.
+    ``is_spread`` says that the caller has already shared the documents among tasks.
     """
     parts = []
     if text_fields := [name for name in fields if name in TEXT_FIELDS]:
-        parts.append(_text_postings(_units(spread(documents, key[0]), text_fields, key), analyzer))
+        shared = documents if is_spread else spread(documents, key[0])
+        parts.append(_text_postings(_units(shared, text_fields, key), analyzer))
     if keyword_fields := [name for name in fields if name not in TEXT_FIELDS]:
         parts.append(_keyword_postings(_units(documents, keyword_fields, key)))
     return reduce(DataFrame.union, (part.select("field", "term", *key, "child", "tf", "dl") for part in parts))

@@ -1,6 +1,6 @@
 """The stored search index: building it, opening it, and keeping it current.
 
-Each postings file covers one field of its own documents and is sorted by term. Building thus needs no shuffle, a common
+Each postings file covers one field of its own documents and is sorted by term. Postings thus need no shuffle, a common
 term is spread over all files, and a search skips other fields whole and most of each file by its Parquet statistics.
 """
 
@@ -19,6 +19,10 @@ from cinefold.sources import files
 from cinefold.sources.collection import DOCUMENTS
 from cinefold.sources.scratch import materialize
 from cinefold.sources.store import DELETED, VERSION, Batch, Snapshot, Store, Table, Transaction
+from cinefold.sources.tables import in_portions
+
+# A task sorts the postings of about this many documents, which it can do in memory.
+DOCUMENTS_PER_TASK = 20_000
 
 POSTINGS = Table(
     "postings",
@@ -55,10 +59,15 @@ def _document_ids(postings: DataFrame) -> DataFrame:
     return postings.where(F.col("field") == "id").select("id")
 
 
+def _postings_to_store(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
+    portions = in_portions(documents, documents.count(), DOCUMENTS_PER_TASK, "id")
+    return build_postings(portions, analyzer, is_spread=portions is not documents)
+
+
 def write_index(transaction: Transaction, documents: DataFrame, stop_words: DataFrame) -> Reindexed:
     """Replace the whole index with that of ``documents``."""
     old = transaction.read(POSTINGS)
-    postings = build_postings(documents, Analyzer.from_stop_words(stop_words))
+    postings = _postings_to_store(documents, Analyzer.from_stop_words(stop_words))
     transaction.write(POSTINGS.replace(postings), STOP_WORDS.replace(stop_words))
     new = transaction.read(POSTINGS)
     transaction.write(TERMS.replace(term_statistics(new)), FIELDS.replace(field_totals(new)))
@@ -79,7 +88,7 @@ def reindex(
         old = materialize(having_keys(transaction.read(POSTINGS), ids))
     else:
         old = materialize(build_postings(materialize(having_keys(indexed, ids)), analyzer))
-    transaction.write(POSTINGS.upsert(build_postings(documents, analyzer), deleting=deleted))
+    transaction.write(POSTINGS.upsert(_postings_to_store(documents, analyzer), deleting=deleted))
     new = transaction.upserted(POSTINGS)
 
     def adjust(table: Table) -> None:
