@@ -17,10 +17,12 @@ from cinefold.functions.documents import field_values
 from cinefold.functions.text import Analyzer
 from cinefold.schemas import NESTED_FIELDS, SEARCH_FIELDS, TEXT_FIELDS
 from cinefold.sources.scratch import materialize
-from cinefold.sources.tables import spread
+from cinefold.sources.tables import in_portions, spread
 
 WHOLE_DOCUMENT = -1
 POSTING_KEY = ("field", "term", "id", "child")
+# A task compares about this many old and new postings.
+POSTINGS_PER_TASK = 500_000
 
 
 def _units(documents: DataFrame, fields: Sequence[str], key: Sequence[str]) -> DataFrame:
@@ -134,8 +136,10 @@ def posting_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Postings whose ``tf`` differs between two sets, as ``old_tf`` and ``new_tf`` with 0 for an absent one."""
     before = old.select(*POSTING_KEY, F.col("tf").alias("old_tf"), F.lit(0).alias("new_tf"))
     after = new.select(*POSTING_KEY, F.lit(0).alias("old_tf"), F.col("tf").alias("new_tf"))
+    both = before.unionByName(after)
+    # Neither set repeats a key, so summing ahead of the shuffle would fill a task's memory and save nothing.
     return (
-        before.unionByName(after)
+        in_portions(both, both.count(), POSTINGS_PER_TASK, "id")
         .groupBy(*POSTING_KEY)
         .agg(F.sum("old_tf").alias("old_tf"), F.sum("new_tf").alias("new_tf"))
         .where(F.col("old_tf") != F.col("new_tf"))

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 
+from cinefold.operators import indexing
 from cinefold.plans import index
 from tests.support import frame
 
@@ -14,3 +15,12 @@ def test_a_task_sorts_the_postings_of_a_bounded_number_of_documents(spark, tmp_p
     index.build_index(spark.read.parquet(f"{tmp_path}/movies"), frame(spark, "stop_words", []), f"{tmp_path}/index")
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("index/postings/*/field=title/*.parquet")]
     assert sum(sizes) == 400 and max(sizes) < 75
+
+
+def test_postings_are_dealt_out_before_they_are_compared(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(indexing, "POSTINGS_PER_TASK", 30)
+    columns = "'title' AS field", "'storm' AS term", "string(id) AS id", "-1 AS child", "1L AS tf"
+    changes = indexing.posting_changes(spark.range(100).selectExpr(*columns), spark.range(1, 101).selectExpr(*columns))
+    plan = plan_of(changes)
+    assert plan.rindex("HashAggregate") < plan.index("Exchange") and ", 7), REPARTITION_BY_NUM" in plan
+    assert sorted(tuple(row[2:]) for row in changes.collect()) == [("0", -1, 1, 0), ("100", -1, 0, 1)]
