@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinefold.functions.documents import names_of
 from cinefold.schemas import NAME_LISTS, PERSON_LISTS, ROLE_LISTS
 from cinefold.sources.catalog import Catalog
+from cinefold.sources.screens import screened
 from cinefold.sources.tables import spread
 
 
@@ -84,15 +85,24 @@ def for_every_film(rows: DataFrame, films: DataFrame) -> DataFrame:
     return referring_to(rows, "id", films).unionByName(unlinked, allowMissingColumns=True)
 
 
-def restrict_to_films(catalog: Catalog, film_ids: DataFrame) -> Catalog:
-    """The catalog with only the given films and their links, so that nothing else is grouped or joined."""
+def restrict_to_films(catalog: Catalog, film_ids: DataFrame, exact_links: bool = True) -> Catalog:
+    """The catalog with only the given films and their links, so that nothing else is grouped or joined.
+
+    Without ``exact_links`` some links of other films may stay, which saves a shuffle if they are joined to films later.
+    """
+    ids = film_ids.select("id").distinct()
+
+    def own(links: DataFrame) -> DataFrame:
+        likely = screened(links, film_ids.select(F.col("id").alias("film_work_id")))
+        return referring_to(likely, "film_work_id", film_ids) if exact_links else likely
+
+    # Spark would push a semi-join into each part of a table that has changes, and then shuffle the texts again.
+    films = screened(catalog.film_work, film_ids.select("id")).join(ids, "id")
     return catalog._replace(
-        film_work=referring_to(catalog.film_work, "id", film_ids),
-        genre_film_work=referring_to(catalog.genre_film_work, "film_work_id", film_ids),
-        person_film_work=referring_to(catalog.person_film_work, "film_work_id", film_ids),
+        film_work=films, genre_film_work=own(catalog.genre_film_work), person_film_work=own(catalog.person_film_work)
     )
 
 
 def documents_of(catalog: Catalog, film_ids: DataFrame) -> DataFrame:
     """The whole documents of those of the given films that exist."""
-    return film_documents(restrict_to_films(catalog, film_ids))
+    return film_documents(restrict_to_films(catalog, film_ids, exact_links=False))

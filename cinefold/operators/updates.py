@@ -15,6 +15,7 @@ from cinefold.schemas import CONTENT_COLUMNS, TABLE_SCHEMAS, WATCHED_TABLES
 from cinefold.sources.catalog import Catalog
 from cinefold.sources.marks import Marks
 from cinefold.sources.scratch import materialize
+from cinefold.sources.screens import without_keys
 
 # Of two writes to one row, that with the higher of these wins.
 WRITE_ORDER = ("committed_at", "update_id")
@@ -43,7 +44,7 @@ def table_rows(writes: DataFrame, source: str) -> DataFrame:
 
 def upsert(rows: DataFrame, replacements: DataFrame) -> DataFrame:
     """``rows`` with each replacement inserted, or put in the place of the row that has its ``id``."""
-    return rows.join(replacements.select("id"), "id", "left_anti").unionByName(replacements)
+    return without_keys(rows, replacements.select("id")).unionByName(replacements)
 
 
 def apply_writes(catalog: Catalog, writes: DataFrame) -> Catalog:

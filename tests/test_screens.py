@@ -2,8 +2,10 @@
 
 import pytest
 
+from cinefold.operators.denormalize import documents_of, film_documents
 from cinefold.schemas import LONG, struct_of
 from cinefold.sources import screens
+from cinefold.sources.catalog import FileSource
 from cinefold.sources.store import Store, Table
 from tests.support import assert_same_rows
 
@@ -38,3 +40,13 @@ def test_a_table_with_large_changes_is_read_and_compacted_through_screens(spark,
     assert "_bits" in plan_of(store.read(table))
     assert_same_rows(store.read(table), wanted)
     assert_same_rows(store.compact(table).read(table), wanted)
+
+
+def test_links_that_pass_a_screen_by_mistake_reach_no_document(spark, awkward_dir, monkeypatch, plan_of):
+    monkeypatch.setattr(screens, "MIN_SCREENED_BYTES", 0)
+    monkeypatch.setattr(screens, "SCREEN_WORDS", 1)
+    catalog, chosen = FileSource(awkward_dir).read(spark), "hash(id) % 2 = 0"
+    ids = catalog.film_work.where(chosen).select("id")
+    documents = documents_of(catalog, ids.union(ids))
+    assert "_bits" in plan_of(documents)
+    assert_same_rows(documents, film_documents(catalog).where(chosen))
