@@ -13,6 +13,7 @@ from cinefold.schemas import WATCHED_TABLES
 from cinefold.sources.catalog import Catalog
 from cinefold.sources.marks import Marks
 from cinefold.sources.scratch import materialize
+from cinefold.sources.screens import screened
 
 
 def changed_since(rows: DataFrame, mark: datetime) -> DataFrame:
@@ -45,7 +46,8 @@ def trace_to_films(rows: DataFrame, genre_links: DataFrame, credits: DataFrame)
         return rows.where(F.col("source") == source)
 
     def through(links: DataFrame, source: str) -> DataFrame:
-        return links.select(F.col(f"{source}_id").alias("id"), "film_work_id").join(of(source), "id")
+        leads = links.select(F.col(f"{source}_id").alias("id"), "film_work_id")
+        return (leads if rows.isStreaming else screened(leads, of(source).select("id"))).join(of(source), "id")
 
     own = of("film_work").withColumn("film_work_id", F.col("id"))
     return own.unionByName(through(genre_links, "genre")).unionByName(through(credits, "person"))

@@ -2,11 +2,13 @@
 
 import pytest
 
+from cinefold.operators.changes import named_films
 from cinefold.operators.denormalize import documents_of, film_documents
 from cinefold.schemas import LONG, struct_of
 from cinefold.sources import screens
 from cinefold.sources.catalog import FileSource
 from cinefold.sources.store import Store, Table
+from cinefold.sources.tables import read_table
 from tests.support import assert_same_rows
 
 
@@ -50,3 +52,11 @@ def test_links_that_pass_a_screen_by_mistake_reach_no_document(spark, awkward_di
     documents = documents_of(catalog, ids.union(ids))
     assert "_bits" in plan_of(documents)
     assert_same_rows(documents, film_documents(catalog).where(chosen))
+
+
+def test_writes_lead_to_the_same_films_through_screens(spark, awkward_dir, monkeypatch, plan_of):
+    catalog, writes = FileSource(awkward_dir).read(spark), read_table(spark, awkward_dir, "row_updates")
+    wanted = named_films(writes, catalog)
+    monkeypatch.setattr(screens, "MIN_SCREENED_BYTES", 0)
+    assert "_bits" in plan_of(named_films(writes, catalog))
+    assert_same_rows(named_films(writes, catalog), wanted)
