@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinefold.operators.changes import named_films
 from cinefold.sources.catalog import Catalog
 from cinefold.sources.scratch import materialize
+from cinefold.sources.screens import screened
 
 MAX_PUSHED_VALUES = 500
 
@@ -27,7 +28,8 @@ def among(column: str, values: list[str] | None) -> Column:
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns. The last of those also filters the scan."""
-    narrowed = rows.where(among(keys.columns[-1], few_values(keys, keys.columns[-1])))
+    listed = few_values(keys, keys.columns[-1])
+    narrowed = screened(rows, keys) if listed is None else rows.where(among(keys.columns[-1], listed))
     return narrowed.join(keys, keys.columns, "left_semi").select(*rows.columns)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from cinefold.operators.changes import named_films
 from cinefold.operators.denormalize import documents_of, film_documents
+from cinefold.operators.pushdown import having_keys
 from cinefold.schemas import LONG, struct_of
 from cinefold.sources import screens
 from cinefold.sources.catalog import FileSource
@@ -60,3 +61,12 @@ def test_writes_lead_to_the_same_films_through_screens(spark, awkward_dir, monke
     monkeypatch.setattr(screens, "MIN_SCREENED_BYTES", 0)
     assert "_bits" in plan_of(named_films(writes, catalog))
     assert_same_rows(named_films(writes, catalog), wanted)
+
+
+def test_keys_too_many_to_list_are_looked_up_through_a_screen(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(screens, "SCREEN_WORDS", 32)
+    links = spark.range(3000).selectExpr("id % 7 AS person_id", "id AS film_work_id", "'actor' AS role")
+    wanted = links.where("film_work_id % 3 = 0")
+    found = having_keys(links, wanted.drop("role"))
+    assert "_bits" in plan_of(found)
+    assert_same_rows(found, wanted)
