@@ -26,6 +26,8 @@ RATING_SMOOTHING = 10
 
 RATING_RANGE = (0.0, 10.0)
 TRAIT_KINDS = ("genre", "person", "word")
+# A trait is common if it has more than one in this many of all occurrences, so there are fewer such traits than this.
+MAX_COMMON_TRAITS = 500_000
 
 
 def is_held_out() -> Column:
@@ -118,12 +120,18 @@ def _trait_effects(traits: DataFrame) -> DataFrame:
     """Per film and kind of trait: how far *other* learned films with its traits lie from the mean rating.
 
     A film's own rating is left out of its effects. Otherwise a word that only it has would look like a perfect guide.
+    The totals of common traits are broadcast, so only the occurrences of the others are shuffled.
     """
     deviation = F.col("deviation")
-    totals = traits.groupBy("kind", "trait").agg(F.sum(deviation).alias("total"), F.count(deviation).alias("rated"))
+    key = ["kind", "trait"]
+    is_common = (F.count("*") > traits.count() / MAX_COMMON_TRAITS).alias("is_common")
+    totals = traits.groupBy(*key).agg(F.sum(deviation).alias("total"), F.count(deviation).alias("rated"), is_common)
+    totals = materialize(totals)
+    common, rare = F.broadcast(totals.where("is_common")), totals.where("NOT is_common")
+    with_totals = traits.join(common, key).unionByName(traits.join(common, key, "left_anti").join(rare, key))
     others = F.col("rated") - deviation.isNotNull().cast("int")
     effect = (F.zeroifnull("total") - F.zeroifnull(deviation)) / (others + RATING_SMOOTHING)
-    by_film = traits.join(materialize(totals), ["kind", "trait"]).groupBy("id")
+    by_film = with_totals.groupBy("id")
     return by_film.agg(*(F.avg(F.when(F.col("kind") == kind, effect)).alias(kind) for kind in TRAIT_KINDS))
 
 

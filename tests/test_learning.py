@@ -66,6 +66,14 @@ def test_held_out_ratings_have_no_influence(spark, awkward_dir):
     assert len(before) == films.count() and all(0 <= estimate <= 10 for estimate in before.values())
 
 
+def test_ratings_are_the_same_when_few_traits_are_broadcast(spark, small_dir, monkeypatch, scratch_tables):
+    all_broadcast = column(queries.estimate_ratings(spark, small_dir), "estimated_rating")
+    monkeypatch.setattr(learning, "MAX_COMMON_TRAITS", 300)
+    assert column(queries.estimate_ratings(spark, small_dir), "estimated_rating") == pytest.approx(all_broadcast)
+    few, many = sorted(rows.where("is_common").count() for rows in scratch_tables() if "is_common" in rows.columns)
+    assert 0 < few < 300 < many
+
+
 @pytest.mark.parametrize(("rating", "estimate"), [(None, None), (6.5, 6.5), (25.0, 10.0)])
 def test_ratings_with_next_to_nothing_to_learn_from(spark, rating, estimate):
     films = frame(spark, "film_work", [{"id": "f0", "rating": 1.0}, {"id": "f5", "rating": rating}])
