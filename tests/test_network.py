@@ -113,3 +113,10 @@ def test_a_vast_crew_is_counted_out_in_blocks(spark, plan_of):
     similar = crews.similar_films(pairs)
     assert "_down" in plan_of(similar)
     assert [row.shared_people for row in similar.collect()] == [1200] * 3
+
+
+def test_crews_are_compared_by_numbers_instead_of_ids(spark, tmp_path, scratch_tables):
+    folder = network_dir(tmp_path, dense_credits())
+    assert_same_rows(queries.similar_films_by_credits(spark, folder), expected(folder, "similar_films_by_credits"))
+    (ordered,) = (rows for rows in scratch_tables() if "_position" in rows.columns)
+    assert "string" not in dict(ordered.dtypes).values()
