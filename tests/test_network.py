@@ -120,3 +120,11 @@ def test_crews_are_compared_by_numbers_instead_of_ids(spark, tmp_path, scratch_t
     assert_same_rows(queries.similar_films_by_credits(spark, folder), expected(folder, "similar_films_by_credits"))
     (ordered,) = (rows for rows in scratch_tables() if "_position" in rows.columns)
     assert "string" not in dict(ordered.dtypes).values()
+
+
+def test_components_are_found_by_numbers_and_uncredited_films_stay_apart(spark, scratch_tables):
+    films = frame(spark, "film_work", [{"id": film} for film in ("f0", "f1", "x", "y")])
+    found = network.connected_films(films, frame(spark, "person_film_work", chain(2)).drop("role"))
+    assert sorted(map(tuple, found.collect())) == [("f0", "f0", 2), ("f1", "f0", 2), ("x", "x", 1), ("y", "y", 1)]
+    (labels,) = (rows for rows in scratch_tables() if rows.columns == ["node", "label"])
+    assert "string" not in dict(labels.dtypes).values()
