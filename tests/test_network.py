@@ -1,6 +1,7 @@
 """The credit network on shapes that ordinary tables lack: long chains, hubs and dense crews."""
 
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -128,3 +129,13 @@ def test_components_are_found_by_numbers_and_uncredited_films_stay_apart(spark,
     assert sorted(map(tuple, found.collect())) == [("f0", "f0", 2), ("f1", "f0", 2), ("x", "x", 1), ("y", "y", 1)]
     (labels,) = (rows for rows in scratch_tables() if rows.columns == ["node", "label"])
     assert "string" not in dict(labels.dtypes).values()
+
+
+def test_cached_links_are_not_shuffled_again_in_a_session_with_many_partitions(spark, configured, monkeypatch, plan_of):
+    configured({"spark.sql.shuffle.partitions": "50", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, store = [], network.ScratchTable
+    monkeypatch.setattr(network, "ScratchTable", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    network.prominence(frame(spark, "person_film_work", chain(5)).drop("role"), iterations=2)
+    (plan,) = plans
+    assert "InMemoryTableScan" in plan
+    assert not re.search(r"Exchange .*\n(.*(Filter|Project) .*\n)*.*InMemoryTableScan", plan)
